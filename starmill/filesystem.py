@@ -1,32 +1,42 @@
-"""The few file operations that DataFrames lack, on whichever file system a path names."""
+"""The few file operations that DataFrames lack."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop ``FileSystem`` and ``Path`` objects of a location."""
-    context = spark.sparkContext
-    located = context._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(context._jsc.hadoopConfiguration()), located
+class FileSystem:
+    """The Hadoop file system that holds ``location``: HDFS, an object store or a local disk."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        context = spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it is there already."""
+        self._hadoop.mkdirs(self._path(path))
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    filesystem, located = hadoop_path(spark, path)
-    return filesystem.exists(located)
+    def move(self, source: str, target: str) -> None:
+        """Give a file a new path, never replacing another file."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it is there already."""
-    filesystem, located = hadoop_path(spark, path)
-    filesystem.mkdirs(located)
+class TemporaryFolder(FileSystem):
+    """A newly made folder below ``parent`` that is removed on request or when the JVM ends."""
 
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(self.path)
+        self._hadoop.deleteOnExit(self._path(self.path))
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path on the same file system, never replacing another file."""
-    filesystem, old = hadoop_path(spark, source)
-    _, new = hadoop_path(spark, target)
-    if filesystem.exists(new):
-        raise FileExistsError(target)
-    if not filesystem.rename(old, new):
-        raise OSError(f"could not move {source} to {target}")
+    def remove(self) -> None:
+        self._hadoop.cancelDeleteOnExit(self._path(self.path))
+        self._hadoop.delete(self._path(self.path), True)

@@ -34,8 +34,6 @@ PLACEHOLDERS = (
     "null",
 )
 
-_UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
-
 
 def null_if_token(text: Column, tokens: Sequence[str] = PLACEHOLDERS) -> Column:
     """Null where the whole text, untrimmed and in the same case, is one of ``tokens``."""
@@ -69,8 +67,3 @@ def title_case(text: Column) -> Column:
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-
-
-def is_uuid(text: Column) -> Column:
-    """Whether the text is hexadecimal digits in hyphenated groups of 8, 4, 4, 4 and 12."""
-    return text.rlike(_UUID)

@@ -1,76 +1,107 @@
-"""Building dimensions, matching them with stored ones and joining facts to them.
+"""Finding the members of dimensions, giving them keys and joining facts to them.
 
-Business keys that are text match when equal after trimming and lower-casing. If several stored
-members match, the one with the lowest key counts.
+Members of several dimensions travel as one table with the columns ``dimension``,
+``business_key`` (as text) and any attributes. A star's dimensions are then found, matched and
+numbered by a few shuffles in all, rather than by a few each.
+
+Business keys match when they are equal after trimming and lower-casing. If several stored members
+match, the one with the lowest key counts.
 """
 
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.text import match_key
+from starmill.operators.cleaning import normalize_codes
 from starmill.operators.dedup import dedup_first
-from starmill.operators.joins import lookup
-from starmill.operators.keys import Batch, assign_keys, next_key
+from starmill.operators.joins import lookup, narrow_to, union_feeds
+from starmill.operators.keys import assign_keys_by_series
 from starmill.schema import Role, Star, Table
-from starmill.scratch import materialize
+
+_IDENTITY = ["dimension", "match"]
 
 
-def union_roles(df: DataFrame, columns: Sequence[str | Column], name: str) -> DataFrame:
-    """The distinct non-null values of several columns together, from one scan."""
-    return df.select(F.explode(F.array(*columns)).alias(name)).dropna().distinct()
+def find_members(rows: DataFrame, roles: Sequence[Role], order: str) -> DataFrame:
+    """One member per dimension and non-null business key that the rows use in any of ``roles``."""
+    found = [entity_dimension(rows, role, order) for role in roles if role.attributes]
+    if plain := [role for role in roles if not role.attributes]:
+        found.append(union_roles(rows, plain))
+    return union_feeds(found)
 
 
-def value_dimension(df: DataFrame, column: str, name: str) -> DataFrame:
-    """The distinct non-null values of one column."""
-    return df.select(F.col(column).alias(name)).distinct().dropna()
+def union_roles(rows: DataFrame, roles: Sequence[Role]) -> DataFrame:
+    """The members of roles without attributes, from one scan. Roles may share a dimension."""
+    used = ", ".join(f"'{role.dimension.name}', string(`{role.source}`)" for role in roles)
+    members = rows.selectExpr(f"stack({len(roles)}, {used}) AS (dimension, business_key)")
+    return members.dropna().distinct()
 
 
-def entity_dimension(df: DataFrame, key: str, attributes: Sequence[str], order: str) -> DataFrame:
-    """One row per non-null ``key`` with all attributes, nulls included, from its first row."""
-    identified = df.select(key, *attributes, order).where(F.isnotnull(key))
-    return dedup_first(identified, [key], [order]).drop(order)
+def entity_dimension(rows: DataFrame, role: Role, order: str) -> DataFrame:
+    """The members of one role, with all attributes, nulls included, from each one's first row."""
+    first = dedup_first(rows.where(F.isnotnull(role.source)), [role.source], [order])
+    return first.selectExpr(
+        f"'{role.dimension.name}' AS dimension",
+        f"string(`{role.source}`) AS business_key",
+        *(f"`{source}` AS `{name}`" for name, source in role.attributes.items()),
+    )
 
 
-def new_members(incoming: DataFrame, stored: DataFrame, dimension: Table) -> DataFrame:
-    """The incoming members whose business key matches no stored member."""
-    match = _match(dimension, dimension.business_key)
-    known = stored.select(match.alias("_match"))
-    return incoming.withColumn("_match", match).join(known, "_match", "left_anti").drop("_match")
+def stored_members(star: Star, dimensions: Iterable[Table]) -> DataFrame:
+    """The stored members with their ``key`` and the form in which they ``match``."""
+    members = union_feeds(
+        star.read(table).selectExpr(
+            f"'{table.name}' AS dimension",
+            f"string(`{table.business_key}`) AS business_key",
+            f"`{table.key}` AS key",
+        )
+        for table in dimensions
+    )
+    return _with_match(members)
 
 
-def members_to_insert(incoming: DataFrame, stored: DataFrame, dimension: Table) -> Batch:
-    """The new members, one per business key, with positive keys above all stored ones."""
-    business_key = dimension.business_key
-    unseen = new_members(incoming, stored, dimension)
-    if not dimension.has_surrogate_key:
-        unseen = materialize(unseen, "members")
-        return Batch(unseen, unseen.count())
-    unique = dedup_first(unseen, [_match(dimension, business_key)], [business_key])
-    return assign_keys(unique, dimension.key, max(1, next_key(stored, dimension.key)))
+def lowest_keys(stored: DataFrame) -> DataFrame:
+    """One ``key`` per ``dimension`` and ``match`` of some ``stored_members``."""
+    return stored.groupBy(*_IDENTITY).agg(F.min("key").alias("key"))
 
 
-def stored_members(incoming: DataFrame, stored: DataFrame, dimension: Table) -> DataFrame:
-    """Each incoming business key with the key and attributes of the stored member it matches."""
-    business_key = dimension.business_key
-    match = _match(dimension, business_key)
-    members = dedup_first(stored.withColumn("_match", match), ["_match"], [dimension.key])
-    wanted = incoming.select(business_key, match.alias("_match"))
-    return wanted.join(members.drop(business_key), "_match", "left").drop("_match")
+def new_members(members: DataFrame, stored: DataFrame) -> DataFrame:
+    """The members that match none of the ``stored_members``."""
+    return _with_match(members).join(lowest_keys(stored), _IDENTITY, "left_anti").drop("match")
 
 
-def resolve_keys(facts: DataFrame, star: Star, roles: Iterable[Role], row_id: str) -> DataFrame:
-    """Swap each role's business key for its surrogate key, which is null if no member matches."""
-    for role in roles:
-        dimension = role.dimension
-        stored = star.read(dimension)
-        keys = stored.groupBy(_match(dimension, dimension.business_key).alias(role.source)).agg(
-            F.min(dimension.key).alias(role.foreign_key)
-        )
-        matchable = facts.withColumn(role.source, _match(dimension, role.source))
-        facts = lookup(matchable, keys, [role.source], row_id=row_id).drop(role.source)
-    return facts
+def key_members(
+    members: DataFrame, star: Star, dimensions: Sequence[Table]
+) -> tuple[DataFrame, Counter[str]]:
+    """Give each member its stored ``key``, or a positive one above all of its dimension's.
+
+    Returns a written table, with one row per ``match`` and ``is_new`` for those to be inserted,
+    and the number of new members per dimension.
+    """
+    stored, incoming = stored_members(star, dimensions), _with_match(members)
+    greatest = dict(stored.groupBy("dimension").max("key").collect())
+    starts = {table.name: max(greatest.get(table.name, 0), 0) + 1 for table in dimensions}
+
+    known = lowest_keys(narrow_to(stored, incoming, _IDENTITY))
+    matched = dedup_first(incoming, _IDENTITY, ["business_key"]).join(known, _IDENTITY, "left")
+    series = F.expr("if(key IS NULL, dimension, NULL)")
+    numbered, counts = assign_keys_by_series(matched, "new_key", series, starts)
+    keys = {"key": F.coalesce("key", "new_key"), "is_new": F.isnull("key")}
+    return numbered.withColumns(keys).drop("new_key"), counts
+
+
+def resolve_keys(facts: DataFrame, keys: Mapping[Role, DataFrame], row_id: str) -> DataFrame:
+    """Swap each role's business key for its surrogate key, which is null if no member matches.
+
+    ``keys`` holds for each role the result of ``lowest_keys`` or ``key_members``.
+    """
+    facts = normalize_codes(facts, [role.source for role in keys], lower=True)
+    for role, members in keys.items():
+        own = members.where(f"dimension = '{role.dimension.name}'")
+        own = own.selectExpr(f"match AS `{role.source}`", f"key AS `{role.foreign_key}`")
+        facts = lookup(facts, own, [role.source], row_id=row_id)
+    return facts.drop(*(role.source for role in keys))
 
 
 def unresolved_keys(foreign_keys: Iterable[str]) -> Column:
@@ -78,13 +109,6 @@ def unresolved_keys(foreign_keys: Iterable[str]) -> Column:
     return F.concat_ws(",", *(F.when(F.isnull(name), name) for name in sorted(foreign_keys)))
 
 
-def reject_unresolved(facts: DataFrame, foreign_keys: Iterable[str]) -> tuple[DataFrame, DataFrame]:
-    """Split into facts that have all keys and the rest. ``unresolved`` names the missing ones."""
-    named = facts.withColumn("unresolved", unresolved_keys(foreign_keys))
-    complete = F.col("unresolved") == ""
-    return named.where(complete), named.where(~complete)
-
-
 def new_facts(facts: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The facts whose ``key`` is not stored. Only that column of the stored table is read."""
     return facts.join(stored.select(key), key, "left_anti")
@@ -97,11 +121,10 @@ def star_join(
 
     By default, facts whose key finds no member are left out.
     """
-    renamed = {role.foreign_key: role.dimension.key, **attributes}
-    members = star.read(role.dimension).select(*renamed.values()).toDF(*renamed)
-    return lookup(facts, members, [role.foreign_key], how)
+    columns = {role.foreign_key: role.dimension.key, **attributes}
+    renamed = (f"`{column}` AS `{name}`" for name, column in columns.items())
+    return lookup(facts, star.read(role.dimension).selectExpr(*renamed), [role.foreign_key], how)
 
 
-def _match(dimension: Table, column: str) -> Column:
-    is_text = dimension.columns[dimension.business_key] == "string"
-    return match_key(F.col(column)) if is_text else F.col(column)
+def _with_match(members: DataFrame) -> DataFrame:
+    return normalize_codes(members.selectExpr("*", "business_key AS match"), ["match"], lower=True)

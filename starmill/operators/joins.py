@@ -51,6 +51,18 @@ def lookup(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def narrow_to(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``stored`` with at least the rows whose key is in ``wanted``, ready for a join of the two.
+
+    If only ``wanted`` passes the size check, as when a small batch meets a large warehouse, the
+    other rows are dropped during the scan and never shuffled.
+    """
+    keys = wanted.select(*on)
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return stored
+    return stored.join(F.broadcast(keys), list(on), "left_semi")
+
+
 def enrich_from_catalog(df: DataFrame, key: str, catalog: DataFrame) -> DataFrame:
     """Add the catalog's columns by ``key``. Unknown keys stay, with nulls."""
     return lookup(df, catalog, [key])

@@ -1,23 +1,20 @@
-"""Consecutive surrogate keys without passing the rows through one task."""
+"""Consecutive surrogate keys without passing the rows through one task.
 
-from collections.abc import Sequence
-from itertools import accumulate
-from typing import NamedTuple
+Each partition numbers its own rows, and only the partitions' sizes are gathered to offset them.
+The rows are written in between, so keys stay the same if an executor is lost.
+"""
+
+import json
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.scratch import materialize
 
-# monotonically_increasing_id() keeps a row's number within its partition in the low 33 bits.
-_ROW_BITS = 33
-
-
-class Batch(NamedTuple):
-    """Rows that are already computed, and their number."""
-
-    rows: DataFrame
-    size: int
+# monotonically_increasing_id() counts up within a partition, whose number is in the upper bits.
+_PARTITION = "int(shiftright(_place, 33))"
 
 
 def next_key(stored: DataFrame, key: str) -> int:
@@ -27,19 +24,35 @@ def next_key(stored: DataFrame, key: str) -> int:
 
 def assign_keys(
     df: DataFrame, key: str, start: int = 1, order: Sequence[str | Column] = ()
-) -> Batch:
-    """Number the rows from ``start`` without gaps, in ``order`` if one is given.
+) -> tuple[DataFrame, int]:
+    """Add ``key``, from ``start`` without gaps and in ``order`` if given. Also returns the count."""
+    arranged = df.orderBy(*order) if order else df
+    numbered, sizes = _number(arranged.withColumn("_series", F.lit("")), key, {"": start})
+    return numbered, sizes.total()
+
 
-    Each partition numbers its own rows, and only the partitions' sizes are gathered to offset
-    them. The rows are written in between, so keys stay the same if an executor is lost.
+def assign_keys_by_series(
+    df: DataFrame, key: str, series: Column, starts: Mapping[str, int]
+) -> tuple[DataFrame, Counter[str]]:
+    """Number each series from its own start, in one pass. Also returns the rows per series.
+
+    Rows whose ``series`` is null get a null key.
     """
-    arranged = df.orderBy(*order) if order else df
-    placed = materialize(arranged.withColumn("_place", F.monotonically_increasing_id()), "keyed")
-    partition = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-
-    partitions = range(max(sizes, default=0) + 1)
-    starts = accumulate((sizes.get(index, 0) for index in partitions), initial=start)
-    first_key = F.get(F.expr(f"array({', '.join(f'{each}L' for each in starts)})"), partition)
-    numbered = first_key + F.pmod("_place", 1 << _ROW_BITS)
-    return Batch(placed.select(numbered.alias(key), *df.columns), sum(sizes.values()))
+    return _number(df.withColumn("_series", series).sortWithinPartitions("_series"), key, starts)
+
+
+def _number(df: DataFrame, key: str, starts: Mapping[str, int]) -> tuple[DataFrame, Counter[str]]:
+    placed = materialize(df.withColumn("_place", F.monotonically_increasing_id()), "keyed")
+    stretches = placed.where("_series IS NOT NULL").groupBy("_series", F.expr(_PARTITION))
+    stretches = sorted(stretches.agg(F.min("_place"), F.count("*")).collect())
+
+    partitions = max((partition for _, partition, _, _ in stretches), default=0) + 1
+    shifts = {series: [0] * partitions for series in starts}
+    sizes = Counter()
+    for series, partition, first_place, size in stretches:
+        shifts[series][partition] = starts[series] + sizes[series] - first_place
+        sizes[series] += size
+
+    table = F.from_json(F.lit(json.dumps(shifts)), "map<string, array<bigint>>")
+    shift = F.get(F.element_at(table, F.col("_series")), F.expr(_PARTITION))
+    return placed.withColumn(key, F.col("_place") + shift).drop("_series", "_place"), sizes

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import fits_broadcast, lookup
 from starmill.scratch import materialize
 
 # Each step of the search splits a range of values into at most 2 ** 18 buckets.
@@ -25,6 +25,7 @@ def middle_values(
     Spark's ``median`` gathers all distinct values of a group in one task. Here they are counted
     across the cluster instead, and the search narrows from coarse buckets to finer ones inside
     the bucket that holds the middle. No task orders more than one step's buckets per group.
+    An input that is small enough to broadcast takes a single step.
     """
     data_type = df.schema[value].dataType
     bits, scale = _bits_and_scale(data_type)
@@ -35,14 +36,14 @@ def middle_values(
         F.col("_rows").alias("rows"),
     )
 
-    coarsest, *finer = reversed(range(0, bits, _BITS_PER_STEP))
+    coarsest, *finer = [0] if fits_broadcast(df) else reversed(range(0, bits, _BITS_PER_STEP))
     buckets = _buckets(histogram, coarsest).withColumns(
         {"below": F.lit(0), "total": F.sum("rows").over(Window.partitionBy("group"))}
     )
     middle = _middle_buckets(buckets)
     for shift in finer:
-        parent = F.shiftright("units", shift + _BITS_PER_STEP)
-        inside = histogram.withColumn("bucket", parent).join(middle, ["group", "bucket"])
+        parents = histogram.withColumn("bucket", F.shiftright("units", shift + _BITS_PER_STEP))
+        inside = parents.join(middle, ["group", "bucket"])
         middle = _middle_buckets(_buckets(inside, shift, "below", "total"))
 
     found = (F.col("bucket") * F.lit(Decimal(1).scaleb(-scale))).cast(data_type)
@@ -125,14 +126,21 @@ def _bits_and_scale(data_type: DataType) -> tuple[int, int]:
 
 
 def _buckets(histogram: DataFrame, shift: int, *carried: str) -> DataFrame:
-    bucket = F.shiftright("units", shift).alias("bucket")
-    return histogram.groupBy("group", bucket, *carried).agg(F.sum("rows").alias("rows"))
+    bucketed = histogram.withColumn("bucket", F.shiftright("units", shift))
+    if shift == 0:
+        return bucketed
+    return bucketed.groupBy("group", "bucket", *carried).agg(F.sum("rows").alias("rows"))
 
 
 def _middle_buckets(buckets: DataFrame) -> DataFrame:
-    """The one or two buckets of each group that hold a middle row, and the rows ``below`` each."""
-    siblings = Window.partitionBy("group", "below").orderBy("bucket")
-    placed = buckets.withColumn("through", F.col("below") + F.sum("rows").over(siblings))
-    placed = placed.withColumn("below", F.col("through") - F.col("rows"))
-    holds_middle = F.col("total").between(2 * F.col("below"), 2 * F.col("through"))
-    return placed.where(holds_middle).select("group", "bucket", "below", "total")
+    """The one or two buckets of each group that hold a middle row, and the rows ``below`` each.
+
+    The buckets given are adjacent by rank, and the first one knows how many rows precede them.
+    """
+    in_order = Window.partitionBy("group").orderBy("bucket")
+    through = F.first("below").over(in_order) + F.sum("rows").over(in_order)
+    return (
+        buckets.withColumn("through", through)
+        .where("total BETWEEN 2 * (through - rows) AND 2 * through")
+        .selectExpr("`group`", "bucket", "through - rows AS below", "total")
+    )

@@ -75,5 +75,5 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
         F.sqrt(sum(F.pow(name, 2) for name in signals)).alias("score"),
         F.greatest(*deviations)["name"].alias("reason"),
     )
-    ranked = assign_keys(scored, "rank", order=[F.desc("score"), "record_id"]).rows
+    ranked, _ = assign_keys(scored, "rank", order=[F.desc("score"), "record_id"])
     return ranked.select("record_id", "rank", "score", "reason")

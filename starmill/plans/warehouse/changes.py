@@ -9,7 +9,7 @@ from starmill.operators.dimensions import star_join
 from starmill.operators.sequences import collapse_runs
 from starmill.plans.tickets.cleaning import standardize, valid_tickets
 from starmill.plans.tickets.feed import ROW_ORDER
-from starmill.plans.warehouse.model import FACTS, PASSENGER_SOURCES, STATUS
+from starmill.plans.warehouse.model import FACTS, PASSENGER, STATUS
 from starmill.schema import Star
 from starmill.scratch import materialize
 
@@ -66,7 +66,7 @@ def passenger_history(tickets: DataFrame) -> DataFrame:
     A version is valid from its first ticket's booking until the next version's, and the last one
     is open. Returning to earlier values starts a new version.
     """
-    attributes = F.struct(*(F.col(old).alias(new) for new, old in PASSENGER_SOURCES.items()))
+    attributes = F.struct(*(F.col(old).alias(new) for new, old in PASSENGER.attributes.items()))
     order = ["booking_datetime", "record_id"]
     bookings = tickets.select("passenger_id", *order, attributes.alias("attributes"))
     bookings = materialize(bookings.where(F.isnotnull("passenger_id")), "bookings")

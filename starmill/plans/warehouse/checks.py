@@ -1,23 +1,18 @@
 """The warehouse's constraints, checked on tickets before a load and on the tables after it."""
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.text import is_uuid
 from starmill.operators.constraints import (
     RowRule,
-    breaks_any,
     check,
     check_constraints,
     foreign_key,
     list_violations,
     unique,
 )
-from starmill.operators.dimensions import unresolved_keys
 from starmill.operators.joins import union_feeds
-from starmill.plans.tickets.feed import AGE_RANGE, PRICE_COLUMNS
+from starmill.plans.tickets.feed import PRICE_COLUMNS
 from starmill.plans.warehouse.model import FACTS, FOREIGN_KEYS, PASSENGERS, ROLES, TABLES
 from starmill.schema import Star
 
@@ -45,67 +40,61 @@ RANGES = {
     "bags_checked": (0, 255),
 }
 PRICE_LIMIT = 100_000_000
-GENDERS = ("M", "F", "X")
-
 
-class ConstraintError(Exception):
-    """Data breaks the warehouse's constraints."""
+_ID_IS_UUID = r"passenger_id RLIKE r'\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z'"
 
+TICKET_RULES = (
+    *(RowRule(name, "not_null", f"{name} IS NOT NULL") for name in REQUIRED_COLUMNS),
+    *(RowRule(name, "too_long", f"length({name}) <= {most}") for name, most in MAX_LENGTHS.items()),
+    *(RowRule(name, "range", f"{name} BETWEEN {lo} AND {hi}") for name, (lo, hi) in RANGES.items()),
+    *(RowRule(name, "range", f"abs({name}) < {PRICE_LIMIT}") for name in PRICE_COLUMNS),
+    RowRule("passenger_id", "uuid", _ID_IS_UUID),
+)
 
-@cache
-def _ticket_rules() -> tuple[RowRule, ...]:
-    return (
-        *(RowRule(name, "not_null", F.isnull(name)) for name in REQUIRED_COLUMNS),
-        *(RowRule(name, "too_long", F.length(name) > most) for name, most in MAX_LENGTHS.items()),
-        *(RowRule(name, "range", ~F.col(name).between(*ends)) for name, ends in RANGES.items()),
-        *(RowRule(name, "range", F.abs(name) >= PRICE_LIMIT) for name in PRICE_COLUMNS),
-        RowRule("passenger_id", "uuid", ~is_uuid(F.col("passenger_id"))),
-    )
+STAR_CONSTRAINTS = (
+    *(unique(table, table.key) for table in TABLES),
+    *(unique(table, table.business_key) for table in TABLES if table.has_surrogate_key),
+    *(foreign_key(FACTS, role.foreign_key, role.dimension) for role in ROLES),
+    check(PASSENGERS, "genero", "genero IS NOT NULL AND genero IN ('M', 'F', 'X')"),
+    check(PASSENGERS, "edad", "edad BETWEEN 0 AND 120"),
+    check(PASSENGERS, "passenger_id", f"passenger_id IS NOT NULL AND {_ID_IS_UUID}"),
+)
 
 
-def breaches_constraints() -> Column:
-    """Whether the warehouse would refuse a value of a clean ticket whose airline is named."""
-    return breaks_any(_ticket_rules())
+class ConstraintError(Exception):
+    """Data breaks the warehouse's constraints."""
 
 
 def ticket_violations(tickets: DataFrame) -> DataFrame:
     """One row per clean ticket and column whose value the warehouse would refuse."""
-    return list_violations(tickets, "record_id", _ticket_rules())
+    return list_violations(tickets, "record_id", TICKET_RULES)
 
 
-def table_counts(star: Star) -> DataFrame:
-    """The row count of each of the ten tables."""
-    return load_validation(star, foreign_keys=()).drop("filas_con_fk_nula")
+def constraint_check(star: Star) -> DataFrame:
+    """One row per unique key, foreign key and value check of the star, with its violations."""
+    return check_constraints(star, STAR_CONSTRAINTS).withColumnRenamed("table_name", "tabla")
 
 
-def load_validation(star: Star, foreign_keys: tuple[str, ...] = FOREIGN_KEYS) -> DataFrame:
-    """The row count of each table and, for the fact, of its rows with a null foreign key."""
-    null_keys = F.count_if(unresolved_keys(foreign_keys) != "").alias("filas_con_fk_nula")
-    return union_feeds(
-        star.read(table).agg(
-            F.lit(table.name).alias("tabla"),
-            F.count("*").alias("total_registros"),
-            *([null_keys] if table == FACTS else []),
+def table_counts(star: Star, **fact_sums: str) -> DataFrame:
+    """Per table (``tabla``), also if empty, its rows in ``total_registros``, from one shuffle.
+
+    Each of ``fact_sums`` is an SQL expression that is summed over the fact; dimensions get null.
+    """
+    sums = [f"{expression} AS {name}" for name, expression in fact_sums.items()]
+    rows = union_feeds(
+        star.read(table).selectExpr(
+            f"'{table.name}' AS tabla", "true AS is_row", *(sums if table == FACTS else ())
         )
         for table in TABLES
     )
+    names = ", ".join(f"'{table.name}'" for table in TABLES)
+    listed = rows.sparkSession.sql(f"VALUES {names} AS t(tabla)")
+    totals = (f"if(tabla = '{FACTS.name}', zeroifnull(sum({n})), NULL) AS {n}" for n in fact_sums)
+    tables = union_feeds([rows, listed.coalesce(1)]).groupBy("tabla")
+    return tables.agg(F.count("is_row").alias("total_registros"), *map(F.expr, totals))
 
 
-def constraint_check(star: Star) -> DataFrame:
-    """One row per unique key, foreign key and value check of the star, with its violations."""
-    constraints = [
-        *(
-            unique(table, column)
-            for table in TABLES
-            for column in dict.fromkeys((table.key, table.business_key))
-        ),
-        *(foreign_key(FACTS, role.foreign_key, role.dimension) for role in ROLES),
-        check(PASSENGERS, "genero", _unless(F.col("genero").isin(*GENDERS))),
-        check(PASSENGERS, "edad", ~F.col("edad").between(*AGE_RANGE)),
-        check(PASSENGERS, "passenger_id", _unless(is_uuid(F.col("passenger_id")))),
-    ]
-    return check_constraints(star, constraints).withColumnRenamed("table_name", "tabla")
-
-
-def _unless(holds: Column) -> Column:
-    return ~holds.eqNullSafe(True)
+def load_validation(star: Star) -> DataFrame:
+    """The row count of each table and, for the fact, of its rows with a null foreign key."""
+    any_null = " OR ".join(f"{key} IS NULL" for key in FOREIGN_KEYS)
+    return table_counts(star, filas_con_fk_nula=f"int({any_null})")

@@ -62,24 +62,28 @@ CHANNELS = _value_dimension("Dim_CanalVenta", "canal_venta_key", "nombre_canal")
 PAYMENT_METHODS = _value_dimension("Dim_MetodoPago", "metodo_pago_key", "nombre_metodo")
 STATUSES = _value_dimension("Dim_EstadoVuelo", "estado_vuelo_key", "nombre_estado")
 
-AIRLINE = Role("aerolinea_key", AIRLINES, "airline_code")
+AIRLINE = Role("aerolinea_key", AIRLINES, "airline_code", {"nombre": "airline_name"})
 ORIGIN = Role("aeropuerto_origen_key", AIRPORTS, "origin_airport")
 DESTINATION = Role("aeropuerto_destino_key", AIRPORTS, "destination_airport")
 AIRCRAFT = Role("aeronave_key", AIRCRAFT_TYPES, "aircraft_type")
 CABIN = Role("clase_cabina_key", CABINS, "cabin_class")
-PASSENGER = Role("pasajero_key", PASSENGERS, "passenger_id")
+PASSENGER = Role(
+    "pasajero_key",
+    PASSENGERS,
+    "passenger_id",
+    {"genero": "passenger_gender", "edad": "passenger_age", "nacionalidad": "passenger_nationality"},
+)
 CHANNEL = Role("canal_venta_key", CHANNELS, "sales_channel")
 PAYMENT = Role("metodo_pago_key", PAYMENT_METHODS, "payment_method")
 STATUS = Role("estado_vuelo_key", STATUSES, "status")
-DEPARTURE_DAY = Role("fecha_salida_key", DATES, "departure_datetime")
-BOOKING_DAY = Role("fecha_reserva_key", DATES, "booking_datetime")
+DEPARTURE_DAY = Role("fecha_salida_key", DATES, "fecha_salida_key")
+BOOKING_DAY = Role("fecha_reserva_key", DATES, "fecha_reserva_key")
 
 VALUE_ROLES = (AIRCRAFT, CABIN, CHANNEL, PAYMENT, STATUS)
 # A day's key is computed from the time; the others are looked up. The passenger, the only
 # dimension that grows with the fact, comes first so that its join sees a plain scan.
-DAY_ROLES = (DEPARTURE_DAY, BOOKING_DAY)
 LOOKUP_ROLES = (PASSENGER, AIRLINE, ORIGIN, DESTINATION, *VALUE_ROLES)
-ROLES = (*LOOKUP_ROLES, *DAY_ROLES)
+ROLES = (*LOOKUP_ROLES, DEPARTURE_DAY, BOOKING_DAY)
 
 FACTS = Table(
     "Fact_Vuelos",
@@ -130,12 +134,8 @@ FACT_SOURCES = {
     "maletas_facturadas": "bags_checked",
 }
 
-# The ticket column behind each of a passenger's attributes.
-PASSENGER_SOURCES = {
-    "genero": "passenger_gender",
-    "edad": "passenger_age",
-    "nacionalidad": "passenger_nationality",
-}
+# The ticket time from which each day key is computed.
+DAY_SOURCES = {"fecha_salida_key": "departure_datetime", "fecha_reserva_key": "booking_datetime"}
 
 VALUE_DIMENSIONS = tuple(role.dimension for role in VALUE_ROLES)
 DIMENSIONS = (AIRLINES, AIRPORTS, PASSENGERS, DATES, *VALUE_DIMENSIONS)

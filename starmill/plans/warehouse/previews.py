@@ -1,36 +1,38 @@
 """What a load of a feed would do to a warehouse. Nothing here writes to it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.text import match_key
-from starmill.operators.dimensions import new_facts, resolve_keys, unresolved_keys
-from starmill.operators.joins import union_feeds
+from starmill.operators.dimensions import (
+    lowest_keys,
+    new_facts,
+    new_members,
+    resolve_keys,
+    stored_members,
+    unresolved_keys,
+)
 from starmill.operators.keys import assign_keys, next_key
 from starmill.plans.tickets.cleaning import assess, read_prices
 from starmill.plans.tickets.feed import ROW_ORDER
 from starmill.plans.warehouse.loading import screen
 from starmill.plans.warehouse.model import DIMENSIONS, FACTS, FOREIGN_KEYS, LOOKUP_ROLES, ROLES
-from starmill.plans.warehouse.staging import business_keys, stage_fact
+from starmill.plans.warehouse.staging import stage_fact, ticket_members
 from starmill.schema import Star
 
 
 def unseen_members(tickets: DataFrame, star: Star) -> DataFrame:
     """The dimension (``tabla``) and ``business_key`` of each member the warehouse lacks."""
-    known = union_feeds(
-        star.read(table).select(
-            F.lit(table.name).alias("tabla"),
-            match_key(F.col(table.business_key).cast("string")).alias("match"),
-        )
-        for table in DIMENSIONS
-    )
-    incoming = business_keys(tickets, ROLES).withColumn("match", match_key(F.col("business_key")))
-    return incoming.join(known, ["tabla", "match"], "left_anti").drop("match")
+    keys_only = [replace(role, attributes={}) for role in ROLES]
+    unseen = new_members(ticket_members(tickets, keys_only), stored_members(star, DIMENSIONS))
+    return unseen.toDF("tabla", "business_key")
 
 
 def key_resolution(tickets: DataFrame, star: Star) -> DataFrame:
     """Each ticket's eleven foreign keys as the warehouse stands, and those left ``unresolved``."""
-    keyed = resolve_keys(stage_fact(tickets), star, LOOKUP_ROLES, "record_id")
+    keys = {role: lowest_keys(stored_members(star, [role.dimension])) for role in LOOKUP_ROLES}
+    keyed = resolve_keys(stage_fact(tickets), keys, "record_id")
     unresolved = unresolved_keys(FOREIGN_KEYS).alias("unresolved")
     return keyed.select("record_id", *FOREIGN_KEYS, unresolved)
 
@@ -39,8 +41,8 @@ def numbered_new_tickets(tickets: DataFrame, star: Star) -> DataFrame:
     """The tickets not yet stored, numbered in feed order after the warehouse's last fact key."""
     stored = star.read(FACTS)
     unseen = new_facts(tickets.select("record_id", ROW_ORDER, "source_file"), stored, "record_id")
-    numbered = assign_keys(unseen, FACTS.key, next_key(stored, FACTS.key), [ROW_ORDER])
-    return numbered.rows.select(*unseen.columns, FACTS.key)
+    numbered, _ = assign_keys(unseen, FACTS.key, next_key(stored, FACTS.key), [ROW_ORDER])
+    return numbered
 
 
 def reconciliation(feed: DataFrame, airline_catalog: DataFrame, star: Star) -> DataFrame:

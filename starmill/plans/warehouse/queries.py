@@ -20,6 +20,9 @@ from starmill.plans.tickets.feed import (
 from starmill.plans.warehouse import changes, checks, lifecycle, loading, previews, staging, views
 from starmill.plans.warehouse.etl import run_flight_etl
 from starmill.plans.warehouse.model import (
+    AIRLINES,
+    AIRPORTS,
+    DATES,
     FACTS,
     PASSENGERS,
     STARTING_MEMBERS,
@@ -28,6 +31,7 @@ from starmill.plans.warehouse.model import (
     StoredWarehouse,
 )
 from starmill.plans.warehouse.sandbox import load_waiting_feed, scratch_copy, tickets_added
+from starmill.schema import Snapshot, Table
 from starmill.scratch import materialize, scratch_path, scratch_scope
 from starmill.session import is_local
 from starmill.sources.datasets import restore_deliveries
@@ -57,14 +61,14 @@ def flight_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_flight_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine dimensions and the staged fact of the clean tickets, and count their rows."""
     tickets = materialize(_named_tickets(spark, data_dir), "tickets")
-    staged = staging.StagedStar(tickets, read_airport_catalog(spark, data_dir))
-    return checks.table_counts(staging.write_star(staged, scratch_path(spark, "staged")))
+    staged = staging.build_star(tickets, read_airport_catalog(spark, data_dir))
+    return checks.table_counts(Snapshot(publish(staged.tables, scratch_path(spark, "staged"))))
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into a copy of the warehouse: each table's rows before, inserted and after."""
     warehouse = scratch_copy(spark, data_dir)
-    before = checks.table_counts(warehouse).toDF("tabla", "rows_before")
+    before = checks.table_counts(StoredWarehouse(spark, data_dir)).toDF("tabla", "rows_before")
     inserted = load_waiting_feed(data_dir, warehouse)
     after = checks.table_counts(warehouse).toDF("tabla", "rows_after")
     counts = F.create_map(*(F.lit(item) for pair in inserted.items() for item in pair))
@@ -117,10 +121,7 @@ def warehouse_database_load(
     url = url or f"jdbc:derby:memory:starmill_{uuid.uuid4().hex};create=true"
     database = JdbcStore(spark, url, options)
     lifecycle.sync_warehouse(StoredWarehouse(spark, data_dir), database)
-
-    revenue = database.read(FACTS).agg(F.zeroifnull(F.sum("precio_ticket_usd"))).scalar()
-    of_facts = F.when(F.col("tabla") == FACTS.name, revenue).cast("decimal(20,2)")
-    return checks.table_counts(database).withColumn("ingresos_usd", of_facts)
+    return checks.table_counts(database, ingresos_usd="precio_ticket_usd")
 
 
 def load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,27 +140,27 @@ def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One airline per code in the clean tickets, with a single name."""
-    return staging.airline_members(_named_tickets(spark, data_dir))
+    return _dimension(_named_tickets(spark, data_dir), AIRLINES)
 
 
 def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One airport per code that clean tickets use, enriched from the catalog."""
-    return staging.airport_members(_tickets(spark, data_dir), read_airport_catalog(spark, data_dir))
+    return _dimension(_tickets(spark, data_dir), AIRPORTS, read_airport_catalog(spark, data_dir))
 
 
 def passenger_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One passenger per id, with the attributes of their first clean ticket."""
-    return staging.passenger_members(_tickets(spark, data_dir))
+    return _dimension(_tickets(spark, data_dir), PASSENGERS)
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """A calendar member for each day on which a clean ticket departs or was booked."""
-    return staging.date_members(_tickets(spark, data_dir))
+    return _dimension(_tickets(spark, data_dir), DATES)
 
 
 def value_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft, cabins, channels, payment methods and statuses of the clean tickets."""
-    return staging.business_keys(_tickets(spark, data_dir), VALUE_ROLES).toDF("tabla", "nombre")
+    return staging.ticket_members(_tickets(spark, data_dir), VALUE_ROLES).toDF("tabla", "nombre")
 
 
 def new_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,14 +176,14 @@ def passenger_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = StoredWarehouse(spark, data_dir).read(PASSENGERS)
     warehouse = ParquetStore(spark, scratch_path(spark, "warehouse"))
     warehouse.replace(PASSENGERS, stored)
-    incoming = materialize(staging.passenger_members(_tickets(spark, data_dir)), "passengers")
-    keyed = loading.get_or_create_dimension(incoming, warehouse, PASSENGERS)
-    return keyed.select(
-        "passenger_id",
-        PASSENGERS.key,
-        F.when(~F.col("is_new"), F.col(PASSENGERS.key)).alias("stored_key"),
+    members, _ = loading.get_or_create_members(_tickets(spark, data_dir), warehouse, [PASSENGERS])
+    keys = members.select("business_key", "key", "is_new")
+    return keys.join(warehouse.read(PASSENGERS), F.expr("key = pasajero_key")).selectExpr(
+        "business_key AS passenger_id",
+        "pasajero_key",
+        "if(is_new, NULL, key) AS stored_key",
         "genero",
-        F.col("edad").cast("int"),
+        "int(edad) AS edad",
         "nacionalidad",
     )
 
@@ -238,6 +239,11 @@ def passenger_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame
     return changes.passenger_history(_tickets(spark, data_dir))
 
 
+def _dimension(tickets: DataFrame, table: Table, catalog: DataFrame | None = None) -> DataFrame:
+    members = staging.ticket_members(tickets, staging.roles_of(table))
+    return staging.dimension_rows(members, table, catalog)
+
+
 def _tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_tickets(read_feed(spark, data_dir))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.operators.dimensions import new_facts
+from starmill.operators.keys import next_key
 from starmill.plans.tickets.feed import read_catalogs, read_feed
 from starmill.plans.warehouse.lifecycle import copy_warehouse
 from starmill.plans.warehouse.loading import load_feed
@@ -27,5 +27,5 @@ def load_waiting_feed(data_dir: str, copy: ParquetStore) -> dict[str, int]:
 
 def tickets_added(data_dir: str, copy: ParquetStore) -> DataFrame:
     """The facts that the copy has beyond its original, read back through their keys."""
-    original = StoredWarehouse(copy.spark, data_dir).read(FACTS)
-    return as_tickets(new_facts(copy.read(FACTS), original, "record_id"), copy)
+    first_new_key = next_key(StoredWarehouse(copy.spark, data_dir).read(FACTS), FACTS.key)
+    return as_tickets(copy.read(FACTS).where(f"{FACTS.key} >= {first_new_key}"), copy)

@@ -1,113 +1,78 @@
 """The star as clean tickets imply it, still identified by business keys."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.times import date_key
-from starmill.operators.cleaning import conform
-from starmill.operators.dimensions import entity_dimension, union_roles, value_dimension
+from starmill.operators.dimensions import find_members
 from starmill.operators.joins import enrich_from_catalog
 from starmill.plans.tickets.feed import FEED_COLUMNS, ROW_ORDER
-from starmill.plans.warehouse.model import (
-    AIRLINES,
-    AIRPORTS,
-    DATES,
-    DAY_ROLES,
-    DESTINATION,
-    FACTS,
-    ORIGIN,
-    PASSENGER_SOURCES,
-    PASSENGERS,
-    TABLES,
-    VALUE_ROLES,
+from starmill.plans.warehouse.model import AIRPORTS, DATES, DAY_SOURCES, DIMENSIONS, FACTS, ROLES
+from starmill.schema import Role, Snapshot, Table
+from starmill.scratch import materialize
+
+_CALENDAR = (
+    "smallint(year(fecha_completa)) AS anio",
+    "smallint(month(fecha_completa)) AS mes",
+    "date_format(fecha_completa, 'MMMM') AS nombre_mes",
+    "smallint(day(fecha_completa)) AS dia",
+    "smallint(quarter(fecha_completa)) AS trimestre",
+    "date_format(fecha_completa, 'EEEE') AS nombre_dia",
+    "weekday(fecha_completa) >= 5 AS es_fin_semana",
 )
-from starmill.schema import Role, Snapshot, Star, Table
-from starmill.sources.stores import publish
 
 
-class StagedStar:
-    """The nine dimensions and the fact of some clean tickets, without surrogate keys.
+def build_star(tickets: DataFrame, airport_catalog: DataFrame) -> Snapshot:
+    """The nine dimensions and the fact of clean tickets, which are read more than once."""
+    members = materialize(ticket_members(tickets), "members")
+    tables = {table.name: dimension_rows(members, table, airport_catalog) for table in DIMENSIONS}
+    return Snapshot({**tables, FACTS.name: stage_fact(tickets)})
+
+
+def ticket_members(tickets: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
+    """The members that the tickets use in ``roles``, all dimensions in one table.
 
-    Each table reads a few columns of ``tickets``, so materialize those first.
+    An airline's name and a passenger's attributes are those of their first ticket. Only days on
+    which a ticket departs or was booked are members; gaps in the calendar are not filled.
     """
+    return find_members(_with_day_keys(tickets), roles, ROW_ORDER)
 
-    def __init__(self, tickets: DataFrame, airport_catalog: DataFrame):
-        self._tickets = tickets
-        self._airport_catalog = airport_catalog
-
-    def read(self, table: Table) -> DataFrame:
-        if table == FACTS:
-            return stage_fact(self._tickets)
-        if table == AIRLINES:
-            return airline_members(self._tickets)
-        if table == AIRPORTS:
-            return airport_members(self._tickets, self._airport_catalog)
-        if table == PASSENGERS:
-            return passenger_members(self._tickets)
-        if table == DATES:
-            return date_members(self._tickets)
-        (role,) = (role for role in VALUE_ROLES if role.dimension == table)
-        return value_dimension(self._tickets, role.source, table.business_key)
-
-
-def write_star(staged: Star, folder: str) -> Star:
-    """Deliver all ten staged tables below ``folder`` and return them as written."""
-    return Snapshot(publish({table.name: staged.read(table) for table in TABLES}, folder))
-
-
-def airline_members(tickets: DataFrame) -> DataFrame:
-    """One airline per code, named as on its first ticket."""
-    first = entity_dimension(tickets, "airline_code", ["airline_name"], ROW_ORDER)
-    return first.toDF("codigo_iata", "nombre")
-
-
-def airport_members(tickets: DataFrame, airport_catalog: DataFrame) -> DataFrame:
-    """One airport per code used as origin or destination, described by the catalog if listed."""
-    codes = union_roles(tickets, [ORIGIN.source, DESTINATION.source], "codigo_iata")
-    return enrich_from_catalog(codes, "codigo_iata", airport_catalog)
-
-
-def passenger_members(tickets: DataFrame) -> DataFrame:
-    """One passenger per id, with the gender, age and nationality of their first ticket."""
-    first = entity_dimension(tickets, "passenger_id", list(PASSENGER_SOURCES.values()), ROW_ORDER)
-    return first.toDF("passenger_id", *PASSENGER_SOURCES)
-
-
-def date_members(tickets: DataFrame) -> DataFrame:
-    """One member per day on which a ticket departs or was booked. Gaps are not filled."""
-    days = [F.col(role.source).cast("date") for role in DAY_ROLES]
-    day = F.col("fecha_completa")
-    calendar = union_roles(tickets, days, "fecha_completa").withColumns(
-        {
-            "fecha_key": date_key(day),
-            "anio": F.year(day),
-            "mes": F.month(day),
-            "nombre_mes": F.date_format(day, "MMMM"),
-            "dia": F.dayofmonth(day),
-            "trimestre": F.quarter(day),
-            "nombre_dia": F.date_format(day, "EEEE"),
-            "es_fin_semana": F.weekday(day) >= 5,
-        }
-    )
-    return conform(calendar, DATES.columns)
 
+def dimension_rows(
+    members: DataFrame, dimension: Table, airport_catalog: DataFrame | None = None
+) -> DataFrame:
+    """One dimension's members under its own column names, with their ``key`` if they have one.
 
-def stage_fact(tickets: DataFrame) -> DataFrame:
-    """One row per ticket with its business keys, its own values and its two day keys."""
-    held_by_dimensions = {"airline_name", *PASSENGER_SOURCES.values()}
-    return tickets.select(
-        *(name for name in FEED_COLUMNS if name not in held_by_dimensions),
-        *(date_key(F.col(role.source)).alias(role.foreign_key) for role in DAY_ROLES),
+    Days get their calendar attributes, and airports their name and place from the catalog.
+    """
+    business_key = dimension.business_key
+    keyed = "key" in members.columns and dimension.has_surrogate_key
+    rows = members.where(f"dimension = '{dimension.name}'").selectExpr(
+        *([f"key AS {dimension.key}"] if keyed else []),
+        f"CAST(business_key AS {dimension.columns[business_key]}) AS {business_key}",
+        *(name for role in roles_of(dimension) for name in role.attributes),
     )
+    if dimension == AIRPORTS:
+        return enrich_from_catalog(rows, business_key, airport_catalog)
+    if dimension == DATES:
+        day = "to_date(lpad(fecha_key, 8, '0'), 'yyyyMMdd') AS fecha_completa"
+        return rows.selectExpr("*", day).selectExpr("*", *_CALENDAR)
+    return rows
+
+
+def roles_of(*dimensions: Table) -> list[Role]:
+    """The roles in which the fact uses any of the dimensions."""
+    return [role for role in ROLES if role.dimension in dimensions]
 
 
-def business_keys(tickets: DataFrame, roles: tuple[Role, ...]) -> DataFrame:
-    """Each dimension (``tabla``) and ``business_key`` that the roles use, from a single scan."""
+def stage_fact(tickets: DataFrame) -> DataFrame:
+    """One row per ticket with its business keys, its own values and its two day keys."""
+    held_by_dimensions = {source for role in ROLES for source in role.attributes.values()}
+    own = (name for name in FEED_COLUMNS if name not in held_by_dimensions)
+    return _with_day_keys(tickets).selectExpr(*own, *DAY_SOURCES)
 
-    def used(role: Role) -> Column:
-        key = date_key(F.col(role.source)) if role in DAY_ROLES else F.col(role.source)
-        return F.struct(
-            F.lit(role.dimension.name).alias("tabla"), key.cast("string").alias("business_key")
-        )
 
-    return tickets.select(F.inline(F.array(*map(used, roles)))).dropna().distinct()
+def _with_day_keys(tickets: DataFrame) -> DataFrame:
+    return tickets.withColumns({key: date_key(F.col(time)) for key, time in DAY_SOURCES.items()})

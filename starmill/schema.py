@@ -26,11 +26,16 @@ class Table:
 
 @dataclass(frozen=True)
 class Role:
-    """One use of a dimension by the fact, and the staged column that identifies the member."""
+    """One use of a dimension by the fact.
+
+    ``source`` is the staged column that holds the member's business key, and ``attributes`` names
+    the staged column behind each attribute that a new member takes from its first row.
+    """
 
     foreign_key: str
     dimension: Table
     source: str
+    attributes: Mapping[str, str] = field(default_factory=dict, hash=False)
 
 
 class Star(Protocol):

@@ -17,7 +17,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.filesystem import hadoop_path
+from starmill.filesystem import TemporaryFolder
 from starmill.session import is_local
 
 _application_folders: dict[str, str] = {}
@@ -37,21 +37,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _current_folder(spark: SparkSession) -> str:
+    if (folder := _scope_folder.get()) is not None:
+        return folder
     application = spark.sparkContext.applicationId
     with _application_folders_lock:
         if application not in _application_folders:
-            folder = f"{shared_folder(spark).rstrip('/')}/starmill-{uuid.uuid4().hex}"
-            filesystem, located = hadoop_path(spark, folder)
-            filesystem.mkdirs(located)
-            filesystem.deleteOnExit(located)
-            _application_folders[application] = folder
+            made = TemporaryFolder(spark, shared_folder(spark), "starmill")
+            _application_folders[application] = made.path
         return _application_folders[application]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused shared path that lasts until its ``scratch_scope``, or the application, ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -60,14 +59,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     For work that leaves all its results elsewhere, such as a load or one batch of a stream.
     """
-    folder = scratch_path(spark, "scope")
-    token = _scope_folder.set(folder)
+    folder = TemporaryFolder(spark, _current_folder(spark), "scope")
+    token = _scope_folder.set(folder.path)
     try:
         yield
     finally:
         _scope_folder.reset(token)
-        filesystem, located = hadoop_path(spark, folder)
-        filesystem.delete(located, True)
+        folder.remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

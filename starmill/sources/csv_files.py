@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill import filesystem
+from starmill.filesystem import FileSystem
 from starmill.functions.csv import split_fields
 from starmill.schema import ddl
 from starmill.scratch import materialize
@@ -105,7 +105,7 @@ def read_csv_feed(
 ) -> CsvFiles:
     """Read the matching files of one or more folders. A folder that is not there has none."""
     folders = [folders] if isinstance(folders, str) else folders
-    present = [folder for folder in folders if filesystem.exists(spark, folder)]
+    present = [folder for folder in folders if FileSystem(spark, folder).exists(folder)]
     text = spark.read.text(present, pathGlobFilter=pattern)
     # A file of zero bytes has no line to show it, so the names come from Spark's own listing.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))

@@ -5,7 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from starmill import filesystem
+from starmill.filesystem import FileSystem
 from starmill.scratch import scratch_path, scratch_scope
 from starmill.session import shuffle_partitions
 
@@ -29,11 +29,14 @@ def restore_files(lines: DataFrame, root: str) -> None:
             .option("maxRecordsPerFile", 0)
             .text(staging)
         )
-        for uri in spark.read.text(staging, recursiveFileLookup=True).inputFiles():
-            part = unquote(uri)
-            folder, name = (_plain_name(level) for level in part.split("/")[-3:-1])
-            filesystem.make_folder(spark, posixpath.join(root, folder))
-            filesystem.move(spark, part, posixpath.join(root, folder, name))
+        targets = {}
+        for part in map(unquote, spark.read.text(staging, recursiveFileLookup=True).inputFiles()):
+            targets[part] = posixpath.join(root, *map(_plain_name, part.split("/")[-3:-1]))
+        filesystem = FileSystem(spark, root)
+        for folder in set(map(posixpath.dirname, targets.values())):
+            filesystem.make_folder(folder)
+        for part, target in targets.items():
+            filesystem.move(part, target)
 
 
 def _plain_name(partition: str) -> str:

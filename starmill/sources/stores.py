@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill import filesystem
+from starmill.filesystem import FileSystem
 from starmill.operators.cleaning import conform
 from starmill.schema import Star, Table, ddl
 from starmill.session import run_concurrently
@@ -32,7 +32,7 @@ class ParquetStore:
         self.location = location
 
     def exists(self, table: Table) -> bool:
-        return filesystem.exists(self.spark, self._path(table))
+        return FileSystem(self.spark, self.location).exists(self._path(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Rows appended later do not appear in the returned scan."""

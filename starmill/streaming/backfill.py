@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill import filesystem
+from starmill.filesystem import FileSystem
 from starmill.scratch import scratch_path
 from starmill.streaming.tables import StreamJob
 
@@ -21,7 +21,7 @@ def backfill(
     """
     spark = history.sparkSession
     landing = scratch_path(spark, "landing")
-    filesystem.make_folder(spark, landing)
+    FileSystem(spark, landing).make_folder(landing)
     job = build_job(spark.readStream.schema(history.schema).parquet(landing))
 
     shares = [(index + 1) / batches for index in range(batches)]

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill import filesystem
+from starmill.filesystem import FileSystem
 from starmill.plans.tickets.feed import ROW_ORDER, read_catalogs, read_feed
 from starmill.plans.warehouse.model import FACTS, StoredWarehouse
 from starmill.plans.warehouse.sandbox import scratch_copy, tickets_added
@@ -26,7 +26,7 @@ def stream_file_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = scratch_path(spark, "landing")
     folders = {name: f"{landing}/{name}" for name in ("agencies", "tickets")}
     for folder in folders.values():
-        filesystem.make_folder(spark, folder)
+        FileSystem(spark, landing).make_folder(folder)
     warehouse = ParquetStore(spark, scratch_path(spark, "warehouse"))
     catalogs = read_catalogs(spark, data_dir)
     job = loads.load_arriving_files(list(folders.values()), warehouse, catalogs, _state(spark))

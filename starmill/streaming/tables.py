@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmill import filesystem
+from starmill.filesystem import FileSystem
 from starmill.operators.cleaning import conform
 from starmill.operators.dedup import dedup_first
 from starmill.schema import ddl, empty_frame
@@ -39,7 +39,7 @@ class KeyedTable:
     def changes(self, before: int | None = None) -> DataFrame:
         """Every recorded row with its ``batch_id``, or only those of batches ``before`` one."""
         columns = {**self.columns, "batch_id": "bigint"}
-        if not filesystem.exists(self.spark, self.location):
+        if not FileSystem(self.spark, self.location).exists(self.location):
             return empty_frame(self.spark, columns)
         changes = self.spark.read.schema(ddl(columns)).parquet(self.location)
         return changes if before is None else changes.where(F.col("batch_id") < before)
