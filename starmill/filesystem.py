@@ -21,7 +21,7 @@ class FileSystem:
         self._hadoop.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
-        """Give a file a new path, never replacing another file."""
+        """Give a file or folder a new path, never replacing another one."""
         if self.exists(target):
             raise FileExistsError(target)
         if not self._hadoop.rename(self._path(source), self._path(target)):

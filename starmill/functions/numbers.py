@@ -7,6 +7,7 @@ reads as null. No text raises an error and no value passes through binary floati
 Every reader tries the plain spelling first, so that the usual cell costs one match and one cast.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -18,6 +19,7 @@ _NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 _INTEGER = r"(?U)\A\s*+[+-]?[0-9]++\s*+\z"
 _PLAIN = r"\A[+-]?[0-9]++(?:\.[0-9]*+)?\z"
 _PLAIN_WHOLE = r"\A[+-]?[0-9]++(?:\.0*+)?\z"
+_PLAIN_AMOUNT = r"\A[+-]?[0-9]++[.,]?[0-9]*+\z"
 
 
 def is_number(text: Column) -> Column:
@@ -32,17 +34,14 @@ def is_bigint(text: Column) -> Column:
 
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
     """The number if it is whole (``07``, ``7.0`` and ``0.7e1`` give 7), else null."""
-    nearest = _rounded(text, "decimal(20,0)")
-    return F.when(text.rlike(_PLAIN_WHOLE), _before_point(text, data_type)).when(
-        is_number(text) & (_digits(text) == _digits(nearest)), nearest.try_cast(data_type)
-    )
+    unusual = _let(_stand_in(text), lambda value: F.when(value % 1 == 0, value.try_cast(data_type)))
+    return F.when(text.rlike(_PLAIN_WHOLE), _before_point(text, data_type)).otherwise(unusual)
 
 
 def truncated_number(text: Column, data_type: str = "int") -> Column:
     """The number with its fraction cut off toward zero."""
-    return F.when(text.rlike(_PLAIN), _before_point(text, data_type)).when(
-        is_number(text), _stand_in(text).try_cast(data_type)
-    )
+    unusual = _stand_in(text).try_cast(data_type)
+    return F.when(text.rlike(_PLAIN), _before_point(text, data_type)).otherwise(unusual)
 
 
 def lies_outside(text: Column, low: int, high: int) -> Column:
@@ -50,18 +49,19 @@ def lies_outside(text: Column, low: int, high: int) -> Column:
 
     Null where the text is not a number within the range of a 32-bit integer.
     """
-    fits = F.abs(strip(text).try_cast("double") + 0.5) < 2**31 + 0.5
-    return F.when(text.rlike(_PLAIN_WHOLE), ~_before_point(text, "int").between(low, high)).when(
-        is_number(text) & fits, F.abs(_stand_in(text) * 2 - (low + high)) > high - low
-    )
+
+    def outside(value: Column) -> Column:
+        return F.when(F.isnotnull(value.try_cast("int")), ~value.between(low, high))
+
+    plain = F.abs(_before_point(text, "int") - (low + high) / 2) > (high - low) / 2
+    return F.when(text.rlike(_PLAIN_WHOLE), plain).otherwise(_let(_stand_in(text), outside))
 
 
 def amount(text: Column, data_type: str = "decimal(18,2)") -> Column:
     """An amount with a decimal point or comma, rounded to the type with halves away from zero."""
     pointed = F.replace(text, F.lit(","), F.lit("."))
-    return F.when(text.rlike(r"\A[+-]?[0-9]++[.,]?[0-9]*+\z"), pointed.try_cast(data_type)).when(
-        is_number(pointed), _rounded(pointed, data_type)
-    )
+    unusual = _let(_bare_number(pointed), lambda number: _rounded(number, data_type))
+    return F.when(text.rlike(_PLAIN_AMOUNT), pointed.try_cast(data_type)).otherwise(unusual)
 
 
 def ratio(numerator: Column, denominator: Column, data_type: str) -> Column:
@@ -82,28 +82,43 @@ def _before_point(text: Column, data_type: str) -> Column:
     return F.substring_index(text, ".", 1).try_cast(data_type)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, for the branches that few cells take.
+
+    Spark interprets a lambda, and compiles the projection around it as many small methods. Inlined,
+    these branches would swell a whole stage into one method too large for the JVM to optimise.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _bare_number(text: Column) -> Column:
+    return F.when(is_number(text), strip(text))
+
+
 def _rounded(number: Column, data_type: str) -> Column:
-    """Round to a decimal type, sparing the cast values like ``1e-99999999`` that would stall it."""
-    bare = strip(number)
-    return F.when(bare.try_cast("double") == 0, "0").otherwise(bare).try_cast(data_type)
+    """Round to a decimal type, sparing the cast the extreme exponents that stall or break it."""
+    size = F.abs(number.try_cast("double"))
+    return F.when(size == 0, "0").when(size < 1e38, number).try_cast(data_type)
 
 
 def _digits(number: Column) -> Column:
     """The significant digits: no sign, point, exponent, or leading and trailing zeros."""
-    return F.btrim(F.regexp_replace(number.cast("string"), "[eE].*|[^0-9]", ""), F.lit("0"))
+    return F.btrim(F.regexp_replace(number, "[eE].*|[^0-9]", ""), F.lit("0"))
 
 
-def _stand_in(number: Column) -> Column:
-    """A short decimal that compares with every integer just as the number does.
+def _stand_in(text: Column) -> Column:
+    """A short decimal that compares with every integer just as the text's number does.
 
     A cast to any fixed scale would turn a long enough ``0.999...`` into 1. Instead the digits
     tell on which side of its nearest integer the number lies: they begin with that integer's
     digits unless it was rounded away from zero.
     """
-    nearest = _rounded(number, "decimal(20,0)")
-    side = (
-        F.when(_digits(number) == _digits(nearest), Decimal(0))
-        .when(F.startswith(_digits(number), _digits(nearest)), Decimal("0.5"))
-        .otherwise(Decimal("-0.5"))
-    )
-    return nearest + F.when(number.rlike(r"(?U)\A\s*-"), -1).otherwise(1) * side
+
+    def beside_nearest(number: Column) -> Column:
+        nearest = _rounded(number, "decimal(20,0)")
+        written, kept = _digits(number), _digits(nearest.cast("string"))
+        side = F.when(written == kept, 0).when(F.startswith(written, kept), 1).otherwise(-1)
+        half = F.when(number.startswith("-"), Decimal("-0.5")).otherwise(Decimal("0.5"))
+        return nearest + side * half
+
+    return _let(_bare_number(text), beside_nearest)

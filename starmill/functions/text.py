@@ -34,6 +34,9 @@ PLACEHOLDERS = (
     "null",
 )
 
+_TIDY_WORDS = r"\A(?:[A-ZÀ-ÖØ-Þ][a-zà-öø-ÿ]*+(?: (?!\z)|\z))++\z"
+_PLAIN_WORDS = r"\A\p{L}++(?: \p{L}++)*+\z"
+
 
 def null_if_token(text: Column, tokens: Sequence[str] = PLACEHOLDERS) -> Column:
     """Null where the whole text, untrimmed and in the same case, is one of ``tokens``."""
@@ -52,12 +55,12 @@ def collapse_spaces(text: Column) -> Column:
 
 def upper_code(text: Column) -> Column:
     """The standard spelling of a code: trimmed and upper-cased."""
-    return F.upper(strip(text))
+    return _unless_tidy(text, "A-Z", F.upper(strip(text)))
 
 
 def match_key(text: Column) -> Column:
     """The form in which business keys are compared: trimmed and lower-cased."""
-    return F.lower(strip(text))
+    return _unless_tidy(text, "a-z", F.lower(strip(text)))
 
 
 def title_case(text: Column) -> Column:
@@ -67,3 +70,21 @@ def title_case(text: Column) -> Column:
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+
+
+def tidy_name(text: Column, collapse: bool = False) -> Column:
+    """A name trimmed and title-cased; ``collapse`` also shrinks inner white space to one space.
+
+    Names that are tidy already, or are plain words in the wrong case, skip the costly steps.
+    """
+    trimmed = strip(text)
+    return (
+        F.when(text.rlike(_TIDY_WORDS), text)
+        .when(text.rlike(_PLAIN_WORDS), F.initcap(text))
+        .otherwise(title_case(collapse_spaces(trimmed) if collapse else trimmed))
+    )
+
+
+def _unless_tidy(text: Column, letters: str, tidied: Column) -> Column:
+    """Most codes need no work, and recognising one takes a third of the time of trimming it."""
+    return F.when(text.rlike(rf"\A[{letters}0-9_-]*+\z"), text).otherwise(tidied)

@@ -17,41 +17,40 @@ from pyspark.sql import functions as F
 
 # A 12-hour clock calls hour zero "12", which therefore leaves the hour group empty.
 _FIELD_PATTERNS = {
-    "yyyy": "(?<year>(?!0000)[0-9]{4})",
-    "M": "(?<month>1[0-2]|0?[1-9])",
-    "d": "(?<day>[12][0-9]|3[01]|0?[1-9])",
-    "H": "(?<hour>2[0-3]|[01]?[0-9])",
-    "h": "(?:12|(?<hour>1[01]|0?[1-9]))",
-    "m": "(?<minute>[0-5]?[0-9])",
-    "a": "[AaPp][Mm]",
-    " ": r"\s++",
+    "yyyy": "((?!0000)[0-9]{4})",
+    "M": "(1[0-2]|0?[1-9])",
+    "d": "([12][0-9]|3[01]|0?[1-9])",
+    "H": "(2[0-3]|[01]?[0-9])",
+    "h": "(?:12|(1[01]|0?[1-9]))",
+    "m": "([0-5]?[0-9])",
+    "a": "([AaPp][Mm])",
 }
 
 
-def _pattern(time_format: str) -> str:
-    parts = re.findall(r"[A-Za-z]+|.", time_format)
-    unknown = [part for part in parts if part.isalpha() and part not in _FIELD_PATTERNS]
-    if unknown:
-        raise ValueError(f"unknown fields {unknown} in the format {time_format!r}")
-    body = "".join(_FIELD_PATTERNS.get(part, re.escape(part)) for part in parts)
-    return rf"(?U)\A\s*+{body}\s*+\z"
-
-
 def _rearranged(text: Column, time_format: str, layout: str) -> Column:
-    """The text's fields in another layout, or null if it does not have the format.
+    """The text's fields put into ``layout``, or null if the text does not have the format.
 
     Matching first means that a cell in some other format never raises inside a parser, which
     would cost far more than reading it.
     """
-    pattern = _pattern(time_format)
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, layout))
+    body, groups = "", {}
+    for part in re.findall(r"[A-Za-z]+|.", time_format):
+        if part in _FIELD_PATTERNS:
+            body += _FIELD_PATTERNS[part]
+            groups[part] = f"${len(groups) + 1}"
+        elif part.isalpha():
+            raise ValueError(f"unknown field {part!r} in the format {time_format!r}")
+        else:
+            body += r"\s++" if part == " " else re.escape(part)
+    pattern = rf"(?U)\A\s*+{body}\s*+\z"
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, layout.format(**groups)))
 
 
 def timestamp_in_format(text: Column, time_format: str) -> Column:
     """The text as a ``timestamp_ntz`` if it is a real date and time in that format, else null."""
-    iso = _rearranged(text, time_format, "${year}-${month}-${day} ${hour}:${minute}")
     if "a" not in time_format:
-        return iso.try_cast("timestamp_ntz")
+        return _rearranged(text, time_format, "{yyyy}-{M}-{d} {H}:{m}").try_cast("timestamp_ntz")
+    iso = _rearranged(text, time_format, "{yyyy}-{M}-{d} {h}:{m}")
     morning = F.replace(iso, F.lit(" :"), F.lit(" 0:")).try_cast("timestamp_ntz")
     return morning + F.make_dt_interval(hours=F.when(text.rlike("[Pp][Mm]"), 12).otherwise(0))
 
@@ -63,7 +62,7 @@ def first_timestamp(text: Column, formats: Sequence[str]) -> Column:
 
 def first_date(text: Column, formats: Sequence[str]) -> Column:
     """The reading of the first format that gives a real date, or null."""
-    layout = "${year}-${month}-${day}"
+    layout = "{yyyy}-{M}-{d}"
     return F.coalesce(*(_rearranged(text, each, layout).try_cast("date") for each in formats))
 
 

@@ -42,7 +42,7 @@ def normalize_codes(df: DataFrame, columns: Iterable[str], lower: bool = False)
 
 def normalize_text(df: DataFrame, columns: Iterable[str], collapse: bool = False) -> DataFrame:
     """Trim and title-case names; ``collapse`` also shrinks inner white space to one space."""
-    return _rewrite(df, columns, _tidy_name, collapse)
+    return _rewrite(df, columns, text.tidy_name, collapse)
 
 
 def coerce_numeric(
@@ -84,23 +84,27 @@ def restrict_domain(df: DataFrame, column: str, allowed: Iterable[str], default:
 
 def null_if_before(df: DataFrame, end: str, start: str, mark: bool = False) -> DataFrame:
     """Void ``end`` where it is strictly before ``start``. The row stays."""
-    return _repair(df, {end: (F.col(end) < F.col(start), None)}, mark)
+    flagged = df.withColumn(repair_flag(end), F.expr(f"(`{end}` < `{start}`) IS TRUE"))
+    return _repair(flagged, {end: None}, mark)
 
 
 def null_outside_range(
     df: DataFrame, column: str, low: int, high: int, mark: bool = False
 ) -> DataFrame:
-    """Void numbers, typed or still text, outside ``low`` to ``high`` inclusive. The row stays."""
-    if dict(df.dtypes)[column] == "string":
-        outside = _expression(numbers.lies_outside, column, low, high)
-    else:
-        outside = ~F.col(column).between(low, high)
-    return _repair(df, {column: (outside, None)}, mark)
+    """Like ``coerce_numeric``, but void numbers outside ``low`` to ``high`` inclusive.
+
+    A number is judged before its fraction is cut off, so 120.5 is above 120. The row stays.
+    """
+    outside = F.equal_null(_expression(numbers.lies_outside, column, low, high), F.lit(True))
+    number = _expression(numbers.truncated_number, column, "int")
+    flagged = df.withColumns({repair_flag(column): outside, column: number})
+    return _repair(flagged, {column: None}, mark)
 
 
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object], mark: bool = False) -> DataFrame:
+def fill_defaults(df: DataFrame, defaults: Mapping[str, Hashable], mark: bool = False) -> DataFrame:
     """Replace nulls by a default per column. The empty text is a value and stays."""
-    return _repair(df, {name: (F.isnull(name), value) for name, value in defaults.items()}, mark)
+    flagged = df.withColumns({repair_flag(name): _expression(F.isnull, name) for name in defaults})
+    return _repair(flagged, defaults, mark)
 
 
 def flag_missing(df: DataFrame, required: Mapping[str, Sequence[str]], into: str) -> DataFrame:
@@ -124,8 +128,8 @@ def evaluate_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The optimizer pushes a filter below a projection by copying the projected expressions into
     it, which would parse each cell once per mention. It does not push one below a generator.
     """
-    others = [name for name in df.columns if name not in columns]
-    return df.select(*others, F.inline(F.array(F.struct(*columns)))).select(*df.columns)
+    values = df.withColumn("_values", F.explode(F.array(F.struct(*columns))))
+    return values.selectExpr(*(f"_values.`{n}`" if n in columns else f"`{n}`" for n in df.columns))
 
 
 @cache
@@ -140,20 +144,16 @@ def _rewrite(
     return df.withColumns({name: _expression(function, name, *arguments) for name in columns})
 
 
-def _repair(df: DataFrame, repairs: Mapping[str, tuple[Column, object]], mark: bool) -> DataFrame:
-    """Give each column its replacement value where its condition holds."""
-    flags = {repair_flag(name): F.coalesce(hit, F.lit(False)) for name, (hit, _) in repairs.items()}
-    values = {
-        name: F.when(F.col(repair_flag(name)), value).otherwise(F.col(name))
-        for name, (_, value) in repairs.items()
-    }
-    repaired = df.withColumns(flags).withColumns(values)
-    return repaired if mark else repaired.drop(*flags)
+def _repair(flagged: DataFrame, values: Mapping[str, Hashable], mark: bool) -> DataFrame:
+    """Give each column its value where its repair flag is set."""
+    repaired = flagged.withColumns(
+        {name: _expression(_unless, name, repair_flag(name), v) for name, v in values.items()}
+    )
+    return repaired if mark else repaired.drop(*map(repair_flag, values))
 
 
-def _tidy_name(name: Column, collapse: bool) -> Column:
-    trimmed = text.strip(name)
-    return text.title_case(text.collapse_spaces(trimmed) if collapse else trimmed)
+def _unless(current: Column, flag: str, value: Hashable) -> Column:
+    return F.when(F.col(flag), value).otherwise(current)
 
 
 def _recoded(spelling: Column, pairs: Sequence[tuple[str, str]], default: str) -> Column:

@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.dimensions import union_roles
 from starmill.operators.joins import lookup
 from starmill.scratch import materialize
 from starmill.session import shuffle_partitions
@@ -94,7 +93,8 @@ def _pagerank_by_joins(edges: DataFrame, damping: float, tolerance: float, steps
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     links = lookup(edges, outgoing, ["src"], "inner").select(F.col("src").alias("node"), "dst", share)
     links = materialize(links, "links")
-    nodes = materialize(union_roles(edges, ["src", "dst"], "node"), "nodes")
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    nodes = materialize(ends.distinct(), "nodes")
     size = nodes.count()
 
     scores = nodes.withColumn("score", F.lit(1 / size))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.text import strip, title_case
+from starmill.functions.text import tidy_name
 from starmill.operators.skew import hot_key_test
 from starmill.session import shuffle_partitions
 
@@ -74,7 +74,7 @@ def canonical_name(df: DataFrame, code: str, name: str, catalog: DataFrame) -> D
     ``catalog`` has two columns: a unique code and its name.
     """
     listed = lookup(df, catalog.toDF(code, "_listed_name"), [code])
-    chosen = F.coalesce("_listed_name", title_case(strip(F.col(name))), code)
+    chosen = F.coalesce("_listed_name", tidy_name(F.col(name)), code)
     return listed.withColumn(name, chosen).select(*df.columns)
 
 

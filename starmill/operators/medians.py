@@ -25,7 +25,7 @@ def middle_values(
     Spark's ``median`` gathers all distinct values of a group in one task. Here they are counted
     across the cluster instead, and the search narrows from coarse buckets to finer ones inside
     the bucket that holds the middle. No task orders more than one step's buckets per group.
-    An input that is small enough to broadcast takes a single step.
+    Counts that pass the size check for a broadcast are searched in a single step.
     """
     data_type = df.schema[value].dataType
     bits, scale = _bits_and_scale(data_type)
@@ -35,8 +35,10 @@ def middle_values(
         (F.col(value) * 10**scale).cast("bigint").alias("units"),
         F.col("_rows").alias("rows"),
     )
+    if not fits_broadcast(histogram):
+        histogram = materialize(histogram, "histogram")
+    coarsest, *finer = [0] if fits_broadcast(histogram) else range(0, bits, _BITS_PER_STEP)[::-1]
 
-    coarsest, *finer = [0] if fits_broadcast(df) else reversed(range(0, bits, _BITS_PER_STEP))
     buckets = _buckets(histogram, coarsest).withColumns(
         {"below": F.lit(0), "total": F.sum("rows").over(Window.partitionBy("group"))}
     )

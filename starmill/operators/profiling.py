@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.numbers import percentage
@@ -66,8 +66,12 @@ def crosstab(
 
 
 def share_of_total(counts: DataFrame, count: str, into: str) -> DataFrame:
-    """Add ``into``: each row's ``count`` as a percentage of the column's total."""
-    return counts.withColumn(into, percentage(F.col(count), counts.agg(F.sum(count)).scalar()))
+    """Add ``into``: each row's ``count`` as a percentage of the column's total.
+
+    Meant for the few rows of an aggregated report, since one task sees them all.
+    """
+    total = F.sum(count).over(Window.partitionBy())
+    return counts.withColumn(into, percentage(F.col(count), total))
 
 
 def frequent_values(df: DataFrame, column: str, one_in: int) -> DataFrame:

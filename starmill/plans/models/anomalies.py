@@ -13,6 +13,8 @@ from starmill.scratch import materialize
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
+# Signals are on a logarithmic scale, so a histogram this fine has a few thousand bins at most.
+_STEPS_PER_UNIT = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,6 +31,7 @@ def _signals() -> dict[str, _Signal]:
     cabin, departure = CABIN.foreign_key, F.col("fecha_hora_salida")
     price = F.asinh("precio_ticket_usd")
     elapsed = minutes_between(departure, F.col("fecha_hora_llegada"))
+    overstated = F.col("duracion_min") - elapsed
     lead_days = minutes_between(F.col("fecha_hora_reserva"), departure) / (24 * 60)
     unowned_bags = F.greatest(F.expr("int(maletas_facturadas) - maletas_total"), F.lit(0))
     rate = F.asinh("precio_ticket_original") - price
@@ -37,10 +40,10 @@ def _signals() -> dict[str, _Signal]:
         "price_for_cabin": _Signal(price, (AIRCRAFT.foreign_key, cabin), 0.3),
         "exchange_rate": _Signal(rate, ("moneda_original",), 0.1),
         "flying_time": _Signal(F.asinh(elapsed), route, 0.1),
-        "stated_duration": _Signal(F.col("duracion_min") - elapsed, (AIRCRAFT.foreign_key,), 10),
+        "stated_duration": _Signal(F.asinh(overstated / 10), (AIRCRAFT.foreign_key,), 0.5),
         "booking_lead": _Signal(F.asinh(lead_days), (CHANNEL.foreign_key,), 0.5),
-        "bags": _Signal(F.col("maletas_total"), (cabin,), 1),
-        "checked_bags": _Signal(unowned_bags, (cabin,), 0.25),
+        "bags": _Signal(F.asinh(F.col("maletas_total") / 4), (cabin,), 0.25),
+        "checked_bags": _Signal(F.asinh(unowned_bags), (cabin,), 0.25),
     }
 
 
@@ -49,16 +52,17 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
 
     Every signal is measured in robust standard deviations from the median of the ticket's peers,
     and the score is the length of that vector. Quartiles are hardly moved by the faults being
-    looked for, and one pass over the facts sketches them for all signals.
+    looked for, and one pass over the facts gives them for all signals.
     """
     signals = _signals()
     measured = (
-        F.struct(F.lit(name), F.xxhash64(*signal.peers), signal.value.cast("double"))
+        F.struct(F.lit(name), F.xxhash64(*signal.peers), F.rint(signal.value * _STEPS_PER_UNIT))
         for name, signal in signals.items()
     )
-    values = facts.select(F.inline(F.array(*measured))).toDF("signal", "peers", "value")
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("quartiles")
-    usual = materialize(values.groupBy("signal", "peers").agg(quartiles), "quartiles")
+    steps = facts.select(F.inline(F.array(*measured))).toDF("signal", "peers", "step")
+    histograms = steps.groupBy("signal", "peers", "step").count().groupBy("signal", "peers")
+    quartiles = F.percentile(F.col("step") / _STEPS_PER_UNIT, [0.25, 0.5, 0.75], F.col("count"))
+    usual = materialize(histograms.agg(quartiles.alias("quartiles")), "quartiles")
 
     low, median, high = (F.col("quartiles")[index] for index in range(3))
     for name, signal in signals.items():

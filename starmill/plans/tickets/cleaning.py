@@ -4,6 +4,8 @@ Duplicates go before validation, so an invalid first copy of a ticket hides a va
 That is the only shuffle; every other rule works on the row in hand.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,20 +59,9 @@ def read_ids(rows: DataFrame) -> DataFrame:
     return coerce_numeric(rows, ["record_id"], "bigint", whole_only=True)
 
 
-def read_numbers(rows: DataFrame) -> DataFrame:
-    """Read the id, minutes, age and bags. Impossible ages are null; missing delays and bags 0."""
-    return (
-        read_ids(rows)
-        .transform(null_outside_range, "passenger_age", *AGE_RANGE, mark=True)
-        .transform(coerce_numeric, ["duration_min", "passenger_age", *ZERO_IF_MISSING])
-        .fillna(dict.fromkeys(ZERO_IF_MISSING, 0))
-    )
-
-
-def read_times(rows: DataFrame) -> DataFrame:
-    """Read the three times, and void an arrival that comes before its departure."""
-    parsed = standardize_timestamps(rows, TIME_COLUMNS, TIME_FORMATS)
-    return null_if_before(parsed, "arrival_datetime", "departure_datetime", mark=True)
+def read_times(rows: DataFrame, columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
+    """Read times written in any of the feed's formats."""
+    return standardize_timestamps(rows, columns, TIME_FORMATS)
 
 
 def read_prices(rows: DataFrame) -> DataFrame:
@@ -78,18 +69,27 @@ def read_prices(rows: DataFrame) -> DataFrame:
     return standardize_amounts(rows, PRICE_COLUMNS)
 
 
-def read_codes(rows: DataFrame) -> DataFrame:
-    """Standardise codes, categories, passenger ids and genders.
+def read_values(rows: DataFrame) -> DataFrame:
+    """Apply every value rule without dropping a row, and flag the repairs of ``REPAIR_RULES``.
 
-    A missing category gets a member of its own, so that the ticket is not lost at the load.
+    An impossible age or an arrival before its departure is voided. A missing category gets a
+    member of its own, so that its ticket is not lost at the load. Spark computes only the columns
+    that are used, and merges the parsers into one projection since none reads another's result.
     """
     codes = [*CODE_COLUMNS, *CATEGORY_COLUMNS]
     return (
-        null_tokens(rows, [*codes, "passenger_id", "airline_name"])
+        rows.transform(null_tokens, [*codes, "passenger_id", "airline_name"])
         .transform(normalize_codes, codes)
         .transform(normalize_codes, ["passenger_id"], lower=True)
         .transform(recode, "passenger_gender", GENDER_SPELLINGS, OTHER_GENDER)
+        .transform(read_ids)
+        .transform(read_prices)
+        .transform(read_times)
+        .transform(coerce_numeric, ["duration_min", *ZERO_IF_MISSING])
+        .transform(null_outside_range, "passenger_age", *AGE_RANGE, mark=True)
+        .transform(null_if_before, "arrival_datetime", "departure_datetime", mark=True)
         .transform(fill_defaults, dict.fromkeys(CATEGORY_COLUMNS, NO_DATA), mark=True)
+        .fillna(dict.fromkeys(ZERO_IF_MISSING, 0))
     )
 
 
@@ -100,12 +100,8 @@ def name_airlines(tickets: DataFrame, airline_catalog: DataFrame) -> DataFrame:
 
 
 def standardize(rows: DataFrame) -> DataFrame:
-    """Apply all value rules without dropping a row.
-
-    Adds ``fault``, null for a valid ticket, and one repair flag per column of ``REPAIR_RULES``.
-    """
-    typed = read_codes(read_prices(read_times(read_numbers(rows))))
-    return flag_missing(typed, REQUIRED_VALUES, "fault")
+    """``read_values`` plus ``fault``: the first required value that is missing, or null."""
+    return flag_missing(read_values(rows), REQUIRED_VALUES, "fault")
 
 
 def first_copies(feed: DataFrame, count_copies: bool = False) -> DataFrame:

@@ -88,13 +88,13 @@ def ticket_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, minutes, age and bag counts of every feed row."""
-    rows = cleaning.read_numbers(read_feed(spark, data_dir))
+    rows = cleaning.read_values(read_feed(spark, data_dir))
     return _feed_columns(rows, "record_id", "duration_min", "passenger_age", *ZERO_IF_MISSING)
 
 
 def ticket_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departure, arrival and booking time of every feed row."""
-    return _feed_columns(cleaning.read_times(read_feed(spark, data_dir)), *TIME_COLUMNS)
+    return _feed_columns(cleaning.read_values(read_feed(spark, data_dir)), *TIME_COLUMNS)
 
 
 def ticket_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +104,13 @@ def ticket_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised codes, categories, passenger id and gender of every feed row."""
-    rows = cleaning.read_codes(read_feed(spark, data_dir))
+    rows = cleaning.read_values(read_feed(spark, data_dir))
     return _feed_columns(rows, *CODE_COLUMNS, *CATEGORY_COLUMNS, "passenger_id", "passenger_gender")
 
 
 def ticket_airline_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airline code of every feed row, with its catalog name or else the feed's own."""
-    rows = cleaning.read_codes(read_feed(spark, data_dir))
+    rows = cleaning.read_values(read_feed(spark, data_dir))
     named = cleaning.name_airlines(rows, read_airline_catalog(spark, data_dir))
     return _feed_columns(named, "airline_code", "airline_name")
 
@@ -151,7 +151,7 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger ids on at least 0.1% of the feed: shared accounts that would distort reports."""
-    rows = cleaning.read_codes(read_feed(spark, data_dir))
+    rows = cleaning.read_values(read_feed(spark, data_dir))
     return frequent_values(rows, "passenger_id", one_in=1000).withColumnRenamed("rows", "rows_est")
 
 

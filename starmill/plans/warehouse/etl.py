@@ -2,6 +2,9 @@
 
 import logging
 from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from starmill.plans.tickets.audit import audit_totals, quality_audit
 from starmill.plans.tickets.cleaning import assess
@@ -11,7 +14,8 @@ from starmill.plans.warehouse.checks import ConstraintError, ticket_violations
 from starmill.plans.warehouse.lifecycle import init_warehouse
 from starmill.plans.warehouse.loading import Intake, load_star
 from starmill.scratch import scratch_scope
-from starmill.sources.csv_files import ExtractionError
+from starmill.session import run_concurrently
+from starmill.sources.csv_files import CsvFiles, ExtractionError
 from starmill.sources.stores import Store, publish
 
 log = logging.getLogger(__name__)
@@ -55,23 +59,34 @@ def run_flight_etl(
             intake = Intake.of(assess(feed_rows(files)), catalogs)
 
             phase = "validate"
-            audit = {
-                "quality": quality_audit(rows_per_file(files), intake.rows),
-                "excluded": intake.excluded(),
-                "violations": ticket_violations(intake.quarantined()),
-            }
-            audit = publish(audit, audit_folder)
-            log.info("cleaning: %s", audit_totals(audit["quality"]))
-            if (breach := audit["violations"].first()) is not None:
+            audit = partial(_write_audit, files, intake, audit_folder)
+            if not intake.quarantined().isEmpty():
+                breach = audit()["violations"].first()
                 raise ConstraintError(
                     f"{breach.column_name} of ticket {breach.record_id} breaks the rule "
                     f"'{breach.rule}'; all breaches are listed in {audit_folder}/violations"
                 )
 
             phase = "load"
-            init_warehouse(warehouse)
-            return RunResult(load_star(intake, warehouse))
+            _, inserted = run_concurrently(spark, [audit, partial(_load, intake, warehouse)])
+            return RunResult(inserted)
     except Exception as error:
         result = RunResult(failed_phase=phase, error=error)
         log.error("the run stopped in phase %s: %s", phase, error, exc_info=not result.refused)
         return result
+
+
+def _write_audit(files: CsvFiles, intake: Intake, folder: str) -> dict[str, DataFrame]:
+    audit = {
+        "quality": quality_audit(rows_per_file(files), intake.rows),
+        "excluded": intake.excluded(),
+        "violations": ticket_violations(intake.quarantined()),
+    }
+    audit = publish(audit, folder)
+    log.info("cleaning: %s", audit_totals(audit["quality"]))
+    return audit
+
+
+def _load(intake: Intake, warehouse: Store) -> dict[str, int]:
+    init_warehouse(warehouse)
+    return load_star(intake, warehouse)

@@ -13,11 +13,19 @@ from starmill.operators.dimensions import (
     stored_members,
     unresolved_keys,
 )
+from starmill.operators.joins import fits_broadcast
 from starmill.operators.keys import assign_keys, next_key
 from starmill.plans.tickets.cleaning import assess, read_prices
 from starmill.plans.tickets.feed import ROW_ORDER
 from starmill.plans.warehouse.loading import screen
-from starmill.plans.warehouse.model import DIMENSIONS, FACTS, FOREIGN_KEYS, LOOKUP_ROLES, ROLES
+from starmill.plans.warehouse.model import (
+    DIMENSIONS,
+    FACTS,
+    FOREIGN_KEYS,
+    LOOKUP_ROLES,
+    PASSENGER,
+    ROLES,
+)
 from starmill.plans.warehouse.staging import stage_fact, ticket_members
 from starmill.schema import Star
 
@@ -32,7 +40,11 @@ def unseen_members(tickets: DataFrame, star: Star) -> DataFrame:
 def key_resolution(tickets: DataFrame, star: Star) -> DataFrame:
     """Each ticket's eleven foreign keys as the warehouse stands, and those left ``unresolved``."""
     keys = {role: lowest_keys(stored_members(star, [role.dimension])) for role in LOOKUP_ROLES}
-    keyed = resolve_keys(stage_fact(tickets), keys, "record_id")
+    staged = stage_fact(tickets).select("record_id", *(role.source for role in ROLES))
+    if not fits_broadcast(keys[PASSENGER]):
+        # That join first looks for hot keys, which should not clean the tickets a second time.
+        staged = materialize(staged, "staged")
+    keyed = resolve_keys(staged, keys, "record_id")
     unresolved = unresolved_keys(FOREIGN_KEYS).alias("unresolved")
     return keyed.select("record_id", *FOREIGN_KEYS, unresolved)
 

@@ -61,5 +61,5 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table with these columns and no rows."""
-    nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in columns.items())
-    return spark.range(0).selectExpr(*nulls)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")

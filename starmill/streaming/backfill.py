@@ -1,9 +1,8 @@
 """Running a streaming job over stored history, to start it with the state it would have had."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.filesystem import FileSystem
@@ -12,23 +11,36 @@ from starmill.streaming.tables import StreamJob
 
 
 def backfill(
-    history: DataFrame, order: str, build_job: Callable[[DataFrame], StreamJob], batches: int = 3
+    history: DataFrame,
+    key: str,
+    build_job: Callable[[DataFrame], StreamJob],
+    in_order: bool = False,
+    batches: int = 3,
 ) -> StreamJob:
-    """Stream all of ``history`` through a job, in consecutive ranges of the column ``order``.
+    """Stream all of ``history`` through a job in several batches, and return the job.
 
-    Each range is written to a landing folder, in parallel, and the job resumes from its checkpoint
-    to take it as one batch. So batches keep the order however many files each consists of.
+    Rows are dealt to batches by a hash of the unique ``key`` or, ``in_order``, by ranges of it.
+    One parallel pass writes them all. Each batch is then moved to a landing folder as a whole,
+    and the job resumes from its checkpoint to take it.
     """
     spark = history.sparkSession
-    landing = scratch_path(spark, "landing")
-    FileSystem(spark, landing).make_folder(landing)
-    job = build_job(spark.readStream.schema(history.schema).parquet(landing))
-
-    shares = [(index + 1) / batches for index in range(batches)]
-    quantiles = history.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    for above, up_to in pairwise([None, *sorted(set(quantiles[:-1])), None]):
-        rows = history if above is None else history.where(F.col(order) > above)
-        rows = rows if up_to is None else rows.where(F.col(order) <= up_to)
-        rows.write.parquet(landing, mode="append")
-        job.catch_up()
+    waiting, landing = scratch_path(spark, "waiting"), scratch_path(spark, "landing")
+    batch = _range_number(history, key, batches) if in_order else F.pmod(F.xxhash64(key), batches)
+    history.withColumn("batch", batch).write.parquet(waiting, partitionBy="batch")
+
+    filesystem = FileSystem(spark, landing)
+    filesystem.make_folder(landing)
+    arrivals = spark.readStream.schema(history.schema).parquet(landing, recursiveFileLookup=True)
+    job = build_job(arrivals)
+    for number in range(batches):
+        if filesystem.exists(f"{waiting}/batch={number}"):
+            filesystem.move(f"{waiting}/batch={number}", f"{landing}/{number}")
+            job.catch_up()
     return job
+
+
+def _range_number(history: DataFrame, key: str, ranges: int) -> Column:
+    """In which of about equally large ranges of ``key`` a row lies."""
+    shares = [index / ranges for index in range(ranges)]
+    starts = history.agg(F.percentile_approx(key, shares, 100)).first()[0] or []
+    return sum(((F.col(key) > start).cast("int") for start in starts[1:]), F.lit(0))

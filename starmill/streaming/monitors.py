@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.cleaning import require_values
 from starmill.plans.reports.measures import with_airline_and_status, with_channel_and_payment
-from starmill.plans.tickets.cleaning import REQUIRED_VALUES, is_valid, read_ids, standardize
+from starmill.plans.tickets.cleaning import REQUIRED_VALUES, read_ids, read_prices, read_times
 from starmill.plans.tickets.feed import ROW_ORDER
 from starmill.plans.warehouse.model import CANCELLED, DELAYED
 from starmill.schema import Star
@@ -34,13 +34,15 @@ def ticket_copies(feed: DataFrame, location: str) -> StreamJob:
 
 def feed_quality(feed: DataFrame, location: str) -> StreamJob:
     """Per day of receipt: all rows, the rows with each kind of fault, and those with none."""
-    faults = (
-        F.count_if(F.array_max(F.array(*map(F.isnull, columns)))).alias(f"{fault}s")
+    faults = {
+        fault: " OR ".join(f"{name} IS NULL" for name in columns)
         for fault, columns in REQUIRED_VALUES.items()
-    )
-    days = standardize(feed).groupBy(F.col("received_at").cast("date").alias("received_day"))
-    counts = days.agg(
-        F.count("*").alias("rows_received"), *faults, F.count_if(is_valid()).alias("valid_rows")
+    }
+    typed = read_prices(read_times(read_ids(feed), REQUIRED_VALUES["bad_date"]))
+    counts = typed.groupBy(F.col("received_at").cast("date").alias("received_day")).agg(
+        F.count("*").alias("rows_received"),
+        *(F.expr(f"count_if({missing}) AS {fault}s") for fault, missing in faults.items()),
+        F.expr(f"count_if(NOT ({' OR '.join(faults.values())})) AS valid_rows"),
     )
     return keep_aggregate(counts, ["received_day"], location)
 

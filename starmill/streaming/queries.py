@@ -5,12 +5,22 @@ batches, stopping and resuming between them, and returns what the job has writte
 """
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.filesystem import FileSystem
+from starmill.plans.tickets.cleaning import REQUIRED_VALUES
 from starmill.plans.tickets.feed import ROW_ORDER, read_catalogs, read_feed
-from starmill.plans.warehouse.model import FACTS, StoredWarehouse
+from starmill.plans.warehouse.model import (
+    AIRLINE,
+    CHANNEL,
+    FACTS,
+    PASSENGER,
+    PAYMENT,
+    STATUS,
+    StoredWarehouse,
+)
 from starmill.plans.warehouse.sandbox import scratch_copy, tickets_added
 from starmill.scratch import scratch_path
 from starmill.sources.datasets import read_line_archive
@@ -43,40 +53,49 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(
         loads.load_feed_stream, warehouse=warehouse, catalogs=catalogs, location=_state(spark)
     )
-    backfill(read_feed(spark, data_dir), ROW_ORDER, job)
+    backfill(read_feed(spark, data_dir), ROW_ORDER, job, in_order=True)
     return tickets_added(data_dir, warehouse)
 
 
 def stream_ticket_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of every ticket id and how often it was sent, tracked as rows arrive."""
+    feed = read_feed(spark, data_dir).select(ROW_ORDER, "source_file", "received_at", "record_id")
     job = partial(monitors.ticket_copies, location=_state(spark))
-    return backfill(read_feed(spark, data_dir), ROW_ORDER, job).result()
+    return backfill(feed, ROW_ORDER, job).result()
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving feed's faults per day, so that a bad delivery shows at once."""
+    required = chain.from_iterable(REQUIRED_VALUES.values())
+    feed = read_feed(spark, data_dir).select(ROW_ORDER, "received_at", *required)
     job = partial(monitors.feed_quality, location=_state(spark))
-    return backfill(read_feed(spark, data_dir), ROW_ORDER, job).result()
+    return backfill(feed, ROW_ORDER, job).result()
 
 
 def stream_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily booked revenue per sales channel and payment method, kept current as facts arrive."""
     star = StoredWarehouse(spark, data_dir)
+    keys = (FACTS.key, CHANNEL.foreign_key, PAYMENT.foreign_key)
+    facts = star.read(FACTS).select(*keys, "fecha_hora_reserva", "precio_ticket_usd")
     job = partial(monitors.channel_revenue, star=star, location=_state(spark))
-    return backfill(star.read(FACTS), FACTS.key, job).result()
+    return backfill(facts, FACTS.key, job).result()
 
 
 def stream_airline_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's delays and cancellations over rolling weeks, kept current as facts arrive."""
     star = StoredWarehouse(spark, data_dir)
+    keys = (FACTS.key, AIRLINE.foreign_key, STATUS.foreign_key)
+    facts = star.read(FACTS).select(*keys, "fecha_hora_salida", "retraso_min")
     job = partial(monitors.airline_punctuality, star=star, location=_state(spark))
-    return backfill(star.read(FACTS), FACTS.key, job).result()
+    return backfill(facts, FACTS.key, job).result()
 
 
 def stream_booking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's tickets grouped into purchases by the gaps between their bookings."""
+    facts = StoredWarehouse(spark, data_dir).read(FACTS)
+    facts = facts.select(FACTS.key, PASSENGER.foreign_key, "fecha_hora_reserva", "precio_ticket_usd")
     job = partial(booking_sessions, location=_state(spark))
-    return backfill(StoredWarehouse(spark, data_dir).read(FACTS), FACTS.key, job).result()
+    return backfill(facts, FACTS.key, job).result()
 
 
 def _state(spark: SparkSession) -> str:
