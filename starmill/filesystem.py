@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack."""
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -10,10 +12,15 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
+        self._gateway = context._gateway
         self._path = context._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        if is_instance_of(self._gateway, self._hadoop, "org.apache.hadoop.fs.LocalFileSystem"):
+            # The wrapper that keeps checksum files beside local ones cannot concatenate.
+            self._hadoop = self._hadoop.getRaw()
 
     def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
         return self._hadoop.exists(self._path(path))
 
     def make_folder(self, path: str) -> None:
@@ -27,6 +34,22 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def can_concatenate(self, path: str) -> bool:
+        """Whether ``concatenate`` works below ``path``, as it does on HDFS and local disks."""
+        return self._hadoop.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+
+    def concatenate(self, pieces: Sequence[str]) -> str:
+        """Join files of one folder, in order, into a single file there, and return its path."""
+        if len(pieces) == 1:
+            return pieces[0]
+        whole = f"{pieces[0]}.whole"
+        sources = self._gateway.new_array(self._path, len(pieces))
+        for index, piece in enumerate(pieces):
+            sources[index] = self._path(piece)
+        self._hadoop.createNewFile(self._path(whole))
+        self._hadoop.concat(self._path(whole), sources)
+        return whole
+
 
 class TemporaryFolder(FileSystem):
     """A newly made folder below ``parent`` that is removed on request or when the JVM ends."""
@@ -38,5 +61,6 @@ class TemporaryFolder(FileSystem):
         self._hadoop.deleteOnExit(self._path(self.path))
 
     def remove(self) -> None:
+        """Remove the folder with everything in it."""
         self._hadoop.cancelDeleteOnExit(self._path(self.path))
         self._hadoop.delete(self._path(self.path), True)

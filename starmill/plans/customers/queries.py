@@ -24,7 +24,7 @@ from starmill.plans.customers.matching import duplicate_clusters
 from starmill.schema import empty_frame
 from starmill.scratch import materialize, scratch_path
 from starmill.sources.csv_files import ExtractionError, read_csv_feed
-from starmill.sources.csv_profiles import column_types
+from starmill.sources.csv_profiles import column_types, read_csv_inferred
 from starmill.sources.datasets import restore_deliveries
 
 log = logging.getLogger(__name__)
@@ -50,6 +50,12 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types(read_csv_feed(spark, restore_deliveries(spark, data_dir, "customers")))
 
 
+def customer_files_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all customer files before cleaning, each column in the type that fits it."""
+    files = read_csv_feed(spark, restore_deliveries(spark, data_dir, "customers"))
+    return read_csv_inferred(files, list(CUSTOMER_COLUMNS)).drop("folder")
+
+
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, standardised and filled customers, ordered by id."""
     return finish(materialize(_distinct(spark, data_dir), "customers")).orderBy("id_cliente")
@@ -96,6 +102,11 @@ def customer_raw_category_counts(spark: SparkSession, data_dir: str) -> DataFram
     return reports.raw_category_counts(read_customers(spark, data_dir))
 
 
+def customer_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each raw spelling of a gender, city or category becomes, and how often it occurs."""
+    return reports.spelling_map(read_customers(spark, data_dir))
+
+
 def customer_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean customers and their mean spend per category."""
     return reports.category_spend(finish(_distinct(spark, data_dir)))

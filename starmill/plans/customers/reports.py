@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmill.operators.dedup import duplicate_report
 from starmill.operators.joins import union_feeds
 from starmill.operators.profiling import crosstab, group_summary, profile, value_counts
-from starmill.plans.customers.cleaning import CUSTOMER_COLUMNS, UNSPECIFIED
+from starmill.plans.customers.cleaning import CUSTOMER_COLUMNS, UNSPECIFIED, standardize
 
 
 def duplicates(raw: DataFrame) -> DataFrame:
@@ -27,6 +27,18 @@ def raw_category_counts(raw: DataFrame) -> DataFrame:
     return value_counts(raw, "categoria", "id_cliente").toDF("categoria", "conteo_registros")
 
 
+def spelling_map(raw: DataFrame) -> DataFrame:
+    """Each raw spelling of a gender, city or category, what it is cleaned to, and its rows.
+
+    This shows what standardising merges and what, like a missing accent, it leaves apart.
+    """
+    names = ("genero", "ciudad", "categoria")
+    pairs = ", ".join(f"'{name}', raw.{name}, {name}" for name in names)
+    both = standardize(raw.withColumn("raw", F.struct(*names)))
+    cells = both.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, raw_value, clean_value)")
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("row_count"))
+
+
 def category_spend(customers: DataFrame) -> DataFrame:
     """Customers with an amount, and their mean spend, per category."""
     summary = group_summary(customers, "categoria", "gasto_q")

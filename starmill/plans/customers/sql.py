@@ -129,3 +129,13 @@ WITH {_TABLES}
 SELECT ciudad, count(*) FILTER (genero = 'F') AS f, count(*) FILTER (genero = 'M') AS m,
     count(*) FILTER (genero = 'No especificado') AS no_especificado
 FROM clean GROUP BY ALL"""
+
+CUSTOMER_SPELLING_MAP = f"""
+WITH {_TABLES},
+cells AS (
+    SELECT unnest(['genero', 'ciudad', 'categoria']) AS column_name,
+        unnest([r.genero, r.ciudad, r.categoria]) AS raw_value,
+        unnest([e.genero, e.ciudad, e.categoria]) AS clean_value
+    FROM raw r JOIN every_row e USING (row_seq)
+)
+SELECT *, count(*) AS row_count FROM cells GROUP BY ALL"""

@@ -4,8 +4,6 @@ Each function takes a session and that folder and returns the job's result. Jobs
 warehouse work on a copy in scratch space; the data folder is only read.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,16 @@ from starmill.plans.tickets.feed import (
     read_catalogs,
     read_feed,
 )
-from starmill.plans.warehouse import changes, checks, lifecycle, loading, previews, staging, views
+from starmill.plans.warehouse import (
+    changes,
+    checks,
+    lifecycle,
+    loading,
+    previews,
+    staging,
+    upkeep,
+    views,
+)
 from starmill.plans.warehouse.etl import run_flight_etl
 from starmill.plans.warehouse.model import (
     AIRLINES,
@@ -33,9 +40,8 @@ from starmill.plans.warehouse.model import (
 from starmill.plans.warehouse.sandbox import load_waiting_feed, scratch_copy, tickets_added
 from starmill.schema import Snapshot, Table
 from starmill.scratch import materialize, scratch_path, scratch_scope
-from starmill.session import is_local
 from starmill.sources.datasets import restore_deliveries
-from starmill.sources.jdbc import JdbcStore
+from starmill.sources.jdbc import JdbcStore, embedded_database_url
 from starmill.sources.stores import ParquetStore, publish
 
 # Session setting: the JDBC URL that warehouse_database_load fills unless it is given one.
@@ -115,10 +121,7 @@ def warehouse_database_load(
     The database is ``url`` or the session's ``spark.starmill.databaseUrl``. With neither, a local
     session uses a new in-memory Derby database inside its own JVM.
     """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
-    if url is None and not is_local(spark):
-        raise ValueError(f"set {DATABASE_URL_SETTING} to a database that executors can reach")
-    url = url or f"jdbc:derby:memory:starmill_{uuid.uuid4().hex};create=true"
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database_url(spark)
     database = JdbcStore(spark, url, options)
     lifecycle.sync_warehouse(StoredWarehouse(spark, data_dir), database)
     return checks.table_counts(database, ingresos_usd="precio_ticket_usd")
@@ -239,6 +242,16 @@ def passenger_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame
     return changes.passenger_history(_tickets(spark, data_dir))
 
 
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored airline and airport attributes that the catalogs have since changed or filled."""
+    return upkeep.catalog_drift(StoredWarehouse(spark, data_dir), read_catalogs(spark, data_dir))
+
+
+def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of all nine dimensions that no fact uses."""
+    return upkeep.unused_members(StoredWarehouse(spark, data_dir))
+
+
 def _dimension(tickets: DataFrame, table: Table, catalog: DataFrame | None = None) -> DataFrame:
     members = staging.ticket_members(tickets, staging.roles_of(table))
     return staging.dimension_rows(members, table, catalog)

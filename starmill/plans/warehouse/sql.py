@@ -352,3 +352,30 @@ SELECT passenger_id, row_number() OVER w AS version, passenger_gender AS genero,
     passenger_age AS edad, passenger_nationality AS nacionalidad, booking_datetime AS valid_from,
     lead(booking_datetime) OVER w AS valid_to, coalesce(lead(n) OVER w, total + 1) - n AS tickets
 FROM starts WINDOW w AS (PARTITION BY passenger_id ORDER BY n)"""
+
+_POINTERS = "pointers(tabla, member_key) AS ({})".format(
+    " UNION ALL ".join(f"SELECT '{r.dimension.name}', {r.foreign_key} FROM fact_vuelos" for r in ROLES)
+)
+_CATALOGUED = " UNION ALL ".join(
+    f"""
+    SELECT '{table}', {key}, c.codigo_iata, '{name}', d.{name}, c.{name}
+    FROM {table} d JOIN {catalog} c ON c.codigo_iata = upper({sql.trimmed("d.codigo_iata")})"""
+    for table, key, catalog, names in (
+        ("Dim_Aerolinea", "aerolinea_key", "airline_catalog", ["nombre"]),
+        ("Dim_Aeropuerto", "aeropuerto_key", "airport_catalog", ["nombre", "ciudad", "pais"]),
+    )
+    for name in names
+)
+
+CATALOG_DRIFT = f"""
+WITH {_POINTERS},
+pairs(tabla, member_key, codigo_iata, column_name, stored_value, catalog_value) AS ({_CATALOGUED})
+SELECT *,
+    (SELECT count(*) FROM pointers u WHERE u.tabla = p.tabla AND u.member_key = p.member_key) AS uses
+FROM pairs p WHERE stored_value IS DISTINCT FROM catalog_value"""
+
+UNUSED_DIMENSION_MEMBERS = f"""
+WITH {_STORED}, {_POINTERS}
+SELECT tabla, surrogate AS member_key, business_key
+FROM stored s ANTI JOIN pointers u ON u.tabla = s.tabla AND u.member_key = s.surrogate
+WHERE s.tabla <> 'Fact_Vuelos'"""

@@ -1,6 +1,7 @@
 """Restoring delivered text files from an archive that keeps them as a table of lines."""
 
 import posixpath
+from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -9,34 +10,38 @@ from starmill.filesystem import FileSystem
 from starmill.scratch import scratch_path, scratch_scope
 from starmill.session import shuffle_partitions
 
+_FILE = ("folder", "file_name")
+
 
 def restore_files(lines: DataFrame, root: str) -> None:
     """Write each archived file to ``root/folder/file_name``, where it appears whole or not at all.
 
     ``lines`` has ``folder``, ``file_name``, ``line_no`` and ``line_text``, and ``root`` is on the
-    file system of the shared checkpoint folder. Executors write the files in parallel. A single
-    file has to be written by one task, which streams it from a sort that can spill.
+    file system of the shared checkpoint folder.
+
+    Executors write equal ranges of the lines, and the file system joins the pieces of a file that
+    spans several. Where it cannot, as on object stores, each file is streamed by one task.
     """
     spark = lines.sparkSession
-    file_key = ["folder", "file_name"]
+    filesystem, tasks = FileSystem(spark, root), shuffle_partitions(spark)
+    if filesystem.can_concatenate(root):
+        lines = lines.repartitionByRange(tasks, *_FILE, "line_no")
+    else:
+        lines = lines.repartition(tasks, *_FILE)
+    in_order = lines.sortWithinPartitions(*_FILE, "line_no").select(*_FILE, "line_text")
+
     with scratch_scope(spark):
         staging = scratch_path(spark, "restored")
-        (
-            lines.repartition(shuffle_partitions(spark), *file_key)
-            .sortWithinPartitions(*file_key, "line_no")
-            .select(*file_key, "line_text")
-            .write.partitionBy(*file_key)
-            .option("maxRecordsPerFile", 0)
-            .text(staging)
-        )
-        targets = {}
-        for part in map(unquote, spark.read.text(staging, recursiveFileLookup=True).inputFiles()):
-            targets[part] = posixpath.join(root, *map(_plain_name, part.split("/")[-3:-1]))
-        filesystem = FileSystem(spark, root)
-        for folder in set(map(posixpath.dirname, targets.values())):
+        in_order.write.partitionBy(*_FILE).option("maxRecordsPerFile", 0).text(staging)
+
+        pieces = defaultdict(list)
+        for uri in sorted(spark.read.text(staging, recursiveFileLookup=True).inputFiles()):
+            piece = unquote(uri)
+            pieces[posixpath.join(root, *map(_plain_name, piece.split("/")[-3:-1]))].append(piece)
+        for folder in set(map(posixpath.dirname, pieces)):
             filesystem.make_folder(folder)
-        for part, target in targets.items():
-            filesystem.move(part, target)
+        for target, own in pieces.items():
+            filesystem.move(filesystem.concatenate(own), target)
 
 
 def _plain_name(partition: str) -> str:

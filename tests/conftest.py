@@ -22,9 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.log.level": "ERROR",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     yield session

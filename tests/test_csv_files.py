@@ -6,6 +6,8 @@ from decimal import Decimal
 
 import pytest
 
+from starmill.plans.customers.cleaning import CUSTOMER_COLUMNS
+from starmill.plans.customers.queries import customer_files_typed
 from starmill.sources import csv_profiles
 from starmill.sources.csv_files import (
     ExtractionError,
@@ -16,7 +18,8 @@ from starmill.sources.csv_files import (
 )
 from starmill.sources.datasets import LINE_COLUMNS
 from starmill.sources.line_archive import restore_files
-from tests.support import AS_IF_LARGE, frame, rows, settings
+from starmill.sources.sql import CSV_TABLES, cells
+from tests.support import AS_IF_LARGE, assert_matches_sql, frame, rows, settings
 
 
 @pytest.fixture
@@ -94,6 +97,17 @@ def test_types_are_inferred_from_all_cells(deliver):
     assert rows(typed) == [(None, 2.0**63, 0.5, "1,5", None), (7, 1.0, 100.0, "1", None)]
 
 
+def test_typed_customer_files_keep_every_row_and_value(spark, small_dir):
+    typed = customer_files_typed(spark, small_dir)
+    assert [name for name, kind in typed.dtypes if kind != "string"] == ["row_no", "id_cliente"]
+    statement = f"""
+        WITH {CSV_TABLES}
+        SELECT * REPLACE (id_cliente::{dict(typed.dtypes)["id_cliente"]} AS id_cliente) FROM (
+            SELECT file_name, row_no, {cells(CUSTOMER_COLUMNS)}
+            FROM csv_rows WHERE folder = 'customers')"""
+    assert_matches_sql(typed, statement, small_dir)
+
+
 def test_written_csv_is_sorted_and_reads_back(spark, tmp_path):
     columns = {"id": "bigint", "name": "string", "day": "date", "spend": "decimal(10,2)"}
     names = [' Páz, "Ana" \\', "Null", "None", None] * 5

@@ -1,6 +1,5 @@
 """Loading, restarting, resetting and publishing a warehouse, on made-up tickets."""
 
-import uuid
 from datetime import datetime
 from decimal import Decimal
 
@@ -19,7 +18,7 @@ from starmill.plans.warehouse.model import (
     TABLES,
     StoredWarehouse,
 )
-from starmill.sources.jdbc import JdbcStore
+from starmill.sources.jdbc import JdbcStore, embedded_database_url
 from starmill.sources.stores import ParquetStore
 from tests.samples import (
     catalogs,
@@ -53,7 +52,7 @@ def load(spark, tmp_path):
 @pytest.fixture
 def derby(spark):
     """A database inside the test's own JVM."""
-    return JdbcStore(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
+    return JdbcStore(spark, embedded_database_url(spark))
 
 
 class FailingStore(ParquetStore):
