@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return arguments.run(build_session(), arguments)
-    except (ExtractionError, ConstraintError) as error:
+    except (ExtractionError, ConstraintError, FileExistsError) as error:
         log.error("%s", error)
         return 1
 
@@ -116,7 +116,7 @@ def _catalogs(spark: SparkSession, arguments: argparse.Namespace) -> Catalogs:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmill", description="Clean, load and report on feeds.")
+    parser = argparse.ArgumentParser(prog="starmill", description="Clean, load and report.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Command, **positional: str) -> argparse.ArgumentParser:

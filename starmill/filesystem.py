@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+# What Spark leaves in the folder of a table that it wrote.
+_TABLE_FILES = "{part-*,_SUCCESS,_temporary,.*.crc}"
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``: HDFS, an object store or a local disk."""
@@ -34,6 +37,14 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def require_replaceable(self, path: str) -> None:
+        """Raise unless ``path`` is absent or is a folder with nothing but a table's own files."""
+        if self.exists(path):
+            everything = self._hadoop.listStatus(self._path(path))
+            own = self._gateway.jvm.org.apache.hadoop.fs.GlobFilter(_TABLE_FILES)
+            if len(everything) > len(self._hadoop.listStatus(self._path(path), own)):
+                raise FileExistsError(f"{path} holds other files than an earlier result")
+
     def can_concatenate(self, path: str) -> bool:
         """Whether ``concatenate`` works below ``path``, as it does on HDFS and local disks."""
         return self._hadoop.hasPathCapability(self._path(path), "fs.capability.paths.concat")

@@ -57,7 +57,7 @@ def amount(text: str, precision: int = 18) -> str:
 def moment(text: str, shape: str, time_format: str) -> str:
     """``strptime`` behind a check of the shape, since it also takes two-digit years."""
     parsed = f"try_strptime({text}, '{time_format}')"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({parsed}) > 0 THEN {parsed} END"
+    return f"if(regexp_full_match({text}, '{shape}') AND year({parsed}) > 0, {parsed}, NULL)"
 
 
 def is_uuid(text: str) -> str:

@@ -10,6 +10,7 @@ match, the one with the lowest key counts.
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,20 @@ from pyspark.sql import functions as F
 from starmill.operators.cleaning import normalize_codes
 from starmill.operators.dedup import dedup_first
 from starmill.operators.joins import lookup, narrow_to, union_feeds
-from starmill.operators.keys import assign_keys_by_series
+from starmill.operators.keys import number_series
 from starmill.schema import Role, Star, Table
+from starmill.session import run_concurrently
 
 _IDENTITY = ["dimension", "match"]
 
 
+class KeyedMembers(NamedTuple):
+    """A written table with one member per ``match``, its ``key`` and whether it ``is_new``."""
+
+    rows: DataFrame
+    new_per_dimension: Counter[str]
+
+
 def find_members(rows: DataFrame, roles: Sequence[Role], order: str) -> DataFrame:
     """One member per dimension and non-null business key that the rows use in any of ``roles``."""
     found = [entity_dimension(rows, role, order) for role in roles if role.attributes]
@@ -71,30 +80,30 @@ def new_members(members: DataFrame, stored: DataFrame) -> DataFrame:
     return _with_match(members).join(lowest_keys(stored), _IDENTITY, "left_anti").drop("match")
 
 
-def key_members(
-    members: DataFrame, star: Star, dimensions: Sequence[Table]
-) -> tuple[DataFrame, Counter[str]]:
-    """Give each member its stored ``key``, or a positive one above all of its dimension's.
-
-    Returns a written table, with one row per ``match`` and ``is_new`` for those to be inserted,
-    and the number of new members per dimension.
-    """
+def key_members(members: DataFrame, star: Star, dimensions: Sequence[Table]) -> KeyedMembers:
+    """Give each member its stored key, or a positive one above all of its dimension's."""
     stored, incoming = stored_members(star, dimensions), _with_match(members)
-    greatest = dict(stored.groupBy("dimension").max("key").collect())
-    starts = {table.name: max(greatest.get(table.name, 0), 0) + 1 for table in dimensions}
 
-    known = lowest_keys(narrow_to(stored, incoming, _IDENTITY))
-    matched = dedup_first(incoming, _IDENTITY, ["business_key"]).join(known, _IDENTITY, "left")
-    series = F.expr("if(key IS NULL, dimension, NULL)")
-    numbered, counts = assign_keys_by_series(matched, "new_key", series, starts)
-    keys = {"key": F.coalesce("key", "new_key"), "is_new": F.isnull("key")}
-    return numbered.withColumns(keys).drop("new_key"), counts
+    def greatest_keys() -> dict[str, int]:
+        return dict(stored.groupBy("dimension").max("key").collect())
+
+    def number_new_members() -> tuple[DataFrame, Counter[str]]:
+        known = lowest_keys(narrow_to(stored, incoming, _IDENTITY))
+        matched = dedup_first(incoming, _IDENTITY, ["business_key"]).join(known, _IDENTITY, "left")
+        return number_series(matched, "ordinal", F.expr("if(key IS NULL, dimension, NULL)"))
+
+    jobs = [greatest_keys, number_new_members]
+    greatest, (numbered, counts) = run_concurrently(members.sparkSession, jobs)
+    floors = " ".join(f"WHEN '{d.name}' THEN {max(greatest.get(d.name, 0), 0)}" for d in dimensions)
+    key = F.expr(f"coalesce(key, ordinal + CASE dimension {floors} END)")
+    keyed = numbered.withColumns({"key": key, "is_new": F.isnull("key")})
+    return KeyedMembers(keyed.drop("ordinal"), counts)
 
 
 def resolve_keys(facts: DataFrame, keys: Mapping[Role, DataFrame], row_id: str) -> DataFrame:
     """Swap each role's business key for its surrogate key, which is null if no member matches.
 
-    ``keys`` holds for each role the result of ``lowest_keys`` or ``key_members``.
+    ``keys`` holds for each role the rows from ``lowest_keys`` or ``key_members``.
     """
     facts = normalize_codes(facts, [role.source for role in keys], lower=True)
     for role, members in keys.items():

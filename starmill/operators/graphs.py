@@ -91,8 +91,8 @@ def pagerank(
 def _pagerank_by_joins(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = lookup(edges, outgoing, ["src"], "inner").select(F.col("src").alias("node"), "dst", share)
-    links = materialize(links, "links")
+    links = lookup(edges, outgoing, ["src"], "inner")
+    links = materialize(links.select(F.col("src").alias("node"), "dst", share), "links")
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
     nodes = materialize(ends.distinct(), "nodes")
     size = nodes.count()

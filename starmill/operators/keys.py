@@ -5,8 +5,8 @@ The rows are written in between, so keys stay the same if an executor is lost.
 """
 
 import json
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,34 +25,31 @@ def next_key(stored: DataFrame, key: str) -> int:
 def assign_keys(
     df: DataFrame, key: str, start: int = 1, order: Sequence[str | Column] = ()
 ) -> tuple[DataFrame, int]:
-    """Add ``key``, from ``start`` without gaps and in ``order`` if given. Also returns the count."""
+    """Add ``key``, from ``start`` without gaps and in ``order`` if given, and count the rows."""
     arranged = df.orderBy(*order) if order else df
-    numbered, sizes = _number(arranged.withColumn("_series", F.lit("")), key, {"": start})
+    numbered, sizes = _number(arranged.withColumn("_series", F.lit("")), key, start)
     return numbered, sizes.total()
 
 
-def assign_keys_by_series(
-    df: DataFrame, key: str, series: Column, starts: Mapping[str, int]
-) -> tuple[DataFrame, Counter[str]]:
-    """Number each series from its own start, in one pass. Also returns the rows per series.
+def number_series(df: DataFrame, into: str, series: Column) -> tuple[DataFrame, Counter[str]]:
+    """Number each of a few series from 1, in one pass, and count the rows of each.
 
-    Rows whose ``series`` is null get a null key.
+    Rows whose ``series`` is null get no number.
     """
-    return _number(df.withColumn("_series", series).sortWithinPartitions("_series"), key, starts)
+    return _number(df.withColumn("_series", series).sortWithinPartitions("_series"), into, 1)
 
 
-def _number(df: DataFrame, key: str, starts: Mapping[str, int]) -> tuple[DataFrame, Counter[str]]:
-    placed = materialize(df.withColumn("_place", F.monotonically_increasing_id()), "keyed")
+def _number(df: DataFrame, into: str, start: int) -> tuple[DataFrame, Counter[str]]:
+    placed = materialize(df.withColumn("_place", F.monotonically_increasing_id()), "numbered")
     stretches = placed.where("_series IS NOT NULL").groupBy("_series", F.expr(_PARTITION))
     stretches = sorted(stretches.agg(F.min("_place"), F.count("*")).collect())
 
     partitions = max((partition for _, partition, _, _ in stretches), default=0) + 1
-    shifts = {series: [0] * partitions for series in starts}
-    sizes = Counter()
+    shifts, sizes = defaultdict(lambda: [0] * partitions), Counter()
     for series, partition, first_place, size in stretches:
-        shifts[series][partition] = starts[series] + sizes[series] - first_place
+        shifts[series][partition] = start + sizes[series] - first_place
         sizes[series] += size
 
     table = F.from_json(F.lit(json.dumps(shifts)), "map<string, array<bigint>>")
-    shift = F.get(F.element_at(table, F.col("_series")), F.expr(_PARTITION))
-    return placed.withColumn(key, F.col("_place") + shift).drop("_series", "_place"), sizes
+    shift = F.get(F.try_element_at(table, "_series"), F.expr(_PARTITION))
+    return placed.withColumn(into, F.col("_place") + shift).drop("_series", "_place"), sizes

@@ -109,7 +109,8 @@ def impute_group_median(df: DataFrame, value: str, by: str, exact: bool = True)
         "global": medians.where("is_global").select("median").scalar(),
     }
     sources = (F.when(F.isnotnull(found), name) for name, found in candidates.items())
-    filled = {value: F.coalesce(*candidates.values()), "source": F.coalesce(*sources, F.lit("none"))}
+    source = F.coalesce(*sources, F.lit("none"))
+    filled = {value: F.coalesce(*candidates.values()), "source": source}
     joined = lookup(grouped, group_medians, ["_group"])
     return joined.withColumns(filled).select(*df.columns, "source")
 

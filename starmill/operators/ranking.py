@@ -12,7 +12,7 @@ def sort_rows(df: DataFrame, measure: str, ties: Sequence[str]) -> DataFrame:
 
 
 def top_k(df: DataFrame, measure: str, ties: Sequence[str], k: int) -> DataFrame:
-    """The first ``k`` rows of ``sort_rows``. Each task keeps ``k`` rows; nothing is sorted whole."""
+    """The first ``k`` rows of ``sort_rows``. Each task keeps ``k``; nothing is sorted whole."""
     return sort_rows(df, measure, ties).limit(k)
 
 

@@ -35,8 +35,9 @@ def spelling_map(raw: DataFrame) -> DataFrame:
     names = ("genero", "ciudad", "categoria")
     pairs = ", ".join(f"'{name}', raw.{name}, {name}" for name in names)
     both = standardize(raw.withColumn("raw", F.struct(*names)))
-    cells = both.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, raw_value, clean_value)")
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("row_count"))
+    keys = ("column_name", "raw_value", "clean_value")
+    cells = both.selectExpr(f"stack({len(names)}, {pairs})").toDF(*keys)
+    return cells.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
 def category_spend(customers: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
         facts = facts.withColumn(name, F.zeroifnull(F.abs(signal.value - median) / spread))
         facts = facts.drop("peers", "quartiles")
 
-    deviations = (F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in signals)
+    deviations = (F.expr(f"struct({name} AS size, '{name}' AS name)") for name in signals)
     scored = facts.select(
         "record_id",
         F.sqrt(sum(F.pow(name, 2) for name in signals)).alias("score"),

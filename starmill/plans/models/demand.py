@@ -72,4 +72,5 @@ def _season_factors(past: DataFrame, base: int, days: int) -> DataFrame:
     spread = past.select(F.explode(nearby).alias("day"), "tickets")
     usual = past.agg(_daily_mean(-base - _YEAR_DAYS, base)).scalar()
     factor = F.try_divide(F.sum("tickets") / _SEASON_DAYS, usual)
-    return spread.where(F.col("day").between(0, days - 1)).groupBy("day").agg(factor.alias("factor"))
+    ahead = spread.where(F.col("day").between(0, days - 1))
+    return ahead.groupBy("day").agg(factor.alias("factor"))

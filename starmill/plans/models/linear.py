@@ -20,7 +20,7 @@ from starmill.scratch import materialize
 Features = Mapping[str, Column]
 
 _SLOTS = 2**15
-_SETTINGS = {"weightCol": "weight", "standardization": False, "maxIter": 60, "tol": 1e-5}
+_SETTINGS = {"weightCol": "weight", "standardization": False, "maxIter": 25, "tol": 1e-4}
 
 
 def predict_probability(

@@ -17,7 +17,7 @@ from starmill.scratch import materialize
 
 
 def usual_fares(facts: DataFrame, cutoff: date) -> DataFrame:
-    """For each paid ticket from ``cutoff`` on, its price and the one that earlier tickets suggest."""
+    """For each paid ticket from ``cutoff`` on, its price and the one earlier tickets suggest."""
     ends = F.array(ORIGIN.foreign_key, DESTINATION.foreign_key)
     departure = F.col("fecha_hora_salida")
     features = {
@@ -48,7 +48,8 @@ def usual_spend(customers: DataFrame, test_every: int = 5) -> DataFrame:
         .otherwise("train")
     )
     group = ["categoria", "ciudad"]
-    rows = materialize(customers.select("id_cliente", role.alias("role"), "gasto_q", *group), "spend")
+    rows = customers.select("id_cliente", role.alias("role"), "gasto_q", *group)
+    rows = materialize(rows, "spend")
     amounts = rows.where("role = 'train'").groupBy(*group, "gasto_q").count()
     cells = mean_and_median(amounts, group, "gasto_q", "count")
     features = {name: F.col(name) for name in group}

@@ -14,14 +14,14 @@ from starmill.schema import Star
 
 
 def delay_risk(star: Star, cutoff: date) -> DataFrame:
-    """For each operated ticket from ``cutoff`` on: whether it was delayed, and how likely that was."""
+    """For each operated ticket from ``cutoff`` on: whether it was delayed, and the probability."""
     operated = _with_known_status(star).where(F.col("status") != CANCELLED)
     scored = _score(operated.withColumn("delayed", F.col("status") == DELAYED), "delayed", cutoff)
     return scored.select("record_id", "delayed", "probability")
 
 
 def cancellation_risk(star: Star, cutoff: date) -> DataFrame:
-    """For each ticket from ``cutoff`` on: whether it was cancelled, the odds and the USD at risk."""
+    """For each ticket from ``cutoff`` on: if it was cancelled, the probability and USD at risk."""
     tickets = _with_known_status(star).withColumn("cancelled", F.col("status") == CANCELLED)
     at_risk = (F.col("probability") * F.col("precio_ticket_usd")).alias("usd_at_risk")
     scored = _score(tickets, "cancelled", cutoff)

@@ -32,9 +32,8 @@ def journeys(facts: DataFrame, max_layover_hours: int = 24) -> DataFrame:
     """
     origin, destination = ORIGIN.foreign_key, DESTINATION.foreign_key
     order = ["fecha_hora_salida", "record_id", FACTS.key]
-    legs = facts.select(
-        PASSENGER.foreign_key, *order, origin, destination, "fecha_hora_llegada", "precio_ticket_usd"
-    )
+    values = [origin, destination, "fecha_hora_llegada", "precio_ticket_usd"]
+    legs = facts.select(PASSENGER.foreign_key, *order, *values)
 
     def connects(previous: Column, leg: Column) -> Column:
         landed = previous["fecha_hora_llegada"]

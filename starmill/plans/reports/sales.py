@@ -85,7 +85,7 @@ def exchange_rate_outliers(facts: DataFrame, percent: int = 10) -> DataFrame:
         month_start(F.col("fecha_hora_reserva")).alias("booking_month"),
         F.try_divide(paid, usd.cast("decimal(16,2)")).cast("decimal(17,6)").alias("rate"),
     )
-    medians = middle_values(rates, group, "rate").select(*group, F.col("lower").alias("median_rate"))
+    medians = middle_values(rates, group, "rate").selectExpr(*group, "lower AS median_rate")
     rate, median = F.col("rate"), F.col("median_rate")
     return (
         lookup(rates, materialize(medians, "median-rates"), group, "inner", row_id="record_id")

@@ -106,7 +106,8 @@ GROUP BY ROLLUP (anio, trimestre, mes) HAVING count(*) > 0"""
 
 EXCHANGE_RATE_OUTLIERS = f"""
 WITH rates AS (
-    SELECT record_id, moneda_original, date_trunc('month', fecha_hora_reserva)::DATE AS booking_month,
+    SELECT record_id, moneda_original,
+        date_trunc('month', fecha_hora_reserva)::DATE AS booking_month,
         {ratio("precio_ticket_original", "precio_ticket_usd", 18, 6)} AS rate
     FROM fact_vuelos WHERE precio_ticket_original > 0 AND precio_ticket_usd > 0
 ),
@@ -144,7 +145,7 @@ FROM flown GROUP BY ALL"""
 
 
 def _cheapest_paths(links: str) -> str:
-    """Common table expressions: ``links`` and the best ``paths`` over them, relaxed until stable."""
+    """Common table expressions: ``links`` and the best ``paths`` over them."""
     return f"""RECURSIVE links(origen, destino, cost) AS MATERIALIZED ({links}),
 paths(origen, destino, cost, legs) USING KEY (origen, destino) AS (
     SELECT origen, destino, cost::DECIMAL(20, 2), 1 FROM links WHERE origen <> destino
@@ -177,12 +178,14 @@ WITH flights AS (
     FROM fact_vuelos
 ),
 cells AS (
-    SELECT cohort_month, date_diff('month', cohort_month, fecha_hora_salida)::INTEGER AS months_since,
+    SELECT cohort_month,
+        date_diff('month', cohort_month, fecha_hora_salida)::INTEGER AS months_since,
         count(DISTINCT pasajero_key) AS passengers, {REVENUE} AS ingresos_usd
     FROM flights GROUP BY ALL
 )
 SELECT c.*, {ratio("100 * c.passengers", "opening.passengers", 5, 2)} AS retention_pct
-FROM cells c JOIN cells opening ON opening.cohort_month = c.cohort_month AND opening.months_since = 0"""
+FROM cells c
+JOIN cells opening ON opening.cohort_month = c.cohort_month AND opening.months_since = 0"""
 
 PASSENGER_JOURNEYS = f"""
 WITH legs AS (

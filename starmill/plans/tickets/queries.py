@@ -7,7 +7,6 @@ goes to scratch space; the data folder is only read.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.operators.cleaning import null_tokens
 from starmill.operators.profiling import frequent_values, profile_text

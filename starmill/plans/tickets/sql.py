@@ -34,7 +34,7 @@ def _code(column: str) -> str:
 
 
 def ticket_tables(feed: str) -> str:
-    """Common table expressions: ``typed`` and ``judged`` have all rows of a feed, ``clean`` some."""
+    """Common table expressions: a feed's rows ``typed``, ``judged`` and, if kept, ``clean``."""
     values = {
         "record_id": sql.whole("record_id"),
         "airline_name": sql.present("airline_name"),

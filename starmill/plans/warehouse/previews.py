@@ -28,6 +28,7 @@ from starmill.plans.warehouse.model import (
 )
 from starmill.plans.warehouse.staging import stage_fact, ticket_members
 from starmill.schema import Star
+from starmill.scratch import materialize
 
 
 def unseen_members(tickets: DataFrame, star: Star) -> DataFrame:
@@ -62,25 +63,23 @@ def reconciliation(feed: DataFrame, airline_catalog: DataFrame, star: Star) -> D
 
     A file's duplicates are what remains of its totals once its first copies are taken off.
     """
-    stored = star.read(FACTS).select("record_id").distinct().withColumn("is_stored", F.lit(True))
-    if_loadable = F.when(F.col("is_stored"), "already_stored").otherwise("inserted")
-    # Rows without an id would all meet in one task of the join, so they bring their position.
+    stored = star.read(FACTS).selectExpr("record_id", "true AS is_stored").distinct()
     screened = screen(assess(feed), airline_catalog)
+    # Rows without an id would all meet in one task of the join. Any stand-in will do for them,
+    # as their outcome is settled.
     screened = screened.withColumn("record_id", F.coalesce("record_id", F.xxhash64(ROW_ORDER)))
-    firsts = screened.join(stored, "record_id", "left").select(
-        "source_file",
-        "ticket_price_usd_est",
-        F.explode(
-            F.create_map(F.coalesce("obstacle", if_loadable), F.lit(1), F.lit("duplicate"), F.lit(-1))
-        ).alias("outcome", "sign"),
-    )
-    delivered = read_prices(feed).selectExpr(
-        "source_file", "ticket_price_usd_est", "'duplicate' AS outcome", "1 AS sign"
+    outcome = F.expr("coalesce(obstacle, if(is_stored, 'already_stored', 'inserted')) AS outcome")
+
+    totals = (F.count("*").alias("n"), F.sum("ticket_price_usd_est").alias("usd"))
+    firsts = screened.join(stored, "record_id", "left").groupBy("source_file", outcome).agg(*totals)
+    delivered = read_prices(feed).groupBy("source_file").agg(*totals)
+    entries = firsts.selectExpr(
+        "source_file", "stack(2, outcome, n, usd, 'duplicate', -n, -usd) AS (outcome, n, usd)"
     )
-    usd = F.zeroifnull(F.sum(F.col("sign") * F.col("ticket_price_usd_est")))
+    usd = F.zeroifnull(F.sum("usd")).cast("decimal(28,2)")
     return (
-        delivered.unionByName(firsts)
+        entries.unionByName(delivered.withColumn("outcome", F.lit("duplicate")))
         .groupBy("source_file", "outcome")
-        .agg(F.sum("sign").alias("row_count"), usd.cast("decimal(28,2)").alias("usd"))
+        .agg(F.sum("n").alias("row_count"), usd.alias("usd"))
         .where("row_count > 0")
     )

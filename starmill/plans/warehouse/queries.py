@@ -91,7 +91,8 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope(spark):
         assessed = assess(read_feed(spark, data_dir))
         intake = loading.Intake.of(assessed, read_catalogs(spark, data_dir))
-        loading.load_dimensions(intake, warehouse)
+        members = loading.key_dimensions(intake.accepted(), warehouse)
+        loading.append_members(members, warehouse, intake.catalogs.airports)
     load_waiting_feed(data_dir, warehouse)
     return tickets_added(data_dir, warehouse)
 
@@ -179,8 +180,9 @@ def passenger_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = StoredWarehouse(spark, data_dir).read(PASSENGERS)
     warehouse = ParquetStore(spark, scratch_path(spark, "warehouse"))
     warehouse.replace(PASSENGERS, stored)
-    members, _ = loading.get_or_create_members(_tickets(spark, data_dir), warehouse, [PASSENGERS])
-    keys = members.select("business_key", "key", "is_new")
+    members = loading.key_dimensions(_tickets(spark, data_dir), warehouse, [PASSENGERS])
+    loading.append_members(members, warehouse)
+    keys = members[PASSENGERS].rows.select("business_key", "key", "is_new")
     return keys.join(warehouse.read(PASSENGERS), F.expr("key = pasajero_key")).selectExpr(
         "business_key AS passenger_id",
         "pasajero_key",

@@ -186,12 +186,11 @@ FROM {rows}"""
 
 
 def _constraints() -> list[str]:
-    shared = [role.dimension for role in VALUE_ROLES]
-    rows, keys = {}, {}
-    for table in TABLES:
-        is_shared = table in shared
-        rows[table] = f"dim_valores WHERE tabla = '{table.name}'" if is_shared else table.name.lower()
-        keys[table] = ("valor_key", "nombre") if is_shared else (table.key, table.business_key)
+    rows = {table: table.name.lower() for table in TABLES}
+    keys = {table: (table.key, table.business_key) for table in TABLES}
+    for role in VALUE_ROLES:
+        rows[role.dimension] = f"dim_valores WHERE tabla = '{role.dimension.name}'"
+        keys[role.dimension] = ("valor_key", "nombre")
 
     checks = []
     for table in TABLES:
@@ -235,7 +234,7 @@ FROM {_first_tickets("clean", "passenger_id")} WHERE passenger_id IS NOT NULL"""
 
 DATE_DIMENSION = f"""
 WITH {TICKET_TABLES},
-days(d) AS (SELECT departure_datetime::DATE FROM clean UNION SELECT booking_datetime::DATE FROM clean)
+days(d) AS (SELECT DISTINCT unnest([departure_datetime, booking_datetime])::DATE FROM clean)
 SELECT strftime(d, '%Y%m%d')::BIGINT AS fecha_key, d AS fecha_completa, year(d)::SMALLINT AS anio,
     month(d)::SMALLINT AS mes, monthname(d) AS nombre_mes, day(d)::SMALLINT AS dia,
     quarter(d)::SMALLINT AS trimestre, dayname(d) AS nombre_dia, isodow(d) > 5 AS es_fin_semana
@@ -353,8 +352,8 @@ SELECT passenger_id, row_number() OVER w AS version, passenger_gender AS genero,
     lead(booking_datetime) OVER w AS valid_to, coalesce(lead(n) OVER w, total + 1) - n AS tickets
 FROM starts WINDOW w AS (PARTITION BY passenger_id ORDER BY n)"""
 
-_POINTERS = "pointers(tabla, member_key) AS ({})".format(
-    " UNION ALL ".join(f"SELECT '{r.dimension.name}', {r.foreign_key} FROM fact_vuelos" for r in ROLES)
+_POINTERS = " UNION ALL ".join(
+    f"SELECT '{role.dimension.name}', {role.foreign_key} FROM fact_vuelos" for role in ROLES
 )
 _CATALOGUED = " UNION ALL ".join(
     f"""
@@ -368,14 +367,15 @@ _CATALOGUED = " UNION ALL ".join(
 )
 
 CATALOG_DRIFT = f"""
-WITH {_POINTERS},
+WITH pointers(tabla, member_key) AS ({_POINTERS}),
 pairs(tabla, member_key, codigo_iata, column_name, stored_value, catalog_value) AS ({_CATALOGUED})
 SELECT *,
-    (SELECT count(*) FROM pointers u WHERE u.tabla = p.tabla AND u.member_key = p.member_key) AS uses
+    (SELECT count(*) FROM pointers u WHERE u.tabla = p.tabla AND u.member_key = p.member_key)
+    AS uses
 FROM pairs p WHERE stored_value IS DISTINCT FROM catalog_value"""
 
 UNUSED_DIMENSION_MEMBERS = f"""
-WITH {_STORED}, {_POINTERS}
+WITH {_STORED}, pointers(tabla, member_key) AS ({_POINTERS})
 SELECT tabla, surrogate AS member_key, business_key
 FROM stored s ANTI JOIN pointers u ON u.tabla = s.tabla AND u.member_key = s.surrogate
 WHERE s.tabla <> 'Fact_Vuelos'"""

@@ -41,7 +41,8 @@ class Role:
 class Star(Protocol):
     """Anything from which the tables of a star schema can be read."""
 
-    def read(self, table: Table) -> DataFrame: ...
+    def read(self, table: Table) -> DataFrame:
+        """The rows of one table."""
 
 
 @dataclass(frozen=True)

@@ -173,7 +173,8 @@ def require_columns(files: CsvFiles, required: Sequence[str]) -> None:
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
-    """Replace ``path`` by UTF-8 CSV parts that, in name order, hold the sorted rows."""
+    """Write UTF-8 CSV parts that, in name order, hold the sorted rows. Replaces earlier parts."""
+    FileSystem(df.sparkSession, path).require_replaceable(path)
     df.orderBy(*order_by).write.csv(
         path,
         mode="overwrite",

@@ -17,11 +17,14 @@ class Store(Star, Protocol):
 
     spark: SparkSession
 
-    def exists(self, table: Table) -> bool: ...
+    def exists(self, table: Table) -> bool:
+        """Whether the table has been created."""
 
-    def append(self, table: Table, rows: DataFrame) -> None: ...
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows that have at least the table's columns."""
 
-    def replace(self, table: Table, rows: DataFrame) -> None: ...
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Create the table afresh with these rows, discarding any it had."""
 
 
 class ParquetStore:
@@ -42,6 +45,7 @@ class ParquetStore:
         conform(rows, table.columns).write.parquet(self._path(table), mode="append")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        FileSystem(self.spark, self.location).require_replaceable(self._path(table))
         conform(rows, table.columns).write.parquet(self._path(table), mode="overwrite")
 
     def _path(self, table: Table) -> str:
@@ -49,11 +53,13 @@ class ParquetStore:
 
 
 def publish(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each result as ``folder/<name>``, replacing an earlier one, and return scans of them."""
+    """Write each result as ``folder/<name>``, replacing an earlier one, and return their scans."""
 
     def write(name: str, result: DataFrame) -> DataFrame:
-        result.write.parquet(f"{folder}/{name}", mode="overwrite")
-        return spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        FileSystem(spark, path).require_replaceable(path)
+        result.write.parquet(path, mode="overwrite")
+        return spark.read.schema(result.schema).parquet(path)
 
     spark = next(iter(results.values())).sparkSession
     written = run_concurrently(spark, (partial(write, *named) for named in results.items()))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.dimensions import new_facts
-from starmill.operators.joins import union_feeds
+from starmill.operators.joins import fits_broadcast, narrow_to, union_feeds
 from starmill.plans.reports.measures import MONEY
-from starmill.plans.tickets.cleaning import assess
+from starmill.plans.tickets.cleaning import assess, read_ids
 from starmill.plans.tickets.extract import feed_rows
 from starmill.plans.tickets.feed import FEED_COLUMNS, ROW_ORDER, Catalogs
 from starmill.plans.warehouse.lifecycle import init_warehouse
@@ -54,7 +54,7 @@ class BatchLoader:
     def load(self, feed: DataFrame, batch_id: int) -> None:
         """Load one batch. Only earlier batches' ids are skipped, so a replay sees the same rows."""
         identified = assess(feed).where(F.isnotnull("record_id"))
-        unseen = new_facts(identified, self.seen.changes(before=batch_id), "record_id")
+        unseen = new_facts(identified, self._earlier_ids(feed, batch_id), "record_id")
         intake = Intake.of(unseen, self._catalogs)
         refused = intake.quarantined().withColumn("ticket", F.to_json(F.struct(*FEED_COLUMNS)))
         run_concurrently(
@@ -66,6 +66,14 @@ class BatchLoader:
             ],
         )
 
+    def _earlier_ids(self, feed: DataFrame, batch_id: int) -> DataFrame:
+        """The ids of earlier batches. Once they are many, a small batch picks out its own."""
+        earlier = self.seen.changes(before=batch_id).select("record_id")
+        if fits_broadcast(earlier):
+            return earlier
+        own = materialize(read_ids(feed.select("record_id")), "ids")
+        return narrow_to(earlier, own, ["record_id"])
+
 
 def load_feed_stream(
     feed: DataFrame, warehouse: Store, catalogs: Catalogs, location: str
@@ -112,7 +120,6 @@ def load_arriving_files(
             F.zeroifnull("usd").cast(MONEY).alias("usd_inserted"),
         )
 
-    lines = union_feeds(
-        with_lineage(spark.readStream.text(folder, pathGlobFilter=CSV_PATTERN)) for folder in folders
-    )
+    sources = (spark.readStream.text(folder, pathGlobFilter=CSV_PATTERN) for folder in folders)
+    lines = union_feeds(map(with_lineage, sources))
     return StreamJob(lines, load_batch, f"{location}/checkpoint", loaded_per_file)

@@ -92,8 +92,8 @@ def stream_airline_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_booking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's tickets grouped into purchases by the gaps between their bookings."""
-    facts = StoredWarehouse(spark, data_dir).read(FACTS)
-    facts = facts.select(FACTS.key, PASSENGER.foreign_key, "fecha_hora_reserva", "precio_ticket_usd")
+    columns = (FACTS.key, PASSENGER.foreign_key, "fecha_hora_reserva", "precio_ticket_usd")
+    facts = StoredWarehouse(spark, data_dir).read(FACTS).select(*columns)
     job = partial(booking_sessions, location=_state(spark))
     return backfill(facts, FACTS.key, job).result()
 

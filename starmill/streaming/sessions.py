@@ -35,7 +35,8 @@ def booking_sessions(facts: DataFrame, location: str, gap_minutes: int = 30) ->
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, "bookings")
-        touched = table.changes(before=batch_id).join(arrived, passenger, "left_semi")
+        passengers = arrived.select(passenger).distinct()
+        touched = table.changes(before=batch_id).join(passengers, passenger, "left_semi")
         stored = table.latest(touched).where(F.isnotnull("tickets"))
         before = stored.select(*keys, F.col("tickets").alias("tickets_before"))
         sessions = merge(stored.unionByName(arrived)).join(before, keys, "full")

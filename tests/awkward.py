@@ -41,7 +41,7 @@ DAYS = ["2024-2-29", "2023-02-29", "1/2/2024", "02/30/2024", "24-01-01", "2024/0
 
 
 def build_awkward(source: str, target: Path) -> str:
-    """Copy a data folder with odd cells, dangling and repeated keys, and keys on a third of rows."""
+    """Copy a data folder with odd cells, dangling and repeated keys, and hot keys."""
     chance = random.Random(7)
     return _copy(source, target, lambda name, rows: _SPOILERS[name](rows, chance))
 
@@ -119,7 +119,7 @@ def _spoil_facts(rows: Rows, chance: random.Random) -> None:
             aeropuerto_destino_key=1 + (index + 1) % 3,
             fecha_hora_salida=departure,
             fecha_hora_llegada=arrival,
-            fecha_hora_reserva=datetime(2023, 3, 12) + timedelta(minutes=15 * chance.randrange(200)),
+            fecha_hora_reserva=datetime(2023, 3, 12) + timedelta(hours=chance.randrange(200) / 4),
         )
         departure = arrival + timedelta(minutes=chance.choice([0, 60, 60, 60, 1440, 1440, 1441]))
     _scatter(rows, chance, FOREIGN_KEYS, [-1, 0, 1, 40, 10**9])

@@ -64,7 +64,7 @@ def test_customers_are_cleaned_with_reports_and_a_second_run_replaces_them(spark
         (1, "Luis", unknown, date(2024, 1, 2), Decimal("10.01"), "Villa Alta", "Hogar"),
         (2, "O'Neil, Ana-María", "F", date(2024, 9, 17), Decimal("10.02"), unknown, "Hogar"),
     ]
-    reports = {path.name: rows(spark.read.parquet(str(path))) for path in (out / "reports").iterdir()}
+    reports = {path.name: rows(spark.read.parquet(str(path))) for path in out.glob("reports/*")}
     assert reports["row_counts"] == [(5, 1, 1, 3, 1)]
     assert reports["city_by_gender"] == [(unknown, 1, 0, 0), ("Villa Alta", 0, 0, 1)]
     assert [len(reports[name]) for name in ("profile", "first_raw_rows")] == [21, 5]

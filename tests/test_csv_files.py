@@ -122,6 +122,13 @@ def test_written_csv_is_sorted_and_reads_back(spark, tmp_path):
     assert rows(read_csv(spark, str(tmp_path / "out"), columns)) == data
 
 
+def test_output_never_replaces_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "delivered.csv").write_text("id\n1\n")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path), ["id"])
+    assert (tmp_path / "delivered.csv").exists()
+
+
 def test_archived_lines_become_the_files_they_were(spark, tmp_path):
     lines = [("in", "a=b %41.csv", 10, ""), ("in", "a=b %41.csv", 9, "ñ,"), ("out", "c", 1, " ")]
     restore_files(frame(spark, LINE_COLUMNS, lines), str(tmp_path))

@@ -17,7 +17,8 @@ from tests.support import database, rows
 
 def has_rank(ordered, value, quantile, slack):
     below, through = bisect_left(ordered, value), bisect_right(ordered, value)
-    return below < through and below / len(ordered) - slack <= quantile <= through / len(ordered) + slack
+    size = len(ordered)
+    return below < through and below / size - slack <= quantile <= through / size + slack
 
 
 def test_feed_profile(spark, medium_dir):
@@ -55,8 +56,8 @@ def test_unique_passengers(spark, medium_dir):
     exact = database(medium_dir).execute("""
         SELECT nacionalidad, coalesce(month, 'all'), count(*), count(DISTINCT pasajero_key)
         FROM (SELECT *, strftime(fecha_hora_salida, '%Y-%m') AS month FROM fact_vuelos)
-        JOIN dim_pasajero USING (pasajero_key) GROUP BY nacionalidad, ROLLUP (month)""")
-    expected = {row[:2]: (row[2], pytest.approx(row[3], rel=0.03, abs=1)) for row in exact.fetchall()}
+        JOIN dim_pasajero USING (pasajero_key) GROUP BY nacionalidad, ROLLUP (month)""").fetchall()
+    expected = {row[:2]: (row[2], pytest.approx(row[3], rel=0.03, abs=1)) for row in exact}
     estimates = rows(reports.approx_unique_passengers(spark, medium_dir))
     assert {row[:2]: row[2:] for row in estimates} == expected
 

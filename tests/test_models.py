@@ -6,10 +6,17 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from starmill.plans.customers.sql import CLEAN_CUSTOMERS
-from starmill.plans.models import anomalies, demand, prices, queries, recommendations, risk, segments
+from starmill.plans.models import (
+    anomalies,
+    demand,
+    prices,
+    queries,
+    recommendations,
+    risk,
+    segments,
+)
 from starmill.plans.models.queries import CUTOFF
 from starmill.plans.warehouse.model import FACTS, STATUSES, StoredWarehouse
 from starmill.schema import Snapshot
@@ -56,7 +63,7 @@ def test_risks_rank_and_add_up_on_later_tickets(
 def test_risk_ignores_what_happened_and_scores_unseen_airlines(spark):
     past = [{"aerolinea_key": 1 + n % 2, "estado_vuelo_key": 1 + (n % 4 == 1)} for n in range(40)]
     delayed = {"estado_vuelo_key": 2, "retraso_min": 99, "duracion_min": 5}
-    later = [LATER, {**LATER, **delayed}, {**LATER, "aerolinea_key": 9}, {**LATER, "aerolinea_key": 2}]
+    later = [LATER | own for own in ({}, delayed, {"aerolinea_key": 9}, {"aerolinea_key": 2})]
     on_time, late, unseen, risky = rows(risk.delay_risk(star_of(spark, *past, *later), CUTOFF))
     assert on_time[2] == late[2] < unseen[2] < risky[2]
 
@@ -133,7 +140,7 @@ def test_the_forecast_beats_last_months_mean_without_seeing_the_future(spark, me
     assert result.actual.sum() == (later.fecha_hora_salida < pd.Timestamp(CUTOFF) + month).sum()
     assert (result.actual - result.forecast).abs().mean() < (result.actual - baseline).abs().mean()
 
-    known = StoredWarehouse(spark, medium_dir).read(FACTS).where(F.col("fecha_salida_key") < 20240701)
+    known = StoredWarehouse(spark, medium_dir).read(FACTS).where("fecha_salida_key < 20240701")
     blind = [row[3] for row in rows(demand.demand_forecast(known, CUTOFF))]
     assert blind == pytest.approx(list(result.forecast))
 
@@ -164,7 +171,8 @@ def test_recommendations_are_new_and_beat_popularity(spark, medium_dir):
 def test_recommendations_run_out_with_the_candidates(spark):
     trips = [(1, 1, 7), (1, 1, 8), (1, 1, 9), (2, 1, 9), (3, 2, 8), (4, 2, 9)]
     names = ("pasajero_key", "aeropuerto_origen_key", "aeropuerto_destino_key")
-    picks = recommendations.recommend_destinations(facts(spark, *(dict(zip(names, t)) for t in trips)))
+    flown = facts(spark, *(dict(zip(names, trip)) for trip in trips))
+    picks = recommendations.recommend_destinations(flown)
     assert rows(picks) == [(2, 1, 7), (2, 2, 8), (3, 1, 9), (3, 2, 7), (4, 1, 8), (4, 2, 7)]
 
 

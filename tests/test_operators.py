@@ -103,11 +103,10 @@ def test_keys_follow_the_order_without_gaps(spark, any_size):
     assert rows(numbered) == [(value, key) for key, value in enumerate(sorted(values), 2**40)]
 
 
-def test_each_series_is_numbered_from_its_own_start(spark):
+def test_each_series_is_numbered_on_its_own(spark):
     df = frame(spark, "name string", [("a",), ("b",), (None,)] * 20).repartition(4)
-    starts = {"a": 1, "b": 100, "unused": 7}
-    numbered, counts = keys.assign_keys_by_series(df, "key", F.col("name"), starts)
-    expected = [(name, starts[name] + offset) for name in "ab" for offset in range(20)]
+    numbered, counts = keys.number_series(df, "key", F.col("name"))
+    expected = [(name, number) for name in "ab" for number in range(1, 21)]
     assert (rows(numbered), counts) == ([(None, None)] * 20 + expected, {"a": 20, "b": 20})
 
 
@@ -131,8 +130,7 @@ def test_weighted_mean_and_median(spark, any_size):
 
 def test_gaps_take_the_group_median_or_else_the_overall_one(spark, any_size):
     data = [("a", "-0.01"), ("a", "-0.02"), ("a", None), ("b", None), (None, "9"), (None, None)]
-    df = frame(spark, "name string, v string", data).withColumn("v", F.expr("decimal(v * 100.0)"))
-    df = df.withColumn("v", (F.col("v") / 100).cast("decimal(10,2)"))
+    df = frame(spark, "name string, v decimal(10,2)", [(n, v and Decimal(v)) for n, v in data])
     filled = medians.impute_group_median(df, "v", "name").where("source != 'given'")
     assert rows(filled) == [
         (None, Decimal("9.00"), "group"),

@@ -16,7 +16,10 @@ from starmill.plans.warehouse.model import FACTS, PASSENGERS, StoredWarehouse
 from starmill.session import run_concurrently
 from tests.support import AS_IF_LARGE, executed_plan, frame, settings
 
-WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"}
+WHOLE_PLANS = {
+    "spark.sql.maxMetadataStringLength": "9999",
+    "spark.sql.debug.maxToStringFields": "99",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -39,7 +42,8 @@ def test_cleaning_shuffles_once_parses_once_and_stays_in_the_jvm(spark, tiny_dir
 
 
 def test_a_dimension_reads_only_the_feed_columns_it_depends_on(spark, tiny_dir):
-    assert columns_read(executed_plan(warehouse.date_dimension(spark, tiny_dir)), "ticket_feed") == {
+    plan = executed_plan(warehouse.date_dimension(spark, tiny_dir))
+    assert columns_read(plan, "ticket_feed") == {
         *("row_seq", "record_id", "departure_datetime", "booking_datetime"),
         *("ticket_price", "ticket_price_usd_est"),
     }

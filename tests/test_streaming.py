@@ -57,7 +57,8 @@ def test_ticket_copies_survive_a_replay_and_a_first_row_that_comes_last(spark, t
 
 def test_a_late_fact_updates_a_day_that_was_already_written(spark, tmp_path):
     landing = Landing(spark, tmp_path / "in", FACTS.columns)
-    star = Snapshot({t.name: frame(spark, t.columns, [(1, "")]) for t in (CHANNELS, PAYMENT_METHODS)})
+    tables = (CHANNELS, PAYMENT_METHODS)
+    star = Snapshot({table.name: frame(spark, table.columns, [(1, "")]) for table in tables})
     job = monitors.channel_revenue(landing.stream, star, str(tmp_path / "state"))
     next_year = {"fecha_hora_reserva": datetime(2025, 1, 1, 23, 59)}
     for batch in ([{}, next_year], [{}, {"canal_venta_key": 9}]):
@@ -94,9 +95,10 @@ def test_a_late_booking_joins_two_sessions_exactly_once(spark, tmp_path):
 def test_a_streamed_load_remembers_ids_that_it_did_not_store(spark, tmp_path):
     landing = Landing(spark, tmp_path / "in", RAW_FEED)
     warehouse = ParquetStore(spark, str(tmp_path / "warehouse"))
-    job = loads.load_feed_stream(landing.stream, warehouse, catalogs(spark), str(tmp_path / "state"))
+    job = loads.load_feed_stream(landing.stream, warehouse, catalogs(spark), f"{tmp_path}/state")
 
-    landing.deliver(feed(spark, ticket(1), ticket(2, ticket_price="?"), ticket(3, bags_total="300")))
+    unloadable = [ticket(2, ticket_price="?"), ticket(3, bags_total="300")]
+    landing.deliver(feed(spark, ticket(1), *unloadable))
     crash_after_writing(job)
     landing.deliver(feed(spark, *(ticket(n, passenger_id=passenger(n)) for n in (1, 2, 3, 4))))
     job.catch_up()

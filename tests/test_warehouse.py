@@ -122,8 +122,10 @@ def test_passengers_keep_their_keys_on_a_second_run(spark, warehouse, any_size):
     raw = feed(spark, *(ticket(n, passenger_id=passenger(n % 3)) for n in range(9)))
 
     def run():
-        members, counts = loading.get_or_create_members(clean_tickets(raw), warehouse, [PASSENGERS])
-        return dict(rows(members.select("business_key", "key"))), counts[PASSENGERS.name]
+        members = loading.key_dimensions(clean_tickets(raw), warehouse, [PASSENGERS])
+        counts = loading.append_members(members, warehouse)
+        keys = members[PASSENGERS].rows.select("business_key", "key")
+        return dict(rows(keys)), counts[PASSENGERS.name]
 
     keys, inserted = run()
     assert (keys[passenger(1)], sorted(keys.values()), inserted) == (-9, [-9, 1, 2], 2)
@@ -167,8 +169,9 @@ def test_the_ticket_job_loads_files_in_name_order_and_only_once(spark, derby, tm
     assert (result.status, result.inserted[FACTS.name]) == (0, 1)
     columns = ("seat", "origin_city", "destination_city", "departure_datetime")
     assert stored_tickets(derby, *columns) == [("10A", "Alfa", None, datetime(2025, 3, 9, 2, 30))]
-    quality = spark.read.parquet(f"{audit}/quality").select("source_file", "rows_read", "duplicates")
-    assert rows(quality) == [("10.csv", 1, 0), ("9.csv", 2, 1), ("empty.csv", 0, 0)]
+    quality = spark.read.parquet(f"{audit}/quality")
+    per_file = rows(quality.select("source_file", "rows_read", "duplicates"))
+    assert per_file == [("10.csv", 1, 0), ("9.csv", 2, 1), ("empty.csv", 0, 0)]
 
     loaded = contents(derby)
     assert not any(run_flight_etl(str(source), derby, catalogs(spark), audit).inserted.values())
