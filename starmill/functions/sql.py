@@ -10,46 +10,56 @@ _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def present(text: str) -> str:
+    """The text, or null if it is a placeholder."""
     tokens = ", ".join(f"'{token}'" for token in PLACEHOLDERS)
     return f"CASE WHEN {text} NOT IN ({tokens}) THEN {text} END"
 
 
 def trimmed(text: str) -> str:
+    """The text without white space at its ends."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
 def collapsed(text: str) -> str:
+    """The trimmed text with one space for each run of white space."""
     return f"trim(regexp_replace({text}, '{_SPACE}+', ' ', 'g'), ' ')"
 
 
 def folded(text: str) -> str:
+    """The text trimmed and lower-cased."""
     return f"lower({trimmed(text)})"
 
 
 def titled(text: str) -> str:
+    """The text with every run of letters capitalised."""
     runs = rf"regexp_extract_all({text}, '\p{{L}}+|\P{{L}}+')"
     capitalised = f"list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:]))"
     return f"CASE WHEN {text} = '' THEN '' ELSE array_to_string({capitalised}, '') END"
 
 
 def is_number(text: str) -> str:
+    """Whether the text spells a number."""
     return f"regexp_full_match({trimmed(text)}, '{_NUMBER}')"
 
 
 def number(text: str) -> str:
+    """The text's number as a decimal, or null."""
     return f"CASE WHEN {is_number(text)} THEN TRY_CAST({trimmed(text)} AS DECIMAL(38, 18)) END"
 
 
 def whole(text: str) -> str:
+    """The text's number if it is whole, or null."""
     value = number(text)
     return f"CASE WHEN {value} = trunc({value}) THEN TRY_CAST({value} AS BIGINT) END"
 
 
 def truncated(text: str) -> str:
+    """The text's number cut toward zero, or null."""
     return f"TRY_CAST(trunc({number(text)}) AS INTEGER)"
 
 
 def amount(text: str, precision: int = 18) -> str:
+    """The amount, written with a decimal point or comma, in cents."""
     pointed = f"replace({text}, ',', '.')"
     return f"TRY_CAST(round({number(pointed)}, 2) AS DECIMAL({precision}, 2))"
 
@@ -61,6 +71,7 @@ def moment(text: str, shape: str, time_format: str) -> str:
 
 
 def is_uuid(text: str) -> str:
+    """Whether the text is a hyphenated UUID."""
     return f"regexp_full_match({text}, '(?i)[0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}')"
 
 

@@ -11,13 +11,17 @@ from starmill.operators.skew import hot_key_test
 from starmill.session import shuffle_partitions
 
 # Session setting: the largest estimated size, in bytes, at which a lookup table is broadcast.
+# It defaults to Spark's own threshold, but even where that is off, a list of codes still fits.
 MAX_BROADCAST_SETTING = "spark.starmill.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 10 * 1024 * 1024
+_ALWAYS_FITS_BYTES = 256 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate, which starts from the files read, is within the limit."""
-    limit = table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+    spark = table.sparkSession
+    if (limit := spark.conf.get(MAX_BROADCAST_SETTING, None)) is None:
+        threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        limit = max(threshold, _ALWAYS_FITS_BYTES)
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= int(limit)
 
 

@@ -18,7 +18,6 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.filesystem import TemporaryFolder
-from starmill.session import is_local
 
 _application_folders: dict[str, str] = {}
 _application_folders_lock = threading.Lock()
@@ -26,12 +25,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. It may be unset only on a single machine."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not is_local(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starmill-"))
     return context.getCheckpointDir()

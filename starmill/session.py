@@ -36,11 +36,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs inside one JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.log.level": "ERROR",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         },
     )
     yield session
