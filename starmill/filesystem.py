@@ -7,7 +7,7 @@ from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 # What Spark leaves in the folder of a table that it wrote.
-_TABLE_FILES = "{part-*,_SUCCESS,_temporary,.*.crc}"
+_TABLE_FILES = "{part-*,_*,.*.crc}"
 
 
 class FileSystem:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from starmill.operators.joins import fits_broadcast, lookup
+from starmill.operators.skew import limit_fan_in
 from starmill.scratch import materialize
 
 # Each step of the search splits a range of values into at most 2 ** 18 buckets.
@@ -81,7 +82,7 @@ def mean_and_median(
 
 def approximate_median(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, a ``median`` that is one of its values and within 0.1% of the middle by rank."""
-    present = df.where(F.isnotnull(value))
+    present = limit_fan_in(df.where(F.isnotnull(value)))
     return present.groupBy(*by).agg(F.percentile_approx(value, 0.5, 2000).alias("median"))
 
 

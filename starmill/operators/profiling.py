@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import percentage
 from starmill.operators.joins import lookup
+from starmill.operators.skew import limit_fan_in
 from starmill.scratch import materialize
 
 # Distinct counts use HyperLogLog sketches of 2 ** 14 registers: a standard error below 1%.
@@ -35,7 +36,7 @@ def profile_text(df: DataFrame) -> DataFrame:
         }
         for name in df.columns
     }
-    return _measure_columns(df, measures)
+    return _measure_columns(limit_fan_in(df), measures)
 
 
 def value_counts(df: DataFrame, by: str, counted: str) -> DataFrame:
@@ -81,12 +82,10 @@ def frequent_values(df: DataFrame, column: str, one_in: int) -> DataFrame:
     such a value. A second pass counts only those, so the many rare values are never shuffled.
     """
     values = df.select(column).dropna()
-    candidates = values.stat.freqItems([column], support=0.5 / one_in)
-    candidates = materialize(
-        candidates.select(F.explode(candidates.columns[0]).alias(column)), "candidates"
-    )
+    summary = limit_fan_in(values).stat.freqItems([column], support=0.5 / one_in).toDF("items")
+    candidates = materialize(summary.select(F.explode("items").alias(column)), "candidates")
     marked = lookup(values, candidates.withColumn("_candidate", F.col(column)), [column])
-    counts = marked.groupBy("_candidate").agg(F.count("*").alias("rows"))
+    counts = materialize(marked.groupBy("_candidate").agg(F.count("*").alias("rows")), "counts")
     return (
         counts.withColumn("total_rows", counts.agg(F.sum("rows")).scalar())
         .where(F.isnotnull("_candidate") & (F.col("rows") * one_in >= F.col("total_rows")))

@@ -1,4 +1,4 @@
-"""Finding the keys that would overload a task."""
+"""Keeping any one task from being overloaded."""
 
 from collections.abc import Sequence
 
@@ -34,3 +34,13 @@ def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
     threshold = max(sampled / most, min_rows * fraction)
     hot = [key for key, count in largest if key is not None and count >= threshold]
     return fingerprint.isin(hot) if hot else None
+
+
+def limit_fan_in(df: DataFrame) -> DataFrame:
+    """The same rows in no more partitions than can run at once, without a shuffle.
+
+    Every partition sends its own sketch to the task that merges them. With one partition per split
+    of a very large input, that task would receive hundreds of gigabytes.
+    """
+    spark = df.sparkSession
+    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -1,6 +1,6 @@
-"""Reports from fixed-size sketches, for when exact answers cost more than they are worth."""
+"""Reports from summaries whose size does not grow with the facts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.times import month_start
@@ -11,10 +11,10 @@ from starmill.plans.reports.measures import (
     with_airline_and_status,
     with_passenger,
 )
-from starmill.plans.warehouse.model import CANCELLED, FACTS, PASSENGER
+from starmill.plans.warehouse.model import AIRLINE, CANCELLED, FACTS, PASSENGER, STATUS
 from starmill.schema import Star
 
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_PERCENTILES = (50, 90, 99)
 
 
 def monthly_passenger_sketches(star: Star) -> DataFrame:
@@ -41,17 +41,24 @@ def unique_passengers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(star: Star, accuracy: int = 10_000) -> DataFrame:
-    """Each airline's median, 90th and 99th percentile delay, within ``1 / accuracy`` by rank."""
-    timed = with_airline_and_status(star.read(FACTS).where(F.isnotnull("retraso_min")), star)
-    delay = F.col("retraso_min").cast("int")
-    airlines = (
-        timed.where(F.col("status") != CANCELLED)
+def delay_quantiles(star: Star) -> DataFrame:
+    """Each airline's median, 90th and 99th percentile delay, without cancelled tickets.
+
+    Delays are 16-bit minutes, so a histogram is a smaller summary than a quantile sketch would be,
+    and it has no error.
+    """
+    timed = star.read(FACTS).where(F.isnotnull("retraso_min"))
+    bins = totals_by(timed, AIRLINE, STATUS, F.col("retraso_min").cast("int").alias("delay"))
+    airline = Window.partitionBy("aerolinea")
+    ranks = {"through": tickets().over(airline.orderBy("delay")), "total": tickets().over(airline)}
+    quantiles = (
+        F.expr(f"min(delay) FILTER (WHERE 100 * through >= {percent} * total) AS p{percent}")
+        for percent in _PERCENTILES
+    )
+    return (
+        with_airline_and_status(bins, star)
+        .where(F.col("status") != CANCELLED)
+        .withColumns(ranks)
         .groupBy("aerolinea")
-        .agg(
-            F.count("*").alias("tickets"),
-            F.percentile_approx(delay, list(_QUANTILES.values()), accuracy).alias("quantiles"),
-        )
+        .agg(tickets().alias("tickets"), *quantiles)
     )
-    quantiles = (F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES))
-    return airlines.select("aerolinea", "tickets", *quantiles)

@@ -117,5 +117,5 @@ def approx_unique_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's estimated median, 90th and 99th percentile delay."""
+    """Each airline's median, 90th and 99th percentile delay, from a bounded summary."""
     return estimates.delay_quantiles(StoredWarehouse(spark, data_dir))

@@ -39,7 +39,9 @@ def catalog_drift(star: Star, catalogs: Catalogs) -> DataFrame:
 def unused_members(star: Star) -> DataFrame:
     """The members that no fact points to, such as those that only skipped tickets brought."""
     uses = _member_uses(star, *DIMENSIONS)
-    unused = stored_members(star, DIMENSIONS).join(uses, ["dimension", "key"], "left_anti")
+    # An anti join would be pushed into each dimension's scan and read the fact nine times.
+    joined = stored_members(star, DIMENSIONS).join(uses, ["dimension", "key"], "left")
+    unused = joined.where(F.isnull("uses"))
     return unused.selectExpr("dimension AS tabla", "key AS member_key", "business_key")
 
 

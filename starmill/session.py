@@ -16,6 +16,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream that remembers every ticket id needs its state on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load is many short queries, and a stream repeats them: keep their generated classes, and
     # skip the per-session class loaders and call-site capture that slow down planning each one.
     "spark.sql.codegen.cache.maxEntries": "2000",
