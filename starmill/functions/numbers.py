@@ -34,8 +34,11 @@ def is_bigint(text: Column) -> Column:
 
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
     """The number if it is whole (``07``, ``7.0`` and ``0.7e1`` give 7), else null."""
-    unusual = _let(_stand_in(text), lambda value: F.when(value % 1 == 0, value.try_cast(data_type)))
-    return F.when(text.rlike(_PLAIN_WHOLE), _before_point(text, data_type)).otherwise(unusual)
+    # Ids are read before rows are shuffled, where a lambda would cost two more copies of each row.
+    nearest = _rounded(strip(text), "decimal(20,0)")
+    is_whole = is_number(text) & (_digits(text) == _digits(nearest.cast("string")))
+    plain = F.when(text.rlike(_PLAIN_WHOLE), _before_point(text, data_type))
+    return plain.when(is_whole, nearest.try_cast(data_type))
 
 
 def truncated_number(text: Column, data_type: str = "int") -> Column:
