@@ -12,14 +12,15 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.cleaning import normalize_codes
 from starmill.operators.dedup import dedup_first
-from starmill.operators.joins import lookup, narrow_to, union_feeds
+from starmill.operators.joins import fits_broadcast, lookup, narrow_to, union_feeds
 from starmill.operators.keys import number_series
 from starmill.schema import Role, Star, Table
+from starmill.scratch import materialize
 from starmill.session import run_concurrently
 
 _IDENTITY = ["dimension", "match"]
@@ -113,26 +114,41 @@ def resolve_keys(facts: DataFrame, keys: Mapping[Role, DataFrame], row_id: str)
     return facts.drop(*(role.source for role in keys))
 
 
-def unresolved_keys(foreign_keys: Iterable[str]) -> Column:
-    """The sorted, comma-separated names of the keys that are null; empty if there is none."""
-    return F.concat_ws(",", *(F.when(F.isnull(name), name) for name in sorted(foreign_keys)))
+def reject_unresolved(facts: DataFrame, foreign_keys: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+    """Split into the facts that have all keys and the rest, written apart in a single pass.
+
+    Both get ``unresolved``: the sorted, comma-separated names of the keys that are null.
+    """
+    missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in sorted(foreign_keys)))
+    marked = facts.withColumns({"unresolved": missing, "loadable": missing == ""})
+    written = materialize(marked, "resolved", partition_by="loadable")
+    loadable, rejected = written.where("loadable"), written.where("NOT loadable")
+    return loadable.drop("loadable"), rejected.drop("loadable")
 
 
 def new_facts(facts: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The facts whose ``key`` is not stored. Only that column of the stored table is read."""
-    return facts.join(stored.select(key), key, "left_anti")
+    known = stored.select(key)
+    # Nothing enforces that stored keys are unique, and a much repeated one would overload a task.
+    return facts.join(known if fits_broadcast(known) else known.distinct(), key, "left_anti")
 
 
 def star_join(
-    facts: DataFrame, star: Star, role: Role, how: str = "inner", **attributes: str
+    facts: DataFrame,
+    star: Star,
+    role: Role,
+    how: str = "inner",
+    row_id: str | None = None,
+    **attributes: str,
 ) -> DataFrame:
     """Add attributes of a role's member to the facts, as ``new_name="dimension_column"``.
 
-    By default, facts whose key finds no member are left out.
+    By default, facts whose key finds no member are left out. ``row_id`` is as for ``lookup``.
     """
     columns = {role.foreign_key: role.dimension.key, **attributes}
     renamed = (f"`{column}` AS `{name}`" for name, column in columns.items())
-    return lookup(facts, star.read(role.dimension).selectExpr(*renamed), [role.foreign_key], how)
+    members = star.read(role.dimension).selectExpr(*renamed)
+    return lookup(facts, members, [role.foreign_key], how, row_id)
 
 
 def _with_match(members: DataFrame) -> DataFrame:

@@ -75,9 +75,10 @@ def anomaly_scores(facts: DataFrame) -> DataFrame:
 
     deviations = (F.expr(f"struct({name} AS size, '{name}' AS name)") for name in signals)
     scored = facts.select(
+        FACTS.key,
         "record_id",
         F.sqrt(sum(F.pow(name, 2) for name in signals)).alias("score"),
         F.greatest(*deviations)["name"].alias("reason"),
     )
-    ranked, _ = assign_keys(scored, "rank", order=[F.desc("score"), "record_id"])
+    ranked, _ = assign_keys(scored, "rank", order=[F.desc("score"), FACTS.key])
     return ranked.select("record_id", "rank", "score", "reason")

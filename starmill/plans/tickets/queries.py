@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.cleaning import null_tokens
 from starmill.operators.profiling import frequent_values, profile_text
-from starmill.plans.tickets import audit, cleaning, extract
+from starmill.plans.tickets import audit, cleaning, jobs
 from starmill.plans.tickets.feed import (
     CATEGORY_COLUMNS,
     CODE_COLUMNS,
@@ -23,7 +23,7 @@ from starmill.plans.tickets.feed import (
     read_feed,
 )
 from starmill.schema import empty_frame
-from starmill.scratch import materialize, scratch_path
+from starmill.scratch import scratch_path
 from starmill.sources.csv_files import ExtractionError, read_csv_feed
 from starmill.sources.csv_profiles import column_coverage
 from starmill.sources.datasets import restore_deliveries
@@ -51,28 +51,17 @@ def flight_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     (folder,) = restore_deliveries(spark, data_dir, "tickets")
     try:
-        files = extract.read_delivery(spark, folder)
+        return jobs.run_extraction(spark, folder, scratch_path(spark, "extraction"))
     except ExtractionError as error:
         log.error("extraction failed: %s", error)
-        lineage = {"source_file": "string", "row_no": "bigint"}
-        return empty_frame(spark, {**lineage, **dict.fromkeys(FEED_COLUMNS, "string")})
-
-    firsts = null_tokens(cleaning.first_copies(extract.feed_rows(files)), FEED_COLUMNS)
-    rows = materialize(firsts.select("source_file", f"{ROW_ORDER}.row_no", *FEED_COLUMNS), "raw")
-    report = {"files": audit.duplicates_per_file(extract.rows_per_file(files), rows)}
-    report = publish(report, scratch_path(spark, "extract"))
-    log.info("extraction: %s", audit.audit_totals(report["files"]))
-    return rows
+        return empty_frame(spark, jobs.EXTRACTED)
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, standardised tickets, one per id. Logs rows in, rows out and each rule's hits."""
     feed = read_feed(spark, data_dir).drop("received_at")
-    assessed = materialize(cleaning.assess(feed), "assessed")
-    totals = audit.audit_totals(audit.quality_audit(audit.count_rows(feed), assessed))
-    log.info("cleaning: %s", totals)
-    tickets = cleaning.valid_tickets(assessed)
-    return cleaning.name_airlines(tickets, read_airline_catalog(spark, data_dir))
+    tickets, _ = jobs.run_cleaning(feed, read_airline_catalog(spark, data_dir))
+    return tickets
 
 
 def ticket_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,14 @@ STATE_VALUES = {"status": "string", "seat": "string", "delay_min": "int", "usd":
 STATE = {"record_id": "bigint", **STATE_VALUES}
 
 
-def stored_states(star: Star) -> DataFrame:
-    """The state of each fact. Its status is null if the key finds no member."""
-    facts = star_join(star.read(FACTS), star, STATUS, "left", status="nombre_estado")
+def stored_states(star: Star, latest_only: bool = False) -> DataFrame:
+    """The state of each fact or, with ``latest_only``, of the one loaded last for each ticket id.
+
+    The status is null if its key finds no member.
+    """
+    facts = star_join(star.read(FACTS), star, STATUS, "left", FACTS.key, status="nombre_estado")
+    if latest_only:
+        facts = dedup_first(facts, ["record_id"], [F.desc(FACTS.key)])
     sources = {"seat": "asiento", "delay_min": "retraso_min", "usd": "precio_ticket_usd"}
     return conform(facts, STATE, sources)
 

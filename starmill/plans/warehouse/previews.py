@@ -11,7 +11,6 @@ from starmill.operators.dimensions import (
     new_members,
     resolve_keys,
     stored_members,
-    unresolved_keys,
 )
 from starmill.operators.joins import fits_broadcast
 from starmill.operators.keys import assign_keys, next_key
@@ -39,15 +38,13 @@ def unseen_members(tickets: DataFrame, star: Star) -> DataFrame:
 
 
 def key_resolution(tickets: DataFrame, star: Star) -> DataFrame:
-    """Each ticket's eleven foreign keys as the warehouse stands, and those left ``unresolved``."""
+    """Each ticket's eleven foreign keys as the warehouse stands; null where no member matches."""
     keys = {role: lowest_keys(stored_members(star, [role.dimension])) for role in LOOKUP_ROLES}
     staged = stage_fact(tickets).select("record_id", *(role.source for role in ROLES))
     if not fits_broadcast(keys[PASSENGER]):
         # That join first looks for hot keys, which should not clean the tickets a second time.
         staged = materialize(staged, "staged")
-    keyed = resolve_keys(staged, keys, "record_id")
-    unresolved = unresolved_keys(FOREIGN_KEYS).alias("unresolved")
-    return keyed.select("record_id", *FOREIGN_KEYS, unresolved)
+    return resolve_keys(staged, keys, "record_id").select("record_id", *FOREIGN_KEYS)
 
 
 def numbered_new_tickets(tickets: DataFrame, star: Star) -> DataFrame:

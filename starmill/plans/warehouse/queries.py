@@ -7,6 +7,7 @@ warehouse work on a copy in scratch space; the data folder is only read.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.dimensions import reject_unresolved
 from starmill.operators.joins import union_feeds
 from starmill.plans.tickets.cleaning import assess, clean_tickets, name_airlines
 from starmill.plans.tickets.feed import (
@@ -31,6 +32,7 @@ from starmill.plans.warehouse.model import (
     AIRPORTS,
     DATES,
     FACTS,
+    FOREIGN_KEYS,
     PASSENGERS,
     STARTING_MEMBERS,
     VALUE_DIMENSIONS,
@@ -173,34 +175,16 @@ def new_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passenger_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incoming passenger's key, after appending the unseen ones to a copy of the dimension.
-
-    ``stored_key`` repeats the key of a passenger who was stored before, and is null otherwise.
-    """
-    stored = StoredWarehouse(spark, data_dir).read(PASSENGERS)
+    """Each incoming passenger's key, after appending the unseen ones to a copy of the dimension."""
     warehouse = ParquetStore(spark, scratch_path(spark, "warehouse"))
-    warehouse.replace(PASSENGERS, stored)
-    members = loading.key_dimensions(_tickets(spark, data_dir), warehouse, [PASSENGERS])
-    loading.append_members(members, warehouse)
-    keys = members[PASSENGERS].rows.select("business_key", "key", "is_new")
-    return keys.join(warehouse.read(PASSENGERS), F.expr("key = pasajero_key")).selectExpr(
-        "business_key AS passenger_id",
-        "pasajero_key",
-        "if(is_new, NULL, key) AS stored_key",
-        "genero",
-        "int(edad) AS edad",
-        "nacionalidad",
-    )
+    warehouse.replace(PASSENGERS, StoredWarehouse(spark, data_dir).read(PASSENGERS))
+    return loading.get_or_create_passengers(_tickets(spark, data_dir), warehouse)
 
 
 def fact_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean ticket's foreign keys, written with loadable and unresolved tickets apart."""
     keyed = previews.key_resolution(_tickets(spark, data_dir), StoredWarehouse(spark, data_dir))
-    path = scratch_path(spark, "resolved")
-    keyed.withColumn("loadable", F.col("unresolved") == "").write.parquet(
-        path, partitionBy="loadable"
-    )
-    return spark.read.schema(keyed.schema).parquet(path).select(*keyed.columns)
+    return union_feeds(reject_unresolved(keyed, FOREIGN_KEYS))
 
 
 def new_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +218,7 @@ def resent_ticket_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current state of every ticket, with the feed's corrections merged in."""
-    states = changes.stored_states(StoredWarehouse(spark, data_dir))
+    states = changes.stored_states(StoredWarehouse(spark, data_dir), latest_only=True)
     merged = {"ticket_states": changes.merge_corrections(states, read_feed(spark, data_dir))}
     return publish(merged, scratch_path(spark, "states"))["ticket_states"]
 

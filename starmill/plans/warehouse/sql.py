@@ -324,6 +324,7 @@ target AS (
     SELECT record_id, v.nombre AS status, asiento AS seat, retraso_min::INTEGER AS delay_min,
         precio_ticket_usd::DECIMAL(18, 2) AS usd
     FROM fact_vuelos {_STATUS_JOIN}
+    QUALIFY vuelo_key = max(vuelo_key) OVER (PARTITION BY record_id)
 ),
 sent AS (
     SELECT j.record_id, j.status, j.seat, j.delay_min, j.ticket_price_usd_est AS usd

@@ -90,8 +90,8 @@ def load_arriving_files(
     """Watch landing folders and load each new ticket file once, setting unusable ones aside.
 
     Files must appear whole, and the folders need different names. ``location/files`` records the
-    check of every file. The job's result has one row per file with the facts that it brought, on
-    the premise that nothing else loads this warehouse.
+    check of every file that has a line. The job's result has one row per such file with the facts
+    that it brought, on the premise that nothing else loads this warehouse.
     """
     spark = warehouse.spark
     init_warehouse(warehouse)

@@ -1,4 +1,4 @@
-"""Variants of a data folder for the tests: one full of odd rows, and one without any rows."""
+"""Variants of a data folder for the tests: full of odd rows, with faulty files, or empty."""
 
 import random
 from collections.abc import Callable
@@ -51,6 +51,17 @@ def build_empty(source: str, target: Path) -> str:
     return _copy(source, target, lambda name, rows: rows.clear())
 
 
+def build_faulty(source: str, target: Path) -> str:
+    """Copy a data folder with one more file in every delivery, which has the wrong columns."""
+
+    def add_files(name: str, rows: Rows) -> None:
+        if name == "csv_lines":
+            wrong = {"file_name": "wrong.csv", "line_no": 1, "line_text": "a;b"}
+            rows += [{"folder": folder, **wrong} for folder in ("tickets", "customers")]
+
+    return _copy(source, target, add_files)
+
+
 def _copy(source: str, target: Path, change: Callable[[str, Rows], None]) -> str:
     for name in _SPOILERS:
         table = pq.read_table(f"{source}/{name}.parquet")
@@ -129,6 +140,7 @@ def _spoil_facts(rows: Rows, chance: random.Random) -> None:
     prices = [Decimal(text) for text in ("0.00", "0.01", "-0.01", "99999999.99", "-99999999.99")]
     _scatter(rows, chance, ["precio_ticket_original", "precio_ticket_usd"], prices)
     rows[4].update(precio_ticket_original=prices[3], precio_ticket_usd=prices[1])
+    rows += [{**row, "vuelo_key": row["vuelo_key"] + 10**6, "asiento": "9Z"} for row in rows[::9]]
 
 
 def _respell(key: str, business_key: str) -> Callable[[Rows, random.Random], None]:

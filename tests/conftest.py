@@ -5,7 +5,7 @@ import os
 import pytest
 
 from starmill.session import build_session
-from tests.awkward import build_awkward, build_empty
+from tests.awkward import build_awkward, build_empty, build_faulty
 from tests.support import AS_IF_LARGE, settings
 
 
@@ -59,3 +59,8 @@ def awkward_dir(tiny_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory):
     return build_empty(tiny_dir, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def faulty_dir(tiny_dir, tmp_path_factory):
+    return build_faulty(tiny_dir, tmp_path_factory.mktemp("faulty"))

@@ -3,8 +3,8 @@
 from datetime import datetime
 from decimal import Decimal
 
-from starmill.plans.tickets import audit, cleaning
-from tests.samples import catalogs, feed, passenger, ticket
+from starmill.plans.tickets import audit, cleaning, jobs
+from tests.samples import catalogs, feed, passenger, ticket, write_tickets
 from tests.support import rows
 
 
@@ -80,3 +80,18 @@ def test_each_repair_sees_only_the_rows_that_reach_it(spark):
     per_file = audit.quality_audit(audit.count_rows(raw), cleaning.assess(raw))
     assert rows(per_file) == [("a.csv", 3, 0, 0, 1, 1, 1, 2, 2, 1), ("b.csv", 1, 1, *[0] * 7)]
     assert audit.audit_totals(per_file)["rows_read"] == 4
+
+
+def test_extraction_and_cleaning_account_for_their_rows(spark, tmp_path):
+    write_tickets(tmp_path / "in" / "9.csv", ticket(1), ticket(2, seat="NA"))
+    write_tickets(tmp_path / "in" / "10.csv", ticket("1.0", seat=" 7c"))
+    extracted = jobs.run_extraction(spark, str(tmp_path / "in"), str(tmp_path))
+    assert extracted.dtypes == list(jobs.EXTRACTED.items())
+    lineage = rows(extracted.select("source_file", "row_no", "seat"))
+    assert lineage == [("10.csv", 1, " 7c"), ("9.csv", 2, None)]
+    assert rows(spark.read.parquet(str(tmp_path / "files"))) == [("10.csv", 1, 0), ("9.csv", 2, 1)]
+
+    raw = feed(spark, ticket(1), ticket(1), ticket("x"))
+    tickets, totals = jobs.run_cleaning(raw, catalogs(spark).airlines)
+    hits = {name: count for name, count in totals.items() if count}
+    assert hits == {"rows_read": 3, "duplicates": 1, "bad_ids": 1, "rows_clean": tickets.count()}

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from starmill.operators.dimensions import reject_unresolved
 from starmill.plans.reports.publishing import publish_reports
 from starmill.plans.tickets.cleaning import clean_tickets
 from starmill.plans.tickets.feed import FEED_COLUMNS
@@ -122,10 +123,10 @@ def test_passengers_keep_their_keys_on_a_second_run(spark, warehouse, any_size):
     raw = feed(spark, *(ticket(n, passenger_id=passenger(n % 3)) for n in range(9)))
 
     def run():
-        members = loading.key_dimensions(clean_tickets(raw), warehouse, [PASSENGERS])
-        counts = loading.append_members(members, warehouse)
-        keys = members[PASSENGERS].rows.select("business_key", "key")
-        return dict(rows(keys)), counts[PASSENGERS.name]
+        before = warehouse.read(PASSENGERS).count()
+        keyed = loading.get_or_create_passengers(clean_tickets(raw), warehouse)
+        keys = dict(rows(keyed.select("passenger_id", "pasajero_key")))
+        return keys, warehouse.read(PASSENGERS).count() - before
 
     keys, inserted = run()
     assert (keys[passenger(1)], sorted(keys.values()), inserted) == (-9, [-9, 1, 2], 2)
@@ -146,6 +147,12 @@ def test_passengers_of_a_data_folder_get_stored_or_new_keys(spark, awkward_dir):
     assert new_keys == list(range(by_key[0][0] + 1, by_key[0][0] + 1 + len(new_keys)))
 
 
+def test_facts_with_an_unresolved_key_are_kept_apart(spark):
+    keyed = frame(spark, "id int, b int, a int", [(1, 1, 1), (2, None, None)])
+    loadable, rejected = reject_unresolved(keyed, ["b", "a"])
+    assert (rows(loadable), rows(rejected)) == ([(1, 1, 1, "")], [(2, None, None, "a,b")])
+
+
 def test_a_reset_leaves_only_the_starting_members(spark, warehouse, tiny_dir):
     fresh = contents(warehouse)
     assert fresh[STATUSES.name] == [(1, "ON_TIME"), (2, "DELAYED"), (3, "CANCELLED")]
