@@ -1,6 +1,6 @@
 """Trimming, casing and comparing text."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,12 +55,12 @@ def collapse_spaces(text: Column) -> Column:
 
 def upper_code(text: Column) -> Column:
     """The standard spelling of a code: trimmed and upper-cased."""
-    return _unless_tidy(text, "A-Z", F.upper(strip(text)))
+    return _recased(text, "A-Z", F.upper)
 
 
 def match_key(text: Column) -> Column:
     """The form in which business keys are compared: trimmed and lower-cased."""
-    return _unless_tidy(text, "a-z", F.lower(strip(text)))
+    return _recased(text, "a-z", F.lower)
 
 
 def title_case(text: Column) -> Column:
@@ -85,6 +85,10 @@ def tidy_name(text: Column, collapse: bool = False) -> Column:
     )
 
 
-def _unless_tidy(text: Column, letters: str, tidied: Column) -> Column:
-    """Most codes need no work, and recognising one takes a third of the time of trimming it."""
-    return F.when(text.rlike(rf"\A[{letters}0-9_-]*+\z"), text).otherwise(tidied)
+def _recased(text: Column, tidy_letters: str, change_case: Callable[[Column], Column]) -> Column:
+    """Trim and change case, unless the code is tidy already, which is far quicker to see.
+
+    The root collation keeps the JVM's own locale out of it; a Turkish one has other rules for i.
+    """
+    recased = F.collate(change_case(F.collate(strip(text), "UNICODE")), "UTF8_BINARY")
+    return F.when(text.rlike(rf"\A[{tidy_letters}0-9_-]*+\z"), text).otherwise(recased)

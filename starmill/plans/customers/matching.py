@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.text import match_key
 from starmill.operators.graphs import connected_components
 from starmill.operators.joins import lookup
 from starmill.operators.similarity import one_edit_links
@@ -19,7 +20,7 @@ def duplicate_clusters(customers: DataFrame) -> DataFrame:
     to nobody. Equal names are merged before anything is compared.
     """
     spelling = [*_BLOCK, "name"]
-    name = F.nullif(F.lower("nombre"), F.lit("")).alias("name")
+    name = F.nullif(match_key(F.col("nombre")), F.lit("")).alias("name")
     people = materialize(customers.select("id_cliente", *_BLOCK, name), "people")
 
     named = people.where(F.isnotnull("name")).groupBy(*spelling)
@@ -29,7 +30,7 @@ def duplicate_clusters(customers: DataFrame) -> DataFrame:
     roots = connected_components(one_edit_links(spellings, "node", "name", _BLOCK))
     clustered = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = clustered.groupBy("root").agg(F.sum("customers").alias("size")).where("size > 1")
-    shared = lookup(clustered, sizes, ["root"], "inner", row_id="node")
+    shared = lookup(clustered, materialize(sizes, "sizes"), ["root"], "inner", row_id="node")
     shared = materialize(shared.select(*spelling, "root", "size"), "clusters")
     return lookup(people, shared, spelling, row_id="id_cliente").select(
         "id_cliente",

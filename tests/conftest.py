@@ -11,7 +11,7 @@ from tests.support import AS_IF_LARGE, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone with daylight saving, on which no result may depend."""
+    """A local session with daylight saving and a Turkish locale, on which no result may depend."""
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
@@ -22,7 +22,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.log.level": "ERROR",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": (
+                "-Duser.language=tr -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"
+            ),
         },
     )
     yield session

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from starmill.filesystem import FileSystem
 from starmill.plans.customers.cleaning import CUSTOMER_COLUMNS
 from starmill.plans.customers.queries import customer_files_typed
 from starmill.sources import csv_profiles
@@ -129,11 +130,15 @@ def test_output_never_replaces_a_folder_of_other_files(spark, tmp_path):
     assert (tmp_path / "delivered.csv").exists()
 
 
-def test_archived_lines_become_the_files_they_were(spark, tmp_path):
+@pytest.mark.parametrize("concatenates", [True, False], ids=["disk", "object store"])
+def test_archived_lines_become_the_files_they_were(spark, tmp_path, monkeypatch, concatenates):
+    monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, path: concatenates)
     lines = [("in", "a=b %41.csv", 10, ""), ("in", "a=b %41.csv", 9, "ñ,"), ("out", "c", 1, " ")]
+    lines += [("in", "long", n, str(n)) for n in reversed(range(500))]
     restore_files(frame(spark, LINE_COLUMNS, lines), str(tmp_path))
     assert (tmp_path / "in" / "a=b %41.csv").read_text() == "ñ,\n\n"
     assert (tmp_path / "out" / "c").read_text() == " \n"
+    assert (tmp_path / "in" / "long").read_text().split() == [str(n) for n in range(500)]
     with pytest.raises(FileExistsError):
         restore_files(frame(spark, LINE_COLUMNS, lines), str(tmp_path))
 

@@ -129,7 +129,7 @@ def test_minutes_ignore_daylight_saving_and_are_cut_toward_zero(spark):
 
 def word_texts():
     chance = random.Random(9)
-    alphabet = "aaBBñÉß3_-' \t\n\N{NO-BREAK SPACE}\N{CYRILLIC SMALL LETTER YA}"
+    alphabet = "aiBIñÉß3_-' \t\n\N{NO-BREAK SPACE}\N{CYRILLIC SMALL LETTER YA}"
     return ["".join(chance.choices(alphabet, k=chance.randint(0, 6))) for _ in range(5000)]
 
 
