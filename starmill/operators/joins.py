@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import tidy_name
@@ -15,6 +15,9 @@ from starmill.session import shuffle_partitions
 MAX_BROADCAST_SETTING = "spark.starmill.maxBroadcastBytes"
 _ALWAYS_FITS_BYTES = 256 * 1024
 
+# A prime number of 64-bit words, and so the most rows that a broadcast key bitmap can have.
+_BITMAP_WORDS = 1_048_573
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate, which starts from the files read, is within the limit."""
@@ -43,6 +46,18 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     is_hot = None if rows.isStreaming else hot_key_test(rows, on)
+    return salted_join(rows, table, on, how, is_hot, row_id)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    is_hot: Column | None,
+    row_id: str | None = None,
+) -> DataFrame:
+    """The shuffled form of ``lookup``, for rows whose ``hot_key_test`` is already known."""
     if is_hot is None:
         return rows.join(table, list(on), how)
 
@@ -67,6 +82,21 @@ def narrow_to(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFr
     return stored.join(F.broadcast(keys), list(on), "left_semi")
 
 
+def mark_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Add ``listed``, which is false only for rows whose non-null ``key`` is surely not listed.
+
+    However many the keys are, they are folded into a bitmap of fixed size. Wide rows can thus be
+    ruled out during the scan, ahead of a join that would shuffle them.
+    """
+    slot = f"`{key}`" if rows.schema[key].dataType.typeName() == "long" else f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod(shiftright({slot}, 6), {_BITMAP_WORDS})").alias("_word")
+    bit = F.expr(f"shiftleft(1L, int({slot} & 63))")
+    bitmap = listed.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    joined = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return joined.select(*rows.columns, is_set.alias("listed"))
+
+
 def enrich_from_catalog(df: DataFrame, key: str, catalog: DataFrame) -> DataFrame:
     """Add the catalog's columns by ``key``. Unknown keys stay, with nulls."""
     return lookup(df, catalog, [key])

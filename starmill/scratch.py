@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starmill.filesystem import TemporaryFolder
 
@@ -73,3 +73,27 @@ def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> D
     path = scratch_path(spark, label)
     df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_counting(df: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates that are taken during the same pass."""
+    observation = Observation()
+    observed = df.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return materialize(observed, label), observation.get
+
+
+class Relay:
+    """The tables of an iteration, in which each step reads only the one before it."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: TemporaryFolder | None = None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """``materialize`` the next step, then remove the table of the previous one."""
+        spark, previous = df.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, _current_folder(spark), self._label)
+        df.write.parquet(self._folder.path, mode="append")
+        if previous is not None:
+            previous.remove()
+        return spark.read.schema(df.schema).parquet(self._folder.path)
