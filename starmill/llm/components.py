@@ -1,36 +1,58 @@
 """Connected components of a table of links."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.corpus import settle
+from starmill.llm.corpus import settle, settle_counting
 from starmill.operators.joins import lookup
 
+# A task contracts this many Arrow batches at a time: a million links at Spark's default size.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
-    """Each ``node`` of the links ``a`` - ``b``, with one node that names its ``component``.
+    """Each ``node`` of the links between different ``a`` and ``b``, with its ``component``.
 
-    Every node merges into the first of itself and its neighbours, and the smaller graph is solved
-    in turn. The order is by number, which collapses a star at once, and at every third depth by a
-    fresh hash, which shortens any chain by a constant factor.
+    Tasks first turn the links that they hold into stars. Every node then merges into the first of
+    itself and its neighbours, and the smaller graph is solved in turn. The order is by number,
+    which collapses a star at once, and at every third depth by a fresh hash, which shortens any
+    chain by a constant factor.
     """
-    ends = F.explode(F.array("a", "b"))
-    neighbours = links.withColumn("node", ends).withColumn("other", ends)
-    order = F.xxhash64("other", F.lit(depth)) if depth % 3 == 2 else F.col("other")
-    parents = neighbours.groupBy("node").agg(F.min_by("other", order).alias("component"))
-    parents = settle(parents, "parents")
-
-    half = lookup(links, parents.toDF("a", "from"), ["a"], "inner", row_id="b")
-    moved = lookup(half, parents.toDF("b", "to"), ["b"], "inner", row_id="a")
-    apart = moved.select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b"))
-    smaller = settle(apart.where("a != b").distinct(), "links")
-    if smaller.isEmpty():
+    stars = settle(links.hint("rebalance", "a").mapInArrow(_local_stars, "a long, b long"), "stars")
+    by_number, ends = depth % 3 < 2, F.explode(F.array("a", "b"))
+    order = F.col("other") if by_number else F.xxhash64("other", F.lit(depth))
+    parents = stars.withColumn("node", ends).withColumn("other", ends).groupBy("node")
+    parents = parents.agg(
+        F.min_by("other", order).alias("component"),
+        F.expr("bool_or(node = b) AND count_if(other != node) > 1 AS joins_stars"),
+    )
+    parents, joints = settle_counting(parents, "parents", F.count_if("joins_stars"))
+    parents = parents.drop("joins_stars")
+    if by_number and not joints:
         return parents
-    return merge_components(parents, connected_components(smaller, depth + 1))
-
 
-def merge_components(members: DataFrame, merges: DataFrame) -> DataFrame:
-    """Rename each ``component`` of ``members`` that is a node of the components ``merges``."""
-    moved = lookup(members, merges.toDF("component", "merged"), ["component"], row_id="node")
-    renamed = moved.withColumn("component", F.coalesce("merged", "component"))
-    return settle(renamed.select(*members.columns), "components")
+    half = lookup(stars, parents.toDF("a", "from"), ["a"], "inner", row_id="b")
+    moved = half.join(parents.toDF("b", "to"), "b").where("from != to")
+    smaller = moved.select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b"))
+    merges = connected_components(smaller, depth + 1).toDF("component", "merged")
+    merged = lookup(parents, merges, ["component"], row_id="node")
+    return settle(merged.selectExpr("node", "coalesce(merged, component) component"), "components")
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from the least node of each local component to all its others."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        links = pa.Table.from_batches(some)
+        nodes, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        below = nodes[roots] != nodes
+        yield pa.record_batch({"a": nodes[roots][below], "b": nodes[below]})

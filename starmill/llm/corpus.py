@@ -1,9 +1,13 @@
 """Reading a corpus, and picking documents from it without shuffling the others."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.scratch import materialize
+from starmill.operators.joins import mark_listed
+from starmill.scratch import materialize, materialize_counting
 from starmill.sources.datasets import read_dataset
 
 DOCUMENT_COLUMNS = {
@@ -16,9 +20,6 @@ DOCUMENT_COLUMNS = {
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A prime number of 64-bit words, and so the most rows that the broadcast id filter can have.
-_FILTER_WORDS = 1_048_573
-
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a data folder."""
@@ -55,13 +56,15 @@ def settle(df: DataFrame, label: str) -> DataFrame:
 
     A chain of such steps needs the disk space of its largest step rather than of all together.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(df.sparkSession):
         return materialize(df, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def settle_counting(df: DataFrame, label: str, total: Column) -> tuple[DataFrame, int]:
+    """``settle``, and the value of one aggregate that is taken during the same pass; 0 for null."""
+    with _freeing_shuffles(df.sparkSession):
+        table, totals = materialize_counting(df, label, total=total)
+    return table, totals["total"] or 0
 
 
 def bounded_sample(df: DataFrame, most: int) -> DataFrame:
@@ -74,7 +77,7 @@ def bounded_sample(df: DataFrame, most: int) -> DataFrame:
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """``wanted``, which is read twice, joined to the ``text`` of each of its ``doc_id``."""
-    likely = screen(texts(docs), wanted).where("listed").drop("listed")
+    likely = mark_listed(texts(docs), wanted, "doc_id").where("listed").drop("listed")
     return wanted.join(likely, "doc_id")
 
 
@@ -82,18 +85,16 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs`` with all its columns, less the rows whose id is null or in ``unwanted``."""
     unwanted = settle(unwanted.select("doc_id"), "unwanted")
     packed = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    screened = screen(packed.where("doc_id IS NOT NULL"), unwanted)
+    screened = mark_listed(packed.where("doc_id IS NOT NULL"), unwanted, "doc_id")
     checked = screened.where("listed").join(unwanted, "doc_id", "left_anti")
     return screened.where("NOT listed").unionByName(checked).select("row.*")
 
 
-def screen(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add ``listed``, which is false only for rows whose ``doc_id`` is surely not in ``ids``.
-
-    The ids are folded into a bitmap of fixed size, so most texts are ruled out during the scan.
-    """
-    word = F.pmod(F.shiftright("doc_id", 6), F.lit(_FILTER_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
-    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    joined = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
-    return joined.select(*rows.columns, (F.zeroifnull("bits").bitwiseAND(bit) != 0).alias("listed"))
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -9,13 +9,13 @@ The tree is climbed twice. Bare digests first tell which documents may have a co
 then climb with their texts, and their entries merge, at every level, only if the bytes are equal.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.corpus import screen, settle, texts, with_texts
-from starmill.operators.joins import lookup
+from starmill.llm.corpus import settle, settle_counting, texts, with_texts
+from starmill.operators.joins import lookup, mark_listed
 
 # A level takes this many steps of the binomial tree at once, and so merges 8 runs.
 STEPS_PER_LEVEL = 3
@@ -43,16 +43,14 @@ def exact_duplicates(
     best = F.min if keep == "smallest" else F.max
     leaf = (digest(F.col("text")).alias("digest"), F.spark_partition_id().alias("run"))
 
-    digests = settle(texts(docs).select("doc_id", *leaf), "digests")
-    root = merge_runs(digests, ["digest"], best, steps_per_level)
+    digests, root = merge_runs(texts(docs).select("doc_id", *leaf), best, steps_per_level)
     single = root.where("group_size = 1").withColumn("doc_id", F.col("keep_id"))
 
     repeated = root.where("group_size > 1").select("digest")
     suspects = lookup(digests, repeated, ["digest"], "left_semi", row_id="doc_id")
     suspects = settle(suspects.selectExpr("doc_id", "digest AS expected").distinct(), "suspects")
     fetched = with_texts(suspects, docs).where(digest(F.col("text")) == F.col("expected"))
-    copies = settle(fetched.select("doc_id", "text", *leaf), "copies")
-    verified = merge_runs(copies, ["digest", "text"], best, steps_per_level)
+    copies, verified = merge_runs(fetched.select("doc_id", *leaf, "text"), best, steps_per_level)
     members = lookup(copies, verified, ["digest", "text"], "inner", row_id="doc_id")
 
     everyone = single.unionByName(members.drop("text", "run"))
@@ -64,7 +62,7 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """One row of ``docs`` per distinct text, with all columns. Unique texts are not shuffled."""
     members = exact_duplicates(docs, keep).where("group_size > 1")
     verdicts = settle(members.select("doc_id", "digest", "kept").distinct(), "verdicts")
-    rows = screen(texts(docs, F.struct("*").alias("row")), verdicts)
+    rows = mark_listed(texts(docs, F.struct("*").alias("row")), verdicts, "doc_id")
     judged = rows.where("listed").select("doc_id", sha256(F.col("text")).alias("digest"), "row")
     staying = judged.join(verdicts.where("NOT kept"), ["doc_id", "digest"], "left_anti")
     once = staying.dropDuplicates(["doc_id", "digest"]).select("row")
@@ -72,10 +70,15 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 
 def merge_runs(
-    leaves: DataFrame, key: Sequence[str], best: Callable[[str], Column], steps_per_level: int
-) -> DataFrame:
-    """Merge every ``run`` of ``leaves`` into one: per ``key``, ``keep_id`` and ``group_size``."""
-    last_run = leaves.agg(F.max("run")).first()[0] or 0
+    leaves: DataFrame, best: Callable[[str], Column], steps_per_level: int
+) -> tuple[DataFrame, DataFrame]:
+    """The written ``leaves``, and the root that all their runs merge into.
+
+    Entries merge if they agree in every column but ``doc_id`` and ``run``. The root has those
+    columns, ``keep_id`` and ``group_size``.
+    """
+    leaves, last_run = settle_counting(leaves, "leaves", F.max("run"))
+    key = [name for name in leaves.columns if name not in ("doc_id", "run")]
     # Spark cannot hash-aggregate a struct, so each level sorts its runs and merges neighbours.
     runs = leaves.select(
         "run", *key, F.struct("doc_id").alias("best"), F.lit(1).cast("bigint").alias("group_size")

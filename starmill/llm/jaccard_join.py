@@ -7,10 +7,12 @@ has at least one too. Joining on equal parts, per size band, therefore misses no
 2. A screen counts the parts that each node shares with any other. Most share too few to have a
    partner and are done, without their text having been shuffled.
 3. Each remaining node enters the *buckets* of its ``d + 1`` rarest parts.
-4. Nodes that meet in buckets are compared in *tiles* of bounded size, first by Hamming distance and
-   then exactly. A first pass gathers each node with one likely partner, which connects a large
-   group of near copies in linear time. A second compares whatever still shares a bucket but not a
-   component. Tiles return only the links that merge components, never all pairs.
+4. Each is compared with the most typical node of its buckets. That connects a group of near copies
+   in linear time, however large it is.
+5. Nodes that still share a bucket but no component are compared in *tiles* of bounded size, which
+   return only the links that merge components, never all pairs.
+
+Every comparison goes first by the Hamming distance of the sketches, and then by the sets.
 """
 
 from fractions import Fraction
@@ -23,11 +25,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.batches import Columns, as_lists, map_slices, matrix_rows, run_starts
-from starmill.llm.components import connected_components, merge_components
-from starmill.llm.corpus import settle, texts, with_texts
+from starmill.llm.components import connected_components
+from starmill.llm.corpus import settle, settle_counting, texts, with_texts
+from starmill.llm.ordering import with_group_totals
 from starmill.llm.parity_sketches import Bands, Sets, shingle_sets
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, union_feeds
 
+_IDENTITY = ["print", "check", "n_shingles"]
 _STEPS = (0, 1)
 
 # The screen sorts about this many parts at a time, in no fewer than so many slices.
@@ -39,6 +43,10 @@ _KNOWN_SHARED = 0
 # A node weighs its shingles plus this, which bounds both the bytes and the pairs of a tile.
 _NODE_WEIGHT = 256
 
+# The bits of a screened node's number from here up tell how much of it no other node shares, so
+# that the least node of any group is its most typical one.
+_ODDNESS_SHIFT = 56
+
 
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75, block_weight: int = 400_000
@@ -58,12 +66,14 @@ def near_duplicates(
     bands = Bands(Fraction(threshold).limit_denominator(10_000))
     rows = texts(docs)
 
-    ddl = "doc_id long, version long, n_shingles long, print long, check long, needed array<long>"
+    ddl = (
+        "doc_id long, version long, print long, check long, n_shingles long,"
+        " filled array<long>, allowances array<long>"
+    )
     versioned = rows.withColumn("version", F.xxhash64("text"))
-    profile = partial(_profile, bands, shingle_words)
-    profiles = settle(map_slices(versioned, profile, ddl), "profiles")
-    identity = ["print", "check", "n_shingles"]
-    nodes = profiles.where("n_shingles > 0").groupBy(*identity, "needed")
+    profiles = map_slices(versioned, partial(_profile, bands, shingle_words), ddl)
+    profiles, shingles = settle_counting(profiles, "profiles", F.sum("n_shingles"))
+    nodes = profiles.where("n_shingles > 0").groupBy(*_IDENTITY, "filled", "allowances")
     nodes = nodes.agg(
         F.min("doc_id").alias("doc_id"),
         F.min_by("version", "doc_id").alias("version"),
@@ -71,61 +81,45 @@ def near_duplicates(
     )
     nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    fetched = with_texts(_screen(rows, nodes, bands, shingle_words), docs)
-    fetched = fetched.where("version = xxhash64(text)").dropDuplicates(["doc_id", "node"])
-    shingle = partial(_shingle, shingle_words)
-    sets = map_slices(fetched, shingle, "node long, weight long, shingles binary")
-    components = _components(settle(sets, "shingle-sets"), bands, block_weight)
+    slices = max(shingles // _SCREEN_PARTS, _LEAST_SCREEN_SLICES)
+    screened = _screen(nodes, _shared_parts(rows, bands, shingle_words, slices))
+    fetched = with_texts(screened, docs).where("version = xxhash64(text)")
+    fetched = fetched.select("doc_id", "node", "text").distinct()
+    ddl = "node long, weight long, shingles binary"
+    sets = settle(map_slices(fetched, partial(_shingle, shingle_words), ddl), "shingle-sets")
 
-    placed = nodes.join(components, "node", "left")
-    placed = settle(placed.withColumn("component", F.coalesce("component", "node")), "placed")
-    totals = placed.groupBy("component").agg(
-        F.min("doc_id").alias("first_id"), F.sum("copies").alias("size")
-    )
-    named = lookup(placed, totals.where("size > 1"), ["component"], "inner", row_id="node")
-    named = settle(named.select(*identity, "first_id", "size"), "groups")
-    return lookup(profiles.select("doc_id", *identity), named, identity, row_id="doc_id").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("first_id", "doc_id").alias("component_id"),
-        F.coalesce("size", F.lit(1)).alias("component_size"),
-    )
+    members = _follow_leaders(_buckets(sets, bands), sets, bands)
+    followed = members.where("component != node").select("component", "node").toDF("a", "b")
+    links = followed.union(_remaining_links(members, sets, bands, block_weight))
+    return _name_components(profiles, nodes, connected_components(links))
 
 
 def _profile(bands: Bands, shingle_words: int, batch: pa.RecordBatch) -> Columns:
-    """Each set's size and hash, and per step how many filled parts any partner must share."""
+    """Each set's size and hash, and per step its filled parts and how many of them may differ."""
     sets = shingle_sets(batch["text"], shingle_words)
-    needed = []
-    for step in _STEPS:
-        filled = np.bincount(bands.filled_parts(sets, step).owners, minlength=len(batch))
-        needed.append(np.where(filled > 0, filled - bands.allowances(sets.sizes, step), 1))
+    owners = (bands.filled_parts(sets, step).owners for step in _STEPS)
+    filled = [np.bincount(each, minlength=len(batch)) for each in owners]
+    allowances = [bands.allowances(sets.sizes, step) for step in _STEPS]
     return {
         "doc_id": batch["doc_id"],
         "version": batch["version"],
-        "n_shingles": sets.sizes,
         "print": sets.fingerprints(1),
         "check": sets.fingerprints(2),
-        "needed": matrix_rows(np.stack(needed, axis=1)),
+        "n_shingles": sets.sizes,
+        "filled": matrix_rows(np.stack(filled, axis=1)),
+        "allowances": matrix_rows(np.stack(allowances, axis=1)),
     }
 
 
-def _screen(rows: DataFrame, nodes: DataFrame, bands: Bands, shingle_words: int) -> DataFrame:
-    """The nodes that share enough parts with the rest of the corpus to possibly have a partner.
+def _shared_parts(rows: DataFrame, bands: Bands, shingle_words: int, slices: int) -> DataFrame:
+    """Partial counts of the parts that each ``sketch``, a print and a step, shares with others.
 
     This is the one shuffle that grows with the number of words, so parts travel as arrays and with
-    shortened keys. Keys that collide can only let more nodes through.
+    shortened keys. Keys that collide can only raise a count, and so let more nodes through.
     """
-    shingles = nodes.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
-    slices = max(shingles // _SCREEN_PARTS, _LEAST_SCREEN_SLICES)
     deal = partial(_deal_parts, bands, shingle_words, slices)
     dealt = map_slices(rows, deal, "slice long, keys array<int>, sketches array<long>")
-    shared = dealt.groupBy("slice").applyInArrow(_count_shared, "sketch long, shared long")
-    shared = shared.groupBy("sketch").agg(F.sum("shared").alias("shared"))
-
-    sketches = nodes.select("*", F.posexplode("needed").alias("step", "least"))
-    counted = sketches.withColumn("sketch", F.expr("print ^ step")).join(shared, "sketch", "left")
-    passed = counted.where("zeroifnull(shared) >= least").select("node", "doc_id", "version")
-    return settle(passed.distinct(), "screened")
+    return dealt.groupBy("slice").applyInArrow(_count_shared, "sketch long, shared long")
 
 
 def _deal_parts(bands: Bands, shingle_words: int, slices: int, batch: pa.RecordBatch) -> Columns:
@@ -136,13 +130,13 @@ def _deal_parts(bands: Bands, shingle_words: int, slices: int, batch: pa.RecordB
     sets = Sets(sets.values[np.repeat(first, sets.sizes)], sets.sizes * first)
     parts = [bands.filled_parts(sets, step) for step in _STEPS]
     keys = np.concatenate([part.keys for part in parts]).view(np.uint64)
-    sketches = np.concatenate([prints[part.owners] ^ step for step, part in enumerate(parts)])
+    sketches = np.concatenate([prints[part.owners] << 1 | n for n, part in enumerate(parts)])
 
     order = np.argsort(keys)
     keys, sketches = keys[order], sketches[order]
     surplus = 2 + np.flatnonzero(keys[2:] == keys[:-2])
     keys[surplus] = sketches[surplus].view(np.uint64) << 32 | _KNOWN_SHARED
-    homes = ((keys >> 32) * slices >> 32).view(np.int64)
+    homes = ((keys >> 32) * slices >> 32).astype(np.min_scalar_type(slices))
     order = np.argsort(homes, kind="stable")
     starts = run_starts(homes[order])
     lengths = np.diff(starts, append=len(order))
@@ -163,44 +157,38 @@ def _count_shared(dealt: pa.Table) -> pa.Table:
     return pa.table(list(np.unique(sketches[shared], return_counts=True)), ["sketch", "shared"])
 
 
+def _screen(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """The nodes that share enough parts with the rest of the corpus to possibly have a partner."""
+    own = F.struct("node", "doc_id", "version", "filled", "allowances").alias("own")
+    both = union_feeds([nodes.select(F.shiftleft("print", 1).alias("sketch"), own), shared])
+    sums = (F.expr(f"zeroifnull(sum(shared) FILTER (WHERE sketch & 1 = {n}))") for n in _STEPS)
+    totals = both.groupBy(F.shiftright("sketch", 1))
+    totals = totals.agg(F.array(*sums).alias("shared"), F.collect_list("own").alias("own"))
+    passes = (f"filled[{n}] > 0 AND filled[{n}] - shared[{n}] <= allowances[{n}]" for n in _STEPS)
+    passed = totals.select("shared", F.inline("own")).where(" OR ".join(passes))
+    oddness = "ceil(127 * greatest(1 - shared[0] / filled[0], 0))"
+    ranked = f"shiftleft({oddness}, {_ODDNESS_SHIFT}) + node AS node"
+    return settle(passed.selectExpr(ranked, "doc_id", "version"), "screened")
+
+
 def _shingle(shingle_words: int, batch: pa.RecordBatch) -> Columns:
     sets = shingle_sets(batch["text"], shingle_words)
     return {"node": batch["node"], "weight": sets.sizes + _NODE_WEIGHT, "shingles": sets.pack()}
 
 
-def _components(sets: DataFrame, bands: Bands, block_weight: int) -> DataFrame:
-    """The ``component`` of each ``node`` that meets another one in a bucket."""
-    buckets = _buckets(sets, bands)
-    led = buckets.groupBy("node").agg(F.min("leader").alias("anchor"))
-    led = led.withColumns({"component": F.col("node"), "settled": F.lit(False)})
-    members = _blocks(led, sets, block_weight)
-    # A few nodes of each block also visit its parent in a binary tree, to tie the blocks together.
-    visits_parent = (F.col("block") > 0) & (F.pmod(F.hash("node"), F.lit(16)) == 0)
-    tiles = F.array_compact(F.array("block", F.when(visits_parent, F.shiftright("block", 1))))
-    members = _compare(members, members.withColumn("tile", F.explode(tiles)), sets, bands)
-
-    # Nodes outside the anchor's component meet every block; those inside need not meet each other.
-    open_nodes = _blocks(_unresolved(buckets, members), sets, block_weight)
-    partners = F.when(F.col("settled"), F.col("loose_blocks")).otherwise(F.col("blocks"))
-    paired = open_nodes.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
-    members = _compare(members, paired.withColumn("tile", tile), sets, bands)
-    return members.select("node", "component")
-
-
 def _buckets(sets: DataFrame, bands: Bands) -> DataFrame:
-    """Each node's rarest parts as ``key``, with the first node that has the part as ``leader``.
+    """The ``keys`` of each node's rarest parts, and the least node that has one as its ``leader``.
 
     All nodes rank parts in one order, so the first part that two partners share is among the first
     ``allowance + 1`` of both. Parts of common passages come last, and seldom get that far.
     """
     ddl = "node long, step int, allowance int, empty boolean, key long"
-    parts = settle(map_slices(sets, partial(_list_parts, bands), ddl, "shingles"), "parts")
-    usage = parts.groupBy("key").agg(F.count("*").alias("uses"), F.min("node").alias("leader"))
-    used = lookup(parts, settle(usage.where("uses > 1"), "part-uses"), ["key"], row_id="node")
+    parts = map_slices(sets, partial(_list_parts, bands), ddl, "shingles")
+    used = with_group_totals(parts, "key", uses=F.count("*"), leader=F.min("node"))
     rank = F.row_number().over(Window.partitionBy("node", "step").orderBy("empty", "uses", "key"))
-    rarest = used.withColumn("rank", rank).where("rank <= allowance + 1 AND uses IS NOT NULL")
-    return settle(rarest.select("node", "key", "leader"), "buckets")
+    ranked = used.repartition("node").withColumn("rank", rank)
+    rarest = ranked.where("rank <= allowance + 1 AND uses > 1").groupBy("node")
+    return rarest.agg(F.collect_list("key").alias("keys"), F.min("leader").alias("leader"))
 
 
 def _list_parts(bands: Bands, batch: pa.RecordBatch) -> Columns:
@@ -214,54 +202,51 @@ def _list_parts(bands: Bands, batch: pa.RecordBatch) -> Columns:
     return {name: np.concatenate(column) for name, column in zip(names, zip(*listed))}
 
 
-def _unresolved(buckets: DataFrame, members: DataFrame) -> DataFrame:
-    """The nodes of the buckets that may still hide a link.
-
-    Buckets are pooled by their ``anchor``, their largest component, whose nodes are ``settled``.
-    """
-    sizes = members.groupBy("component").count()
-    sized = settle(lookup(members, sizes, ["component"], row_id="node"), "sized")
-    largest = F.shiftleft("count", 24) + F.pmod(F.hash("component"), F.lit(1 << 24))
-    spans = buckets.join(sized, "node").groupBy("key")
-    spans = spans.agg(
-        (_varies("component") & (_varies("anchor") | _varies("block"))).alias("open"),
-        F.max_by("component", largest).alias("anchor"),
-    )
-    anchors = settle(spans.where("open").drop("open"), "open-buckets")
-    pooled = lookup(buckets, anchors, ["key"], "inner", row_id="node").select("node", "anchor")
-    pooled = pooled.distinct().join(members.select("node", "component"), "node")
-    return pooled.withColumn("settled", F.col("component") == F.col("anchor"))
+def _follow_leaders(buckets: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
+    """Add each node's ``component`` so far: its leader if the two are linked, else itself."""
 
+    def follow(batch: pa.RecordBatch) -> Columns:
+        own, led_by = (Sets.unpack(batch[name]).split() for name in ("shingles", "led_by"))
+        linked = np.fromiter(map(bands.are_linked, own, led_by), bool)
+        component = np.where(linked, batch["leader"], batch["node"])
+        return dict(zip(batch.column_names, batch.columns), component=component)
 
-def _varies(column: str) -> Column:
-    return F.min(column) != F.max(column)
+    # Nothing after this join needs a leader's nodes together, so Spark splits a skewed partition.
+    leaders = sets.select("node", "shingles").toDF("leader", "led_by")
+    paired = buckets.join(sets, "node").join(leaders, "leader")
+    ddl = "node long, weight long, keys array<long>, component long"
+    return settle(map_slices(paired, follow, ddl, "shingles"), "members")
 
 
-def _blocks(members: DataFrame, sets: DataFrame, block_weight: int) -> DataFrame:
-    """Deal the nodes of each anchor into ``blocks``; settled ones follow the ``loose_blocks``."""
-    members = settle(members.join(sets.select("node", "weight"), "node"), "members")
+def _remaining_links(
+    members: DataFrame, sets: DataFrame, bands: Bands, block_weight: int
+) -> DataFrame:
+    """The links that merge components which share a bucket.
 
-    def needed(settled: bool) -> Column:
-        weight = F.when(F.col("settled") == settled, F.col("weight")).otherwise(0)
-        return F.ceil(F.sum(weight) / block_weight)
+    Such buckets are pooled by their least component, the ``anchor``. A pool's nodes outside that
+    component are dealt into *loose* blocks, which meet every block; the others need not meet.
+    """
+    entries = members.withColumn("key", F.explode("keys")).drop("keys")
+    spans = entries.groupBy("key").agg(F.min("component").alias("anchor"), F.max("component"))
+    mixed = settle(spans.where("anchor != `max(component)`").select("key", "anchor"), "mixed")
+    pooled = settle(entries.join(mixed, "key").drop("key").distinct(), "pooled")
 
-    counts = members.groupBy("anchor").agg(
-        needed(False).alias("loose_blocks"), (needed(False) + needed(True)).alias("blocks")
-    )
-    start = F.when(F.col("settled"), F.col("loose_blocks")).otherwise(0)
-    end = F.when(F.col("settled"), F.col("blocks")).otherwise(F.col("loose_blocks"))
-    dealt = lookup(members, counts, ["anchor"], "inner", row_id="node")
-    block = start + F.pmod(F.xxhash64("node"), end - start)
-    return settle(dealt.withColumn("block", block), "blocks")
+    is_loose = F.col("component") != F.col("anchor")
 
+    def blocks(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_weight)
 
-def _compare(members: DataFrame, visits: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
-    """Compare the nodes that visit each ``tile``, and merge linked components of ``members``."""
-    loaded = visits.select("anchor", "tile", "node", "component").join(sets, "node")
-    tiles = loaded.groupBy("anchor", "tile")
-    links = tiles.applyInArrow(lambda tile: _link_tile(bands, tile), "a long, b long")
-    links = settle(links, "links")
-    return members if links.isEmpty() else merge_components(members, connected_components(links))
+    sizes = pooled.groupBy("anchor").agg(
+        blocks(is_loose).alias("loose"), blocks(~is_loose).alias("anchored")
+    )
+    draw, loose = F.xxhash64("node"), F.col("loose")
+    own = F.when(is_loose, F.pmod(draw, loose)).otherwise(loose + F.pmod(draw, "anchored"))
+    meets = F.sequence(F.lit(0), F.when(is_loose, loose + F.col("anchored")).otherwise(loose) - 1)
+    dealt = lookup(pooled, sizes, ["anchor"], "inner", row_id="node")
+    visits = dealt.join(sets.drop("weight"), "node").withColumn("other", F.explode(meets))
+    visits = visits.withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
+    tiles = visits.groupBy("anchor", "low", "high")
+    return tiles.applyInArrow(lambda tile: _link_tile(bands, tile), "a long, b long")
 
 
 def _link_tile(bands: Bands, tile: pa.Table) -> pa.Table:
@@ -271,3 +256,20 @@ def _link_tile(bands: Bands, tile: pa.Table) -> pa.Table:
     components, first = np.unique(before, return_index=True)
     merged = components != after[first]
     return pa.table({"a": after[first][merged], "b": components[merged]})
+
+
+def _name_components(profiles: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    plain = {name: F.col(name) % (1 << _ODDNESS_SHIFT) for name in components.columns}
+    placed = nodes.join(components.withColumns(plain), "node", "left")
+    grouped = placed.where("copies > 1 OR component IS NOT NULL").select(
+        *_IDENTITY, "doc_id", "copies", F.coalesce("component", "node").alias("component")
+    )
+    totals = {"first_id": F.min("doc_id"), "size": F.sum("copies")}
+    named = with_group_totals(settle(grouped, "grouped"), "component", **totals)
+    named = settle(named.select(*_IDENTITY, *totals), "named")
+    return lookup(profiles.select("doc_id", *_IDENTITY), named, _IDENTITY, row_id="doc_id").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("first_id", "doc_id").alias("component_id"),
+        F.coalesce("size", F.lit(1)).alias("component_size"),
+    )

@@ -1,9 +1,10 @@
-"""Numbering the documents of groups of any size."""
+"""Numbering and totalling the rows of groups of any size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.corpus import settle
+from starmill.operators.skew import hot_key_test
 
 _STRETCH_BITS = 12
 
@@ -23,3 +24,18 @@ def number_shuffled(rows: DataFrame, group: str, into: str) -> DataFrame:
     inside = F.row_number().over(Window.partitionBy(group, "_stretch").orderBy(draw, *rows.columns))
     numbered = placed.join(offsets, [group, "_stretch"])
     return numbered.select(*rows.columns, (F.col("_before") + inside - 1).alias(into))
+
+
+def with_group_totals(rows: DataFrame, group: str, **totals: Column) -> DataFrame:
+    """Add to each row some aggregates over its non-null ``group``. ``rows`` is read repeatedly.
+
+    Ordinary groups take a window. Hot ones, of which there are at most twice as many as shuffle
+    partitions, are aggregated in place and have their totals broadcast back.
+    """
+    windowed = {name: total.over(Window.partitionBy(group)) for name, total in totals.items()}
+    if (is_hot := hot_key_test(rows, [group])) is None:
+        return rows.withColumns(windowed)
+    hot = rows.where(is_hot)
+    summed = hot.groupBy(group).agg(*(total.alias(name) for name, total in totals.items()))
+    ordinary = rows.where(~is_hot).withColumns(windowed)
+    return ordinary.unionByName(hot.join(F.broadcast(summed), group))

@@ -139,6 +139,13 @@ class Bands:
         owners, positions = np.repeat(np.arange(len(bands)), lacking), np.concatenate(positions)
         return Parts(owners, positions, _part_keys(bands[owners], positions, np.uint64(0)))
 
+    def are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two sets pass the Hamming bound, and then the threshold itself."""
+        limit = self.max_difference(len(one), len(other))
+        # The sketch of both sets' values together is the XOR of their sketches.
+        flipped = fold([np.concatenate([one, other])], _FOLDED_BITS_PER_SHINGLE * len(one))
+        return np.bitwise_count(flipped).sum() <= limit and _difference(one, other) <= limit
+
     def link(self, sets: Sets, labels: np.ndarray) -> np.ndarray:
         """Merge the ``labels`` of all linked sets, given in order of size, into the smallest.
 
