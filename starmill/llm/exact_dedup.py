@@ -88,4 +88,5 @@ def merge_runs(
         runs = runs.groupBy(parent, *key).agg(
             best("best").alias("best"), F.sum("group_size").alias("group_size")
         )
-    return settle(runs.select(*key, F.col("best.doc_id").alias("keep_id"), "group_size"), "root")
+    root = runs.select(*key, F.col("best.doc_id").alias("keep_id"), "group_size")
+    return leaves, settle(root, "root")
