@@ -146,24 +146,31 @@ def load_byte_bpe(path: str) -> ByteBpe:
 
 
 def encode_documents(
-    docs: DataFrame, bpe: ByteBpe, leaf_size: int = LEAF_SIZE, round_trip: bool = False
+    docs: DataFrame,
+    bpe: ByteBpe,
+    leaf_size: int = LEAF_SIZE,
+    round_trip: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Per row: ``doc_id`` and the token ``ids`` of its whole text, none if it is empty.
+    """Per row: ``doc_id``, the ``carried`` columns and the token ``ids`` of its whole text.
 
     A text of more than ``leaf_size`` bytes is encoded in parts of at most that many characters;
     only those texts are shuffled. ``round_trip`` adds ``decoded``, the text that the ids decode to.
-    Every repeated row gets its own result.
+    An empty text has no ids, and every repeated row gets its own result.
     """
-    ddl = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
+    owner = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), *carried).alias("owner")
+    rows, is_long = texts(docs, owner).drop("doc_id"), F.octet_length("text") > leaf_size
+    owner_ddl = f"owner {rows.schema['owner'].dataType.simpleString()}"
+    ddl = f"{owner_ddl}, ids array<int>" + (", decoded string" if round_trip else "")
     schema = arrow_schema(ddl)
 
-    def result(doc_ids: pa.Array | list[int], encodings: list[np.ndarray]) -> Columns:
+    def result(owners: pa.Array, encodings: list[np.ndarray]) -> Columns:
         ids = as_lists(np.concatenate(encodings), list(map(len, encodings)))
         decoded = {"decoded": bpe.decode(ids)} if round_trip else {}
-        return {"doc_id": doc_ids, "ids": ids, **decoded}
+        return {"owner": owners, "ids": ids, **decoded}
 
     def encode_whole(batch: pa.RecordBatch) -> Columns:
-        return result(batch["doc_id"], list(map(bpe.encode, batch["text"].to_pylist())))
+        return result(batch["owner"], list(map(bpe.encode, batch["text"].to_pylist())))
 
     def encode_leaves(batch: pa.RecordBatch) -> Columns:
         packed = [bpe.encode(text).tobytes() for text in batch["text"].to_pylist()]
@@ -172,17 +179,18 @@ def encode_documents(
     def join_leaves(leaves: pa.Table) -> pa.Table:
         packed = leaves.sort_by("leaf")["packed"].to_pylist()
         ids = bpe.concatenate([np.frombuffer(part, np.int32) for part in packed])
-        doc_id, copies = leaves["doc_id"][0].as_py(), leaves["count"][0].as_py()
-        return pa.Table.from_batches([pa.record_batch(result([doc_id], [ids]), schema)] * copies)
+        whole = pa.record_batch(result(leaves["owner"][:1].combine_chunks(), [ids]), schema)
+        return pa.Table.from_batches([whole] * leaves["count"][0].as_py())
 
-    rows, is_long = texts(docs), F.octet_length("text") > leaf_size
-    long = rows.where(is_long).withColumn("version", F.xxhash64("text"))
-    leaf_key = "doc_id long, version long, leaf int"
+    long = rows.where(is_long).withColumn("version", F.xxhash64("owner", "text"))
+    leaf_key = f"{owner_ddl}, version long, leaf int"
     leaves = map_slices(long, partial(_halve, leaf_size), f"{leaf_key}, text string")
     spread = leaves.groupBy(*leaves.columns).count()
     encoded = map_slices(spread, encode_leaves, f"{leaf_key}, count long, packed binary")
-    joined = encoded.groupBy("doc_id", "version").applyInArrow(join_leaves, ddl)
-    return map_slices(rows.where(~is_long), encode_whole, ddl).unionByName(joined)
+    by_text = encoded.withColumn("doc_id", F.col("owner.doc_id")).groupBy("doc_id", "version")
+    joined = by_text.applyInArrow(join_leaves, ddl)
+    everything = map_slices(rows.where(~is_long), encode_whole, ddl).unionByName(joined)
+    return everything.select("owner.*", *everything.columns[1:])
 
 
 def decode_ids(ids: Column, bpe: ByteBpe) -> Column:
@@ -203,5 +211,5 @@ def _halve(leaf_size: int, batch: pa.RecordBatch) -> Columns:
         numbers += range(count)
         cuts = (n * len(text) // count for n in range(count + 1))
         leaves += (text[start:end] for start, end in pairwise(cuts))
-    keys = {name: batch[name].take(rows) for name in ("doc_id", "version")}
+    keys = {name: batch[name].take(rows) for name in ("owner", "version")}
     return keys | {"leaf": numbers, "text": leaves}

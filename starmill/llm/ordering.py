@@ -1,9 +1,11 @@
 """Numbering and totalling the rows of groups of any size."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.corpus import settle
+from starmill.operators.joins import lookup
 from starmill.operators.skew import hot_key_test
 
 _STRETCH_BITS = 12
@@ -26,6 +28,22 @@ def number_shuffled(rows: DataFrame, group: str, into: str) -> DataFrame:
     return numbered.select(*rows.columns, (F.col("_before") + inside - 1).alias(into))
 
 
+def with_stored_position(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and each row's ``position`` from 0 in a table that was written sorted.
+
+    A scan does not keep that order. The position is null unless ``docs`` scans Parquet files.
+    """
+    try:
+        stored = docs.select("doc_id", "text", docs.metadataColumn("_metadata").alias("stored"))
+        rows = stored.select("doc_id", "text", "stored.file_path", "stored.row_index")
+    except AnalysisException:
+        return docs.select("doc_id", "text", F.lit(None).cast("bigint").alias("position"))
+    before = F.sum(F.count("*")).over(Window.orderBy("file_path")) - F.count("*")
+    offsets = settle(rows.groupBy("file_path").agg(before.alias("before")), "file-offsets")
+    placed = lookup(rows, offsets, ["file_path"], "inner", row_id="row_index")
+    return placed.selectExpr("doc_id", "text", "before + row_index AS position")
+
+
 def with_group_totals(rows: DataFrame, group: str, **totals: Column) -> DataFrame:
     """Add to each row some aggregates over its non-null ``group``. ``rows`` is read repeatedly.
 

@@ -64,7 +64,8 @@ def test_an_empty_corpus(spark, bpe):
 
 def test_decoding_copes_with_nulls_and_broken_characters(spark, bpe, expected_ids):
     lists = [(1, None), (2, []), (3, expected_ids("hi 漢")), (4, expected_ids("漢")[:1])]
-    decoded = frame(spark, "n int, ids array<int>", lists).select("n", decode_ids(F.col("ids"), bpe))
+    encoded = frame(spark, "n int, ids array<int>", lists)
+    decoded = encoded.select("n", decode_ids(F.col("ids"), bpe))
     assert rows(decoded) == [(1, ""), (2, ""), (3, "hi 漢"), (4, "�")]
 
 

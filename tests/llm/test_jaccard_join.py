@@ -51,7 +51,8 @@ def hard_corpus():
     chain = [prose(2, 64)]
     for _ in range(40):
         chain.append(edited(chain[-1], 1, rng))
-    texts += chain + [" ".join(prose(3, 300).split()[:n]) for n in [*range(1, 14), 52, 68, 100, 132]]
+    texts += chain
+    texts += [" ".join(prose(3, 300).split()[:n]) for n in [*range(1, 14), 52, 68, 100, 132]]
     texts += [f"{prose(4, 60)} {prose(n, rng.randint(5, 40))}" for n in range(100, 200)]
     rng.shuffle(texts)
     return [*ODD_ROWS, (10, edited(prose(9, 30_000), 300, rng)), *enumerate(texts, start=20)]

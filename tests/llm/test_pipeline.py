@@ -1,12 +1,13 @@
 """The corpus pipeline on planted cases and odd rows."""
 
 from collections import Counter
+from itertools import accumulate
 
 import corpus_pipeline
 from starmill.llm.corpus import DOCUMENT_COLUMNS
 from starmill.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.support import frame
+from tests.support import frame, rows
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -19,7 +20,7 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     labels = [(n, 1, int(n >= 400)) for n in range(100, 430, 2)]
     frame(spark, LABELS, labels).write.parquet(str(tmp_path / "labels.parquet"))
     docs = documents(spark, [*ODD_ROWS, *clean, *toxic, *copies])
-    docs = docs.selectExpr("*", "CASE WHEN doc_id > 150 THEN 'hot' WHEN doc_id > 5 THEN 'cold' END source")
+    docs = docs.selectExpr("*", "if(doc_id > 150, 'hot', if(doc_id > 5, 'cold', NULL)) AS source")
 
     columns, dropped = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
@@ -34,9 +35,21 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert 20 < len(dropped["source_mixing"]) < 50 and min(dropped["source_mixing"]) > 150
     assert dropped["bpe_encoding"] == set()
 
+    # The hot source's share holds throughout the order in which the texts are to be trained on.
+    in_order = rows(docs.selectExpr("position", "doc_id > 150"))
+    assert [position for position, _ in in_order] == list(range(len(in_order)))
+    seen = list(accumulate(is_hot for _, is_hot in in_order))
+    assert all(abs(hot - seen[-1] * (n + 1) / len(seen)) < 8 for n, hot in enumerate(seen))
+
+
+def test_texts_that_were_never_stored_have_no_position(spark):
+    encoded = corpus_pipeline.encode(spark, documents(spark, [(1, "a"), (2, None)]), "")
+    assert rows(encoded.select("doc_id", "position", "ids")) == [(1, None, [64]), (2, None, [])]
+
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, DOCUMENT_COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, LABELS, []).write.parquet(str(tmp_path / "labels.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and encoded.isEmpty()
+    assert encoded.columns == ["doc_id", "position", "ids", "n_tokens", "decoded_sha256"]
+    assert encoded.isEmpty()
