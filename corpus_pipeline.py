@@ -12,6 +12,7 @@ from starmill.llm import bpe, mixing
 from starmill.llm.corpus import drop_documents, read_documents
 from starmill.llm.exact_dedup import drop_exact_duplicates
 from starmill.llm.jaccard_join import near_duplicates
+from starmill.llm.ordering import with_stored_position
 from starmill.llm.queries import BYTE_BPE_FILE, tokenizer_path, training_labels
 from starmill.llm.toxicity import score_toxicity
 from starmill.scratch import scratch_path, scratch_scope
@@ -39,10 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, its token ``ids``, ``n_tokens`` and the checksum of their decoding."""
+    """Per row: its ``position`` in the mixture, its token ids and the checksum of their text."""
     vocabulary = bpe.load_byte_bpe(tokenizer_path(BYTE_BPE_FILE))
-    return bpe.encode_documents(docs, vocabulary, round_trip=True).select(
+    ordered = with_stored_position(docs)
+    return bpe.encode_documents(ordered, vocabulary, round_trip=True, carried=["position"]).select(
         "doc_id",
+        "position",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
