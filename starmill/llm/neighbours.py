@@ -50,7 +50,7 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 10, width: int = 64, block_size: int = 2048
+    index: DataFrame, queries: DataFrame, k: int = 10, width: int = 96, block_size: int = 2048
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
