@@ -27,14 +27,16 @@ MAX_PERIOD = 100_000
 Weights = Mapping[str | None, int]
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, period: int = 20_000) -> Weights:
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, period: int = 20_000, block_size: int = BLOCK_SIZE
+) -> Weights:
     """Targets that follow ``size ** exponent`` but ask no source for more than it holds.
 
-    Sizes are counted over all documents. The weights are parts of ``period``, so a source that is
-    due less than one such part gets none.
+    Sizes are counted in blocks, over all documents. The weights are parts of ``period``, so a
+    source that is due less than one such part gets none.
     """
     sizes = settle(_sources(docs).groupBy("source").count(), "source-sizes")
-    size = F.col("count")
+    size = F.ceil(F.col("count") / block_size)
     scale = sizes.agg(F.sum(size) / F.sum(size**exponent)).scalar()
     quotas = sizes.select("source", F.least(size, F.round(size**exponent * scale)).alias("quota"))
     weight = F.floor(F.col("quota") * period / quotas.agg(F.sum("quota")).scalar())

@@ -65,7 +65,7 @@ def test_the_mixture_keeps_columns_and_order_however_it_is_partitioned(spark):
 
 
 def test_tempering_thins_a_hot_source_and_spares_a_tiny_one(spark):
-    docs = corpus(spark, {"hot": 900, "cold": 100, None: 1})
+    docs = corpus(spark, {"hot": 3600, "cold": 400, None: 1})
     assert tempered_weights(docs, period=833) == {"hot": 732, "cold": 100, None: 1}
 
 
