@@ -1,28 +1,19 @@
 """Connected components, PageRank and shortest paths over a table of edges ``src``, ``dst``.
 
-The iterative forms write each step's result to the shared checkpoint folder, which keeps plans
-short and lets a lost executor cost one step at most.
-
-A graph that was aggregated from a far larger table, like a route network, is often tiny. Dozens
-of shuffles would then cost more than the scan that built it, so PageRank and shortest paths
-check the number of edges and, below a bound, iterate in memory inside tasks instead.
+Each iterates by joins and writes its progress to the shared checkpoint folder, which keeps plans
+short and bounds what a lost executor costs.
 """
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
-from starmill.scratch import materialize
-from starmill.session import shuffle_partitions
+from starmill.operators.joins import lookup, salted_join, union_feeds
+from starmill.operators.skew import hot_key_test
+from starmill.scratch import Relay, materialize, scratch_path, scratch_scope
 
-MAX_EDGES_IN_MEMORY = 250_000
+_STEPS_PER_WRITE = 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,17 +24,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of edges never grows.
     """
     pairs = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    pairs = materialize(pairs.where("high != low").distinct(), "links")
+    relay = Relay("links")
+    pairs = relay.write(pairs.where("high != low").distinct())
     while not _only_stars(pairs):
         lowest = _lowest_neighbours(pairs).withColumnRenamed("high", "low")
         raised = lookup(pairs, lowest, ["low"], row_id="high")
         pairs = raised.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
-        pairs = materialize(pairs, "links")
+        pairs = relay.write(pairs)
 
         regrouped = lookup(pairs, _lowest_neighbours(pairs), ["high"], "inner", row_id="low")
         moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
         pairs = regrouped.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-        pairs = materialize(pairs, "links")
+        pairs = relay.write(pairs)
     return pairs.toDF("node", "root")
 
 
@@ -58,113 +50,78 @@ def _only_stars(pairs: DataFrame) -> bool:
     return nodes.where("is_high = 1 AND edges > 1").isEmpty()
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_edges_in_memory: int = MAX_EDGES_IN_MEMORY,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
     """``node`` and ``score`` for edges with a positive ``weight``.
 
     Scores add up to 1, and their errors to at most ``tolerance``. From a node without outgoing
     edges the walk jumps to any node.
-    """
-    edges = materialize(edges.select("src", "dst", F.col("weight").cast("double")), "edges")
-    steps = math.ceil(math.log(tolerance / 2, damping))
-    if edges.count() > max_edges_in_memory:
-        return _pagerank_by_joins(edges, damping, tolerance, steps)
 
-    def iterate(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([graph["src"], graph["dst"]]), sort=True)
-        src, dst = np.split(ends, 2)
-        weight, size = graph["weight"].to_numpy(), len(nodes)
-        share = damping * weight / np.bincount(src, weight, size)[src]
-        score = np.full(size, 1 / size)
-        for _ in range(steps):
-            followed = np.bincount(dst, score[src] * share, size)
-            score = followed + (1 - followed.sum()) / size
-        return pd.DataFrame({"node": nodes, "score": score})
-
-    return edges.groupBy().applyInPandas(iterate, f"node {_node_type(edges)}, score double")
+    All jumps land evenly, so scores are in proportion to the solution of ``visits = 1 + inflow``.
+    No step of that needs a total over the graph, and a dozen of them run as one query.
+    """
+    links = _transitions(edges, damping)
+    is_hot = hot_key_test(links, ["node"])
+    decay = damping**_STEPS_PER_WRITE
+    relay, scores = Relay("scores"), links.where("share = 0").selectExpr("node", "1D AS visits")
+    # The errors shrink by ``decay`` per write at least, so this many always reach the tolerance.
+    for write in range(2 + math.ceil(math.log(tolerance * (1 - decay) / 4, decay))):
+        later = scores
+        for _ in range(_STEPS_PER_WRITE):
+            flows = salted_join(links, later.hint("shuffle_hash"), ["node"], "inner", is_hot, "dst")
+            inflow = flows.groupBy("dst").agg(F.expr("1 + sum(share * visits)"))
+            later = inflow.toDF("node", "visits")
+        both = later.join(scores.toDF("node", "before"), "node")
+        if write == 0:
+            # Closed subgraphs converge slowest, and by exactly ``decay``: skip to their limit.
+            both = both.withColumn("visits", (both.visits - decay * both.before) / (1 - decay))
+        seen = Observation()
+        totals = F.expr("sum(visits) AS total"), F.expr("sum(abs(visits - before)) AS change")
+        scores = relay.write(both.observe(seen, *totals).select("node", "visits"))
+        total, change = (seen.get[name] or 0.0 for name in ("total", "change"))
+        if write and 2 * change * decay / (1 - decay) <= tolerance * total:
+            break
+    return scores.select("node", (F.col("visits") / total).alias("score"))
 
 
-def _pagerank_by_joins(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
+def _transitions(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a node's visits for each ``dst``, and a loop of share 0 per node."""
+    edges = materialize(edges.select("src", "dst", F.col("weight").cast("double")), "edges")
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = lookup(edges, outgoing, ["src"], "inner")
-    links = materialize(links.select(F.col("src").alias("node"), "dst", share), "links")
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
-    nodes = materialize(ends.distinct(), "nodes")
-    size = nodes.count()
-
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    for _ in range(steps):
-        flows = lookup(links, scores, ["node"], "inner").groupBy(F.col("dst").alias("node"))
-        inflow = flows.agg(F.sum(F.col("share") * F.col("score")).alias("followed"))
-        step = materialize(scores.join(inflow, "node", "left").fillna({"followed": 0}), "scores")
-        jumped = (1 - step.agg(F.sum("followed")).first()[0]) / size
-        score = F.col("followed") + jumped
-        change = step.agg(F.sum(F.abs(score - F.col("score")))).first()[0]
-        scores = step.select("node", score.alias("score"))
-        if change * damping / (1 - damping) <= tolerance:
-            break
-    return scores
+    share = damping * F.col("weight") / F.col("outgoing")
+    followed = lookup(edges, outgoing, ["src"], "inner").select("src", "dst", share)
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    loops = nodes.selectExpr("node", "node AS dst", "0D AS share")
+    return materialize(loops.union(followed), "transitions")
 
 
-def shortest_paths(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """``src``, ``dst``, ``cost`` and ``legs`` for each node and every other node it can reach.
 
     Edges have a non-negative integer ``cost``. The result has the least total cost, and the
     fewest edges among the paths of that cost.
+
+    Each step extends the newest paths by one edge and writes only those that beat all shorter ones.
+    The search ends when none does.
     """
-    proper = edges.where("src != dst").groupBy("src", "dst")
-    edges = materialize(proper.agg(F.min("cost").cast("bigint").alias("cost")), "edges")
-    bounded = edges.take(max_edges_in_memory + 1)
-    if len(bounded) > max_edges_in_memory:
-        return _shortest_paths_by_joins(edges)
-
-    spark, node_type = edges.sparkSession, _node_type(edges)
-    outgoing = defaultdict(list)
-    for src, dst, cost in bounded:
-        outgoing[src].append((dst, cost))
-    graph = spark.sparkContext.broadcast(dict(outgoing))
-
-    def search(source: object, neighbours: Mapping) -> Iterator[tuple]:
-        queue, settled = [(0, 0, source)], set()
-        while queue:
-            cost, legs, node = heapq.heappop(queue)
-            if node not in settled:
-                settled.add(node)
-                yield source, node, cost, legs
-                for neighbour, step in neighbours.get(node, ()):
-                    if neighbour not in settled:
-                        heapq.heappush(queue, (cost + step, legs + 1, neighbour))
-
-    def search_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for source in batch["src"]:
-                paths = search(source, graph.value)
-                yield pd.DataFrame(paths, columns=["src", "dst", "cost", "legs"])
-
-    sources = edges.select("src").repartition(shuffle_partitions(spark), "src").distinct()
-    schema = f"src {node_type}, dst {node_type}, cost bigint, legs int"
-    return sources.mapInPandas(search_all, schema).where("legs > 0")
-
-
-def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend, one edge at a time, only the paths that the previous step improved."""
-    onward = edges.toDF("dst", "next", "step")
-    best = edges.selectExpr("*", "1 AS legs", "true AS improved")
-    while not (frontier := best.where("improved")).isEmpty():
-        extended = lookup(frontier, onward, ["dst"], "inner", row_id="src").selectExpr(
-            "src", "next AS dst", "cost + step AS cost", "legs + 1 AS legs", "improved"
-        )
-        paths = best.withColumn("improved", F.lit(False)).unionByName(extended.where("src != dst"))
-        least = F.min(F.struct("cost", "legs", "improved")).alias("least")
-        best = paths.groupBy("src", "dst").agg(least).select("src", "dst", "least.*")
-        best = materialize(best, "paths")
-    return best.drop("improved")
-
-
-def _node_type(edges: DataFrame) -> str:
-    return edges.schema["src"].dataType.simpleString()
+    spark, pair = edges.sparkSession, ["src", "dst"]
+    result = scratch_path(spark, "shortest-paths")
+
+    def best(paths: DataFrame) -> DataFrame:
+        least = F.min(F.struct("cost", "legs")).alias("least")
+        return paths.where("src != dst").groupBy(*pair).agg(least).select(*pair, "least.*")
+
+    with scratch_scope(spark):
+        direct = materialize(best(edges.selectExpr(*pair, "bigint(cost) cost", "1 legs")), "edges")
+        onward, frontier, found = direct.drop("legs").toDF("dst", "next", "step"), direct, direct
+        longer, legs = scratch_path(spark, "paths"), 1
+        while not frontier.isEmpty():
+            legs += 1
+            extended = lookup(frontier, onward, ["dst"], "inner", row_id="src").selectExpr(
+                "src", "next AS dst", "cost + step AS cost", "legs + 1 AS legs"
+            )
+            improved = best(union_feeds([found, extended])).where(F.col("legs") == legs)
+            improved.write.parquet(longer, mode="append", partitionBy="legs")
+            written = spark.read.schema(direct.schema).parquet(longer)
+            frontier, found = written.where(F.col("legs") == legs), direct.unionByName(written)
+        best(found).write.parquet(result)
+    return spark.read.schema(direct.schema).parquet(result)

@@ -15,8 +15,6 @@ from starmill.plans.reports import queries as reports
 from tests import brute_force
 from tests.support import database, frame, rows
 
-BOTH_FORMS = pytest.mark.parametrize("limit", [1000, 0], ids=["in memory", "by joins"])
-
 
 def expected_clusters(people):
     """From tuples of id, name, city and day, by comparing every pair."""
@@ -73,11 +71,10 @@ def test_clusters_of_a_data_folder(spark, awkward_dir):
     assert rows(found) == expected_clusters(people)
 
 
-@BOTH_FORMS
-def test_pagerank_with_a_dead_end_a_loop_and_an_island(spark, limit):
+def test_pagerank_with_a_dead_end_a_loop_and_an_island(spark, any_size):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("b", "b", 2), ("x", "y", 1)]
     df = frame(spark, "src string, dst string, weight int", edges)
-    scores = graphs.pagerank(df, damping=0.5, tolerance=1e-5, max_edges_in_memory=limit)
+    scores = graphs.pagerank(df, damping=0.5, tolerance=1e-5)
     assert dict(rows(scores)) == pytest.approx(brute_force.pagerank(edges, 0.5), abs=1e-5)
 
 
@@ -90,9 +87,8 @@ def test_airport_importance_is_the_converged_pagerank(spark, awkward_dir):
     assert scores == pytest.approx(brute_force.pagerank(links.fetchall()), rel=1e-9)
 
 
-@BOTH_FORMS
-def test_shortest_paths_prefer_low_cost_then_few_legs(spark, limit):
+def test_shortest_paths_prefer_low_cost_then_few_legs(spark, any_size):
     chance = random.Random(3)
     edges = [(chance.randrange(15), chance.randrange(15), chance.randrange(4)) for _ in range(35)]
     df = frame(spark, "src int, dst int, cost int", edges)
-    assert rows(graphs.shortest_paths(df, limit)) == brute_force.shortest_paths(edges)
+    assert rows(graphs.shortest_paths(df)) == brute_force.shortest_paths(edges)
