@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.times import days_between
@@ -11,36 +11,32 @@ from starmill.scratch import materialize
 
 # Spans are whole weeks, so that weekdays weigh equally in every mean.
 _YEAR_DAYS = 364
-_MIN_BASE_DAYS = 28
-_MAX_BASE_DAYS = 182
 _SEASON_DAYS = 14
 
+# A week counts this much of the week after it, which halves its weight in nine weeks.
+_WEEKLY_DECAY = 0.926
+
+# An airline counts as flying from the day on which its tickets pass this share of all it has had.
+_STRAY_SHARE = 0.01
+
+# A season factor that rests on this many tickets is believed by half.
+_HALF_TRUST_TICKETS = 50
+
 
 def demand_forecast(facts: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """Per airline and each of ``days`` from ``cutoff``: its ``actual`` and ``forecast`` tickets.
 
-    The forecast is the airline's daily mean over a recent base period, which carries its trend,
-    times an index for the day. The index comes from all airlines together, since one airline's
-    counts are too noisy for it. Only departures before ``cutoff`` are used.
+    The forecast is the airline's recency-weighted daily mean since it began to fly, times a factor
+    for the weekday and one for the season. The factors come from all airlines together, since one
+    airline's counts are too noisy for them. Only departures before ``cutoff`` are used.
     """
     airline, start = AIRLINE.foreign_key, F.lit(cutoff.isoformat()).cast("date")
     day = days_between(start, F.col("fecha_hora_salida")).alias("day")
     daily = materialize(facts.groupBy(airline, day).agg(F.count("*").alias("tickets")), "daily")
-    past = daily.where("day < 0")
-
-    history = -past.agg(F.coalesce(F.min("day"), F.lit(-1))).first()[0]
-    seasonal = history >= _YEAR_DAYS + _MIN_BASE_DAYS
-    if seasonal:
-        base = min(_MAX_BASE_DAYS, (history - _YEAR_DAYS) // 7 * 7)
-    else:
-        base = min(_MIN_BASE_DAYS, history)
-
-    levels = past.groupBy(airline).agg(_daily_mean(-base, base).alias("level"))
-    horizon = levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    factors = [_weekday_factors(past, history, days)]
-    if seasonal:
-        factors.append(_season_factors(past, base, days))
-    for factor in factors:
+    past = materialize(_while_flying(daily.where("day < 0")), "past")
+
+    horizon = _levels(past, 0).withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    for factor in (_weekday_factors(past, days), _season_factors(past, days)):
         horizon = horizon.join(factor, "day", "left")
         horizon = horizon.withColumn("level", F.expr("level * coalesce(factor, 1)")).drop("factor")
     return horizon.join(daily.where("day >= 0"), [airline, "day"], "left").select(
@@ -51,26 +47,45 @@ def demand_forecast(facts: DataFrame, cutoff: date, days: int = 28) -> DataFrame
     )
 
 
-def _daily_mean(first_day: int, length: int) -> Column:
-    inside = F.col("day").between(first_day, first_day + length - 1)
-    return F.sum(F.when(inside, F.col("tickets")).otherwise(0)) / length
+def _while_flying(past: DataFrame) -> DataFrame:
+    """Each airline's days from its ``first_day`` on. A few stray older tickets do not move that."""
+    own = Window.partitionBy(AIRLINE.foreign_key)
+    share = F.sum("tickets").over(own.orderBy("day")) / F.sum("tickets").over(own)
+    flying = past.withColumn("share", share).where(F.col("share") > _STRAY_SHARE)
+    return flying.drop("share").withColumn("first_day", F.min("day").over(own))
 
 
-def _weekday_factors(past: DataFrame, history: int, days: int) -> DataFrame:
+def _levels(past: DataFrame, end: int) -> DataFrame:
+    """Each airline's weighted daily mean before the day ``end``, and the tickets behind it."""
+    decay, flown = F.lit(_WEEKLY_DECAY), end - F.min("first_day")
+    evidence = F.sum(F.col("tickets") * decay ** F.floor((end - 1 - F.col("day")) / 7))
+    oldest = decay ** F.floor(flown / 7)
+    weighted_days = 7 * (1 - oldest) / (1 - decay) + flown % 7 * oldest
+    airlines = past.where(F.col("day") < end).groupBy(AIRLINE.foreign_key)
+    return airlines.agg((evidence / weighted_days).alias("level"), evidence.alias("evidence"))
+
+
+def _weekday_factors(past: DataFrame, days: int) -> DataFrame:
     """Per day ahead, its weekday's traffic against the average day's in the past year."""
-    weeks = past.where(F.col("day") >= -(min(history, _YEAR_DAYS) // 7 * 7))
+    weeks = past.where(f"-day <= least(-first_day, {_YEAR_DAYS}) div 7 * 7")
     factor = 7 * F.sum("tickets") / weeks.agg(F.sum("tickets")).scalar()
     weekdays = weeks.groupBy(F.pmod("day", 7).alias("weekday")).agg(factor.alias("factor"))
     ahead = F.sequence("weekday", F.col("weekday") + days, F.lit(7))
     return weekdays.select(F.explode(ahead).alias("day"), "factor")
 
 
-def _season_factors(past: DataFrame, base: int, days: int) -> DataFrame:
-    """Per day ahead, last year's traffic around it against last year's base period."""
+def _season_factors(past: DataFrame, days: int) -> DataFrame:
+    """Per day ahead, last year's traffic around it against what last year's levels foresaw.
+
+    The fewer tickets stand behind a factor, the more it is drawn toward 1.
+    """
+    levels = _levels(past, -_YEAR_DAYS)
+    usual = levels.agg(F.sum("level") * _SEASON_DAYS).scalar()
+    evidence = F.least(usual, levels.agg(F.sum("evidence")).scalar())
     year_later = F.col("day") + _YEAR_DAYS
     nearby = F.sequence(year_later - _SEASON_DAYS // 2 + 1, year_later + _SEASON_DAYS // 2)
-    spread = past.select(F.explode(nearby).alias("day"), "tickets")
-    usual = past.agg(_daily_mean(-base - _YEAR_DAYS, base)).scalar()
-    factor = F.try_divide(F.sum("tickets") / _SEASON_DAYS, usual)
-    ahead = spread.where(F.col("day").between(0, days - 1))
-    return ahead.groupBy("day").agg(factor.alias("factor"))
+    established = past.join(levels, AIRLINE.foreign_key, "left_semi")
+    spread = established.select(F.explode(nearby).alias("day"), "tickets")
+    ahead = spread.where(F.col("day").between(0, days - 1)).groupBy("day").sum("tickets")
+    surprise = (F.try_divide("sum(tickets)", usual) - 1) * evidence
+    return ahead.select("day", (1 + surprise / (evidence + _HALF_TRUST_TICKETS)).alias("factor"))

@@ -3,7 +3,7 @@
 Training rows are first reduced to one weighted row per combination of feature values. That loses
 nothing, and the optimizer's many passes then read a table that stops growing with the data.
 Values are hashed into the feature vector, so one that was never seen has no effect and needs no
-special handling.
+special handling. A fit ends by its tolerance, and warns if ``max_iterations`` ends it first.
 """
 
 from collections.abc import Mapping
@@ -15,16 +15,22 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.plans.models.convergence import MAX_ITERATIONS, warn_if_cut_short
 from starmill.scratch import materialize
 
 Features = Mapping[str, Column]
 
 _SLOTS = 2**15
-_SETTINGS = {"weightCol": "weight", "standardization": False, "maxIter": 25, "tol": 1e-4}
+_SETTINGS = {"weightCol": "weight", "standardization": False, "tol": 1e-4}
 
 
 def predict_probability(
-    training: DataFrame, scored: DataFrame, features: Features, outcome: Column, penalty: float
+    training: DataFrame,
+    scored: DataFrame,
+    features: Features,
+    outcome: Column,
+    penalty: float,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Add ``probability`` of the boolean ``outcome`` to ``scored``, by logistic regression.
 
@@ -38,7 +44,9 @@ def predict_probability(
     if hits in (0, rows):
         return scored.withColumn("probability", F.lit((hits + 1) / (rows + 2)))
 
-    model = LogisticRegression(regParam=penalty / rows, **_SETTINGS).fit(_vectors(cells))
+    regression = LogisticRegression(regParam=penalty / rows, maxIter=max_iterations, **_SETTINGS)
+    model = regression.fit(_vectors(cells))
+    warn_if_cut_short(model.summary.totalIterations, max_iterations)
     predicted = model.transform(_vectors(_tokenized(scored, features)))
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("probability"))
 
@@ -50,6 +58,7 @@ def predict_value(
     target: Column,
     penalty: float,
     weight: Column | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Add a ``prediction`` of ``target`` to ``scored``, by ridge regression.
 
@@ -65,7 +74,9 @@ def predict_value(
         return scored.withColumn("prediction", F.lit(least).cast("double"))
 
     regression = LinearRegression(regParam=penalty / rows, solver="l-bfgs", **_SETTINGS)
-    predicted = regression.fit(_vectors(cells)).transform(_vectors(_tokenized(scored, features)))
+    model = regression.setMaxIter(max_iterations).fit(_vectors(cells))
+    warn_if_cut_short(model.summary.totalIterations, max_iterations)
+    predicted = model.transform(_vectors(_tokenized(scored, features)))
     return predicted.select(*scored.columns, "prediction")
 
 

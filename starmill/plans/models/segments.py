@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.times import days_between
+from starmill.plans.models.convergence import MAX_ITERATIONS, warn_if_cut_short
 from starmill.plans.warehouse.model import PASSENGER
 from starmill.scratch import materialize
 
 
-def passenger_segments(facts: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def passenger_segments(
+    facts: DataFrame, segments: int = 5, seed: int = 0, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Each passenger's tickets, mean price, bags and lead time, and their k-means ``segment``.
 
     Passengers are placed by the logarithm of their tickets and by the three means, each scaled
-    to mean 0 and variance 1.
+    to mean 0 and variance 1. The fit ends once no centre moves by more than 0.01, and warns if
+    ``max_iterations`` ends it first.
     """
     lead = days_between(F.col("fecha_hora_reserva"), F.col("fecha_hora_salida"))
     habits = facts.groupBy(PASSENGER.foreign_key).agg(
@@ -32,5 +36,7 @@ def passenger_segments(facts: DataFrame, segments: int = 5, seed: int = 0) -> Da
         return habits.withColumn("segment", F.lit(0))
 
     placed = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(placed)
+    means = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=0.01, predictionCol="segment")
+    model = means.fit(placed)
+    warn_if_cut_short(model.summary.numIter, max_iterations)
     return model.transform(placed).drop("features")

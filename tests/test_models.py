@@ -17,12 +17,16 @@ from starmill.plans.models import (
     risk,
     segments,
 )
+from starmill.plans.models.convergence import ConvergenceWarning
 from starmill.plans.models.queries import CUTOFF
 from starmill.plans.warehouse.model import FACTS, STATUSES, StoredWarehouse
 from starmill.schema import Snapshot
 from tests.samples import facts
 from tests.support import database, frame, rows
 
+# Every fit below must end by its tolerance.
+pytestmark = pytest.mark.filterwarnings("error:the fit had not converged")
+
 LATER = {"fecha_hora_salida": datetime(2024, 7, 1), "fecha_hora_llegada": datetime(2024, 7, 1, 1)}
 SPEND = "id_cliente bigint, gasto_q decimal(10,2), categoria string, ciudad string"
 
@@ -150,6 +154,22 @@ def test_a_short_history_is_forecast_as_its_daily_mean(spark):
     assert rows(forecast) == [(1, date(2024, 1, 12), 0, 1.5), (1, date(2024, 1, 13), 0, 1.5)]
 
 
+def test_a_stray_old_fact_and_a_new_airline_do_not_distort_the_levels(spark):
+    def flights(airline, days, per_day):
+        departures = (datetime(2024, 7, 1) - timedelta(days=n + 1) for n in range(days))
+        return [{"aerolinea_key": airline, "fecha_hora_salida": at} for at in departures] * per_day
+
+    stray = {"fecha_hora_salida": datetime(2020, 1, 1)}
+    history = facts(spark, stray, *flights(1, 56, 10), *flights(2, 10, 4), *flights(3, 400, 1))
+    for airline, _, _, forecast in rows(demand.demand_forecast(history, CUTOFF)):
+        assert forecast == pytest.approx({1: 10, 2: 4, 3: 1}[airline], rel=0.02)
+
+
+def test_a_fit_that_its_limit_cuts_short_warns(spark, tiny_dir):
+    with pytest.warns(ConvergenceWarning):
+        segments.passenger_segments(StoredWarehouse(spark, tiny_dir).read(FACTS), max_iterations=1)
+
+
 def test_recommendations_are_new_and_beat_popularity(spark, medium_dir):
     past, later = past_and_later(medium_dir)
     place = "aeropuerto_destino_key"
