@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from starmill.operators.joins import fits_broadcast, lookup
-from starmill.operators.skew import limit_fan_in
+from starmill.operators.skew import merge_lane
 from starmill.scratch import materialize
 
+_SUMMARY_POINTS = 2000
+
 # Each step of the search splits a range of values into at most 2 ** 18 buckets.
 _BITS_PER_STEP = 18
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
@@ -82,8 +84,23 @@ def mean_and_median(
 
 def approximate_median(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, a ``median`` that is one of its values and within 0.1% of the middle by rank."""
-    present = limit_fan_in(df.where(F.isnotnull(value)))
-    return present.groupBy(*by).agg(F.percentile_approx(value, 0.5, 2000).alias("median"))
+    shares = ", ".join(f"{(n + 0.5) / _SUMMARY_POINTS}D" for n in range(_SUMMARY_POINTS))
+    lanes = df.where(F.isnotnull(value)).withColumn("_lane", merge_lane()).groupBy(*by, "_lane")
+    summaries = lanes.agg(
+        F.expr(f"percentile_approx(`{value}`, array({shares}), {2 * _SUMMARY_POINTS}) AS _points"),
+        F.count("*").alias("_rows"),
+    )
+    # A lane with fewer rows than points passes on only as many points as it has rows.
+    kept = F.least("_rows", F.lit(_SUMMARY_POINTS))
+    chosen = F.transform(
+        F.sequence(F.lit(1), kept),
+        lambda n: F.get("_points", ((n - 0.5) * _SUMMARY_POINTS / kept).cast("int")),
+    )
+    points = summaries.select(*by, (F.col("_rows") / kept).alias("_weight"), F.explode(chosen))
+    group = Window.partitionBy(*by)
+    reached = 2 * F.sum("_weight").over(group.orderBy("col")) >= F.sum("_weight").over(group)
+    upper_half = points.withColumn("_reached", reached).where("_reached")
+    return upper_half.groupBy(*by).agg(F.min("col").alias("median"))
 
 
 def impute_group_median(df: DataFrame, value: str, by: str, exact: bool = True) -> DataFrame:

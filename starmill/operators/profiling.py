@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.numbers import percentage
 from starmill.operators.joins import lookup
-from starmill.operators.skew import limit_fan_in
+from starmill.operators.skew import merge_lane
 from starmill.scratch import materialize
 
 # Distinct counts use HyperLogLog sketches of 2 ** 14 registers: a standard error below 1%.
@@ -23,20 +23,29 @@ def profile(df: DataFrame) -> DataFrame:
 def profile_text(df: DataFrame) -> DataFrame:
     """One row per text column: rows, nulls, the ``longest`` value and estimated distinct values."""
 
-    def distinct(name: str) -> Column:
+    def sketch(name: str) -> Column:
         # The sketch skips the empty text, which is a value here, so it is fed hashes instead.
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
-
+        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
+
+    per_lane = (
+        F.struct(
+            F.count_if(F.isnull(name)).alias("nulls"),
+            F.max(F.length(name)).alias("longest"),
+            sketch(name).alias("sketch"),
+        ).alias(name)
+        for name in df.columns
+    )
+    lanes = df.withColumn("_lane", merge_lane()).groupBy("_lane")
     measures = {
         name: {
-            **_null_counts(name),
-            "longest": F.max(F.length(name)),
-            "distinct_est": distinct(name),
+            "total_rows": F.zeroifnull(F.sum("_rows")),
+            "null_cells": F.zeroifnull(F.sum(F.col(name).nulls)),
+            "longest": F.max(F.col(name).longest),
+            "distinct_est": F.hll_sketch_estimate(F.hll_union_agg(F.col(name).sketch)),
         }
         for name in df.columns
     }
-    return _measure_columns(limit_fan_in(df), measures)
+    return _measure_columns(lanes.agg(F.count("*").alias("_rows"), *per_lane), measures)
 
 
 def value_counts(df: DataFrame, by: str, counted: str) -> DataFrame:
@@ -78,12 +87,15 @@ def share_of_total(counts: DataFrame, count: str, into: str) -> DataFrame:
 def frequent_values(df: DataFrame, column: str, one_in: int) -> DataFrame:
     """Values on at least one in ``one_in`` non-null rows, with their ``rows`` and ``total_rows``.
 
-    A fixed-size frequent-items summary names at most ``2 * one_in`` candidates and cannot miss
-    such a value. A second pass counts only those, so the many rare values are never shuffled.
+    Such a value is as frequent in some lane of the input, whose fixed-size frequent-items summary
+    cannot miss it. A second pass counts only those candidates, so rare values are never shuffled.
     """
     values = df.select(column).dropna()
-    summary = limit_fan_in(values).stat.freqItems([column], support=0.5 / one_in).toDF("items")
-    candidates = materialize(summary.select(F.explode("items").alias(column)), "candidates")
+    summary = F.expr(f"approx_top_k(`{column}`, {2 * one_in}, {10 * one_in}) AS items")
+    lanes = values.withColumn("_lane", merge_lane()).groupBy("_lane")
+    items = lanes.agg(summary, F.count("*").alias("rows")).select("rows", F.inline("items"))
+    common = items.where(F.col("count") * 2 * one_in >= F.col("rows")).select("item").toDF(column)
+    candidates = materialize(common.distinct(), "candidates")
     marked = lookup(values, candidates.withColumn("_candidate", F.col(column)), [column])
     counts = materialize(marked.groupBy("_candidate").agg(F.count("*").alias("rows")), "counts")
     return (

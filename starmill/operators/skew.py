@@ -14,6 +14,8 @@ DEFAULT_MIN_HOT_ROWS = 10_000
 # The sample is sized so that the smallest hot key shows up about this often.
 _SIGHTINGS = 50
 
+_MERGE_LANES = 512
+
 
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of ``df``, or ``None`` if it has none.
@@ -36,11 +38,10 @@ def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin(hot) if hot else None
 
 
-def limit_fan_in(df: DataFrame) -> DataFrame:
-    """The same rows in no more partitions than can run at once, without a shuffle.
+def merge_lane() -> Column:
+    """The lane in which a scan task's sketches are merged before the lanes are merged in turn.
 
-    Every partition sends its own sketch to the task that merges them. With one partition per split
-    of a very large input, that task would receive hundreds of gigabytes.
+    Sent straight to one task, the sketches of all splits of a very large input would come to
+    hundreds of gigabytes.
     """
-    spark = df.sparkSession
-    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES))
