@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.plans.customers.job import run_customer_cleaning
 from starmill.plans.reports.publishing import publish_reports
 from starmill.plans.tickets.feed import AIRLINE_CATALOG, AIRPORT_CATALOG, FEED_COLUMNS, Catalogs
-from starmill.plans.warehouse.checks import ConstraintError, constraint_check
+from starmill.plans.warehouse.checks import ConstraintError, airport_violations, constraint_check
 from starmill.plans.warehouse.etl import run_flight_etl
 from starmill.plans.warehouse.lifecycle import open_warehouse, reset_warehouse, sync_warehouse
+from starmill.plans.warehouse.maintenance import maintain_warehouse
+from starmill.plans.warehouse.model import AIRPORTS
 from starmill.schema import ddl, empty_frame
 from starmill.session import build_session
+from starmill.sources.csv_exports import take_in
 from starmill.sources.csv_files import ExtractionError, read_csv, read_csv_feed
-from starmill.sources.stores import Store, publish
+from starmill.sources.stores import ParquetStore, Store, publish
 from starmill.streaming.loads import load_arriving_files
 
 log = logging.getLogger("starmill")
@@ -62,8 +65,23 @@ def _watch_tickets(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _check_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Verify the warehouse's unique keys, foreign keys and value checks."""
-    return _report_faults(constraint_check(_warehouse(spark, arguments)).where("violations > 0"))
+    """Verify the warehouse's unique keys, foreign keys, value checks and airport text."""
+    warehouse = _warehouse(spark, arguments)
+    broken = constraint_check(warehouse).where("violations > 0")
+    return _report_faults(broken) | _report_faults(airport_violations(warehouse.read(AIRPORTS)))
+
+
+def _maintain_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Write a copy without unused members, with current catalog values and the fact by month."""
+    source, target = _warehouse(spark, arguments), ParquetStore(spark, arguments.target)
+    maintain_warehouse(source, target, _catalogs(spark, arguments), arguments.output)
+    return 0
+
+
+def _take_in(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Read exported CSV files with quoted line breaks, refusing damaged ones."""
+    delivery = take_in(spark, arguments.source, arguments.output)
+    return _report_faults(delivery.files.where("status != 'read'"))
 
 
 def _publish_reports(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -135,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
 
     source, output = "the folder of CSV files", "the folder that receives the results"
     command("check-files", _check_files, source=source, output=output)
+    command("take-in", _take_in, source=source, output=output)
     load = command(
         "load-tickets",
         _load_tickets,
@@ -150,7 +169,14 @@ def _parser() -> argparse.ArgumentParser:
         state="the folder for the checkpoint, the file log and the quarantine",
     )
     watch.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    for options in (load, watch):
+    maintain = command(
+        "maintain-warehouse",
+        _maintain_warehouse,
+        warehouse=_WAREHOUSE_HELP,
+        target="a new folder for the tidied copy",
+        output=output,
+    )
+    for options in (load, watch, maintain):
         options.add_argument("--airlines", help="the airline catalog, as Parquet or .csv")
         options.add_argument("--airports", help="the airport catalog, as Parquet or .csv")
     command("check-warehouse", _check_warehouse, warehouse=_WAREHOUSE_HELP)

@@ -2,12 +2,13 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 # What Spark leaves in the folder of a table that it wrote.
-_TABLE_FILES = "{part-*,_*,.*.crc}"
+_TABLE_FILES = "{part-*,month=*,_*,.*.crc}"
 
 
 class FileSystem:
@@ -28,7 +29,21 @@ class FileSystem:
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it is there already."""
-        self._hadoop.mkdirs(self._path(path))
+        if not self._hadoop.mkdirs(self._path(path)):
+            raise OSError(f"could not create the folder {path}")
+
+    def matching(self, folder: str, pattern: str, only_empty: bool = False) -> list[str]:
+        """The URIs of the entries, or only the empty files, whose names match; hidden ones too."""
+        names = self._gateway.jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        found = self._hadoop.listStatus(self._path(folder), names) if self.exists(folder) else ()
+        if only_empty:
+            found = [entry for entry in found if entry.getLen() == 0 and entry.isFile()]
+        return [entry.getPath().toUri().toString() for entry in found]
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file."""
+        with closing(self._hadoop.create(self._path(path), False)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a new path, never replacing another one."""

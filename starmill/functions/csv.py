@@ -4,6 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last field of a line opens a quote that the line does not close."""
+    whole_field = rf'(?:{_OPEN_FIELD}"|(?!"))[^,]*+,'
+    return line.contains('"') & line.rlike(rf"\A(?:{whole_field})*+{_OPEN_FIELD}\z")
 
 
 def split_fields(line: Column) -> Column:

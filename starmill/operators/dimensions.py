@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmill.operators.cleaning import normalize_codes
 from starmill.operators.dedup import dedup_first
 from starmill.operators.joins import fits_broadcast, lookup, narrow_to, union_feeds
-from starmill.operators.keys import number_series
+from starmill.operators.keys import assign_keys, next_key, number_series
 from starmill.schema import Role, Star, Table
 from starmill.scratch import materialize
 from starmill.session import run_concurrently
@@ -91,25 +91,45 @@ def key_members(members: DataFrame, star: Star, dimensions: Sequence[Table]) ->
     def number_new_members() -> tuple[DataFrame, Counter[str]]:
         known = lowest_keys(narrow_to(stored, incoming, _IDENTITY))
         matched = dedup_first(incoming, _IDENTITY, ["business_key"]).join(known, _IDENTITY, "left")
-        return number_series(matched, "ordinal", F.expr("if(key IS NULL, dimension, NULL)"))
+        series = F.expr("if(key IS NULL, dimension, NULL)")
+        return number_series(matched, "ordinal", series, [table.name for table in dimensions])
 
     jobs = [greatest_keys, number_new_members]
     greatest, (numbered, counts) = run_concurrently(members.sparkSession, jobs)
     floors = " ".join(f"WHEN '{d.name}' THEN {max(greatest.get(d.name, 0), 0)}" for d in dimensions)
     key = F.expr(f"coalesce(key, ordinal + CASE dimension {floors} END)")
     keyed = numbered.withColumns({"key": key, "is_new": F.isnull("key")})
-    return KeyedMembers(keyed.drop("ordinal"), counts)
+    return KeyedMembers(materialize(keyed.drop("ordinal"), "members"), counts)
+
+
+def get_or_create(
+    incoming: DataFrame, stored: DataFrame, business_key: Sequence[str], key: str
+) -> DataFrame:
+    """``incoming`` with a surrogate ``key``, for a non-null business key of any number of columns.
+
+    Both tables have one row per business key, which matches if all its columns do. Known rows get
+    their stored key and other stored columns. The rest are numbered above all stored keys in the
+    order of their business keys, so that doing it again gives the same.
+    """
+    on = list(business_key)
+    matched = materialize(incoming.join(narrow_to(stored, incoming, on), on, "left"), "matched")
+    start = max(next_key(stored, key), 1)
+    created, _ = assign_keys(matched.where(F.isnull(key)), key, start, on)
+    return matched.where(F.isnotnull(key)).unionByName(created)
 
 
 def resolve_keys(facts: DataFrame, keys: Mapping[Role, DataFrame], row_id: str) -> DataFrame:
     """Swap each role's business key for its surrogate key, which is null if no member matches.
 
-    ``keys`` holds for each role the rows from ``lowest_keys`` or ``key_members``.
+    ``keys`` holds for each role the rows from ``lowest_keys`` or ``key_members``. Roles that are
+    given the same table share one broadcast of it.
     """
     facts = normalize_codes(facts, [role.source for role in keys], lower=True)
+    tagged = {role.source: F.expr(f"'{role.dimension.name}:' || `{role.source}`") for role in keys}
+    facts = facts.withColumns(tagged)
     for role, members in keys.items():
-        own = members.where(f"dimension = '{role.dimension.name}'")
-        own = own.selectExpr(f"match AS `{role.source}`", f"key AS `{role.foreign_key}`")
+        own = members.selectExpr("dimension || ':' || match", "key")
+        own = own.toDF(role.source, role.foreign_key)
         facts = lookup(facts, own, [role.source], row_id=row_id)
     return facts.drop(*(role.source for role in keys))
 

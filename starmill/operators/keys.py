@@ -1,17 +1,17 @@
 """Consecutive surrogate keys without passing the rows through one task.
 
-Each partition numbers its own rows, and only the partitions' sizes are gathered to offset them.
+Each partition numbers its own rows, and is offset by a join to the sizes of those before it.
 The rows are written in between, so keys stay the same if an executor is lost.
 """
 
-import json
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.scratch import materialize
+from starmill.operators.joins import fits_broadcast
+from starmill.scratch import materialize, materialize_counting
 
 # monotonically_increasing_id() counts up within a partition, whose number is in the upper bits.
 _PARTITION = "int(shiftright(_place, 33))"
@@ -27,29 +27,35 @@ def assign_keys(
 ) -> tuple[DataFrame, int]:
     """Add ``key``, from ``start`` without gaps and in ``order`` if given, and count the rows."""
     arranged = df.orderBy(*order) if order else df
-    numbered, sizes = _number(arranged.withColumn("_series", F.lit("")), key, start)
+    numbered, sizes = _number(arranged.withColumn("_series", F.lit("")), key, start, [""])
     return numbered, sizes.total()
 
 
-def number_series(df: DataFrame, into: str, series: Column) -> tuple[DataFrame, Counter[str]]:
-    """Number each of a few series from 1, in one pass, and count the rows of each.
+def number_series(
+    df: DataFrame, into: str, series: Column, names: Sequence[str]
+) -> tuple[DataFrame, Counter[str]]:
+    """Number each of the series ``names`` from 1, in one pass, and count the rows of each.
 
     Rows whose ``series`` is null get no number.
     """
-    return _number(df.withColumn("_series", series).sortWithinPartitions("_series"), into, 1)
-
-
-def _number(df: DataFrame, into: str, start: int) -> tuple[DataFrame, Counter[str]]:
-    placed = materialize(df.withColumn("_place", F.monotonically_increasing_id()), "numbered")
-    stretches = placed.where("_series IS NOT NULL").groupBy("_series", F.expr(_PARTITION))
-    stretches = sorted(stretches.agg(F.min("_place"), F.count("*")).collect())
-
-    partitions = max((partition for _, partition, _, _ in stretches), default=0) + 1
-    shifts, sizes = defaultdict(lambda: [0] * partitions), Counter()
-    for series, partition, first_place, size in stretches:
-        shifts[series][partition] = start + sizes[series] - first_place
-        sizes[series] += size
-
-    table = F.from_json(F.lit(json.dumps(shifts)), "map<string, array<bigint>>")
-    shift = F.get(F.try_element_at(table, "_series"), F.expr(_PARTITION))
-    return placed.withColumn(into, F.col("_place") + shift).drop("_series", "_place"), sizes
+    return _number(df.withColumn("_series", series).sortWithinPartitions("_series"), into, 1, names)
+
+
+def _number(
+    df: DataFrame, into: str, start: int, names: Sequence[str]
+) -> tuple[DataFrame, Counter[str]]:
+    counts = {f"rows_{n}": F.count_if(F.col("_series") == name) for n, name in enumerate(names)}
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    placed, sizes = materialize_counting(placed, "numbered", **counts)
+    placed = placed.withColumn("_partition", F.expr(_PARTITION))
+
+    stretch = ["_series", "_partition"]
+    earlier = F.sum(F.count("*")).over(Window.partitionBy("_series").orderBy("_partition"))
+    shift = start + earlier - F.count("*") - F.min("_place")
+    shifts = placed.groupBy(*stretch).agg(shift.alias("_shift"))
+    if not fits_broadcast(shifts):
+        # Only once they are written does Spark know how few the offsets are.
+        shifts = materialize(shifts, "offsets")
+    numbered = placed.join(shifts, stretch, "left").withColumn(into, F.expr("_place + _shift"))
+    own = (name for name in df.columns if name not in ("_series", into))
+    return numbered.select(*own, into), +Counter(dict(zip(names, map(sizes.get, counts))))

@@ -55,6 +55,37 @@ def merge_spans(
     return numbered.groupBy(key, "_span").agg(*combined).drop("_span")
 
 
+def count_overlaps(
+    df: DataFrame, key: str, start: str, end: str, into: str, row_id: str
+) -> DataFrame:
+    """Add ``into``: how many other spans of time of the same ``key`` a row's span overlaps.
+
+    Those are the spans that start before it ends, less those that have ended by its start. Both
+    are running totals, taken within each day and offset by the days before, so no task orders all
+    of a key's spans. A span that does not end after its start overlaps none. ``df`` is read twice.
+    """
+    proper = F.col(end) > F.col(start)
+    ends = df.where(proper).selectExpr(key, f"stack(2, {start}, 1, {end}, 0) AS (_at, _opens)")
+    moments = ends.groupBy(key, "_at", F.col("_at").cast("date").alias("_day")).agg(
+        F.sum("_opens").alias("_starts"), F.count_if(F.col("_opens") == 0).alias("_ends")
+    )
+    counts = ("_starts", "_ends")
+    by_day, in_day = Window.partitionBy(key).orderBy("_day"), Window.partitionBy(key, "_day")
+    days = moments.groupBy(key, "_day").agg(
+        *((F.sum(F.sum(n)).over(by_day) - F.sum(n)).alias(f"{n}_before") for n in counts)
+    )
+    started, ended = (F.col(f"{n}_before") + F.sum(n).over(in_day.orderBy("_at")) for n in counts)
+    totals = moments.join(days, [key, "_day"]).select(
+        key, "_at", (started - F.col("_starts")).alias("_started"), ended.alias("_ended")
+    )
+    totals = materialize(totals, "running-totals")
+    for moment, total in ((end, "_started"), (start, "_ended")):
+        known = totals.select(key, F.col("_at").alias(moment), total)
+        df = lookup(df, known, [key, moment], row_id=row_id)
+    others = F.when(proper, F.col("_started") - F.col("_ended") - 1).otherwise(0)
+    return df.withColumn(into, others).drop("_started", "_ended")
+
+
 def _runs_within(
     rows: DataFrame, partition: Sequence[str], continues: Continues, sums: Sequence[str]
 ) -> DataFrame:

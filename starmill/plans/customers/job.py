@@ -11,17 +11,17 @@ from starmill.plans.customers.cleaning import (
     distinct_customers,
     finish,
 )
-from starmill.scratch import materialize, scratch_scope
+from starmill.scratch import materialize, materialize_counting, scratch_scope
 from starmill.sources.csv_files import read_csv, read_csv_feed, require_columns, write_csv
 from starmill.sources.stores import publish
 
 PREVIEW_ROWS = 10
 
 
-def read_customer_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw customers in order of file name and line. Raises ``ExtractionError`` on a bad file."""
+def read_customer_files(spark: SparkSession, folder: str, fault_report: str) -> DataFrame:
+    """Raw customers by file name and line. Bad files are written to ``fault_report`` and raise."""
     files = read_csv_feed(spark, folder)
-    require_columns(files, list(CUSTOMER_COLUMNS))
+    require_columns(files, list(CUSTOMER_COLUMNS), fault_report)
     return (
         files.rows(list(CUSTOMER_COLUMNS))
         .select(F.struct("file_name", "row_no").alias("row_seq"), *CUSTOMER_COLUMNS)
@@ -35,16 +35,17 @@ def run_customer_cleaning(spark: SparkSession, input_folder: str, output_folder:
 
     Replaces ``output_folder/customers``, the clean CSV sorted by id, and the Parquet tables below
     ``output_folder/reports``, which describe the data before and after. If an input file is
-    faulty, this raises and earlier output stays.
+    faulty, this raises, ``output_folder/faulty_files`` lists all such files and other output stays.
     """
     output = f"{output_folder}/customers"
     with scratch_scope(spark):
-        raw = materialize(read_customer_files(spark, input_folder), "raw")
+        raw = read_customer_files(spark, input_folder, f"{output_folder}/faulty_files")
+        raw = materialize(raw, "raw")
         standardized = materialize(distinct_customers(raw), "standardized")
-        clean = finish(standardized)
+        clean, kept = materialize_counting(finish(standardized), "clean", rows=F.count("*"))
         write_csv(clean, output, ["id_cliente"])
 
-        dropped = F.col("rows_left") - clean.agg(F.count("*")).scalar()
+        dropped = F.col("rows_left") - kept["rows"]
         described = {
             "profile": reports.stage_profile(raw=raw, standardized=standardized, clean=clean),
             "first_raw_rows": raw.orderBy("row_seq").limit(PREVIEW_ROWS),

@@ -5,7 +5,7 @@ Each function takes a session and that folder and returns the report.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.plans.reports import estimates, passengers, routes, sales, standard
+from starmill.plans.reports import conflicts, estimates, passengers, routes, sales, standard
 from starmill.plans.reports.publishing import publish_reports
 from starmill.plans.warehouse.model import FACTS, StoredWarehouse
 from starmill.plans.warehouse.sandbox import load_waiting_feed, scratch_copy
@@ -110,6 +110,11 @@ def passenger_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return passengers.journeys(StoredWarehouse(spark, data_dir).read(FACTS))
 
 
+def booking_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets whose seat was sold twice, or whose passenger is on two flights at once."""
+    return conflicts.booking_conflicts(StoredWarehouse(spark, data_dir))
+
+
 def approx_unique_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct passengers per nationality and period, estimated from written monthly sketches."""
     monthly = {"monthly": estimates.monthly_passenger_sketches(StoredWarehouse(spark, data_dir))}

@@ -205,3 +205,24 @@ SELECT first(record_id ORDER BY n) AS first_record_id, pasajero_key,
     min(fecha_hora_salida) AS departs, last(fecha_hora_llegada ORDER BY n) AS arrives,
     count(*) AS legs, {REVENUE} AS usd
 FROM numbered GROUP BY pasajero_key, journey"""
+
+BOOKING_CONFLICTS = """
+WITH flown AS (
+    FROM fact_vuelos WHERE estado_vuelo_key NOT IN (
+        SELECT valor_key FROM dim_valores WHERE tabla = 'Dim_EstadoVuelo' AND nombre = 'CANCELLED')
+)
+FROM (
+    SELECT vuelo_key, record_id, pasajero_key,
+        (SELECT count(*) FROM flown b
+            WHERE b.vuelo_key <> a.vuelo_key AND b.aerolinea_key = a.aerolinea_key
+                AND b.numero_vuelo = a.numero_vuelo AND b.fecha_hora_salida = a.fecha_hora_salida
+                AND b.asiento = a.asiento AND b.asiento <> '') AS same_seat,
+        (SELECT count(*) FROM flown b
+            WHERE b.vuelo_key <> a.vuelo_key AND b.pasajero_key = a.pasajero_key
+                AND a.fecha_hora_salida < a.fecha_hora_llegada
+                AND b.fecha_hora_salida < b.fecha_hora_llegada
+                AND a.fecha_hora_salida < b.fecha_hora_llegada
+                AND b.fecha_hora_salida < a.fecha_hora_llegada) AS overlapping
+    FROM flown a
+)
+WHERE same_seat > 0 OR overlapping > 0"""

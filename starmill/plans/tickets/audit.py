@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from starmill.functions.text import null_if_token
 from starmill.functions.times import timestamp_in_format
 from starmill.operators.cleaning import repair_flag
+from starmill.operators.joins import mark_listed
 from starmill.operators.ranking import sample_per_group
 from starmill.plans.tickets.cleaning import REPAIR_RULES, REQUIRED_VALUES, assess, is_valid
 from starmill.plans.tickets.feed import ROW_ORDER, TIME_COLUMNS, TIME_FORMATS
+from starmill.scratch import materialize
 
 # The audit column in which each repair rule is counted.
 _REPAIR_COUNTS = {
@@ -22,12 +24,15 @@ def rejects(feed: DataFrame) -> DataFrame:
     """The raw rows that cleaning drops, each with its ``reason``: ``duplicate`` or its fault.
 
     Later copies are found by the row's own unique position rather than by ranking the copies of
-    each id, which would bring all rows of a much repeated id into one task.
+    each id, which would bring all rows of a much repeated id into one task. The rejects are listed
+    from a few narrow columns, and that list filters the whole rows during their scan.
     """
     firsts = assess(feed).select(ROW_ORDER, "fault", F.lit(True).alias("is_first"))
-    reason = F.when(F.col("is_first"), F.col("fault")).otherwise("duplicate")
-    judged = feed.join(firsts, ROW_ORDER, "left").select(*feed.columns, reason.alias("reason"))
-    return judged.where(F.isnotnull("reason"))
+    reason = F.when(F.col("is_first"), F.col("fault")).otherwise("duplicate").alias("reason")
+    judged = feed.select(ROW_ORDER).join(firsts, ROW_ORDER, "left").select(ROW_ORDER, reason)
+    rejected = materialize(judged.where(F.isnotnull("reason")), "rejected")
+    likely = mark_listed(feed, rejected, ROW_ORDER).where("listed")
+    return likely.join(rejected, ROW_ORDER).select(*feed.columns, "reason")
 
 
 def repairs(feed: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def repairs(feed: DataFrame) -> DataFrame:
             F.lit(column).alias("column_name"),
             F.lit(rule).alias("rule"),
             F.col(f"raw.{column}").alias("raw_value"),
-            _was_repaired(column).alias("applied"),
+            was_repaired(column).alias("applied"),
         )
         for column, rule in REPAIR_RULES.items()
     )
@@ -55,7 +60,7 @@ def quality_audit(rows_read: DataFrame, assessed: DataFrame) -> DataFrame:
     counts["rows_clean"] = F.count_if(is_valid())
     for rule, name in _REPAIR_COUNTS.items():
         columns = [column for column, its_rule in REPAIR_RULES.items() if its_rule == rule]
-        counts[name] = sum(F.count_if(_was_repaired(column)) for column in columns)
+        counts[name] = sum(F.count_if(was_repaired(column)) for column in columns)
     return duplicates_per_file(rows_read, assessed, **counts)
 
 
@@ -110,7 +115,7 @@ def audit_sample(feed: DataFrame, rows_per_file: int = 10, seed: int = 0) -> Dat
     return sample.join(count_rows(feed).withColumnRenamed("rows_read", "file_rows"), "source_file")
 
 
-def _was_repaired(column: str) -> Column:
+def was_repaired(column: str) -> Column:
     """Whether a repair hit a row that was still in the running when its rule applied.
 
     Ages are checked last, on valid tickets. The other repairs come before the price check.

@@ -7,10 +7,10 @@ from starmill.plans.tickets.feed import FEED_COLUMNS, ROW_ORDER
 from starmill.sources.csv_files import CsvFiles, read_csv_feed, require_columns
 
 
-def read_delivery(spark: SparkSession, folder: str) -> CsvFiles:
-    """The ticket files of a folder. Raises ``ExtractionError`` unless all of them are usable."""
+def read_delivery(spark: SparkSession, folder: str, fault_report: str) -> CsvFiles:
+    """The ticket files of a folder. Faulty ones are written to ``fault_report`` and raise."""
     files = read_csv_feed(spark, folder)
-    require_columns(files, FEED_COLUMNS)
+    require_columns(files, FEED_COLUMNS, fault_report)
     return files
 
 

@@ -18,10 +18,10 @@ EXTRACTED = {"source_file": "string", "row_no": "bigint", **dict.fromkeys(FEED_C
 def run_extraction(spark: SparkSession, folder: str, report_folder: str) -> DataFrame:
     """The first row of each id in a folder of ticket files, still as text, with its file and row.
 
-    ``report_folder/files`` receives each file's rows and duplicates. Raises ``ExtractionError``,
-    naming the files and what they lack, unless all of them are usable.
+    ``report_folder/files`` receives each file's rows and duplicates. Unless all files are usable,
+    ``ExtractionError`` is raised and ``report_folder/faulty_files`` lists those that are not.
     """
-    files = extract.read_delivery(spark, folder)
+    files = extract.read_delivery(spark, folder, f"{report_folder}/faulty_files")
     firsts = null_tokens(cleaning.first_copies(extract.feed_rows(files)), FEED_COLUMNS)
     rows = materialize(firsts.select("source_file", f"{ROW_ORDER}.row_no", *FEED_COLUMNS), "raw")
     report = {"files": audit.duplicates_per_file(extract.rows_per_file(files), rows)}
@@ -30,7 +30,10 @@ def run_extraction(spark: SparkSession, folder: str, report_folder: str) -> Data
 
 
 def run_cleaning(feed: DataFrame, airline_catalog: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """The clean tickets of a feed, and the counts of rows read, kept and hit by each rule."""
+    """The clean tickets of a feed, and the counts of rows read, kept and hit by each rule.
+
+    The tickets are read from a scratch table; call this inside a ``scratch_scope`` to release it.
+    """
     assessed = materialize(cleaning.assess(feed), "assessed")
     totals = audit.audit_totals(audit.quality_audit(audit.count_rows(feed), assessed))
     log.info("cleaning: %s", totals)

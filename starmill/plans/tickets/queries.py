@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.cleaning import null_tokens
 from starmill.operators.profiling import frequent_values, profile_text
-from starmill.plans.tickets import audit, cleaning, jobs
+from starmill.plans.tickets import audit, cleaning, jobs, swapped_dates
 from starmill.plans.tickets.feed import (
     CATEGORY_COLUMNS,
     CODE_COLUMNS,
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file from the sales offices and agencies for missing columns and overlong rows."""
     files = read_csv_feed(spark, restore_deliveries(spark, data_dir, "tickets", "agencies"))
-    return files.check(FEED_COLUMNS).drop("path")
+    return files.check(FEED_COLUMNS).drop("path", "fault")
 
 
 def csv_union_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +126,11 @@ def ticket_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.time_formats(read_feed(spark, data_dir))
 
 
+def swapped_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean ticket's times, with day and month swapped back where its duration proves it."""
+    return swapped_dates.repair_swapped_dates(read_feed(spark, data_dir))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten raw rows of every source file, drawn at random but repeatably, to check by hand."""
     sample = audit.audit_sample(read_feed(spark, data_dir))

@@ -204,3 +204,54 @@ SELECT source_file,
     coalesce(list_position(list_transform(times, lambda t: t IS NOT NULL), true), 0) AS form,
     count(*) AS cells, count(*) FILTER (list_unique(times) > 1) AS ambiguous_cells
 FROM readings GROUP BY ALL"""
+
+_TRAIL_HITS = " UNION ALL ".join(
+    f"SELECT row_seq, '{name}', record_id, '{action}', '{rule}', raw.{name} FROM judged WHERE {hit}"
+    for action, rule, names, condition in (
+        ("dropped", "duplicate", ["record_id"], "reason = 'duplicate'"),
+        ("dropped", "bad_id", ["record_id"], "reason = 'bad_id'"),
+        ("dropped", "bad_date", TIME_COLUMNS[::2], "reason = 'bad_date' AND {} IS NULL"),
+        ("dropped", "bad_price", PRICE_COLUMNS, "reason = 'bad_price' AND {} IS NULL"),
+        (
+            "excluded",
+            "unresolved",
+            ["airline_code", "origin_airport", "destination_airport", "passenger_id"],
+            "reason IS NULL AND {} IS NULL",
+        ),
+    )
+    for name, hit in zip(names, map(condition.format, names))
+)
+
+AUDIT_TRAIL = f"""
+WITH {DELIVERED_TICKETS}, {ticket_tables("delivered")}, {_REPAIRS},
+hits(row_seq, column_name, record_id, action, rule, raw_value) AS (
+    {_TRAIL_HITS} UNION ALL
+    SELECT row_seq, column_name, record_id, 'repaired', rule, raw_value
+    FROM repairs JOIN dated USING (record_id)
+)
+SELECT source_file, row_no, hits.* EXCLUDE (row_seq) FROM hits JOIN delivered USING (row_seq)"""
+
+_CELL_READINGS = ", ".join(
+    f"""{name}_readings AS (
+    SELECT DISTINCT record_id, unnest([{_readings("cell")}]) AS reading,
+        coalesce({_readings("cell")}) AS usual
+    FROM (SELECT record_id, upper({sql.collapsed(f"raw.{name}_datetime")}) AS cell
+        FROM judged WHERE reason IS NULL))"""
+    for name in ("departure", "arrival")
+)
+
+SWAPPED_DATE_REPAIRS = f"""
+WITH {TICKET_TABLES}, {_CELL_READINGS},
+fits AS (
+    SELECT record_id, min(d.reading) AS departs, min(a.reading) AS arrives,
+        CASE WHEN bool_or(d.reading = d.usual AND a.reading = a.usual) THEN 'confirmed'
+            WHEN count(*) = 1 THEN 'repaired' END AS verdict
+    FROM clean JOIN departure_readings d USING (record_id) JOIN arrival_readings a USING (record_id)
+    WHERE duration_min >= 0 AND date_diff('minute', d.reading, a.reading) = duration_min
+    GROUP BY record_id
+)
+SELECT record_id, coalesce(verdict, 'unverified') AS outcome,
+    if(verdict = 'repaired', departs, c.departure_datetime) AS departure_datetime,
+    if(verdict = 'repaired', arrives, c.arrival_datetime) AS arrival_datetime,
+    if(verdict = 'repaired', departs::DATE - c.departure_datetime::DATE, 0)::INTEGER AS shift_days
+FROM clean c LEFT JOIN fits USING (record_id)"""

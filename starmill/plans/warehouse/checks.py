@@ -13,7 +13,15 @@ from starmill.operators.constraints import (
 )
 from starmill.operators.joins import union_feeds
 from starmill.plans.tickets.feed import PRICE_COLUMNS
-from starmill.plans.warehouse.model import FACTS, FOREIGN_KEYS, PASSENGERS, ROLES, TABLES
+from starmill.plans.warehouse.model import (
+    AIRLINES,
+    AIRPORTS,
+    FACTS,
+    FOREIGN_KEYS,
+    PASSENGERS,
+    ROLES,
+    TABLES,
+)
 from starmill.schema import Star
 
 # The limits of the warehouse's columns, by the ticket column that fills them.
@@ -51,6 +59,12 @@ TICKET_RULES = (
     RowRule("passenger_id", "uuid", _ID_IS_UUID),
 )
 
+# The longest catalog text that each column of a dimension can hold.
+CATALOG_LIMITS = {
+    AIRLINES: {"nombre": 100},
+    AIRPORTS: {"nombre": 150, "ciudad": 100, "pais": 100},
+}
+
 STAR_CONSTRAINTS = (
     *(unique(table, table.key) for table in TABLES),
     *(unique(table, table.business_key) for table in TABLES if table.has_surrogate_key),
@@ -70,6 +84,13 @@ def ticket_violations(tickets: DataFrame) -> DataFrame:
     return list_violations(tickets, "record_id", TICKET_RULES)
 
 
+def airport_violations(airports: DataFrame) -> DataFrame:
+    """One row per airport and column whose text is longer than the dimension allows."""
+    limits = CATALOG_LIMITS[AIRPORTS].items()
+    rules = [RowRule(name, "too_long", f"length({name}) <= {most}") for name, most in limits]
+    return list_violations(airports, AIRPORTS.business_key, rules)
+
+
 def constraint_check(star: Star) -> DataFrame:
     """One row per unique key, foreign key and value check of the star, with its violations."""
     return check_constraints(star, STAR_CONSTRAINTS).withColumnRenamed("table_name", "tabla")

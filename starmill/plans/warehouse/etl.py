@@ -1,30 +1,33 @@
 """The whole ticket job: from a folder of dirty CSV files to a loaded warehouse."""
 
 import logging
-from dataclasses import dataclass, field
+import time
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmill.plans.tickets.audit import audit_totals, quality_audit
+from starmill.plans.tickets.audit import quality_audit
 from starmill.plans.tickets.cleaning import assess
 from starmill.plans.tickets.extract import feed_rows, read_delivery, rows_per_file
 from starmill.plans.tickets.feed import Catalogs
 from starmill.plans.warehouse.checks import ConstraintError, ticket_violations
-from starmill.plans.warehouse.lifecycle import init_warehouse
+from starmill.plans.warehouse.lifecycle import founding
 from starmill.plans.warehouse.loading import Intake, load_star
+from starmill.plans.warehouse.trail import RunAudit, audit_trail, with_raw_cells
 from starmill.scratch import scratch_scope
 from starmill.session import run_concurrently
 from starmill.sources.csv_files import CsvFiles, ExtractionError
-from starmill.sources.stores import Store, publish
+from starmill.sources.stores import Store
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunResult:
-    """How a run ended: the rows it inserted per table, or the phase that failed and why."""
+    """How a run ended: the rows it inserted per table, and any phase that failed and why."""
 
+    audit: RunAudit
     inserted: dict[str, int] = field(default_factory=dict)
     failed_phase: str | None = None
     error: Exception | None = None
@@ -46,47 +49,77 @@ def run_flight_etl(
     """Extract, clean and load a folder of ticket files. Running it again inserts nothing.
 
     A faulty file or a ticket that breaks a constraint stops the run before anything is loaded.
-    The warehouse is created if it does not exist. ``audit_folder`` receives three tables:
-    ``quality`` (rows per file and rule), ``excluded`` (ids not loaded) and ``violations``.
+    The warehouse is created if it does not exist. Every run adds its own partition to the tables
+    in ``audit_folder``:
+
+    ``runs``          its status, failing phase, elapsed time and rows inserted per table
+    ``quality``       rows per file and rule
+    ``trail``         every dropped row, repaired cell and excluded ticket, with file, row and id
+    ``faulty_files``  every file, or ``violations`` every value, for which it was stopped
+
+    If only the audit fails, the phase is ``audit`` and the result tells what was inserted.
     """
-    spark = warehouse.spark
-    phase = "extract"
+    audit, began = RunAudit(warehouse.spark, audit_folder), time.monotonic()
+    result = _run(source_folder, warehouse, catalogs, audit)
+    try:
+        audit.close(
+            {
+                "status": result.status,
+                "failed_phase": result.failed_phase,
+                "error": result.error and str(result.error),
+                "elapsed_seconds": round(time.monotonic() - began, 3),
+                "inserted": result.inserted,
+            }
+        )
+    except Exception as error:
+        result = result if result.error else replace(result, failed_phase="audit", error=error)
+    if result.error:
+        trace = None if result.refused else result.error
+        log.error("failed in phase %s: %s", result.failed_phase, result.error, exc_info=trace)
+    return result
+
+
+def _run(source_folder: str, warehouse: Store, catalogs: Catalogs, audit: RunAudit) -> RunResult:
+    spark, phase, inserted = warehouse.spark, "audit", {}
+
+    def load(intake: Intake) -> None:
+        with founding(warehouse) as store:
+            counts = load_star(intake, store)
+        inserted.update(counts)
+
     try:
+        audit.open()
         with scratch_scope(spark):
-            files = read_delivery(spark, source_folder)
+            phase = "extract"
+            files = read_delivery(spark, source_folder, audit.path("faulty_files"))
+            feed = feed_rows(files)
 
             phase = "transform"
-            intake = Intake.of(assess(feed_rows(files)), catalogs)
+            intake = Intake.of(assess(with_raw_cells(feed)), catalogs)
+            log.info("cleaning: %s", intake.totals)
+            account = partial(_write_account, files, feed, intake, audit)
 
             phase = "validate"
-            audit = partial(_write_audit, files, intake, audit_folder)
-            if not intake.quarantined().isEmpty():
-                breach = audit()["violations"].first()
-                raise ConstraintError(
-                    f"{breach.column_name} of ticket {breach.record_id} breaks the rule "
-                    f"'{breach.rule}'; all breaches are listed in {audit_folder}/violations"
-                )
+            if intake.totals["quarantined"]:
+                account()
+                _refuse(ticket_violations(intake.quarantined()), audit)
 
             phase = "load"
-            _, inserted = run_concurrently(spark, [audit, partial(_load, intake, warehouse)])
-            return RunResult(inserted)
+            run_concurrently(spark, [partial(load, intake), account])
+            return RunResult(audit, inserted)
     except Exception as error:
-        result = RunResult(failed_phase=phase, error=error)
-        log.error("the run stopped in phase %s: %s", phase, error, exc_info=not result.refused)
-        return result
+        return RunResult(audit, inserted, "audit" if inserted else phase, error)
 
 
-def _write_audit(files: CsvFiles, intake: Intake, folder: str) -> dict[str, DataFrame]:
-    audit = {
-        "quality": quality_audit(rows_per_file(files), intake.rows),
-        "excluded": intake.excluded(),
-        "violations": ticket_violations(intake.quarantined()),
-    }
-    audit = publish(audit, folder)
-    log.info("cleaning: %s", audit_totals(audit["quality"]))
-    return audit
+def _write_account(files: CsvFiles, feed: DataFrame, intake: Intake, audit: RunAudit) -> None:
+    audit.write("quality", quality_audit(rows_per_file(files), intake.rows))
+    audit.write("trail", audit_trail(feed, intake.rows))
 
 
-def _load(intake: Intake, warehouse: Store) -> dict[str, int]:
-    init_warehouse(warehouse)
-    return load_star(intake, warehouse)
+def _refuse(violations: DataFrame, audit: RunAudit) -> None:
+    audit.write("violations", violations)
+    breach = violations.first()
+    raise ConstraintError(
+        f"{breach.column_name} of ticket {breach.record_id} breaks the rule '{breach.rule}'; "
+        f"all breaches are listed in {audit.path('violations')}"
+    )

@@ -119,6 +119,7 @@ FACTS = Table(
         "maletas_total": "smallint",
         "maletas_facturadas": "smallint",
     },
+    month_of="fecha_hora_salida",
 )
 FOREIGN_KEYS = tuple(name for name in FACTS.columns if name in {r.foreign_key for r in ROLES})
 

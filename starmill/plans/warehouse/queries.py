@@ -4,10 +4,12 @@ Each function takes a session and that folder and returns the job's result. Jobs
 warehouse work on a copy in scratch space; the data folder is only read.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.dimensions import reject_unresolved
+from starmill.operators.dimensions import new_facts, reject_unresolved
 from starmill.operators.joins import union_feeds
 from starmill.plans.tickets.cleaning import assess, clean_tickets, name_airlines
 from starmill.plans.tickets.feed import (
@@ -19,18 +21,22 @@ from starmill.plans.tickets.feed import (
 from starmill.plans.warehouse import (
     changes,
     checks,
+    flights,
+    generated_keys,
     lifecycle,
     loading,
+    maintenance,
     previews,
     staging,
     upkeep,
     views,
 )
-from starmill.plans.warehouse.etl import run_flight_etl
+from starmill.plans.warehouse.etl import RunResult, run_flight_etl
 from starmill.plans.warehouse.model import (
     AIRLINES,
     AIRPORTS,
     DATES,
+    DIMENSIONS,
     FACTS,
     FOREIGN_KEYS,
     PASSENGERS,
@@ -40,14 +46,18 @@ from starmill.plans.warehouse.model import (
     StoredWarehouse,
 )
 from starmill.plans.warehouse.sandbox import load_waiting_feed, scratch_copy, tickets_added
-from starmill.schema import Snapshot, Table
+from starmill.plans.warehouse.trail import TRAIL_COLUMNS
+from starmill.schema import Snapshot, Table, empty_frame
 from starmill.scratch import materialize, scratch_path, scratch_scope
 from starmill.sources.datasets import restore_deliveries
 from starmill.sources.jdbc import JdbcStore, embedded_database_url
 from starmill.sources.stores import ParquetStore, publish
 
-# Session setting: the JDBC URL that warehouse_database_load fills unless it is given one.
+log = logging.getLogger(__name__)
+
+# Session settings: the JDBC URLs that the two database loads fill unless they are given one.
 DATABASE_URL_SETTING = "spark.starmill.databaseUrl"
+GENERATED_KEYS_URL_SETTING = "spark.starmill.generatedKeysUrl"
 
 
 def flight_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +65,21 @@ def flight_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A refused delivery loads nothing and so gives no rows.
     """
-    (folder,) = restore_deliveries(spark, data_dir, "tickets")
-    warehouse = ParquetStore(spark, scratch_path(spark, "warehouse"))
-    catalogs = read_catalogs(spark, data_dir)
-    result = run_flight_etl(folder, warehouse, catalogs, f"{warehouse.location}/audit")
+    warehouse, result = _run_ticket_job(spark, data_dir)
     if result.refused:
         lifecycle.init_warehouse(warehouse)
-    elif result.error is not None:
-        raise result.error
     return views.as_tickets(warehouse.read(FACTS), warehouse)
 
 
+def flight_etl_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole ticket job and read back its trail of dropped, repaired and excluded cells.
+
+    A refused delivery gives no rows.
+    """
+    _, result = _run_ticket_job(spark, data_dir)
+    return empty_frame(spark, TRAIL_COLUMNS) if result.refused else result.audit.read_trail()
+
+
 def build_flight_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine dimensions and the staged fact of the clean tickets, and count their rows."""
     tickets = materialize(_named_tickets(spark, data_dir), "tickets")
@@ -130,6 +144,37 @@ def warehouse_database_load(
     return checks.table_counts(database, ingresos_usd="precio_ticket_usd")
 
 
+def database_generated_key_load(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Load the feed into database tables that generate their keys, and read the facts back.
+
+    The database is ``url`` or the session's ``spark.starmill.generatedKeysUrl``. With neither, a
+    local session sets one up in Derby inside its own JVM. A refused load gives no rows.
+    """
+    url = url or spark.conf.get(GENERATED_KEYS_URL_SETTING, None)
+    if url:
+        database = JdbcStore(spark, url, options)
+    else:
+        database = JdbcStore(spark, embedded_database_url(spark), connections=1)
+        generated_keys.create_derby_tables(database)
+    feed, catalogs = read_feed(spark, data_dir), read_catalogs(spark, data_dir)
+    try:
+        audit_folder = scratch_path(spark, "audit")
+        generated_keys.load_with_generated_keys(feed, catalogs, database, audit_folder)
+        facts = database.read(FACTS)
+    except checks.ConstraintError as error:
+        log.error("the load was refused: %s", error)
+        facts = empty_frame(spark, FACTS.columns)
+    # Spark cannot size a database table, so it would shuffle the facts for each small dimension.
+    copies = {table.name: materialize(database.read(table), "dimension") for table in DIMENSIONS}
+    keys = (FACTS.key, PASSENGERS.key)
+    return views.as_tickets(materialize(facts, "facts"), Snapshot(copies), keys)
+
+
 def load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of every warehouse table, and the facts with a null foreign key."""
     return checks.load_validation(StoredWarehouse(spark, data_dir))
@@ -238,6 +283,38 @@ def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.unused_members(StoredWarehouse(spark, data_dir))
 
 
+def warehouse_maintenance_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a tidied copy of the warehouse: each table's rows removed, updated and refused."""
+    target = ParquetStore(spark, scratch_path(spark, "warehouse"))
+    source, catalogs = StoredWarehouse(spark, data_dir), read_catalogs(spark, data_dir)
+    return maintenance.maintain_warehouse(source, target, catalogs, f"{target.location}/upkeep")
+
+
+def flight_instance_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of flights, loaded from the stored tickets and then from the feed's new ones."""
+    star = StoredWarehouse(spark, data_dir)
+    table = flights.flight_table(spark, scratch_path(spark, "flights"))
+    flights.load_flights(table, flights.stored_tickets(star), batch=1)
+    with scratch_scope(spark):
+        assessed = assess(read_feed(spark, data_dir))
+        intake = loading.Intake.of(assessed, read_catalogs(spark, data_dir))
+        unseen = new_facts(intake.loadable(), star.read(FACTS), "record_id")
+        flights.load_flights(table, unseen, batch=2)
+    return table.read()
+
+
+def _run_ticket_job(spark: SparkSession, data_dir: str) -> tuple[ParquetStore, RunResult]:
+    """Load the delivered files into a new warehouse. Any failure but a refusal is raised."""
+    warehouse = ParquetStore(spark, scratch_path(spark, "warehouse"))
+    catalogs = read_catalogs(spark, data_dir)
+    with scratch_scope(spark):
+        (folder,) = restore_deliveries(spark, data_dir, "tickets")
+        result = run_flight_etl(folder, warehouse, catalogs, f"{warehouse.location}/audit")
+    if result.error is not None and not result.refused:
+        raise result.error
+    return warehouse, result
+
+
 def _dimension(tickets: DataFrame, table: Table, catalog: DataFrame | None = None) -> DataFrame:
     members = staging.ticket_members(tickets, staging.roles_of(table))
     return staging.dimension_rows(members, table, catalog)

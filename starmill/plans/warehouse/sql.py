@@ -380,3 +380,41 @@ WITH {_STORED}, pointers(tabla, member_key) AS ({_POINTERS})
 SELECT tabla, surrogate AS member_key, business_key
 FROM stored s ANTI JOIN pointers u ON u.tabla = s.tabla AND u.member_key = s.surrogate
 WHERE s.tabla <> 'Fact_Vuelos'"""
+
+FLIGHT_TOTALS = f"""
+WITH {TICKET_TABLES}, {SCREENED_TICKETS},
+sold(batch, code, number, departure, price) AS (
+    SELECT 1, codigo_iata, numero_vuelo, fecha_hora_salida, precio_ticket_usd
+    FROM fact_vuelos JOIN dim_aerolinea USING (aerolinea_key)
+    UNION ALL
+    SELECT 2, airline_code, flight_number, departure_datetime, ticket_price_usd_est
+    FROM loadable WHERE record_id NOT IN (SELECT record_id FROM fact_vuelos)
+),
+flights AS (
+    SELECT upper({sql.trimmed("code")}) AS airline_code,
+        upper({sql.trimmed("number")}) AS flight_number, departure::DATE AS departure_day,
+        min(batch) AS first_batch, count(*) AS tickets, sum(price)::DECIMAL(20, 2) AS usd
+    FROM sold GROUP BY ALL
+)
+SELECT airline_code, flight_number, departure_day,
+    row_number() OVER (ORDER BY first_batch, airline_code, flight_number, departure_day)
+    AS flight_key, first_batch, tickets, usd
+FROM flights"""
+
+MAINTENANCE_SUMMARY = f"""
+WITH unused AS MATERIALIZED ({UNUSED_DIMENSION_MEMBERS}),
+drifted AS (
+    SELECT tabla, member_key, count(*) FILTER (length(catalog_value)
+        > if(tabla = 'Dim_Aeropuerto' AND column_name = 'nombre', 150, 100)) > 0 AS refused
+    FROM ({CATALOG_DRIFT}) ANTI JOIN unused USING (tabla, member_key) GROUP BY tabla, member_key
+),
+counted AS (
+    SELECT tabla, total_registros AS rows_before,
+        (SELECT count(*) FROM unused WHERE tabla = t.tabla) AS rows_removed,
+        (SELECT count(*) FROM drifted WHERE tabla = t.tabla AND NOT refused) AS rows_updated,
+        (SELECT count(*) FROM drifted WHERE tabla = t.tabla AND refused) AS rows_refused,
+        ingresos_usd
+    FROM ({WAREHOUSE_DATABASE_LOAD}) t
+)
+SELECT * EXCLUDE (ingresos_usd), rows_before - rows_removed AS rows_after, ingresos_usd
+FROM counted"""

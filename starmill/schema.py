@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A dimension or fact: its columns with their types, the first being its key."""
+    """A dimension or fact: its columns with their types, the first being its key.
+
+    ``month_of`` names the time column by whose month the table may be stored.
+    """
 
     name: str
     business_key: str
     columns: Mapping[str, str] = field(hash=False, repr=False)
+    month_of: str | None = None
 
     @property
     def key(self) -> str:

@@ -4,27 +4,30 @@ Spark's CSV reader binds columns by position, so it silently swaps the columns o
 orders them differently. Here files are read as lines, large ones in parallel splits, and each
 line is joined to its own file's header. One plan serves any number of files and layouts.
 
-A byte-order mark and blank lines are ignored, and no record may span lines. As everywhere in
-Spark, files whose names start with ``.`` or ``_`` count as unfinished and are not read.
+A byte-order mark and blank lines are ignored. A file is refused if it is not UTF-8, if its name
+hides it from Spark, or if a record spans lines; ``csv_exports`` reads files of that last kind.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.filesystem import FileSystem
-from starmill.functions.csv import split_fields
+from starmill.functions.csv import ends_inside_quotes, split_fields
 from starmill.schema import ddl
 from starmill.scratch import materialize
-
-CSV_PATTERN = "*.csv"
+from starmill.sources.listing import CSV_PATTERN, folder_and_name, scan_lines
 
 # Quotes are doubled inside a quoted field; Spark's default is a backslash.
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _FAULTS_IN_MESSAGE = 20
+_FAULTS = {
+    "hidden_name": "must be renamed: Spark reads no name with ':' or a leading '_' or '.'",
+    "undecodable": "is not valid UTF-8",
+    "unclosed_quote": "has a line that ends inside a quoted field",
+}
 
 
 class ExtractionError(Exception):
@@ -35,8 +38,9 @@ class ExtractionError(Exception):
 class CsvFiles:
     """A snapshot of some CSV files, so that what is checked is also what is loaded.
 
-    ``paths`` has one row per file, ``lines`` one per non-blank line, and ``splits`` one per piece
-    of a file, with the file's header and what turns a line's ``place`` into its row number.
+    ``paths`` has one row per file, ``lines`` the fields of each non-blank line, and ``splits`` one
+    row per piece of a file, with the file's header and what turns a line's ``place`` into its row
+    number.
     """
 
     paths: DataFrame
@@ -44,21 +48,27 @@ class CsvFiles:
     splits: DataFrame
 
     def files(self) -> DataFrame:
-        """One row per file, also if empty: its ``header``, ``data_rows`` and ``overlong_rows``."""
+        """One row per file, also if empty: its ``header``, ``data_rows`` and ``overlong_rows``.
+
+        ``fault`` is ``hidden_name``, ``undecodable`` or ``unclosed_quote`` if it cannot be read.
+        """
         totals = self.splits.groupBy("path", "header").agg(
-            (F.sum("lines") - 1).alias("data_rows"), F.sum("overlong").alias("overlong_rows")
+            (F.sum("lines") - 1).alias("data_rows"),
+            F.sum("overlong").alias("overlong_rows"),
+            F.max("fault").alias("fault"),
         )
         return self.paths.join(totals, "path", "left").select(
             "path",
-            *_folder_and_name(),
+            *folder_and_name(),
             F.coalesce("header", F.array()).alias("header"),
             F.zeroifnull("data_rows").alias("data_rows"),
             F.zeroifnull("overlong_rows").alias("overlong_rows"),
+            F.expr("if(hidden, 'hidden_name', fault) AS fault"),
         )
 
     def check(self, required: Sequence[str]) -> DataFrame:
-        """One row per file, which is ``usable`` if no column is missing and no row too long."""
-        missing = F.array_except(F.lit(sorted(required)), "header")
+        """One row per file, which is ``usable`` without fault, missing column or overlong row."""
+        missing = _missing(required)
         overlong = F.when(F.size(missing) == 0, F.col("overlong_rows"))
         return self.files().select(
             "path",
@@ -67,12 +77,21 @@ class CsvFiles:
             "data_rows",
             F.array_join(missing, ",").alias("missing_columns"),
             overlong.alias("overlong_rows"),
-            overlong.eqNullSafe(0).alias("usable"),
+            (overlong.eqNullSafe(0) & F.isnull("fault")).alias("usable"),
+            "fault",
         )
 
+    def all_usable(self, required: Sequence[str]) -> bool:
+        """Whether there are files and ``check`` would pass them all, found without a shuffle."""
+        faulty = F.expr("overlong > 0 OR fault IS NOT NULL") | (F.size(_missing(required)) > 0)
+        pieces = self.splits.select(F.lit(False), F.expr("start + place_to_row = 0"), faulty)
+        marks = self.paths.selectExpr("true listed", "false headed", "hidden faulty").union(pieces)
+        listed, headed, faults = marks.coalesce(1).agg(*map(F.count_if, marks.columns)).first()
+        return listed == headed > 0 and not faults
+
     def only(self, chosen: DataFrame) -> "CsvFiles":
         """The files whose ``path`` is in ``chosen``."""
-        paths = chosen.select("path")
+        paths = chosen.selectExpr("path", "false AS hidden")
         return CsvFiles(paths, self.lines, self.splits.join(paths, "path", "left_semi"))
 
     def rows(self, columns: Sequence[str]) -> DataFrame:
@@ -94,82 +113,75 @@ class CsvFiles:
         return named.select("file_name", "column_name", F.get("fields", "position").alias("cell"))
 
     def _records(self, splits: DataFrame) -> DataFrame:
+        if hidden := self.paths.where("hidden").select(*folder_and_name()).first():
+            raise ExtractionError(f"{hidden.file_name} {_FAULTS['hidden_name']}")
         # No key is hot in this join: a split is at most one input partition.
-        joined = self.lines.join(splits.select("*", *_folder_and_name()), ["path", "split"])
+        joined = self.lines.join(splits.select("*", *folder_and_name()), ["path", "split"])
         numbered = joined.withColumn("row_no", F.col("place") + F.col("place_to_row"))
-        return numbered.where("row_no > 0").withColumn("fields", split_fields(F.col("line")))
+        return numbered.where("row_no > 0")
 
 
 def read_csv_feed(
     spark: SparkSession, folders: str | Sequence[str], pattern: str = CSV_PATTERN
 ) -> CsvFiles:
     """Read the matching files of one or more folders. A folder that is not there has none."""
-    folders = [folders] if isinstance(folders, str) else folders
-    present = [folder for folder in folders if FileSystem(spark, folder).exists(folder)]
-    text = spark.read.text(present, pathGlobFilter=pattern)
-    # A file of zero bytes has no line to show it, so the names come from Spark's own listing.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
-    return parse_lines(with_lineage(text), listed.select(_path(F.col("uri")).alias("path")))
-
-
-def with_lineage(text: DataFrame) -> DataFrame:
-    """Label each line of a text scan, batch or streaming, with its file and split."""
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
+    return parse_lines(*scan_lines(spark, folders, pattern))
 
 
 def parse_lines(lines: DataFrame, paths: DataFrame) -> CsvFiles:
     """Find headers and row numbers for the not yet shuffled result of ``with_lineage``.
 
-    How Spark splits files can change with the size of the cluster, so the lines are written
-    once together with their places instead of being scanned twice.
+    How Spark splits files can change with the size of the cluster, so the lines are split into
+    fields and written once together with their places instead of being scanned twice.
     """
-    placed = lines.where(F.btrim("line", F.lit(" \t")) != "").withColumns(
-        {"place": F.monotonically_increasing_id(), "width": F.size(split_fields(F.col("line")))}
+    line = F.col("line")
+    fault = F.when(~F.is_valid_utf8(line), "undecodable")
+    placed = lines.where(F.btrim(line, F.lit(" \t")) != "").select(
+        "path",
+        "split",
+        F.monotonically_increasing_id().alias("place"),
+        split_fields(line).alias("fields"),
+        fault.when(ends_inside_quotes(line), "unclosed_quote").alias("fault"),
     )
     placed = materialize(placed, "csv-lines")
 
-    shapes = placed.groupBy("path", "split", "width").agg(
+    shapes = placed.groupBy("path", "split", F.size("fields").alias("width")).agg(
         F.count("*").alias("lines"),
         F.min("place").alias("start"),
-        F.min_by("line", "place").alias("first_line"),
+        F.min_by("fields", "place").alias("first_fields"),
+        F.max("fault").alias("fault"),
     )
     in_file = Window.partitionBy("path").orderBy("split", "start")
     overlong = F.when(F.col("width") > F.size("header"), F.col("lines")).otherwise(0)
     splits = (
-        shapes.withColumn("first_line", F.first("first_line").over(in_file))
-        .withColumn("header", split_fields(F.col("first_line")))
+        shapes.withColumn("header", F.first("first_fields").over(in_file))
         .groupBy("path", "split", "header")
         .agg(
             F.sum("lines").alias("lines"),
             F.min("start").alias("start"),
             F.sum(overlong).alias("overlong"),
+            F.max("fault").alias("fault"),
         )
         .withColumn("place_to_row", F.sum("lines").over(in_file) - F.col("lines") - F.col("start"))
     )
     return CsvFiles(paths, placed, materialize(splits, "csv-splits"))
 
 
-def require_columns(files: CsvFiles, required: Sequence[str]) -> None:
+def require_columns(files: CsvFiles, required: Sequence[str], report: str | None = None) -> None:
     """Raise ``ExtractionError`` unless there are files and every one is usable.
 
-    The message names the first faulty files; ``CsvFiles.check`` lists them all.
+    The message names the first faulty files. The check of all of them is written to the table
+    ``report``, replacing an earlier one.
     """
-    worst = files.check(required).orderBy("usable", "path").take(_FAULTS_IN_MESSAGE)
-    if not worst:
-        raise ExtractionError("no CSV files were found")
-    faults = [
-        f"{file.file_name} lacks the columns {file.missing_columns}"
-        if file.missing_columns
-        else f"{file.file_name} has {file.overlong_rows} rows with more fields than its header"
-        for file in worst
-        if not file.usable
-    ]
-    if faults:
-        raise ExtractionError("; ".join(faults))
+    if files.all_usable(required):
+        return
+    faulty = files.check(required).where("NOT usable").orderBy("path")
+    faults = list(map(_describe_fault, faulty.take(_FAULTS_IN_MESSAGE)))
+    if report is not None and faults:
+        FileSystem(faulty.sparkSession, report).require_replaceable(report)
+        faulty.write.parquet(report, mode="overwrite")
+        faults.append(f"all faulty files are listed in {report}")
+    raise ExtractionError("; ".join(faults) or "no CSV files were found")
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
@@ -190,11 +202,13 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     return spark.read.csv(path, ddl(columns), mode="FAILFAST", enforceSchema=False, **_DIALECT)
 
 
-def _path(uri: Column) -> Column:
-    """A listed file's URI as scans spell it: ``file:/x`` rather than ``file:///x``."""
-    return F.regexp_replace(uri, "^([^:/]+):///", "$1:/")
+def _missing(required: Sequence[str]) -> Column:
+    return F.array_except(F.lit(sorted(required)), "header")
 
 
-def _folder_and_name() -> list[Column]:
-    parts = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
-    return [F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file_name")]
+def _describe_fault(file: Row) -> str:
+    if file.fault:
+        return f"{file.file_name} {_FAULTS[file.fault]}"
+    if file.missing_columns:
+        return f"{file.file_name} lacks the columns {file.missing_columns}"
+    return f"{file.file_name} has {file.overlong_rows} rows with more fields than its header"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from starmill.filesystem import FileSystem
 from starmill.scratch import scratch_path, scratch_scope
 from starmill.session import shuffle_partitions
+from starmill.sources.listing import visible_name
 
 _FILE = ("folder", "file_name")
 
@@ -17,7 +18,7 @@ def restore_files(lines: DataFrame, root: str) -> None:
     """Write each archived file to ``root/folder/file_name``, where it appears whole or not at all.
 
     ``lines`` has ``folder``, ``file_name``, ``line_no`` and ``line_text``, and ``root`` is on the
-    file system of the shared checkpoint folder.
+    file system of the shared checkpoint folder. A name that would hide its file is escaped.
 
     Executors write equal ranges of the lines, and the file system joins the pieces of a file that
     spans several. Where it cannot, as on object stores, each file is streamed by one task.
@@ -37,7 +38,8 @@ def restore_files(lines: DataFrame, root: str) -> None:
         pieces = defaultdict(list)
         for uri in sorted(spark.read.text(staging, recursiveFileLookup=True).inputFiles()):
             piece = unquote(uri)
-            pieces[posixpath.join(root, *map(_plain_name, piece.split("/")[-3:-1]))].append(piece)
+            folder, name = map(_plain_name, piece.split("/")[-3:-1])
+            pieces[posixpath.join(root, folder, visible_name(name))].append(piece)
         for folder in set(map(posixpath.dirname, pieces)):
             filesystem.make_folder(folder)
         for target, own in pieces.items():

@@ -5,6 +5,7 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.filesystem import FileSystem
 from starmill.operators.cleaning import conform
@@ -39,19 +40,44 @@ class ParquetStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Rows appended later do not appear in the returned scan."""
-        return self.spark.read.schema(ddl(table.columns)).parquet(self._path(table))
+        return self._scan(table).drop("month")
+
+    def read_month(self, table: Table, month: str) -> DataFrame:
+        """The rows of a month, given as ``yyyy-MM``. A table stored by month reads no other."""
+        rows = self._scan(table) if self._is_by_month(table) else _by_month(self.read(table), table)
+        return rows.where(F.col("month") == month).drop("month")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        conform(rows, table.columns).write.parquet(self._path(table), mode="append")
+        self._write(table, rows, "append", self._is_by_month(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, by_month: bool = False) -> None:
+        """Create the table afresh. Stored ``by_month``, it stays so through later appends."""
         FileSystem(self.spark, self.location).require_replaceable(self._path(table))
-        conform(rows, table.columns).write.parquet(self._path(table), mode="overwrite")
+        self._write(table, rows, "overwrite", by_month)
+
+    def _scan(self, table: Table) -> DataFrame:
+        return self.spark.read.schema(ddl(table.columns)).parquet(self._path(table))
+
+    def _write(self, table: Table, rows: DataFrame, mode: str, by_month: bool) -> None:
+        rows = conform(rows, table.columns)
+        if by_month:
+            # Rebalancing gathers a small month into one file and splits a large one over tasks.
+            rows = _by_month(rows, table).hint("rebalance", "month")
+            rows = rows.sortWithinPartitions("month", table.business_key)
+        rows.write.parquet(self._path(table), mode, partitionBy="month" if by_month else None)
+
+    def _is_by_month(self, table: Table) -> bool:
+        path = self._path(table)
+        return bool(table.month_of and FileSystem(self.spark, path).matching(path, "month=*"))
 
     def _path(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
 
 
+def _by_month(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.withColumn("month", F.substring(F.col(table.month_of).cast("string"), 1, 7))
+
+
 def publish(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each result as ``folder/<name>``, replacing an earlier one, and return their scans."""
 

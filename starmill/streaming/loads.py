@@ -5,12 +5,13 @@ replayed after a failure completes its first attempt and repeats nothing.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.dimensions import new_facts
-from starmill.operators.joins import fits_broadcast, narrow_to, union_feeds
+from starmill.operators.joins import union_feeds
 from starmill.plans.reports.measures import MONEY
 from starmill.plans.tickets.cleaning import assess, read_ids
 from starmill.plans.tickets.extract import feed_rows
@@ -20,7 +21,8 @@ from starmill.plans.warehouse.loading import Intake, load_star
 from starmill.plans.warehouse.model import FACTS
 from starmill.scratch import materialize
 from starmill.session import run_concurrently
-from starmill.sources.csv_files import CSV_PATTERN, parse_lines, with_lineage
+from starmill.sources.csv_files import parse_lines
+from starmill.sources.listing import CSV_PATTERN, files_without_lines, folder_and_name, with_lineage
 from starmill.sources.stores import Store
 from starmill.streaming.tables import KeyedTable, StreamJob
 
@@ -33,6 +35,7 @@ _FILES = {
     "missing_columns": "string",
     "overlong_rows": "bigint",
     "usable": "boolean",
+    "fault": "string",
 }
 
 
@@ -54,7 +57,8 @@ class BatchLoader:
     def load(self, feed: DataFrame, batch_id: int) -> None:
         """Load one batch. Only earlier batches' ids are skipped, so a replay sees the same rows."""
         identified = assess(feed).where(F.isnotnull("record_id"))
-        unseen = new_facts(identified, self._earlier_ids(feed, batch_id), "record_id")
+        own = materialize(read_ids(feed.select("record_id")), "ids")
+        unseen = new_facts(identified, self.seen.changes(before=batch_id, near=own), "record_id")
         intake = Intake.of(unseen, self._catalogs)
         refused = intake.quarantined().withColumn("ticket", F.to_json(F.struct(*FEED_COLUMNS)))
         run_concurrently(
@@ -66,14 +70,6 @@ class BatchLoader:
             ],
         )
 
-    def _earlier_ids(self, feed: DataFrame, batch_id: int) -> DataFrame:
-        """The ids of earlier batches. Once they are many, a small batch picks out its own."""
-        earlier = self.seen.changes(before=batch_id).select("record_id")
-        if fits_broadcast(earlier):
-            return earlier
-        own = materialize(read_ids(feed.select("record_id")), "ids")
-        return narrow_to(earlier, own, ["record_id"])
-
 
 def load_feed_stream(
     feed: DataFrame, warehouse: Store, catalogs: Catalogs, location: str
@@ -90,8 +86,8 @@ def load_arriving_files(
     """Watch landing folders and load each new ticket file once, setting unusable ones aside.
 
     Files must appear whole, and the folders need different names. ``location/files`` records the
-    check of every file that has a line. The job's result has one row per such file with the facts
-    that it brought, on the premise that nothing else loads this warehouse.
+    check of every file, empty and hidden ones too. The job's result has one row per file with the
+    facts that it brought, on the premise that nothing else loads this warehouse.
     """
     spark = warehouse.spark
     init_warehouse(warehouse)
@@ -99,7 +95,9 @@ def load_arriving_files(
     file_log = KeyedTable(spark, f"{location}/files", _FILES, ["folder", "file_name"])
 
     def load_batch(lines: DataFrame, batch_id: int) -> None:
-        files = parse_lines(lines, lines.select("path").distinct())
+        files = parse_lines(lines, files_without_lines(spark, folders, CSV_PATTERN))
+        with_lines = files.splits.selectExpr("path", "false AS hidden").distinct()
+        files = replace(files, paths=with_lines.unionByName(files.paths))
         checked = materialize(files.check(FEED_COLUMNS), "checked")
         file_log.write(checked, batch_id)
         source = F.concat_ws("/", f"{ROW_ORDER}.folder", f"{ROW_ORDER}.file_name")
@@ -111,7 +109,12 @@ def load_arriving_files(
         totals = facts.groupBy("source_file").agg(
             F.count("*").alias("facts"), F.sum("precio_ticket_usd").alias("usd")
         )
-        files = file_log.read().withColumn("source_file", F.concat_ws("/", "folder", "file_name"))
+        # A hidden file starts no batch, so the log may not have it yet.
+        logged = file_log.read()
+        silent = files_without_lines(spark, folders, CSV_PATTERN).select(*folder_and_name())
+        unlogged = silent.join(logged, ["folder", "file_name"], "left_anti")
+        files = union_feeds([logged, unlogged]).fillna({"usable": False})
+        files = files.withColumn("source_file", F.concat_ws("/", "folder", "file_name"))
         return files.join(totals, "source_file", "left").select(
             "folder",
             "file_name",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import lookup
 from starmill.operators.sequences import merge_spans
 from starmill.plans.reports.measures import MONEY
 from starmill.plans.warehouse.model import PASSENGER
@@ -36,7 +37,8 @@ def booking_sessions(facts: DataFrame, location: str, gap_minutes: int = 30) ->
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, "bookings")
         passengers = arrived.select(passenger).distinct()
-        touched = table.changes(before=batch_id).join(passengers, passenger, "left_semi")
+        nearby = table.changes(before=batch_id, near=arrived)
+        touched = lookup(nearby, passengers, [passenger], "left_semi", row_id="first_booking")
         stored = table.latest(touched).where(F.isnotnull("tickets"))
         before = stored.select(*keys, F.col("tickets").alias("tickets_before"))
         sessions = merge(stored.unionByName(arrived)).join(before, keys, "full")

@@ -10,9 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from starmill.filesystem import FileSystem
 from starmill.operators.cleaning import conform
 from starmill.operators.dedup import dedup_first
-from starmill.schema import ddl, empty_frame
+from starmill.operators.joins import narrow_to
+from starmill.schema import ddl
 from starmill.scratch import scratch_scope
 
+_FAN_IN = 4
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -20,6 +23,10 @@ class KeyedTable:
 
     A batch writes only the rows it changed and removes nothing. If it is replayed after a failure
     it appends the same rows under the same batch number, which a reader cannot tell from once.
+
+    Every 4 batches are also merged into a run that is sorted by key, every 4 such runs into one,
+    and so on. After ``n`` batches a reader opens at most ``3 * log4(n)`` runs, and can skip the
+    parts of them that lie outside its range of keys.
     """
 
     spark: SparkSession
@@ -29,25 +36,61 @@ class KeyedTable:
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Record the new state of some keys."""
-        path = f"{self.location}/batch_id={batch_id}"
-        conform(changes, self.columns).write.parquet(path, mode="append")
+        conform(changes, self.columns).write.parquet(self._folder(batch_id, 1), mode="append")
+        end, span = batch_id + 1, 1
+        while end % (span * _FAN_IN) == 0:
+            span *= _FAN_IN
+        if span > 1 and not self._is_complete(end - span, span):
+            merged = dedup_first(self._scan(end - span, end), self.keys, [F.desc("batch_id")])
+            merged.orderBy(*self.keys).write.parquet(self._folder(end - span, span), mode="append")
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch has been written to its end."""
+        return self._is_complete(batch_id, 1)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.latest(self.changes())
+        folders = FileSystem(self.spark, self.location).matching(self.location, "batch_id=*")
+        last = max((int(folder.rpartition("=")[2]) for folder in folders), default=-1)
+        return self.latest(self.changes(before=last + 1))
 
-    def changes(self, before: int | None = None) -> DataFrame:
-        """Every recorded row with its ``batch_id``, or only those of batches ``before`` one."""
-        columns = {**self.columns, "batch_id": "bigint"}
-        if not FileSystem(self.spark, self.location).exists(self.location):
-            return empty_frame(self.spark, columns)
-        changes = self.spark.read.schema(ddl(columns)).parquet(self.location)
-        return changes if before is None else changes.where(F.col("batch_id") < before)
+    def changes(self, before: int, near: DataFrame | None = None) -> DataFrame:
+        """Rows with their ``batch_id``, among them each key's last one from ``before`` a batch.
+
+        With ``near``, which is read twice, rows whose first key is not found there may be left out.
+        """
+        changes, key = self._scan(0, before), self.keys[0]
+        if near is None or before == 0:
+            return changes
+        lowest, highest = near.agg(F.min(key), F.max(key)).first()
+        return narrow_to(changes.where(F.col(key).between(lowest, highest)), near, [key])
 
     def latest(self, changes: DataFrame) -> DataFrame:
         """The last of ``changes`` for each key."""
         return dedup_first(changes, self.keys, [F.desc("batch_id")]).drop("batch_id")
 
+    def _scan(self, start: int, end: int) -> DataFrame:
+        """The batches from ``start`` up to ``end``, through the fewest runs that cover them."""
+        filesystem, merged, single = FileSystem(self.spark, self.location), [], []
+        while start < end:
+            spans = (_FAN_IN**power for power in range((end - start).bit_length(), 0, -1))
+            fitting = (span for span in spans if start % span == 0 and start + span <= end)
+            span = next((span for span in fitting if self._is_complete(start, span)), 1)
+            if filesystem.exists(folder := self._folder(start, span)):
+                (merged if span > 1 else single).append(folder)
+            start += span
+        layout = ddl({**self.columns, "batch_id": "bigint"})
+        runs = self.spark.read.schema(layout).parquet(*merged)
+        batches = self.spark.read.schema(layout).option("basePath", self.location)
+        return runs.unionByName(batches.parquet(*single)) if single else runs
+
+    def _folder(self, start: int, span: int) -> str:
+        name = f"_merged/{start}-{start + span - 1}" if span > 1 else f"batch_id={start}"
+        return f"{self.location}/{name}"
+
+    def _is_complete(self, start: int, span: int) -> bool:
+        return FileSystem(self.spark, self.location).exists(f"{self._folder(start, span)}/_SUCCESS")
+
 
 @dataclass(frozen=True)
 class StreamJob:

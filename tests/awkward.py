@@ -56,7 +56,7 @@ def build_faulty(source: str, target: Path) -> str:
 
     def add_files(name: str, rows: Rows) -> None:
         if name == "csv_lines":
-            wrong = {"file_name": "wrong.csv", "line_no": 1, "line_text": "a;b"}
+            wrong = {"file_name": "_wrong.csv", "line_no": 1, "line_text": "a;b"}
             rows += [{"folder": folder, **wrong} for folder in ("tickets", "customers")]
 
     return _copy(source, target, add_files)
@@ -105,6 +105,13 @@ def _spoil_lines(rows: Rows, chance: random.Random) -> None:
     copied = [row for row in rows if row["file_name"] == first]
     for folder, name in (("tickets", "a b+c%20ñ.csv"), ("agencies", first), ("tickets", "X.CSV")):
         rows += [{**row, "folder": folder, "file_name": name} for row in copied]
+    hidden = iter(["_a.csv", ".a.csv", "a_10:30.csv", "escaped~a.csv"] * 3)
+    files = sorted({(row["folder"], row["file_name"]) for row in rows})
+    for folder in ("agencies", "customers", "tickets"):
+        own = [file for file in files if file[0] == folder and file[1].endswith(".csv")]
+        renamed = dict(zip(own[:0:-1][:4], hidden))
+        for row in rows:
+            row["file_name"] = renamed.get((row["folder"], row["file_name"]), row["file_name"])
     rows.append({"folder": "agencies", "file_name": "blank.csv", "line_no": 4, "line_text": " \t"})
     lines = [
         "\N{ZERO WIDTH NO-BREAK SPACE}",

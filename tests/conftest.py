@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
-                "-Duser.language=tr -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"
+                "-Duser.language=tr -Duser.timezone=UTC"
+                " -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"
             ),
         },
     )
@@ -38,19 +39,25 @@ def any_size(request, spark):
         yield
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

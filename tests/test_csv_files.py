@@ -10,6 +10,7 @@ from starmill.filesystem import FileSystem
 from starmill.plans.customers.cleaning import CUSTOMER_COLUMNS
 from starmill.plans.customers.queries import customer_files_typed
 from starmill.sources import csv_profiles
+from starmill.sources.csv_exports import take_in
 from starmill.sources.csv_files import (
     ExtractionError,
     read_csv,
@@ -69,7 +70,7 @@ def test_every_faulty_file_is_reported(deliver):
         blank_csv="\n",
         zero_csv="",
     )
-    assert rows(files.check(["b", "a"]).drop("path", "folder")) == [
+    assert rows(files.check(["b", "a"]).drop("path", "folder", "fault")) == [
         ("bare.csv", 0, "", 0, True),
         ("blank.csv", 0, "a,b", None, False),
         ("fine.csv", 1, "", 0, True),
@@ -81,6 +82,49 @@ def test_every_faulty_file_is_reported(deliver):
         require_columns(files, ["a", "b"])
 
 
+def test_no_file_is_passed_over_in_silence_and_all_faults_are_written(spark, tmp_path):
+    faults = {name: "hidden_name" for name in ("_a.csv", ".a.csv", "a_10:30.csv")}
+    contents = dict.fromkeys([*faults, "fine.csv", "_notes.txt"], b'a\n5" disk\n"x""y"\n')
+    contents |= {"latin.csv": b"a\nPe\xf1a\n", "open.csv": b'a,b\n1,"x""\ny"\n'}
+    faults |= {"latin.csv": "undecodable", "open.csv": "unclosed_quote"}
+    faults |= {f"wrong{n}.csv": None for n in range(25)}
+    (tmp_path / "in").mkdir()
+    for name in {*faults, *contents}:
+        (tmp_path / "in" / name).write_bytes(contents.get(name, b"b\n"))
+
+    files, report = read_csv_feed(spark, str(tmp_path / "in")), str(tmp_path / "faults")
+    with pytest.raises(ExtractionError, match="_a.csv must be renamed.*latin.csv is not valid"):
+        require_columns(files, ["a"], report)
+    assert dict(rows(spark.read.parquet(report).select("file_name", "fault"))) == faults
+    with pytest.raises(ExtractionError, match="must be renamed"):
+        csv_profiles.column_coverage(files)
+
+
+def test_exports_with_quoted_line_breaks_are_read_across_splits(spark, tmp_path):
+    records = [["n", "note"], *([str(n), f'a\n\n"{n}",\r\nñ' * (n % 4)] for n in range(400))]
+    (folder := tmp_path / "in").mkdir()
+    with (folder / "good.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        file.write(" \r\n")
+        csv.writer(file).writerows(records)
+    refused = {"empty": b"", "undecodable": b'a\n"\xf1\n', "unclosed_quote": b'a\r\n1\r\n"\r\n'}
+    for status, content in refused.items():
+        (folder / f"{status}.csv").write_bytes(content)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        delivery = take_in(spark, str(folder), str(tmp_path / "out"))
+    assert delivery.failed
+    assert rows(delivery.records.select("row_no", "fields")) == list(enumerate(records))
+    expected = [(f"{status}.csv", status, None, None, None) for status in refused]
+    expected.append(("good.csv", "read", 400, 300, sum(len("".join(row)) for row in records[1:])))
+    assert rows(delivery.files.drop("folder")) == sorted(expected)
+
+
+def test_coverage_counts_absent_columns_and_placeholders_as_null(deliver):
+    files = deliver(one_csv='a,b\n" ñ,",NA\n1\n', two_csv="c,a\n22,\n", bare_csv="b\n")
+    coverage = [("a", 2, 3, 1, 3), ("b", 2, 3, 3, None), ("c", 1, 3, 2, 2)]
+    assert rows(csv_profiles.column_coverage(files)) == coverage
+
+
 @pytest.mark.parametrize("folder", ["", "absent"])
 def test_a_delivery_without_files_is_refused(spark, tmp_path, folder):
     with pytest.raises(ExtractionError, match="no CSV files"):

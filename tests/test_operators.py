@@ -105,7 +105,7 @@ def test_keys_follow_the_order_without_gaps(spark, any_size):
 
 def test_each_series_is_numbered_on_its_own(spark):
     df = frame(spark, "name string", [("a",), ("b",), (None,)] * 20).repartition(4)
-    numbered, counts = keys.number_series(df, "key", F.col("name"))
+    numbered, counts = keys.number_series(df, "key", F.col("name"), ["a", "b"])
     expected = [(name, number) for name in "ab" for number in range(1, 21)]
     assert (rows(numbered), counts) == ([(None, None)] * 20 + expected, {"a": 20, "b": 20})
 

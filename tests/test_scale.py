@@ -8,7 +8,9 @@ import pytest
 
 from starmill import scratch
 from starmill.operators.joins import MAX_BROADCAST_SETTING, lookup, narrow_to
+from starmill.operators.profiling import profile_text
 from starmill.plans.reports import queries as reports
+from starmill.plans.tickets.audit import rejects
 from starmill.plans.tickets.cleaning import clean_tickets
 from starmill.plans.tickets.feed import read_feed
 from starmill.plans.warehouse import queries as warehouse
@@ -76,6 +78,26 @@ def test_a_small_batch_does_not_shuffle_a_large_warehouse(spark, tiny_dir):
         assert "hashpartitioning" not in executed_plan(narrowed)
 
 
+def test_rejects_are_picked_from_the_wide_feed_before_any_shuffle(spark, tiny_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(rejects(read_feed(spark, tiny_dir)))
+    assert len(columns_read(plan, "ticket_feed")) == 29
+    above_scan = plan[: plan.index("ticket_feed.parquet")]
+    assert above_scan.rindex("Exchange") < above_scan.rindex("BroadcastHashJoin")
+
+
+def test_sketches_are_merged_in_two_levels_without_narrowing_the_scan(spark, tiny_dir):
+    plan = executed_plan(profile_text(read_feed(spark, tiny_dir).select("seat")))
+    assert plan.count("Exchange") == 2 and "Coalesce " not in plan
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    relay = scratch.Relay("steps")
+    first = relay.write(spark.range(3))
+    earlier = Path(urlparse(first.inputFiles()[0]).path)
+    assert relay.write(first.where("id > 0")).count() == 2 and not earlier.exists()
+
+
 def test_a_scope_removes_its_own_tables_also_from_other_threads(spark):
     def location(df):
         return Path(urlparse(df.inputFiles()[0]).path)

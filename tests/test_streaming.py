@@ -14,6 +14,7 @@ from starmill.schema import Snapshot, ddl
 from starmill.sources.stores import ParquetStore
 from starmill.streaming import loads, monitors
 from starmill.streaming.sessions import booking_sessions
+from starmill.streaming.tables import KeyedTable
 from tests.samples import catalogs, facts, feed, passenger, stored_tickets, ticket, write_tickets
 from tests.support import frame, rows
 
@@ -122,11 +123,32 @@ def test_arriving_files_load_once_and_faulty_ones_are_set_aside(spark, tmp_path)
 
     crash_after_writing(job())
     write_tickets(folder / "c.csv", ticket(1), ticket(2), ticket(3), columns=FEED_COLUMNS[::-1])
+    (folder / "zero.csv").touch()
     job().catch_up()
+    write_tickets(folder / "_d.csv", ticket(4))
     assert rows(job().result()) == [
+        ("in", "_d.csv", False, 0, Decimal("0.00")),
         ("in", "a.csv", False, 0, Decimal("0.00")),
         ("in", "b.csv", True, 1, Decimal("10.05")),
         ("in", "c.csv", True, 1, Decimal("10.05")),
+        ("in", "zero.csv", False, 0, Decimal("0.00")),
     ]
+    logged = spark.read.parquet(str(tmp_path / "state" / "files"))
+    assert {row.usable for row in logged.where("file_name = 'zero.csv'").collect()} == {False}
     quarantine = spark.read.parquet(str(tmp_path / "state" / "quarantine"))
     assert {(row.record_id, "EURO" in row.ticket) for row in quarantine.collect()} == {(3, True)}
+
+
+def test_a_batch_opens_few_files_however_long_the_history(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"key": "bigint", "value": "int"}, ["key"])
+    expected, opened = {}, []
+    for batch_id in [*range(16), *range(15, 22)]:
+        opened.append(len(table.changes(before=batch_id).inputFiles()))
+        changes = {batch_id % 5: batch_id, 100 + batch_id: 0}
+        table.write(frame(spark, table.columns, list(changes.items())).coalesce(1), batch_id)
+        expected |= changes
+    assert max(opened) <= 6 and opened[-1] == 3
+    assert dict(rows(table.read())) == expected
+
+    near = frame(spark, "key bigint", [(0,), (1,)])
+    assert rows(table.latest(table.changes(before=15, near=near))) == [(0, 10), (1, 11)]

@@ -19,6 +19,7 @@ from starmill.plans.warehouse.model import (
     TABLES,
     StoredWarehouse,
 )
+from starmill.plans.warehouse.trail import RunAudit
 from starmill.sources.jdbc import JdbcStore, embedded_database_url
 from starmill.sources.stores import ParquetStore
 from tests.samples import (
@@ -203,6 +204,48 @@ def test_a_faulty_delivery_loads_nothing(spark, tmp_path, columns, faulty, phase
     assert not any(store.exists(table) for table in TABLES)
 
 
+@pytest.mark.parametrize(
+    ("ending", "fault"), [(b"2,\xf1\n", "undecodable"), (b'2,"zq\n', "unclosed_quote")]
+)
+def test_a_stopped_run_records_its_phase_and_faulty_files(spark, tmp_path, ending, fault):
+    write_tickets(tmp_path / "in" / "a.csv", ticket(1))
+    with (tmp_path / "in" / "a.csv").open("ab") as file:
+        file.write(ending)
+    store, audit = ParquetStore(spark, str(tmp_path / "warehouse")), str(tmp_path / "audit")
+    for _ in range(2):
+        assert run_flight_etl(str(tmp_path / "in"), store, catalogs(spark), audit).refused
+    runs = spark.read.json(f"{audit}/runs").join(spark.read.parquet(f"{audit}/faulty_files"), "run")
+    assert rows(runs.select("status", "failed_phase", "fault")) == [(1, "extract", fault)] * 2
+    assert not store.exists(FACTS)
+
+
+def test_a_failed_audit_is_told_from_a_failed_load(spark, tmp_path, monkeypatch):
+    tickets = [ticket(1, passenger_age="130", status=""), ticket("01"), ticket(2, airline_code="")]
+    write_tickets(tmp_path / "in" / "a.csv", *tickets)
+    store = ParquetStore(spark, str(tmp_path / "warehouse"))
+
+    def run(audit):
+        return run_flight_etl(str(tmp_path / "in"), store, catalogs(spark), str(tmp_path / audit))
+
+    def fail(*arguments):
+        raise OSError("the audit's storage went away")
+
+    assert run("in/a.csv").failed_phase == "audit" and not store.exists(FACTS)
+    with monkeypatch.context() as patched:
+        patched.setattr(RunAudit, "write", fail)
+        result = run("audit")
+    assert (result.status, result.failed_phase, result.inserted[FACTS.name]) == (1, "audit", 1)
+
+    result = run("audit")
+    assert (result.status, sum(result.inserted.values())) == (0, 0)
+    assert rows(result.audit.read_trail()) == [
+        ("a.csv", 1, "passenger_age", 1, "repaired", "age_out_of_range", "130"),
+        ("a.csv", 1, "status", 1, "repaired", "defaulted", None),
+        ("a.csv", 2, "record_id", 1, "dropped", "duplicate", "01"),
+        ("a.csv", 3, "airline_code", 2, "excluded", "unresolved", None),
+    ]
+
+
 def test_a_database_receives_every_value_unchanged_and_once(spark, derby, awkward_dir):
     source = StoredWarehouse(spark, awkward_dir)
     expected = contents(source)
