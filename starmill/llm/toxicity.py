@@ -27,7 +27,10 @@ THRESHOLD = 0.5
 # Single terms are seen far less often than the lexicons' totals, and are held back more.
 _SUMMARY_PENALTY, _TERM_PENALTY = 0.1, 1.0
 
-_EXAMINED = "doc_id long, label int, votes array<tinyint>, columns array<int>, values array<float>"
+_EXAMINED = (
+    "doc_id long, label int, is_scored boolean, teaches boolean,"
+    " votes array<tinyint>, columns array<int>, values array<float>"
+)
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ def score_toxicity(
     that is collected or broadcast, but for one row per distinct pattern of votes.
 
     Whole texts are read, and hits count by their share of the words, so a stray word does not
-    condemn a long text. An empty text scores like any without hits. Repeated rows score alike.
+    condemn a long text. An empty text scores like any without hits, and equal texts score alike.
     """
     rows = texts(docs)
     sample = settle(bounded_sample(agreed_labels(labels), max_labelled), "labelled")
@@ -65,11 +68,12 @@ def score_toxicity(
     examine = partial(_examine, panel, sample.toArrow())
     examined = settle(map_slices(rows, examine, _EXAMINED), "votes")
 
-    seen = examined.groupBy("votes", "label").count().toArrow()
+    teaching = examined.where("teaches")
+    seen = teaching.groupBy("votes", "label").count().toArrow()
     votes = as_matrix(seen["votes"], len(panel.names))
     label_model = fit_label_model(votes, seen["count"].to_numpy(), seen["label"].to_numpy())
 
-    training = bounded_sample(examined, max_training).toArrow()
+    training = bounded_sample(teaching, max_training).toArrow()
     posteriors = label_model.posterior(as_matrix(training["votes"], len(panel.names)))
     known = training["label"].to_numpy()
     sizes = [panel.summary_features, len(mined.terms)]
@@ -83,20 +87,27 @@ def score_toxicity(
     def classify(columns: pa.Array, values: pa.Array) -> pa.Array:
         return pa.array(sigmoid(_features(columns, values, len(weights)) @ weights))
 
-    scores = examined.select("doc_id", F.round(classify("columns", "values"), 6).alias("score"))
+    score = F.round(classify("columns", "values"), 6).alias("score")
+    scores = examined.where("is_scored").select("doc_id", score)
     verdicts = scores.withColumn("toxic", F.col("score") >= THRESHOLD)
     return Toxicity(verdicts, panel.names, label_model)
 
 
 def _examine(panel: Panel, sample: pa.Table, batch: pa.RecordBatch) -> Columns:
+    """Every text as it is scored, and a mined one once more, as if unseen, to learn from."""
     in_sample = pc.index_in(batch["doc_id"], value_set=sample["doc_id"])
-    labels = sample["label"].take(in_sample).fill_null(UNLABELLED).to_numpy()
-    votes, features = panel.examine(batch["text"], labels)
+    known = sample["label"].take(in_sample).fill_null(UNLABELLED).to_numpy()
+    rows = np.r_[np.arange(len(batch)), np.flatnonzero(known != UNLABELLED)]
+    is_scored = np.arange(len(rows)) < len(batch)
+    labels = np.where(is_scored, UNLABELLED, known[rows])
+    votes, features = panel.examine(batch["text"].take(rows), labels)
     order = np.argsort(features.rows, kind="stable")
-    lengths = np.bincount(features.rows, minlength=len(batch))
+    lengths = np.bincount(features.rows, minlength=len(rows))
     return {
-        "doc_id": batch["doc_id"],
+        "doc_id": batch["doc_id"].take(rows),
         "label": labels,
+        "is_scored": is_scored,
+        "teaches": labels == known[rows],
         "votes": matrix_rows(votes),
         "columns": as_lists(features.columns[order].astype(np.int32), lengths),
         "values": as_lists(features.values[order].astype(np.float32), lengths),

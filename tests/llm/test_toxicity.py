@@ -55,9 +55,12 @@ def test_a_corpus_without_words(spark, data):
     assert rows(scores.select("doc_id", "toxic")) == [(doc_id, False) for doc_id, _ in data]
 
 
-def test_held_out_accuracy(spark, medium_dir):
+def test_scores_follow_the_text_alone_and_are_accurate_on_held_out_documents(spark, medium_dir):
     labels = dict(stored(medium_dir, "labels", "doc_id", "toxic"))
-    result = queries.weak_toxicity(spark, medium_dir).where("held_out").collect()
+    scored = queries.weak_toxicity(spark, medium_dir).collect()
+    text_of = dict(stored(medium_dir, "documents", "doc_id", "text"))
+    assert len({(text_of[row.doc_id], row.score) for row in scored}) == len(set(text_of.values()))
+    result = [row for row in scored if row.held_out]
     for label, bar in ((0, 0.99), (1, 0.85)):
         verdicts = [row.predicted for row in result if labels.get(row.doc_id) == label]
         assert verdicts.count(label) >= bar * len(verdicts) > 0
