@@ -26,7 +26,7 @@ def maintain_warehouse(
 
     Unused members go, the others take their catalog's current values, and the fact is stored by
     departure month. No key changes. A member whose new text would be too long stays as it is, and
-    is listed in ``report_folder/refused`` before any table is written.
+    is listed in the new table ``report_folder/refused`` before any other is written.
     """
     if any(map(target.exists, TABLES)):
         raise FileExistsError(f"{target.location} already holds a warehouse")
@@ -47,9 +47,10 @@ def maintain_warehouse(
         refreshed = {table: _refresh(used(table), table, listed[table]) for table in listed}
         changes = union_feeds([unused.withColumn("outcome", F.lit("removed")), *refreshed.values()])
         refused = changes.where("outcome = 'refused'").select("tabla", "member_key", "codigo_iata")
-        publish({"refused": refused}, report_folder)
+        publish({"refused": refused}, report_folder, replace=False)
         run_concurrently(target.spark, (partial(rewrite, table) for table in TABLES))
-        return publish({"summary": _summary(source, target, changes)}, report_folder)["summary"]
+        summary = {"summary": _summary(source, target, changes)}
+        return publish(summary, report_folder, replace=False)["summary"]
 
 
 def _refresh(members: DataFrame, table: Table, catalog: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ class Delivery:
 
 
 def take_in(spark: SparkSession, folders: str | list[str], output_folder: str) -> Delivery:
-    """Judge CSV files by their bytes, and replace three tables below ``output_folder``.
+    """Judge CSV files by their bytes, and write three new tables below ``output_folder``.
 
     ``records`` has the ``fields`` of every record of the readable files, by file and ``row_no``;
     the header is row 0. ``files`` gives each file's ``status``: ``read``, or why it was refused
@@ -36,22 +36,24 @@ def take_in(spark: SparkSession, folders: str | list[str], output_folder: str) -
     which is ``failed`` if any file was refused.
     """
     folders = [folders] if isinstance(folders, str) else folders
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        return publish({name: table}, output_folder, replace=False)[name]
+
     with scratch_scope(spark):
         scanned, paths = scan_lines(spark, folders, CSV_PATTERN, separator="\n")
         lines = _count_within_splits(scanned)
         splits = materialize(_count_across_splits(lines), "splits")
-        records = _records(lines.join(splits.where("status = 'read'"), _SPLIT))
-        records = publish({"records": records}, output_folder)["records"]
+        records = write("records", _records(lines.join(splits.where("status = 'read'"), _SPLIT)))
 
         silent = files_without_lines(spark, folders, CSV_PATTERN)
         refused = silent.selectExpr("path", "if(hidden, 'hidden_name', 'empty') AS status")
         verdicts = refused.unionByName(splits.select("path", "status").distinct())
         judged = paths.join(verdicts, "path", "left").fillna({"status": "read"})
-        files = publish({"files": _summary(judged, records)}, output_folder)["files"]
+        files = write("files", _summary(judged, records))
 
     outcome = files.selectExpr("count(*) AS files", "count_if(status != 'read') > 0 AS failed")
-    outcome = publish({"delivery": outcome}, output_folder)["delivery"]
-    return Delivery(files, records, outcome.first().failed)
+    return Delivery(files, records, write("delivery", outcome).first().failed)
 
 
 def _count_within_splits(scanned: DataFrame) -> DataFrame:

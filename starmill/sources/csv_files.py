@@ -170,16 +170,15 @@ def parse_lines(lines: DataFrame, paths: DataFrame) -> CsvFiles:
 def require_columns(files: CsvFiles, required: Sequence[str], report: str | None = None) -> None:
     """Raise ``ExtractionError`` unless there are files and every one is usable.
 
-    The message names the first faulty files. The check of all of them is written to the table
-    ``report``, replacing an earlier one.
+    The message names the first faulty files. All of them are added to the table ``report``, with
+    the time of the check.
     """
     if files.all_usable(required):
         return
     faulty = files.check(required).where("NOT usable").orderBy("path")
     faults = list(map(_describe_fault, faulty.take(_FAULTS_IN_MESSAGE)))
     if report is not None and faults:
-        FileSystem(faulty.sparkSession, report).require_replaceable(report)
-        faulty.write.parquet(report, mode="overwrite")
+        faulty.withColumn("checked_at", F.current_timestamp()).write.parquet(report, mode="append")
         faults.append(f"all faulty files are listed in {report}")
     raise ExtractionError("; ".join(faults) or "no CSV files were found")
 

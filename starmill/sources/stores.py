@@ -78,13 +78,18 @@ def _by_month(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn("month", F.substring(F.col(table.month_of).cast("string"), 1, 7))
 
 
-def publish(results: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each result as ``folder/<name>``, replacing an earlier one, and return their scans."""
+def publish(
+    results: Mapping[str, DataFrame], folder: str, replace: bool = True
+) -> dict[str, DataFrame]:
+    """Write each result as ``folder/<name>`` and return their scans.
+
+    An earlier result of that name is replaced or, without ``replace``, is an error.
+    """
 
     def write(name: str, result: DataFrame) -> DataFrame:
         path = f"{folder}/{name}"
         FileSystem(spark, path).require_replaceable(path)
-        result.write.parquet(path, mode="overwrite")
+        result.write.parquet(path, mode="overwrite" if replace else "error")
         return spark.read.schema(result.schema).parquet(path)
 
     spark = next(iter(results.values())).sparkSession

@@ -92,3 +92,7 @@ def test_shortest_paths_prefer_low_cost_then_few_legs(spark, any_size):
     edges = [(chance.randrange(15), chance.randrange(15), chance.randrange(4)) for _ in range(35)]
     df = frame(spark, "src int, dst int, cost int", edges)
     assert rows(graphs.shortest_paths(df)) == brute_force.shortest_paths(edges)
+
+
+def test_pagerank_of_no_edges(spark):
+    assert rows(graphs.pagerank(frame(spark, "src int, dst int, weight int", []))) == []

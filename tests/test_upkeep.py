@@ -36,7 +36,8 @@ def test_a_tidied_warehouse_is_stable_and_still_takes_loads(spark, tmp_path):
     airports = tidy.read(AIRPORTS).drop(AIRPORTS.key)
     assert rows(airports) == [("AAA", "Nueva", None, "Norte"), ("BBB", None, None, None)]
     assert spark.read.parquet(f"{reports}/refused").first().codigo_iata == "BBB"
-    assert {row[2:4] for row in rows(maintain_warehouse(tidy, again, newer, reports))} == {(0, 0)}
+    second = maintain_warehouse(tidy, again, newer, f"{reports}/second")
+    assert {row[2:4] for row in rows(second)} == {(0, 0)}
 
     later = feed(spark, ticket(1), ticket(2, departure_datetime="20/05/2025 10:00"))
     assert loading.load_feed(later, newer, tidy, reports)[FACTS.name] == 1
