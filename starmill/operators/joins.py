@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.text import tidy_name
-from starmill.operators.skew import hot_key_test
+from starmill.operators.skew import DEFAULT_MIN_HOT_ROWS, hot_key_test
 from starmill.session import shuffle_partitions
 
 # Session setting: the largest estimated size, in bytes, at which a lookup table is broadcast.
@@ -34,6 +34,7 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     row_id: str | None = None,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with few rows per key.
 
@@ -45,7 +46,7 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    is_hot = None if rows.isStreaming else hot_key_test(rows, on)
+    is_hot = None if rows.isStreaming else hot_key_test(rows, on, min_hot_rows)
     return salted_join(rows, table, on, how, is_hot, row_id)
 
 

@@ -17,15 +17,17 @@ _SIGHTINGS = 50
 _MERGE_LANES = 512
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(
+    df: DataFrame, keys: Sequence[str], min_rows: int = DEFAULT_MIN_HOT_ROWS
+) -> Column | None:
     """A condition that holds for the hot keys of ``df``, or ``None`` if it has none.
 
     A key is hot if it alone would fill half of an average shuffle partition, so there are at
     most twice as many as partitions. They are estimated from a sample of the key columns and
-    decide only where rows are processed, never which.
+    decide only where rows are processed, never which. The session may override ``min_rows``.
     """
     spark = df.sparkSession
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(min_rows)))
     fraction = min(1.0, _SIGHTINGS / min_rows)
     most = 2 * shuffle_partitions(spark)
     fingerprint = F.xxhash64(*keys)
