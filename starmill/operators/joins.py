@@ -66,7 +66,7 @@ def salted_join(
     spread = F.hash(row_id) if row_id else F.hash(*rows.columns)
     salted = rows.withColumn("_salt", F.pmod(spread, salts))
     # Hot keys are recognised by their hash, which needs the same key types on both sides.
-    typed = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
+    typed = table.withColumns({name: F.col(name).cast(dict(rows.dtypes)[name]) for name in on})
     repeated = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
