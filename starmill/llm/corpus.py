@@ -56,13 +56,13 @@ def settle(df: DataFrame, label: str) -> DataFrame:
 
     A chain of such steps needs the disk space of its largest step rather than of all together.
     """
-    with _freeing_shuffles(df.sparkSession):
+    with freeing_shuffles(df.sparkSession):
         return materialize(df, label)
 
 
 def settle_counting(df: DataFrame, label: str, total: Column) -> tuple[DataFrame, int]:
     """``settle``, and the value of one aggregate that is taken during the same pass; 0 for null."""
-    with _freeing_shuffles(df.sparkSession):
+    with freeing_shuffles(df.sparkSession):
         table, totals = materialize_counting(df, label, total=total)
     return table, totals["total"] or 0
 
@@ -91,7 +91,8 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query in the block remove its shuffle files as soon as it ends."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

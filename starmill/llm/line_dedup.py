@@ -13,11 +13,15 @@ Two things keep that affordable, and neither loses a match:
   other line shares. Variants that could meet no other line are never spelt out.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.corpus import settle, texts, with_texts
+from starmill.llm.corpus import freeing_shuffles, settle, settle_counting, texts, with_texts
+from starmill.llm.ordering import with_group_totals
 from starmill.operators.joins import lookup
+from starmill.scratch import scratch_path, scratch_scope
 
 # Windows shrink by this factor from one pass to the next, down to this many characters.
 _WINDOW = 16
@@ -25,22 +29,30 @@ _WINDOW = 16
 # Halves are cut to a multiple of this length, so lines one edit apart mostly cut alike.
 _HALF_STEP = 8
 
+# What identifies a line, and orders it among all others.
+_PLACE = ("doc_id", "line_no", "digest")
+
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` that is left, ``n_lines`` and its ``removed_lines``.
 
     Lines end at line feeds and count from 0. A line goes if an earlier one, by id and then line
     number, is within ``max_edits`` character edits of it, whether or not that one stays. Blank
-    lines always stay. Rows that share an id are treated alike if their texts are equal; otherwise
-    their lines of equal number are ordered by digest.
+    lines always stay, and equal lines are known by a 128-bit digest. Rows that share an id are
+    treated alike if their texts are equal; otherwise lines of equal number are ordered by digest.
 
     With one edit, lines of any length are cheap. With more, every line emits about
     ``length ** max_edits`` variants, which suits short lines such as titles or menu entries.
     """
     if max_edits < 0:
         raise ValueError("max_edits cannot be negative")
-    marks = _repeated_lines(docs, max_edits).groupBy("doc_id")
-    marks = settle(marks.agg(F.collect_set(F.struct("line_no", "digest")).alias("marks")), "marks")
+    spark = docs.sparkSession
+    path = scratch_path(spark, "marks")
+    with scratch_scope(spark), freeing_shuffles(spark):
+        marks = _repeated_lines(docs, max_edits).groupBy("doc_id")
+        marks = marks.agg(F.collect_set(F.struct("line_no", "digest")).alias("marks"))
+        marks.write.parquet(path)
+    marks = spark.read.schema(marks.schema).parquet(path)
 
     split = texts(docs).join(marks, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
     own = F.filter("marks", lambda mark: _digest(F.get("lines", mark.line_no)) == mark.digest)
@@ -56,24 +68,24 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
 def _repeated_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     """``doc_id``, ``line_no`` and ``digest`` of the lines that have an earlier match."""
-    halves = F.transform(_halves(F.col("line")), lambda half: half.context)
-    lines = settle(_lines(texts(docs)).select("place", halves.alias("contexts")), "lines")
-    distinct = lines.groupBy("place.digest").agg(
-        F.min("place").alias("place"),
-        F.first("contexts").alias("contexts"),
-        F.count("*").alias("n"),
-    )
-    distinct = settle(distinct.drop("digest"), "distinct-lines")
-
-    firsts = distinct.where("n > 1").selectExpr("place.digest", "place AS first")
-    occurrences = lookup(lines.select("place", "place.digest"), firsts, ["digest"], "inner")
-    copies = occurrences.where("place > first").select("place.*")
+    lines = _lines(texts(docs)).withColumn("length", F.length("line"))
+    contexts = F.array(*(context for context, _ in _halves()))
+    lines = settle(lines.select(*_PLACE, contexts.alias("contexts")), "lines")
+    earliest = F.min(F.struct("doc_id", "line_no", "contexts")).alias("first")
+    distinct = lines.groupBy("digest").agg(earliest, F.count("*").alias("uses"))
+    distinct = settle(distinct.select("digest", "first.*", "uses"), "distinct-lines")
+
+    place = F.struct("doc_id", "line_no")
+    repeated = distinct.where("uses > 1").select("digest", place.alias("first"))
+    occurrences = lookup(lines.select(*_PLACE), repeated, ["digest"], "inner")
+    copies = occurrences.where(place > F.col("first")).select(*_PLACE)
+    firsts = distinct.select(F.struct(*_PLACE).alias("place"), "contexts")
     if max_edits == 0:
         return copies
     if max_edits == 1:
-        cores = _narrowed_cores(docs, distinct)
+        cores = _narrowed_cores(docs, firsts)
     else:
-        cores = _fetch(docs, distinct).selectExpr("place", "0L AS context", "line AS core")
+        cores = _fetch(docs, firsts).selectExpr("place", "0L AS context", "line AS core")
     return copies.unionByName(_join_variants(cores, max_edits).select("place.*"))
 
 
@@ -82,14 +94,13 @@ def _digest(line: Column) -> Column:
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """Each non-blank ``line`` with its ``place``, by which lines are ordered."""
+    """Each non-blank ``line`` with its ``line_no`` and ``digest``."""
     split = rows.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    place = F.struct("doc_id", "line_no", _digest(F.col("line")).alias("digest"))
-    return split.where(F.col("line").rlike(r"\S")).withColumn("place", place)
+    return split.where(F.col("line").rlike(r"\S")).withColumn("digest", _digest(F.col("line")))
 
 
 def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted``, which has one row per ``place``, with the text of each ``line``."""
+    """``wanted`` with the text of the ``line`` at each ``place``."""
     by_document = wanted.groupBy("place.doc_id").agg(F.collect_list(F.struct("*")).alias("wanted"))
     rows = with_texts(settle(by_document, "wanted-lines"), docs)
     # A generator binds the split lines, which a projection would recompute for every wanted one.
@@ -98,59 +109,54 @@ def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return split.select(F.inline(found)).where(_digest(F.col("line")) == F.col("place.digest"))
 
 
-def _narrowed_cores(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def _narrowed_cores(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """The short ``core`` of each window in which a line may be one edit from another line.
 
     ``context`` is a hash of all the rest of the line.
     """
-    halves = distinct.select("place", F.explode("contexts").alias("context"))
-    wanted = _shared(halves).groupBy("place").agg(F.collect_list("context").alias("contexts"))
-    opened = _fetch(docs, wanted).select("place", "contexts", F.inline(_halves(F.col("line"))))
-    cores = settle(opened.where("array_contains(contexts, context)").drop("contexts"), "halves")
-
-    longest = cores.agg(F.max(F.length("core"))).first()[0] or 0
-    widths = [_WINDOW**power for power in range(7, 0, -1) if 2 * _WINDOW**power <= longest]
-    for width in widths:
-        windows = settle(_cut_windows(cores, width), "windows")
-        cores = settle(_shared(windows), "cores")
+    halves = firsts.select("place", F.explode("contexts").alias("context")).dropna()
+    opened = _fetch(docs, _shared(halves, "context")).withColumn("length", F.length("line"))
+    core = F.coalesce(*(F.when(context == F.col("context"), core) for context, core in _halves()))
+    cores = opened.select("place", "context", core.alias("core"))
+    cores, longest = settle_counting(cores, "halves", F.max(F.length("core")))
+    for width in (_WINDOW**power for power in range(7, 0, -1) if 2 * _WINDOW**power <= longest):
+        cores = settle(_shared(_cut_windows(cores, width), "context"), "cores")
     return cores
 
 
-def _shared(windows: DataFrame) -> DataFrame:
-    contexts = windows.groupBy("context").count().where("count > 1").select("context")
-    return lookup(windows, settle(contexts, "contexts"), ["context"], "left_semi", row_id="place")
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    return with_group_totals(rows, key, uses=F.count("*")).where("uses > 1").drop("uses")
 
 
-def _window(text: Column, context: Column, before: Column, after: Column) -> Column:
-    """Move ``before`` leading and ``after`` trailing characters of ``text`` into its context."""
+def _window(text: str, context: Column, before: Column, after: Column) -> tuple[Column, Column]:
+    """The context and core once ``before`` leading and ``after`` trailing characters are hashed."""
     outside = F.xxhash64(context, before, after, F.left(text, before), F.right(text, after))
-    core = F.substring(text, before + 1, F.length(text) - before - after)
-    return F.struct(outside.alias("context"), core.alias("core"))
+    return outside, F.substring(text, before + 1, F.col("length") - before - after)
 
 
-def _steps(text: Column, width: int) -> Column:
-    """How often ``width`` fits into the text, and into a partner that is one character shorter."""
-    length = F.length(text)
-    fits = (F.floor(n / width).cast("int") for n in (length, F.greatest(length - 1, F.lit(0))))
-    return F.array_distinct(F.array(*fits))
+def _steps(width: int) -> list[Column]:
+    """How often ``width`` fits into a text, and into a partner that is one character shorter."""
+    return [F.expr(f"int({length} div {width})") for length in ("length", "(length - 1)")]
 
 
-def _halves(line: Column) -> Column:
-    def both(steps: Column) -> Column:
+def _halves() -> Iterator[tuple[Column, Column]]:
+    """The windows that leave either half of a line outside. Those that repeat have no context."""
+    own, shorter = _steps(2 * _HALF_STEP)
+    for steps, is_new in ((own, F.lit(True)), (shorter, shorter != own)):
         half, none = steps * _HALF_STEP, F.lit(0)
-        return F.array(_window(line, none, half, none), _window(line, none, none, half))
-
-    return F.array_distinct(F.flatten(F.transform(_steps(line, 2 * _HALF_STEP), both)))
+        for sides, needed in (((half, none), is_new), ((none, half), is_new & (steps > 0))):
+            context, core = _window("line", none, *sides)
+            yield F.when(needed, context), core
 
 
 def _cut_windows(cores: DataFrame, width: int) -> DataFrame:
     """Every way to delete one window. Any single edit of a core falls inside one of them."""
-    core = F.col("core")
-    counts = F.array_distinct(F.transform(_steps(core, width), lambda n: F.greatest(n, F.lit(1))))
-    cut = cores.withColumn("n", F.explode(counts))
+    counts = F.array_distinct(F.array(*(F.greatest(n, F.lit(1)) for n in _steps(width))))
+    cut = cores.withColumn("length", F.length("core")).withColumn("n", F.explode(counts))
     cut = cut.withColumn("i", F.explode(F.sequence(F.lit(1), "n")))
     before, after = (F.col("i") - 1) * width, (F.col("n") - F.col("i")) * width
-    return cut.select("place", F.inline(F.array(_window(core, F.col("context"), before, after))))
+    window = _window("core", F.col("context"), before, after)
+    return cut.select("place", *window).toDF("place", "context", "core")
 
 
 def _join_variants(cores: DataFrame, max_edits: int) -> DataFrame:
@@ -169,11 +175,9 @@ def _join_variants(cores: DataFrame, max_edits: int) -> DataFrame:
         )
         variants = variants.unionByName(latest)
     key = F.xxhash64("context", "variant").alias("key")
-    variants = settle(variants.select("place", "core", "cuts", key), "variants")
+    variants = settle(_shared(variants.select("place", "core", "cuts", key), "key"), "variants")
 
     leaders = variants.groupBy("key", "cuts").agg(F.min(F.struct("place", "core")).alias("leader"))
-    met = variants.groupBy("key").count().where("count > 1")
-    leaders = settle(leaders.join(met, "key", "left_semi").drop("cuts"), "leaders")
-    pairs = lookup(variants.drop("cuts"), leaders, ["key"], "inner", row_id="place")
+    pairs = lookup(variants, leaders.drop("cuts"), ["key"], "inner", row_id="place")
     within_bound = F.levenshtein("core", "leader.core", max_edits) >= 0
     return pairs.where((F.col("leader.place") < F.col("place")) & within_bound).select("place")
