@@ -19,12 +19,12 @@ _ALWAYS_FITS_BYTES = 256 * 1024
 _BITMAP_WORDS = 1_048_573
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, always_fits: int = _ALWAYS_FITS_BYTES) -> bool:
     """Whether Spark's size estimate, which starts from the files read, is within the limit."""
     spark = table.sparkSession
     if (limit := spark.conf.get(MAX_BROADCAST_SETTING, None)) is None:
         threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        limit = max(threshold, _ALWAYS_FITS_BYTES)
+        limit = max(threshold, always_fits)
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= int(limit)
 
 

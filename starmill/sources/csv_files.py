@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmill.filesystem import FileSystem
 from starmill.functions.csv import ends_inside_quotes, split_fields
+from starmill.operators.joins import fits_broadcast
 from starmill.schema import ddl
 from starmill.scratch import materialize
 from starmill.sources.listing import CSV_PATTERN, folder_and_name, scan_lines
@@ -29,6 +30,10 @@ _FAULTS = {
     "unclosed_quote": "has a line that ends inside a quoted field",
 }
 
+# Broadcasting the splits spares a shuffle of every line, so it pays far beyond Spark's threshold.
+# This much Parquet describes about a million splits.
+_SPLITS_BROADCAST_BYTES = 64 << 20
+
 
 class ExtractionError(Exception):
     """A delivery cannot be read: it has no files, or some of them are faulty."""
@@ -115,8 +120,11 @@ class CsvFiles:
     def _records(self, splits: DataFrame) -> DataFrame:
         if hidden := self.paths.where("hidden").select(*folder_and_name()).first():
             raise ExtractionError(f"{hidden.file_name} {_FAULTS['hidden_name']}")
+        named = splits.select("*", *folder_and_name())
+        if fits_broadcast(self.splits, _SPLITS_BROADCAST_BYTES):
+            named = F.broadcast(named)
         # No key is hot in this join: a split is at most one input partition.
-        joined = self.lines.join(splits.select("*", *folder_and_name()), ["path", "split"])
+        joined = self.lines.join(named, ["path", "split"])
         numbered = joined.withColumn("row_no", F.col("place") + F.col("place_to_row"))
         return numbered.where("row_no > 0")
 

@@ -5,7 +5,6 @@ replayed after a failure completes its first attempt and repeats nothing.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,9 +94,9 @@ def load_arriving_files(
     file_log = KeyedTable(spark, f"{location}/files", _FILES, ["folder", "file_name"])
 
     def load_batch(lines: DataFrame, batch_id: int) -> None:
-        files = parse_lines(lines, files_without_lines(spark, folders, CSV_PATTERN))
-        with_lines = files.splits.selectExpr("path", "false AS hidden").distinct()
-        files = replace(files, paths=with_lines.unionByName(files.paths))
+        with_lines = lines.selectExpr("path", "false AS hidden").distinct()
+        silent = files_without_lines(spark, folders, CSV_PATTERN)
+        files = parse_lines(lines, with_lines.unionByName(silent))
         checked = materialize(files.check(FEED_COLUMNS), "checked")
         file_log.write(checked, batch_id)
         source = F.concat_ws("/", f"{ROW_ORDER}.folder", f"{ROW_ORDER}.file_name")
