@@ -13,11 +13,13 @@ import heapq
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.corpus import settle
-from starmill.llm.ordering import number_shuffled
+from starmill.llm.corpus import settle, settle_counting
+from starmill.llm.ordering import number_shuffled, shuffled_order
+from starmill.operators.joins import lookup, union_feeds
+from starmill.session import shuffle_partitions
 
 BLOCK_SIZE = 4
 
@@ -101,15 +103,34 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE)
     """The selected rows of ``docs`` with all their columns, sorted into the order of the mixture.
 
     Rows with the same id and source take one place together.
+
+    The texts are shuffled only once. Each source enters the mixture in the order of its draws, so
+    the last draw that it has in each output partition tells every row where to go, or to stay out.
     """
-    placed = schedule_documents(_sources(docs).distinct(), weights, block_size).where("selected")
     key = F.struct(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
     ).alias("key")
-    order = settle(placed.select(key, "slot", "place"), "mixture")
-    rows = docs.select(key, F.struct("*").alias("row"))
-    return rows.join(order, "key").orderBy("slot", "place").select("row.*")
+    placed = schedule_documents(_sources(docs).distinct(), weights, block_size).where("selected")
+    placed, last = settle_counting(placed.select(key, "slot", "place"), "mixture", F.max("slot"))
+    parts = shuffle_partitions(docs.sparkSession)
+    placed = placed.withColumn("part", F.expr(f"int(slot * {parts} div {last + 1})"))
+
+    # A source's cuts are listed by the leading bits of the draw, so that each list stays short.
+    draw = shuffled_order("key.doc_id")
+    leading = F.shiftright(draw, 64 - max(parts.bit_length() - 4, 1)).alias("leading")
+    stretch = F.struct("key.source", leading).alias("stretch")
+    ends = placed.groupBy(stretch, "part").agg(F.max(draw).alias("last"))
+    cuts = ends.groupBy("stretch").agg(F.collect_list(F.struct("last", "part")).alias("cuts"))
+
+    rows = docs.select(key, F.struct("*").alias("row")).where("key.doc_id IS NOT NULL")
+    rows = lookup(rows.select("*", stretch), settle(cuts, "cuts"), ["stretch"], "inner", "key")
+    part = F.array_min(F.filter("cuts", lambda cut: cut.last >= draw)).getField("part")
+    routed = rows.select("key", "row", part.alias("part")).where("part IS NOT NULL")
+    together = union_feeds([routed, placed]).repartitionById(parts, "part")
+    own = Window.partitionBy("part", "key")
+    ordered = together.withColumns({name: F.max(name).over(own) for name in ("slot", "place")})
+    return ordered.dropna(subset="row").sortWithinPartitions("slot", "place").select("row.*")
 
 
 def earliest_deadline_first(weights: Sequence[int]) -> Iterator[int]:

@@ -11,6 +11,11 @@ from starmill.operators.skew import hot_key_test
 _STRETCH_BITS = 12
 
 
+def shuffled_order(doc_id: str) -> Column:
+    """A fixed pseudo-random sort key, which differs for any two ids."""
+    return F.xxhash64(F.lit("order"), doc_id)
+
+
 def number_shuffled(rows: DataFrame, group: str, into: str) -> DataFrame:
     """Number each non-null ``group`` from 0 without gaps, in the order of a hash of ``doc_id``.
 
@@ -18,7 +23,7 @@ def number_shuffled(rows: DataFrame, group: str, into: str) -> DataFrame:
     and offset by the sizes of those before them, so no task sorts a whole group.
     """
     rows = settle(rows, "to-number")
-    draw = F.xxhash64(F.lit("order"), "doc_id")
+    draw = shuffled_order("doc_id")
     placed = rows.withColumn("_stretch", F.shiftright(draw, 64 - _STRETCH_BITS))
     so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_stretch"))
     sizes = placed.groupBy(group, "_stretch").count()

@@ -54,7 +54,7 @@ def test_blocks_run_inside_their_windows_until_a_source_is_used_up(spark):
     assert sum(row.source is None for row in chosen) == 41
 
 
-def test_the_mixture_keeps_columns_and_order_however_it_is_partitioned(spark):
+def test_the_mixture_keeps_columns_and_order_however_it_is_partitioned(spark, any_size):
     docs = corpus(spark, {"a": 4, "b": 20}, more=[(0, "a"), (None, "a")])
     mixed = mix_sources(docs, {"a": 1, "b": 2}, block_size=1)
     assert mixed.columns == docs.columns
