@@ -20,6 +20,9 @@ from starmill.operators.joins import lookup, mark_listed
 # A level takes this many steps of the binomial tree at once, and so merges 8 runs.
 STEPS_PER_LEVEL = 3
 
+# Copies travel with their texts, so a group is worth splitting long before one of narrow rows is.
+_MIN_HOT_COPIES = 1_000
+
 
 def sha256(text: Column) -> Column:
     """The SHA-256 of a text's UTF-8 bytes."""
@@ -47,11 +50,11 @@ def exact_duplicates(
     single = root.where("group_size = 1").withColumn("doc_id", F.col("keep_id"))
 
     repeated = root.where("group_size > 1").select("digest")
-    suspects = lookup(digests, repeated, ["digest"], "left_semi", row_id="doc_id")
+    suspects = lookup(digests, repeated, ["digest"], "left_semi", "doc_id", _MIN_HOT_COPIES)
     suspects = settle(suspects.selectExpr("doc_id", "digest AS expected").distinct(), "suspects")
     fetched = with_texts(suspects, docs).where(digest(F.col("text")) == F.col("expected"))
     copies, verified = merge_runs(fetched.select("doc_id", *leaf, "text"), best, steps_per_level)
-    members = lookup(copies, verified, ["digest", "text"], "inner", row_id="doc_id")
+    members = lookup(copies, verified, ["digest", "text"], "inner", "doc_id", _MIN_HOT_COPIES)
 
     everyone = single.unionByName(members.drop("text", "run"))
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
