@@ -5,11 +5,12 @@ short and bounds what a lost executor costs.
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup, salted_join, union_feeds
+from starmill.operators.joins import lookup, salted_join
 from starmill.operators.skew import hot_key_test
 from starmill.scratch import Relay, materialize, scratch_path, scratch_scope
 
@@ -113,14 +114,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     with scratch_scope(spark):
         direct = materialize(best(edges.selectExpr(*pair, "bigint(cost) cost", "1 legs")), "edges")
         onward, frontier, found = direct.drop("legs").toDF("dst", "next", "step"), direct, direct
-        longer, legs = scratch_path(spark, "paths"), 1
-        while not frontier.isEmpty():
-            legs += 1
+        longer = scratch_path(spark, "paths")
+        for legs in count(2):
             extended = lookup(frontier, onward, ["dst"], "inner", row_id="src").selectExpr(
                 "src", "next AS dst", "cost + step AS cost", "legs + 1 AS legs"
             )
-            improved = best(union_feeds([found, extended])).where(F.col("legs") == legs)
-            improved.write.parquet(longer, mode="append", partitionBy="legs")
+            improved, seen = best(found.union(extended)).where(F.col("legs") == legs), Observation()
+            counted = improved.drop("legs").observe(seen, F.count("*").alias("paths"))
+            counted.write.parquet(f"{longer}/legs={legs}")
+            if not seen.get["paths"]:
+                break
             written = spark.read.schema(direct.schema).parquet(longer)
             frontier, found = written.where(F.col("legs") == legs), direct.unionByName(written)
         best(found).write.parquet(result)
