@@ -264,9 +264,12 @@ def _name_components(profiles: DataFrame, nodes: DataFrame, components: DataFram
     grouped = placed.where("copies > 1 OR component IS NOT NULL").select(
         *_IDENTITY, "doc_id", "copies", F.coalesce("component", "node").alias("component")
     )
-    totals = {"first_id": F.min("doc_id"), "size": F.sum("copies")}
-    named = with_group_totals(settle(grouped, "grouped"), "component", **totals)
-    named = settle(named.select(*_IDENTITY, *totals), "named")
+    grouped = settle(grouped, "grouped")
+    totals = grouped.groupBy("component").agg(
+        F.min("doc_id").alias("first_id"), F.sum("copies").alias("size")
+    )
+    named = lookup(grouped, totals, ["component"], "inner", row_id="doc_id")
+    named = settle(named.select(*_IDENTITY, "first_id", "size"), "named")
     return lookup(profiles.select("doc_id", *_IDENTITY), named, _IDENTITY, row_id="doc_id").select(
         "doc_id",
         "n_shingles",
