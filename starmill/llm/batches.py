@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 
@@ -31,14 +33,18 @@ def map_slices(
 ) -> DataFrame:
     """Apply ``function`` to runs of whole rows that hold about ``slice_bytes`` of ``column``.
 
-    A task's memory then depends on its longest value, not on how Spark sizes its batches.
+    A task's memory then depends on its longest value. To the same end, a session that has not
+    chosen a size for its Arrow batches is given that of a slice.
     """
+    if df.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-            for start, end in pairwise([*run_starts(filled // slice_bytes), len(batch)]):
+            sizes = pc.binary_length(batch[column]).to_numpy()
+            before = np.cumsum(sizes, dtype=np.int64) - sizes
+            for start, end in pairwise([*run_starts(before // slice_bytes), len(batch)]):
                 columns = function(batch.slice(start, end - start))
                 yield pa.RecordBatch.from_pydict(columns, schema)
 
