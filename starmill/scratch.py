@@ -37,8 +37,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _current_folder(spark: SparkSession) -> str:
-    if (folder := _scope_folder.get()) is not None:
-        return folder
+    return _scope_folder.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _application_folders_lock:
         if application not in _application_folders:
@@ -83,16 +85,21 @@ def materialize_counting(df: DataFrame, label: str, **totals: Column) -> tuple[D
 
 
 class Relay:
-    """The tables of an iteration, in which each step reads only the one before it."""
+    """The tables of an iteration, in which each step reads only the one before it.
+
+    They belong to the ``scratch_scope`` in which the relay was made, so a step may open its own.
+    """
 
     def __init__(self, label: str):
         self._label = label
+        self._scope = _scope_folder.get()
         self._folder: TemporaryFolder | None = None
 
     def write(self, df: DataFrame) -> DataFrame:
         """``materialize`` the next step, then remove the table of the previous one."""
         spark, previous = df.sparkSession, self._folder
-        self._folder = TemporaryFolder(spark, _current_folder(spark), self._label)
+        parent = self._scope or _application_folder(spark)
+        self._folder = TemporaryFolder(spark, parent, self._label)
         df.write.parquet(self._folder.path, mode="append")
         if previous is not None:
             previous.remove()

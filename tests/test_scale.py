@@ -98,6 +98,15 @@ def test_an_iteration_keeps_only_its_latest_table(spark):
     assert relay.write(first.where("id > 0")).count() == 2 and not earlier.exists()
 
 
+def test_a_steps_table_outlives_the_scope_of_that_step_but_not_that_of_its_iteration(spark):
+    with scratch.scratch_scope(spark):
+        relay = scratch.Relay("steps")
+        with scratch.scratch_scope(spark):
+            table = Path(urlparse(relay.write(spark.range(3)).inputFiles()[0]).path)
+        assert table.exists()
+    assert not table.exists()
+
+
 def test_a_scope_removes_its_own_tables_also_from_other_threads(spark):
     def location(df):
         return Path(urlparse(df.inputFiles()[0]).path)
