@@ -6,11 +6,14 @@ released block with the earliest deadline. After any number of slots ``t``, ever
 had ``w * t`` blocks, give or take less than one.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. One period is
-worked out from the weights alone, and all blocks find their slots by a join to it.
+worked out from the weights alone, and all blocks find their slots by a join to it. Sources that are
+too small for a slot in every period, of which there may be millions, are scheduled as one pool.
 """
 
 import heapq
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from enum import Enum
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,7 +29,14 @@ BLOCK_SIZE = 4
 # The largest sum of weights, and so the most rows of the broadcast period and list of sources.
 MAX_PERIOD = 100_000
 
-Weights = Mapping[str | None, int]
+
+class Pool(Enum):
+    """As a key of the weights, ``OTHERS`` stands for all the sources that are not listed."""
+
+    OTHERS = "others"
+
+
+Weights = Mapping[str | Pool | None, int]
 
 
 def tempered_weights(
@@ -34,15 +44,22 @@ def tempered_weights(
 ) -> Weights:
     """Targets that follow ``size ** exponent`` but ask no source for more than it holds.
 
-    Sizes are counted in blocks, over all documents. The weights are parts of ``period``, so a
-    source that is due less than one such part gets none.
+    Sizes are counted in blocks, over all documents. The weights are parts of ``period``, which
+    bounds their number. Sources that are due less than one part share that of ``Pool.OTHERS``.
     """
     sizes = settle(_sources(docs).groupBy("source").count(), "source-sizes")
     size = F.ceil(F.col("count") / block_size)
     scale = sizes.agg(F.sum(size) / F.sum(size**exponent)).scalar()
     quotas = sizes.select("source", F.least(size, F.round(size**exponent * scale)).alias("quota"))
-    weight = F.floor(F.col("quota") * period / quotas.agg(F.sum("quota")).scalar())
-    return dict(quotas.select("source", weight.alias("weight")).where("weight > 0").collect())
+    total = quotas.agg(F.sum("quota")).first()[0]
+    pooled = (F.col("quota") * period < F.lit(total)).alias("pooled")
+    streams = quotas.groupBy(pooled, F.when(~pooled, F.col("source"))).agg(F.sum("quota"))
+    return dict(
+        (Pool.OTHERS, math.ceil(quota * period / total))
+        if is_pool
+        else (source, math.floor(quota * period / total))
+        for is_pool, source, quota in streams.collect()
+    )
 
 
 def schedule_documents(
@@ -54,36 +71,38 @@ def schedule_documents(
     block's ``release``, ``deadline`` and ``slot``. A source's last block may be short. The mixture
     ends at the first slot whose source has run out; what comes before is ``selected``.
 
+    With a weight for ``Pool.OTHERS``, the unlisted sources are ``pooled``: shuffled together, they
+    have one share and one bound. The pool's weight may be rounded far up, so if it runs out before
+    the listed sources do, its further slots stay empty and the mixture goes on.
+
     Null is a source like any other. Documents of a source without weight are not selected and have
-    no slot. Equal deadlines go by source name, null first. Every repeated row has its own place,
-    and texts play no part.
+    no slot. Equal deadlines go by source name, null first and the pool last. Every repeated row has
+    its own place, and texts play no part.
     """
-    spark = docs.sparkSession
     if block_size < 1 or min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
         raise ValueError(f"need a positive block size, and weights of 0 to {MAX_PERIOD} in all")
-    names = sorted((name for name in weights if weights[name]), key=lambda n: (n is not None, n))
-    parts = [weights[name] for name in names]
-    period = max(sum(parts), 1)
-
-    slots = [[] for _ in names]
-    for slot, stream in enumerate(earliest_deadline_first(parts)):
-        slots[stream].append(slot)
-    layout = pa.schema({"stream": pa.int32(), "name": pa.string(), "slots": pa.list_(pa.int64())})
-    streams = spark.createDataFrame(pa.table([range(len(names)), names, slots], schema=layout))
+    if len(weights) > MAX_PERIOD:
+        raise ValueError(f"at most {MAX_PERIOD} sources can be listed; pool the others")
+    period, plan = max(sum(weights.values()), 1), _one_period(weights)
+    streams = docs.sparkSession.createDataFrame(plan)
     turns = streams.select("stream", F.posexplode("slots").alias("turn", "offset"))
-    streams = streams.select("stream", "name", F.size("slots").alias("weight"))
+    streams = streams.selectExpr("stream", "name", "pooled", "nullif(size(slots), 0) AS weight")
 
-    listed = _sources(docs).join(F.broadcast(streams), F.expr("source <=> name"), "left")
-    listed = listed.drop("name").fillna({"stream": -1})
+    named = F.broadcast(streams.where("NOT pooled").select("name", "stream"))
+    listed = _sources(docs).join(named, F.expr("source <=> name"), "left").drop("name")
+    listed = listed.fillna({"stream": len(plan) - 1})
+    streams = streams.drop("name")
     slot = F.expr(f"block div weight * {period} + offset").alias("slot")
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        due = blocks.withColumn("turn", F.expr("int(block % weight)"))
+        weighted = blocks.join(F.broadcast(streams), "stream")
+        due = weighted.withColumn("turn", F.expr("int(block % weight)"))
         return due.join(F.broadcast(turns), ["stream", "turn"], "left").select("*", slot)
 
-    sizes = streams.join(listed.groupBy("stream").count(), "stream", "left")
+    sizes = streams.select("stream").join(listed.groupBy("stream").count(), "stream", "left")
     first_missing = F.expr(f"(zeroifnull(count) + {block_size - 1}) div {block_size}")
-    end = with_slot(sizes.withColumn("block", first_missing)).agg(F.min("slot")).first()[0] or 0
+    first_gap = F.expr("coalesce(min(slot) FILTER (WHERE NOT pooled), min(slot), 0)")
+    [end] = with_slot(sizes.withColumn("block", first_missing)).agg(first_gap).first()
 
     numbered = number_shuffled(listed, "stream", "number")
     return with_slot(numbered.withColumn("block", F.expr(f"number div {block_size}"))).selectExpr(
@@ -96,6 +115,7 @@ def schedule_documents(
         f"((block + 1) * {period} + weight - 1) div weight AS deadline",
         "slot",
         f"coalesce(slot < {end}, false) AS selected",
+        "pooled AND weight IS NOT NULL AS pooled",
     )
 
 
@@ -136,7 +156,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE)
 def earliest_deadline_first(weights: Sequence[int]) -> Iterator[int]:
     """For each slot of one period, the position in ``weights`` of the source that fills it."""
     period = sum(weights)
-    waiting = [(0, source, 0) for source in range(len(weights))]
+    waiting = [(0, source, 0) for source, weight in enumerate(weights) if weight]
     released = []
     for slot in range(period):
         while waiting and waiting[0][0] <= slot:
@@ -148,6 +168,23 @@ def earliest_deadline_first(weights: Sequence[int]) -> Iterator[int]:
         yield source
 
 
+def _one_period(weights: Weights) -> pa.Table:
+    """Per listed source, and last for the pool: its ``stream`` number and ``slots`` in a period."""
+    names = sorted(weights.keys() - {Pool.OTHERS}, key=lambda name: (name is not None, name))
+    parts = [*(weights[name] for name in names), weights.get(Pool.OTHERS, 0)]
+    slots = [[] for _ in parts]
+    for slot, stream in enumerate(earliest_deadline_first(parts)):
+        slots[stream].append(slot)
+    return pa.table(
+        {
+            "stream": pa.array(range(len(parts)), pa.int32()),
+            "name": pa.array([*names, None], pa.string()),
+            "pooled": [False] * len(names) + [True],
+            "slots": pa.array(slots, pa.list_(pa.int64())),
+        }
+    )
+
+
 def _sources(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"))
     return rows.where("doc_id IS NOT NULL")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm import queries
 from starmill.llm.mixing import (
+    Pool,
     earliest_deadline_first,
     mix_sources,
     schedule_documents,
@@ -69,6 +70,26 @@ def test_tempering_thins_a_hot_source_and_spares_a_tiny_one(spark):
     assert tempered_weights(docs, period=833) == {"hot": 732, "cold": 100, None: 1}
 
 
+def test_sources_too_small_for_a_weight_enter_the_mixture_as_one_pool(spark):
+    docs = corpus(spark, {"hot": 400, "cold": 100, **{f"site-{n}": 1 for n in range(60)}})
+    weights = tempered_weights(docs, period=50, block_size=1)
+    assert weights == {"hot": 25, "cold": 12, Pool.OTHERS: 13}
+
+    chosen = schedule_documents(docs, weights, block_size=1).where("selected").collect()
+    assert all(row.release <= row.slot < row.deadline for row in chosen)
+    assert len({row.source for row in chosen if row.pooled}) == 60
+    assert sum(row.source == "cold" for row in chosen) == 100
+    by_slot = {row.slot: Pool.OTHERS if row.pooled else row.source for row in chosen}
+    while_pool_lasts = range(max(row.slot for row in chosen if row.pooled) + 1)
+    assert_fair([by_slot[n] for n in while_pool_lasts], {s: w / 50 for s, w in weights.items()})
+
+
+def test_a_pool_may_be_the_whole_mixture_but_takes_no_source_of_weight_zero(spark):
+    docs = corpus(spark, {"barred": 5, None: 2, **{f"site-{n}": 3 for n in range(9)}})
+    mixed = mix_sources(docs, {"barred": 0, Pool.OTHERS: 1})
+    assert rows(mixed) == rows(docs.where("NOT source <=> 'barred'"))
+
+
 def test_no_documents_no_weights_and_wrong_weights(spark):
     empty = corpus(spark, {})
     assert tempered_weights(empty) == {}
