@@ -10,7 +10,9 @@ others of their length.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,13 +70,14 @@ def search_index(
     schema = arrow_schema(_FINDS)
 
     def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        finds = _search_shard(nodes, block, k, max(width, k + 1)) if nodes and block else []
-        return pa.Table.from_pylist(finds, schema)
+        if not nodes or not block:
+            return schema.empty_table()
+        return _search_shard(nodes, block, k, max(width, k + 1)).cast(schema)
 
     visit = ("shard", "dimensions", "block")
     visits = answering.groupBy(*visit).cogroup(asking.groupBy(*visit))
+    # Two ids meet in one visit only, so tasks can cut their finds to the best k before the shuffle.
     finds = visits.applyInArrow(search, _FINDS)
-    finds = finds.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return finds.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -110,26 +113,29 @@ def _build_shard(rows: pa.Table, degree: int, width: int, alpha: float) -> Colum
     }
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, width: int) -> list[dict]:
+def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, width: int) -> pa.Table:
+    """For each query id, the ``k`` nearest of the other ids on its beams."""
     nodes, dimensions = nodes.sort_by("node"), nodes["dimensions"][0].as_py()
     graph = Graph(
         as_matrix(nodes["vector"], dimensions),
         as_matrix(nodes["edges"], len(nodes["edges"][0])),
         np.flatnonzero(nodes["entry"]),
     )
-    points, members = as_matrix(queries["vector"], dimensions), nodes["vec_ids"].to_pylist()
+    points = as_matrix(queries["vector"], dimensions)
     beams, _ = graph.search(points, width)
-
-    finds = []
-    for query_id, point, beam in zip(queries["vec_id"].to_pylist(), points, beams):
-        beam = beam[beam != NO_EDGE]
-        scores = np.sqrt(((graph.vectors[beam] - point) ** 2).sum(axis=1))
-        near = scores <= scores[: k + 1].max()
-        found = sorted(
-            (score, vec_id)
-            for score, node in zip(scores[near].tolist(), beam[near])
-            for vec_id in members[node][: k + 1]
-            if vec_id != query_id
-        )
-        finds += ({"query_id": query_id, "vec_id": n, "score": score} for score, n in found[:k])
-    return finds
+    scores = np.stack([np.sqrt(((graph.vectors[n] - points) ** 2).sum(axis=1)) for n in beams.T], 1)
+    askers, places = np.nonzero(beams != NO_EDGE)
+
+    # A node's ids are sorted and tie, so none after these can be among the best.
+    members = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1).take(beams[askers, places])
+    reached = pc.list_parent_indices(members).to_numpy()
+    finds = pd.DataFrame(
+        {
+            "query_id": queries["vec_id"].to_numpy()[askers[reached]],
+            "vec_id": members.flatten().to_numpy(),
+            "score": scores[askers, places][reached],
+        }
+    )
+    others = finds[finds["query_id"] != finds["vec_id"]].sort_values(["score", "vec_id"])
+    best = others.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
+    return pa.Table.from_pandas(best, preserve_index=False)

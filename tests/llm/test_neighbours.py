@@ -9,7 +9,7 @@ from starmill.llm import queries
 from starmill.llm.neighbours import build_index, search_index
 from starmill.llm.pruned_graph import NO_EDGE, build_graph, prune
 from tests.llm.corpora import stored
-from tests.support import frame, rows
+from tests.support import executed_plan, frame, rows
 
 VECTORS = "vec_id long, embedding array<float>, score string, shard string"
 
@@ -49,6 +49,20 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-14)
 
 
+def test_an_id_with_many_vectors_takes_one_place_at_its_smallest_distance(spark):
+    data = [(1, [n, 1.0]) for n in range(1, 9)] + [(2, [20.0, 1.0]), (3, [30.0, 1.0])]
+    asked = frame(spark, VECTORS, [(9, [0.0, 1.0]), (9, [33.0, 1.0]), (1, [0.0, 1.0])])
+    found = search_index(build_index(frame(spark, VECTORS, data)), asked, k=3)
+    assert "Partial" in executed_plan(found).partition("Exchange hashpartitioning(query_id")[2]
+    assert rows(found) == [
+        (1, 1, 2, 20.0),
+        (1, 2, 3, 30.0),
+        (9, 1, 1, 1.0),
+        (9, 2, 3, 3.0),
+        (9, 3, 2, 13.0),
+    ]
+
+
 def test_no_vectors(spark):
     empty = frame(spark, VECTORS, [])
     assert rows(search_index(build_index(empty), empty)) == []
