@@ -5,9 +5,14 @@ but the last return those documents' own columns. A row without an id is dropped
 as empty, and an empty table passes through as one.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.filesystem import FileSystem
 from starmill.llm import bpe, mixing
 from starmill.llm.corpus import drop_documents, read_documents
 from starmill.llm.exact_dedup import drop_exact_duplicates
@@ -15,7 +20,10 @@ from starmill.llm.jaccard_join import near_duplicates
 from starmill.llm.ordering import with_stored_position
 from starmill.llm.queries import BYTE_BPE_FILE, tokenizer_path, training_labels
 from starmill.llm.toxicity import score_toxicity
-from starmill.scratch import scratch_path, scratch_scope
+from starmill.scratch import Relay, scratch_scope
+from starmill.session import build_session
+
+log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +70,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to the folder's documents, writing each result to the shared folder.
+
+    A result is removed once the next is written, so the folder never holds more than two.
+    """
+    docs, relay = read_documents(spark, sf_dir), Relay("corpus")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
         with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+            docs = relay.write(stage(spark, docs, sf_dir))
+        log.info("stage %s is written", name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and store the token ids as a new Parquet table."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    if FileSystem(spark, options.output).exists(options.output):
+        parser.error(f"{options.output} exists already")
+    with scratch_scope(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
+    main()
