@@ -3,6 +3,8 @@
 from collections import Counter
 from itertools import accumulate
 
+import pytest
+
 import corpus_pipeline
 from starmill.llm.corpus import DOCUMENT_COLUMNS
 from starmill.scratch import materialize
@@ -50,6 +52,12 @@ def test_texts_that_were_never_stored_have_no_position(spark):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, DOCUMENT_COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, LABELS, []).write.parquet(str(tmp_path / "labels.parquet"))
-    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "encoded")])
+    encoded = spark.read.parquet(str(tmp_path / "encoded"))
     assert encoded.columns == ["doc_id", "position", "ids", "n_tokens", "decoded_sha256"]
     assert encoded.isEmpty()
+
+
+def test_an_existing_output_folder_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path / "absent"), str(tmp_path)])
