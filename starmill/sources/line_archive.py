@@ -2,13 +2,14 @@
 
 import posixpath
 from collections import defaultdict
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from starmill.filesystem import FileSystem
 from starmill.scratch import scratch_path, scratch_scope
-from starmill.session import shuffle_partitions
+from starmill.session import run_concurrently, shuffle_partitions
 from starmill.sources.listing import visible_name
 
 _FILE = ("folder", "file_name")
@@ -21,7 +22,8 @@ def restore_files(lines: DataFrame, root: str) -> None:
     file system of the shared checkpoint folder. A name that would hide its file is escaped.
 
     Executors write equal ranges of the lines, and the file system joins the pieces of a file that
-    spans several. Where it cannot, as on object stores, each file is streamed by one task.
+    spans several. Where it cannot, as on object stores, each file is streamed by one task. The
+    files then get their names several at a time, since each rename waits for the file system.
     """
     spark = lines.sparkSession
     filesystem, tasks = FileSystem(spark, root), shuffle_partitions(spark)
@@ -31,6 +33,9 @@ def restore_files(lines: DataFrame, root: str) -> None:
         lines = lines.repartition(tasks, *_FILE)
     in_order = lines.sortWithinPartitions(*_FILE, "line_no").select(*_FILE, "line_text")
 
+    def land(target: str, pieces: list[str]) -> None:
+        filesystem.move(filesystem.concatenate(pieces), target)
+
     with scratch_scope(spark):
         staging = scratch_path(spark, "restored")
         in_order.write.partitionBy(*_FILE).option("maxRecordsPerFile", 0).text(staging)
@@ -42,8 +47,7 @@ def restore_files(lines: DataFrame, root: str) -> None:
             pieces[posixpath.join(root, folder, visible_name(name))].append(piece)
         for folder in set(map(posixpath.dirname, pieces)):
             filesystem.make_folder(folder)
-        for target, own in pieces.items():
-            filesystem.move(filesystem.concatenate(own), target)
+        run_concurrently(spark, (partial(land, *file) for file in pieces.items()))
 
 
 def _plain_name(partition: str) -> str:
