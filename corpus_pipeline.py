@@ -44,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin oversized sources to their tempered share, and interleave what remains."""
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs))
+    return mixing.mix_sources(docs, mixing.tempered_quotas(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,13 +5,12 @@ released at slot ``floor(j / w)`` and due by ``ceil((j + 1) / w)``, and each slo
 released block with the earliest deadline. After any number of slots ``t``, every source has then
 had ``w * t`` blocks, give or take less than one.
 
-With whole-number weights the schedule repeats after as many slots as they add up to. One period is
-worked out from the weights alone, and all blocks find their slots by a join to it. Sources that are
-too small for a slot in every period, of which there may be millions, are scheduled as one pool.
+The targets are a table of exact quotas, for any number of sources, or a short list of whole-number
+weights. The schedule repeats after as many slots as they add up to. One period is worked out from
+the targets alone, and all blocks find their slots by a join to it.
 """
 
 import heapq
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from enum import Enum
 
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.corpus import settle, settle_counting
 from starmill.llm.ordering import number_shuffled, shuffled_order
+from starmill.llm.pfair import slot_table, total_slots
 from starmill.operators.joins import lookup, union_feeds
 from starmill.session import shuffle_partitions
 
@@ -39,48 +39,47 @@ class Pool(Enum):
 Weights = Mapping[str | Pool | None, int]
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, period: int = 20_000, block_size: int = BLOCK_SIZE
-) -> Weights:
-    """Targets that follow ``size ** exponent`` but ask no source for more than it holds.
+def tempered_quotas(
+    docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Per ``source``, a ``quota`` that follows ``size ** exponent`` but is no more than it holds.
 
-    Sizes are counted in blocks, over all documents. The weights are parts of ``period``, which
-    bounds their number. Sources that are due less than one part share that of ``Pool.OTHERS``.
+    Sizes and quotas are counted in blocks, over all documents.
     """
     sizes = settle(_sources(docs).groupBy("source").count(), "source-sizes")
     size = F.ceil(F.col("count") / block_size)
     scale = sizes.agg(F.sum(size) / F.sum(size**exponent)).scalar()
-    quotas = sizes.select("source", F.least(size, F.round(size**exponent * scale)).alias("quota"))
-    total = quotas.agg(F.sum("quota")).first()[0]
-    pooled = (F.col("quota") * period < F.lit(total)).alias("pooled")
-    streams = quotas.groupBy(pooled, F.when(~pooled, F.col("source"))).agg(F.sum("quota"))
-    return dict(
-        (Pool.OTHERS, math.ceil(quota * period / total))
-        if is_pool
-        else (source, math.floor(quota * period / total))
-        for is_pool, source, quota in streams.collect()
-    )
+    quota = F.least(size, F.round(size**exponent * scale)).cast("bigint")
+    return sizes.select("source", quota.alias("quota"))
 
 
 def schedule_documents(
-    docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE
+    docs: DataFrame, weights: Weights | DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The place in the mixture of every document, given its ``doc_id`` and ``source``.
 
     Adds the source's target ``share``, the document's ``block`` and ``place`` in it, and the
-    block's ``release``, ``deadline`` and ``slot``. A source's last block may be short. The mixture
-    ends at the first slot whose source has run out; what comes before is ``selected``.
+    block's ``release``, ``deadline`` and ``slot``. A source's last block may be short.
+
+    Given a table with one ``quota`` per ``source``, a source's first ``quota`` blocks are
+    ``selected``; if it holds fewer, its other slots stay empty. Given a mapping of weights, the
+    mixture ends at the first slot whose source has run out; what comes before is ``selected``.
 
     With a weight for ``Pool.OTHERS``, the unlisted sources are ``pooled``: shuffled together, they
     have one share and one bound. The pool's weight may be rounded far up, so if it runs out before
     the listed sources do, its further slots stay empty and the mixture goes on.
 
     Null is a source like any other. Documents of a source without weight are not selected and have
-    no slot. Equal deadlines go by source name, null first and the pool last. Every repeated row has
-    its own place, and texts play no part.
+    no slot. Equal deadlines go by quota, largest first, and then by a hash of the source; under
+    weights they go by name, null first and the pool last. Every repeated row has its own place, and
+    texts play no part.
     """
-    if block_size < 1 or min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"need a positive block size, and weights of 0 to {MAX_PERIOD} in all")
+    if block_size < 1:
+        raise ValueError("need a positive block size")
+    if isinstance(weights, DataFrame):
+        return _schedule_quotas(docs, weights, block_size)
+    if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
+        raise ValueError(f"need weights of 0 to {MAX_PERIOD} in all")
     if len(weights) > MAX_PERIOD:
         raise ValueError(f"at most {MAX_PERIOD} sources can be listed; pool the others")
     period, plan = max(sum(weights.values()), 1), _one_period(weights)
@@ -119,7 +118,9 @@ def schedule_documents(
     )
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights | DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The selected rows of ``docs`` with all their columns, sorted into the order of the mixture.
 
     Rows with the same id and source take one place together.
@@ -168,6 +169,37 @@ def earliest_deadline_first(weights: Sequence[int]) -> Iterator[int]:
         yield source
 
 
+def _schedule_quotas(docs: DataFrame, quotas: DataFrame, block_size: int) -> DataFrame:
+    """``schedule_documents`` for a table of quotas. Only the distinct quotas are collected."""
+    # Inside a struct, a null source joins and groups like any other.
+    stream = F.struct(F.col("source").cast("string").alias("source")).alias("stream")
+    streams = quotas.select(stream, F.col("quota").cast("bigint")).where("quota > 0")
+    streams = number_shuffled(streams.withColumn("doc_id", F.xxhash64("stream")), "quota", "member")
+    streams = settle(streams.drop("doc_id"), "quotas")
+    sizes = streams.groupBy("quota").agg(F.count("*").alias("members"))
+    tiers = sorted(map(tuple, sizes.collect()), reverse=True)
+    period = total_slots(tiers)
+    turns = settle(slot_table(docs.sparkSession, tiers), "turns")
+
+    listed = lookup(_sources(docs).select("doc_id", stream), streams, ["stream"], "left", "doc_id")
+    numbered = number_shuffled(listed, "stream", "number").join(F.broadcast(sizes), "quota", "left")
+    blocks = numbered.withColumn("block", F.expr(f"number div {block_size}"))
+    due = blocks.withColumn("turn", F.expr("block % quota * members + member"))
+    # The products are decimals, since billions of blocks would overflow a bigint.
+    return lookup(due, turns, ["quota", "turn"], "left", "doc_id").selectExpr(
+        "doc_id",
+        "stream.source",
+        f"zeroifnull(quota) / {max(period, 1)} AS share",
+        "block",
+        f"int(number % {block_size}) AS place",
+        f"block * {period}BD div quota AS release",
+        f"((block + 1) * {period}BD + quota - 1) div quota AS deadline",
+        f"block div quota * {period} + offset AS slot",
+        "coalesce(block < quota, false) AS selected",
+        "false AS pooled",
+    )
+
+
 def _one_period(weights: Weights) -> pa.Table:
     """Per listed source, and last for the pool: its ``stream`` number and ``slots`` in a period."""
     names = sorted(weights.keys() - {Pool.OTHERS}, key=lambda name: (name is not None, name))

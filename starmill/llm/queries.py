@@ -76,7 +76,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def pfair_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mixture that weighs sources by the square root of their size."""
     docs = read_documents(spark, data_dir)
-    return mixing.schedule_documents(docs, mixing.tempered_weights(docs))
+    return mixing.schedule_documents(docs, mixing.tempered_quotas(docs))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

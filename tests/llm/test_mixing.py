@@ -2,18 +2,21 @@
 
 import random
 from collections import Counter
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmill.llm import queries
 from starmill.llm.mixing import (
     Pool,
     earliest_deadline_first,
     mix_sources,
     schedule_documents,
-    tempered_weights,
+    tempered_quotas,
 )
+from starmill.llm.pfair import stretch_starts, turns_from
 from tests.llm.corpora import CLASHING
 from tests.support import frame, rows
 
@@ -27,6 +30,12 @@ def corpus(spark, sizes, more=()):
     return docs.withColumns({name: F.lit("clash") for name in CLASHING})
 
 
+def stored_corpus(spark, folder, size, source):
+    columns = ["id AS doc_id", "'' AS text", "'en' AS lang", f"{source} AS source", "0L AS n_chars"]
+    spark.range(size).selectExpr(*columns).write.parquet(f"{folder}/documents.parquet")
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
 def assert_fair(sequence, shares):
     served = Counter()
     for slots, source in enumerate(sequence, start=1):
@@ -42,6 +51,44 @@ def test_any_weights_are_met_to_within_one_block():
         assert_fair(2 * list(earliest_deadline_first(weights)), shares)
 
 
+def test_stretches_join_up_to_the_schedule_that_is_made_in_one_go():
+    rng = random.Random(0)
+    for _ in range(300):
+        quotas = rng.sample([1, 2, 3, 5, 17, 60, 211], rng.randint(1, 6))
+        tiers, length = [(quota, rng.choice([1, 1, 2, 9])) for quota in quotas], rng.randint(1, 90)
+        sources = [(tier, n) for tier, (_, size) in enumerate(tiers) for n in range(size)]
+        in_one_go = earliest_deadline_first([quotas[tier] for tier, _ in sources])
+        assert [sources[source] for source in in_one_go] == [
+            (tier, turn % tiers[tier][1])
+            for served in stretch_starts(tiers, length)
+            for tier, turn in islice(turns_from(tiers, served), length)
+        ]
+
+
+def test_thousands_of_sources_each_give_their_whole_quota(spark, tmp_path):
+    # 7,000 sources of three blocks and 7,000 of two, all of which are due.
+    source = "concat(id div 20, if(id % 20 < 12, 'a', 'b'))"
+    docs = stored_corpus(spark, tmp_path, 140_000, source)
+    chosen = queries.pfair_mixture(spark, str(tmp_path)).where("selected").collect()
+    assert len({(row.slot, row.place) for row in chosen}) == 140_000
+    assert {row.slot for row in chosen} == set(range(35_000))
+    assert {row.share for row in chosen} == {3 / 35_000, 2 / 35_000}
+    assert all(row.release <= row.slot < row.deadline for row in chosen)
+    assert corpus_pipeline.mix_sources(spark, docs, "").count() == 140_000
+
+
+def test_a_table_of_quotas_selects_exactly_those_blocks(spark, any_size):
+    quotas = frame(spark, "source string, quota long", list(WEIGHTS.items()))
+    placed = schedule_documents(corpus(spark, SIZES), quotas).collect()
+    assert len(placed) == sum(SIZES.values())
+    assert {(row.slot, row.selected) for row in placed if row.share == 0} == {(None, False)}
+    assert all(row.release <= row.slot < row.deadline for row in placed if row.share)
+    chosen = [row for row in placed if row.selected]
+    assert Counter(row.source for row in chosen) == {"web": 28, "books": 12, None: 8}
+    by_slot = {row.slot: row.source for row in chosen}
+    assert_fair([by_slot[n] for n in range(12)], {s: w / 12 for s, w in WEIGHTS.items()})
+
+
 def test_blocks_run_inside_their_windows_until_a_source_is_used_up(spark):
     placed = schedule_documents(corpus(spark, SIZES), WEIGHTS, block_size=4).collect()
     assert len(placed) == sum(SIZES.values())
@@ -67,13 +114,12 @@ def test_the_mixture_keeps_columns_and_order_however_it_is_partitioned(spark, an
 
 def test_tempering_thins_a_hot_source_and_spares_a_tiny_one(spark):
     docs = corpus(spark, {"hot": 3600, "cold": 400, None: 1})
-    assert tempered_weights(docs, period=833) == {"hot": 732, "cold": 100, None: 1}
+    assert dict(tempered_quotas(docs).collect()) == {"hot": 732, "cold": 100, None: 1}
 
 
 def test_sources_too_small_for_a_weight_enter_the_mixture_as_one_pool(spark):
     docs = corpus(spark, {"hot": 400, "cold": 100, **{f"site-{n}": 1 for n in range(60)}})
-    weights = tempered_weights(docs, period=50, block_size=1)
-    assert weights == {"hot": 25, "cold": 12, Pool.OTHERS: 13}
+    weights = {"hot": 25, "cold": 12, Pool.OTHERS: 13}
 
     chosen = schedule_documents(docs, weights, block_size=1).where("selected").collect()
     assert all(row.release <= row.slot < row.deadline for row in chosen)
@@ -92,7 +138,7 @@ def test_a_pool_may_be_the_whole_mixture_but_takes_no_source_of_weight_zero(spar
 
 def test_no_documents_no_weights_and_wrong_weights(spark):
     empty = corpus(spark, {})
-    assert tempered_weights(empty) == {}
+    assert rows(tempered_quotas(empty)) == rows(mix_sources(empty, tempered_quotas(empty))) == []
     assert rows(mix_sources(empty, {})) == rows(mix_sources(corpus(spark, SIZES), {})) == []
     with pytest.raises(ValueError):
         schedule_documents(empty, {"web": -1})
