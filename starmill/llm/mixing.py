@@ -66,8 +66,7 @@ def schedule_documents(
     mixture ends at the first slot whose source has run out; what comes before is ``selected``.
 
     With a weight for ``Pool.OTHERS``, the unlisted sources are ``pooled``: shuffled together, they
-    have one share and one bound. The pool's weight may be rounded far up, so if it runs out before
-    the listed sources do, its further slots stay empty and the mixture goes on.
+    have one share and one bound, and end the mixture like any source when they run out.
 
     Null is a source like any other. Documents of a source without weight are not selected and have
     no slot. Equal deadlines go by quota, largest first, and then by a hash of the source; under
@@ -100,7 +99,7 @@ def schedule_documents(
 
     sizes = streams.select("stream").join(listed.groupBy("stream").count(), "stream", "left")
     first_missing = F.expr(f"(zeroifnull(count) + {block_size - 1}) div {block_size}")
-    first_gap = F.expr("coalesce(min(slot) FILTER (WHERE NOT pooled), min(slot), 0)")
+    first_gap = F.expr("coalesce(min(slot), 0)")
     [end] = with_slot(sizes.withColumn("block", first_missing)).agg(first_gap).first()
 
     numbered = number_shuffled(listed, "stream", "number")

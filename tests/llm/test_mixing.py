@@ -124,10 +124,24 @@ def test_sources_too_small_for_a_weight_enter_the_mixture_as_one_pool(spark):
     chosen = schedule_documents(docs, weights, block_size=1).where("selected").collect()
     assert all(row.release <= row.slot < row.deadline for row in chosen)
     assert len({row.source for row in chosen if row.pooled}) == 60
-    assert sum(row.source == "cold" for row in chosen) == 100
+    # The pool's 61st block is the first that is missing.
+    order = 5 * list(earliest_deadline_first([12, 25, 13]))
+    end = [slot for slot, source in enumerate(order) if source == 2][60]
+    assert sorted(row.slot for row in chosen) == list(range(end))
+    assert sum(row.source == "cold" for row in chosen) == order[:end].count(0)
     by_slot = {row.slot: Pool.OTHERS if row.pooled else row.source for row in chosen}
-    while_pool_lasts = range(max(row.slot for row in chosen if row.pooled) + 1)
-    assert_fair([by_slot[n] for n in while_pool_lasts], {s: w / 50 for s, w in weights.items()})
+    assert_fair([by_slot[n] for n in range(end)], {s: w / 50 for s, w in weights.items()})
+
+
+def test_a_hot_source_keeps_to_its_share_beside_a_long_tail(spark, tmp_path):
+    docs = stored_corpus(spark, tmp_path, 70_000, "if(id < 40000, 'hot', string(id))")
+    chosen = queries.pfair_mixture(spark, str(tmp_path)).where("selected")
+    shares = chosen.groupBy(F.col("source") == "hot", "share").count()
+    assert rows(shares) == [(False, 1 / 30_133, 30_000), (True, 133 / 30_133, 4 * 133)]
+    assert rows(chosen.select("slot").distinct()) == [(slot,) for slot in range(30_133)]
+
+    pooled = mix_sources(docs, {"hot": 1, Pool.OTHERS: 50}, block_size=1)
+    assert rows(pooled.groupBy(F.col("source") == "hot").count()) == [(False, 30_000), (True, 600)]
 
 
 def test_a_pool_may_be_the_whole_mixture_but_takes_no_source_of_weight_zero(spark):
