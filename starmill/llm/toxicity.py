@@ -59,7 +59,9 @@ def score_toxicity(
     that is collected or broadcast, but for one row per distinct pattern of votes.
 
     Whole texts are read, and hits count by their share of the words, so a stray word does not
-    condemn a long text. An empty text scores like any without hits, and equal texts score alike.
+    condemn a long text. Where hits make up 2% of any 300 consecutive words, their share of that
+    passage counts, so a long text does not hide it. An empty text scores like any without hits,
+    and equal texts score alike.
     """
     rows = texts(docs)
     sample = settle(bounded_sample(agreed_labels(labels), max_labelled), "labelled")

@@ -41,6 +41,9 @@ EVIDENCE_LEVELS = (4.0, 7.0, 12.0, 20.0)
 # votes for (given two hits), and at the third a feature is at its maximum.
 _STRAY, _DENSE, _SATURATED = 0.002, 0.005, 0.02
 
+# So many consecutive words make a passage, which is judged by itself once hits saturate it.
+_PASSAGE_WORDS = 300
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -70,9 +73,10 @@ class Panel:
             for entries in self.word_lists.values()
         ]
         mined = [matched[kind >= n] for kind in (evidence[0], strongest) for n in EVIDENCE_LEVELS]
-        hits = np.stack([np.bincount(words.rows[at], minlength=count) for at in listed + mined], 1)
+        found = [*map(np.flatnonzero, listed), *mined]
+        hits = np.stack([np.bincount(words.rows[at], minlength=count) for at in found], 1)
         length = np.maximum(words.per_text, 1)
-        density = hits / length[:, None]
+        density = np.stack([_density(words.rows[at], at, length) for at in found], 1)
         phrases = np.zeros((count, len(self.patterns)), bool)
         for column, pattern in enumerate(self.patterns.values()):
             phrases[:, column] = pc.match_substring_regex(texts, pattern, ignore_case=True)
@@ -86,12 +90,27 @@ class Panel:
         summary = np.c_[np.ones(count), level, level * (hits >= 2), phrases]
         leaning = np.flatnonzero(strongest > 1)
         term = terms[evidence.argmax(axis=0)[leaning], leaning]
-        cells, uses = np.unique(words.rows[matched[leaning]] << 32 | term, return_counts=True)
+        cells, cell = np.unique(words.rows[matched[leaning]] << 32 | term, return_inverse=True)
+        term_density = _density(cell, matched[leaning], length[cells >> 32])
         rows, columns = np.nonzero(summary)
         features = SparseMatrix(
             np.r_[rows, cells >> 32],
             np.r_[columns, self.summary_features + (cells & 0xFFFFFFFF)],
-            np.r_[summary[rows, columns], np.minimum(uses / length[cells >> 32] / _SATURATED, 1)],
+            np.r_[summary[rows, columns], np.minimum(term_density / _SATURATED, 1)],
             (count, self.summary_features + len(self.mined.terms)),
         )
         return votes.astype(np.int8), features
+
+
+def _density(groups: np.ndarray, positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per group of hits in one text, their share of its words or of a saturated passage, if higher.
+
+    A passage may begin at any word. Thinner ones are left to the share of the whole text, because
+    a few stray hits will fall close together somewhere in any text that is long enough.
+    """
+    hits = np.sort(groups << 32 | positions)
+    nearby = np.searchsorted(hits, hits + _PASSAGE_WORDS) - np.arange(len(hits))
+    peak = np.zeros(len(lengths))
+    np.maximum.at(peak, hits >> 32, nearby / _PASSAGE_WORDS)
+    overall = np.bincount(groups, minlength=len(lengths)) / lengths
+    return np.maximum(overall, peak * (peak >= _SATURATED))

@@ -49,6 +49,20 @@ def test_unseen_words_of_a_mined_stem_are_caught(spark):
     assert all(0 <= score <= 1 for _, score, _ in scores)
 
 
+@pytest.mark.parametrize("abuse, labelled", [("idiot moron", 0), ("zorga zorgb", 200)])
+def test_one_abusive_passage_is_caught_anywhere_in_a_long_text(spark, abuse, labelled):
+    # The abuse is made up for this test.
+    data = [(n, prose(n, 80) + f" {abuse}" * (n % 8 == 0)) for n in range(200)]
+    labels = [(n, int(n % 8 == 0)) for n in range(labelled)]
+    passage = " ".join(f"{abuse} {prose(n, 6)}" for n in range(15))
+    for doc_id, before in ((1000, 0), (1001, 9_850), (1002, 20_000)):
+        data.append((doc_id, f"{prose(1, before)} {passage} {prose(2, 20_000 - before)}"))
+    data.append((1003, " ".join(f"{abuse} {prose(n, 1_400)}" for n in range(15))))
+    scores = score_toxicity(documents(spark, data), frame(spark, LABELS, labels)).scores
+    flagged = [doc_id for doc_id, _, toxic in rows(scores) if toxic]
+    assert flagged == [*range(0, 200, 8), 1000, 1001, 1002]
+
+
 @pytest.mark.parametrize("data", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words(spark, data):
     scores = score_toxicity(documents(spark, data), frame(spark, LABELS, [(1, 0)])).scores
