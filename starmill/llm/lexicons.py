@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from starmill.llm import batches
 from starmill.llm.batches import Columns, Words, map_slices
 from starmill.llm.corpus import settle
+from starmill.operators.joins import lookup
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 
 # The evidence for a term compares "this share of its uses are toxic" with "it is used at random".
 _TOXIC_SHARE = 0.95
 
+# Near copies agree in so many MinHashes, and in at least this share of their word triples.
+_FAMILY_HASHES, _COPY_JACCARD = 4, 0.5
+
+_LABELLED = "doc_id long, label int, text string"
+
 _LONGEST_TERM = 64
 _WIDE_PUNCTUATION = "«»‹›“”„‘’‚¡¿…–—"
 _PUNCTUATION_TO_SPACE = np.array(
@@ -73,9 +79,8 @@ def mine_lexicon(labelled: DataFrame, max_terms: int) -> MinedLexicon:
 
     Near copies mostly count once, or every word of a much-copied text would look telling.
     """
-    marked = map_slices(labelled, _with_family, "doc_id long, label int, text string, family long")
-    first = marked.groupBy("family").agg(F.min(F.struct("doc_id", "label", "text")).alias("first"))
-    uses = map_slices(first.select("first.*"), _count_uses, "word string, clean long, toxic long")
+    originals = _without_near_copies(labelled)
+    uses = map_slices(originals, _count_uses, "word string, clean long, toxic long")
     sums = (F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     uses = settle(uses.where(F.length("word") < _LONGEST_TERM).groupBy("word").agg(*sums), "uses")
 
@@ -94,15 +99,46 @@ def mine_lexicon(labelled: DataFrame, max_terms: int) -> MinedLexicon:
     return MinedLexicon(best["term"].combine_chunks(), best["evidence"].to_numpy(), gains)
 
 
+def _without_near_copies(labelled: DataFrame) -> DataFrame:
+    """The first document of each family, and once each text that proves to be no copy of it."""
+    marked = settle(map_slices(labelled, _with_family, f"{_LABELLED}, family long"), "families")
+    least = F.min(F.struct("doc_id", "label", "text")).alias("first")
+    first = settle(marked.groupBy("family").agg(least), "originals")
+    kept = first.select("family", F.col("first.text").alias("kept"))
+    others = lookup(marked, kept, ["family"], "inner", "doc_id").where("text != kept")
+    unlike = map_slices(others, _unlike_kept, _LABELLED).groupBy("text").agg(least)
+    return first.select("first.*").unionByName(unlike.select("first.*"))
+
+
 def _with_family(batch: pa.RecordBatch) -> Columns:
-    """Add a MinHash of the word triples, which near copies are likely to share."""
-    words = bare_words(batch["text"])
+    """Add a hash of several MinHashes of the word triples, which near copies likely share."""
+    rows, triples = _triples(batch["text"])
+    whole, family = batches.hash_strings(batch["text"]), np.zeros(len(batch), np.uint64)
+    for _ in range(_FAMILY_HASHES):
+        least = whole.copy()
+        np.minimum.at(least, rows, triples)
+        family, whole, triples = map(batches.scramble, (3 * family + least, whole, triples))
+    return {**dict(zip(batch.column_names, batch.columns)), "family": family.view(np.int64)}
+
+
+def _unlike_kept(batch: pa.RecordBatch) -> Columns:
+    """The rows whose ``text`` shares too few word triples with ``kept`` to be a copy of it."""
+    sides = [
+        np.split(triples, np.searchsorted(rows, np.arange(1, len(batch))))
+        for rows, triples in (_triples(batch["text"]), _triples(batch["kept"]))
+    ]
+    jaccard = np.array([len(np.intersect1d(*two)) / len(np.union1d(*two)) for two in zip(*sides)])
+    unlike = batch.drop_columns("kept").filter(jaccard < _COPY_JACCARD)
+    return dict(zip(unlike.column_names, unlike.columns))
+
+
+def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and a hash of every three consecutive words."""
+    words = bare_words(texts)
     hashes = batches.hash_strings(words.spellings)[words.codes]
     triples = batches.scramble(hashes[:-2] + 3 * hashes[1:-1] + 5 * hashes[2:])
     inside = words.rows[:-2] == words.rows[2:]
-    family = batches.hash_strings(batch["text"])
-    np.minimum.at(family, words.rows[2:][inside], triples[inside])
-    return {**dict(zip(batch.column_names, batch.columns)), "family": family.view(np.int64)}
+    return words.rows[2:][inside], triples[inside]
 
 
 def _count_uses(batch: pa.RecordBatch) -> Columns:

@@ -5,6 +5,7 @@ import pytest
 
 from starmill.llm import queries
 from starmill.llm.label_model import ABSTAIN, AGAINST, FOR, UNLABELLED, fit_label_model
+from starmill.llm.lexicons import mine_lexicon
 from starmill.llm.toxicity import score_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored, usable
 from tests.support import frame, rows
@@ -63,6 +64,17 @@ def test_one_abusive_passage_is_caught_anywhere_in_a_long_text(spark, abuse, lab
     assert flagged == [*range(0, 200, 8), 1000, 1001, 1002]
 
 
+def test_texts_with_a_common_passage_all_count_but_near_copies_do_not(spark, any_size):
+    # "zorg" and "blarg" stand for made-up abuse.
+    clean = [(n, 0, prose(n, 80)) for n in range(400)]
+    unrelated = [(n, 1, f"{prose(n // 5, 70)} zorg {prose(n, 50)}") for n in range(4000, 4100)]
+    copies = [(n, 1, f"blarg {prose(500, 1_000)} v{n // 2}") for n in range(500, 520)]
+    labelled = frame(spark, f"{LABELS}, text string", [*clean, *unrelated, *copies])
+    mined = mine_lexicon(labelled, max_terms=50_000)
+    uses = dict(zip(mined.terms.to_pylist(), mined.evidence / mined.gains[1]))
+    assert (uses["zorg "], uses["blarg "]) == pytest.approx((100, 1))
+
+
 @pytest.mark.parametrize("data", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words(spark, data):
     scores = score_toxicity(documents(spark, data), frame(spark, LABELS, [(1, 0)])).scores
