@@ -34,7 +34,8 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert dropped["toxicity"] == {None, *range(400, 430)}
     assert dropped["exact_dedup"] == {1, 7, -8, 100}
     assert dropped["jaccard_join"] == {5, 501}
-    assert 20 < len(dropped["source_mixing"]) < 50 and min(dropped["source_mixing"]) > 150
+    # Sources of 63, 14 and 1 blocks give the hot one, of 251 documents, a quota of 49 blocks.
+    assert len(dropped["source_mixing"]) == 251 - 4 * 49 and min(dropped["source_mixing"]) > 150
     assert dropped["bpe_encoding"] == set()
 
     # The hot source's share holds throughout the order in which the texts are to be trained on.
