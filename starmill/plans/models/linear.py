@@ -8,15 +8,15 @@ special handling. A fit ends by its tolerance, and warns if ``max_iterations`` e
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.plans.models.convergence import MAX_ITERATIONS, warn_if_cut_short
-from starmill.scratch import materialize
+from starmill.scratch import materialize, scratch_path
 
 Features = Mapping[str, Column]
 
@@ -47,6 +47,7 @@ def predict_probability(
     regression = LogisticRegression(regParam=penalty / rows, maxIter=max_iterations, **_SETTINGS)
     model = regression.fit(_vectors(cells))
     warn_if_cut_short(model.summary.totalIterations, max_iterations)
+    model = _without_summary(model, cells.sparkSession)
     predicted = model.transform(_vectors(_tokenized(scored, features)))
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("probability"))
 
@@ -80,6 +81,18 @@ def predict_value(
     return predicted.select(*scored.columns, "prediction")
 
 
+def _without_summary(
+    model: LogisticRegressionModel, spark: SparkSession
+) -> LogisticRegressionModel:
+    """The model as it is saved, which leaves out the summary of its training.
+
+    That summary holds the session, which cannot be sent to tasks once it has observed any metrics.
+    """
+    path = scratch_path(spark, "model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _tokenized(rows: DataFrame, features: Features) -> DataFrame:
     tokens = (F.hash(F.lit(name), value) for name, value in features.items())
     return rows.withColumn("tokens", F.array(*tokens))

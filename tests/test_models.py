@@ -6,6 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starmill.plans.customers.sql import CLEAN_CUSTOMERS
 from starmill.plans.models import (
@@ -21,6 +22,7 @@ from starmill.plans.models.convergence import ConvergenceWarning
 from starmill.plans.models.queries import CUTOFF
 from starmill.plans.warehouse.model import FACTS, STATUSES, StoredWarehouse
 from starmill.schema import Snapshot
+from starmill.scratch import materialize_counting
 from tests.samples import facts
 from tests.support import database, frame, rows
 
@@ -72,6 +74,12 @@ def test_risk_ignores_what_happened_and_scores_unseen_airlines(spark):
     assert on_time[2] == late[2] < unseen[2] < risky[2]
 
 
+def test_delays_are_scored_in_a_session_that_has_observed_metrics(spark):
+    materialize_counting(spark.range(1), "counted", rows=F.count("*"))
+    star = star_of(spark, {}, {}, {}, {"estado_vuelo_key": 2}, LATER)
+    assert rows(risk.delay_risk(star, CUTOFF)) == [(5, False, pytest.approx(0.25, abs=1e-3))]
+
+
 def test_risk_is_one_half_without_a_past(spark):
     scored = risk.cancellation_risk(star_of(spark, {**LATER, "estado_vuelo_key": 3}), CUTOFF)
     assert rows(scored) == [(1, True, 0.5, 50.0)]
