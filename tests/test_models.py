@@ -80,6 +80,13 @@ def test_delays_are_scored_in_a_session_that_has_observed_metrics(spark):
     assert rows(risk.delay_risk(star, CUTOFF)) == [(5, False, pytest.approx(0.25, abs=1e-3))]
 
 
+def test_cancellations_are_scored_in_a_session_that_has_observed_metrics(spark):
+    materialize_counting(spark.range(1), "counted", rows=F.count("*"))
+    star = star_of(spark, {}, {}, {}, {"estado_vuelo_key": 3}, LATER)
+    (scored,) = rows(risk.cancellation_risk(star, CUTOFF))
+    assert scored == (5, False, pytest.approx(0.25, abs=1e-3), pytest.approx(25, abs=0.1))
+
+
 def test_risk_is_one_half_without_a_past(spark):
     scored = risk.cancellation_risk(star_of(spark, {**LATER, "estado_vuelo_key": 3}), CUTOFF)
     assert rows(scored) == [(1, True, 0.5, 50.0)]
