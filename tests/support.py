@@ -82,6 +82,22 @@ def executed_plan(df: DataFrame) -> str:
     return (plan.executedPlan() if "Adaptive" in plan.nodeName() else plan).toString()
 
 
+def rows_shuffled(df: DataFrame, column: str) -> int:
+    """How many rows running the query writes to the shuffles that carry ``column``."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)

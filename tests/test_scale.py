@@ -11,12 +11,14 @@ from starmill.operators.joins import MAX_BROADCAST_SETTING, lookup, narrow_to
 from starmill.operators.profiling import profile_text
 from starmill.plans.reports import queries as reports
 from starmill.plans.tickets.audit import rejects
-from starmill.plans.tickets.cleaning import clean_tickets
+from starmill.plans.tickets.cleaning import assess, clean_tickets, first_copies
 from starmill.plans.tickets.feed import read_feed
 from starmill.plans.warehouse import queries as warehouse
+from starmill.plans.warehouse.loading import Intake, unseen_facts
 from starmill.plans.warehouse.model import FACTS, PASSENGERS, StoredWarehouse
 from starmill.session import run_concurrently
-from tests.support import AS_IF_LARGE, executed_plan, frame, settings
+from tests.samples import catalogs, facts, feed, ticket
+from tests.support import AS_IF_LARGE, executed_plan, frame, rows, rows_shuffled, settings
 
 WHOLE_PLANS = {
     "spark.sql.maxMetadataStringLength": "9999",
@@ -43,6 +45,32 @@ def test_cleaning_shuffles_once_parses_once_and_stays_in_the_jvm(spark, tiny_dir
     assert "Python" not in plan
 
 
+def test_a_large_feed_shuffles_only_rows_whose_id_is_repeated_or_unreadable(spark):
+    ids = [*range(1, 41), "07", "7.0", "x", "x", None, "N/A", -3]
+    with settings(spark, AS_IF_LARGE):
+        firsts = first_copies(feed(spark, *map(ticket, ids)))
+        assert 3 <= rows_shuffled(firsts, "seat") <= 7
+        assert rows(firsts.select("row_seq")) == [(n,) for n in (*range(1, 41), 43, 45, 47)]
+
+
+def test_a_small_feed_is_read_once_even_if_it_comes_from_a_join(spark, tiny_dir):
+    offices = frame(spark, "source_file string, office int", [(f"{n}.csv", n) for n in range(999)])
+    joined = read_feed(spark, tiny_dir).join(offices, "source_file", "left")
+    assert executed_plan(first_copies(joined)).count("ticket_feed.parquet") == 1
+
+
+def test_a_large_load_shuffles_only_tickets_that_may_be_stored_to_find_the_new_ones(spark):
+    # These two ids fall on the same bit of a key bitmap, and only the first is stored.
+    stored_id, twin = 5, 5 + 64 * 1_048_573
+    stored = facts(spark, *({"record_id": n} for n in (stored_id, stored_id, 9, 77)))
+    with settings(spark, AS_IF_LARGE):
+        intake = Intake.of(assess(feed(spark, *map(ticket, [*range(40), twin]))), catalogs(spark))
+        unseen = unseen_facts(intake, {}, stored)
+        assert rows_shuffled(unseen, "seat") == 3
+        found = rows(unseen.select("record_id"))
+    assert found == [(n,) for n in (*range(40), twin) if n not in (stored_id, 9)]
+
+
 def test_a_dimension_reads_only_the_feed_columns_it_depends_on(spark, tiny_dir):
     plan = executed_plan(warehouse.date_dimension(spark, tiny_dir))
     assert columns_read(plan, "ticket_feed") == {
