@@ -9,6 +9,9 @@ from starmill.filesystem import FileSystem
 from starmill.scratch import scratch_path
 from starmill.streaming.tables import StreamJob
 
+# The batches are a second copy of the history. Small row groups let several tasks share a file.
+_BATCH_FILES = {"compression": "zstd", "parquet.block.size": 4 * 2**20}
+
 
 def backfill(
     history: DataFrame,
@@ -26,7 +29,8 @@ def backfill(
     spark = history.sparkSession
     waiting, landing = scratch_path(spark, "waiting"), scratch_path(spark, "landing")
     batch = _range_number(history, key, batches) if in_order else F.pmod(F.xxhash64(key), batches)
-    history.withColumn("batch", batch).write.parquet(waiting, partitionBy="batch")
+    dealt = history.withColumn("batch", batch)
+    dealt.write.options(**_BATCH_FILES).parquet(waiting, partitionBy="batch")
 
     filesystem = FileSystem(spark, landing)
     filesystem.make_folder(landing)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.dimensions import new_facts
+from starmill.operators.dimensions import new_wide_facts
 from starmill.operators.joins import union_feeds
 from starmill.plans.reports.measures import MONEY
 from starmill.plans.tickets.cleaning import assess, read_ids
@@ -55,10 +55,7 @@ class BatchLoader:
 
     def load(self, feed: DataFrame, batch_id: int) -> None:
         """Load one batch. Only earlier batches' ids are skipped, so a replay sees the same rows."""
-        identified = assess(feed).where(F.isnotnull("record_id"))
-        own = materialize(read_ids(feed.select("record_id")), "ids")
-        unseen = new_facts(identified, self.seen.changes(before=batch_id, near=own), "record_id")
-        intake = Intake.of(unseen, self._catalogs)
+        intake = Intake.of(assess(self._unseen(feed, batch_id)), self._catalogs)
         refused = intake.quarantined().withColumn("ticket", F.to_json(F.struct(*FEED_COLUMNS)))
         run_concurrently(
             self._warehouse.spark,
@@ -69,6 +66,15 @@ class BatchLoader:
             ],
         )
 
+    def _unseen(self, feed: DataFrame, batch_id: int) -> DataFrame:
+        """The raw rows with a readable id that no earlier batch had."""
+        identified = read_ids(feed.withColumn("_raw_id", F.col("record_id")))
+        identified = identified.where(F.isnotnull("record_id"))
+        own = materialize(identified.select("record_id"), "ids")
+        earlier = self.seen.changes(before=batch_id, near=own)
+        unseen = new_wide_facts(identified, earlier, "record_id")
+        return unseen.withColumn("record_id", F.col("_raw_id")).drop("_raw_id")
+
 
 def load_feed_stream(
     feed: DataFrame, warehouse: Store, catalogs: Catalogs, location: str

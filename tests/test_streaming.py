@@ -16,7 +16,7 @@ from starmill.streaming import loads, monitors
 from starmill.streaming.sessions import booking_sessions
 from starmill.streaming.tables import KeyedTable
 from tests.samples import catalogs, facts, feed, passenger, stored_tickets, ticket, write_tickets
-from tests.support import frame, rows
+from tests.support import AS_IF_LARGE, frame, rows, rows_shuffled, settings
 
 
 class Landing:
@@ -93,6 +93,24 @@ def test_a_late_booking_joins_two_sessions_exactly_once(spark, tmp_path):
     ]
 
 
+def test_a_large_batch_shuffles_only_the_rows_of_ids_that_came_before(spark, tmp_path, monkeypatch):
+    loader = loads.BatchLoader(ParquetStore(spark, str(tmp_path)), catalogs(spark), str(tmp_path))
+    loader.seen.write(frame(spark, loader.seen.columns, [(2, "a.csv", "bad_price")]), 0)
+    take_in, shuffled = loads.Intake.of, []
+
+    def measured(assessed, catalogs):
+        shuffled.append(rows_shuffled(assessed, "seat"))
+        return take_in(assessed, catalogs)
+
+    monkeypatch.setattr(loads.Intake, "of", measured)
+    monkeypatch.setattr(loads, "load_star", lambda intake, warehouse: None)
+    with settings(spark, AS_IF_LARGE):
+        loader.load(feed(spark, *map(ticket, ["02", "x", *range(3, 41)])), 1)
+    assert shuffled[0] <= 3
+    seen = rows(loader.seen.read().select("record_id", "obstacle"))
+    assert seen == [(2, "bad_price"), *((n, None) for n in range(3, 41))]
+
+
 def test_a_streamed_load_remembers_ids_that_it_did_not_store(spark, tmp_path):
     landing = Landing(spark, tmp_path / "in", RAW_FEED)
     warehouse = ParquetStore(spark, str(tmp_path / "warehouse"))
